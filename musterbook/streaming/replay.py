@@ -1,0 +1,55 @@
+"""Feeding a stream from a folder, and replaying a stored table through one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from musterbook.workspace import Folder, new_folder
+
+DELIVERIES = 3
+
+
+def read_arrivals(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of the Parquet files that appear anywhere under ``path``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Resume from the writer's checkpoint, process all that has arrived, and stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    table: DataFrame,
+    consume: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = DELIVERIES,
+) -> None:
+    """Send every row of ``table`` through a streaming job, for a backfill or a rehearsal.
+
+    The rows are dealt in turn into ``deliveries``, so they arrive out of order and copies arrive
+    apart. The job stops after each delivery and resumes from its checkpoint for the next.
+    """
+    spark = table.sparkSession
+    root = new_folder(spark, "replay")
+    waiting, arrived = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/arrived")
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    table.withColumn("delivery", turn).write.partitionBy("delivery").parquet(waiting.path)
+    if not waiting.glob("delivery=*"):
+        # An empty table still makes one delivery, so that the job creates its outputs.
+        table.write.parquet(waiting / "delivery=0")
+
+    writer = None
+    for number, delivery in enumerate(waiting.glob("delivery=*")):
+        arrived.take_in(delivery, str(number))
+        writer = writer or consume(read_arrivals(spark, arrived.path, table.schema))
+        catch_up(writer)
