@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ DAYS_PER_YEAR = 365.25
 
 
 def day(value: date) -> Column:
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"DATE '{value.isoformat()}'")
 
 
 def wall_clock(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def to_day(text: Column) -> Column:
@@ -47,5 +48,10 @@ def whole_years_since(start: Column, as_of: date, step: int = 1) -> Column:
 
 
 def tenure_since(start: Column, as_of: date) -> Column:
-    """Years since ``start``, half up to tenths; null from 100 years on."""
-    return years_since(start, as_of).try_cast(TENURE)
+    """Years since ``start``, to the nearest tenth; null from 100 years on.
+
+    No number of days lies halfway between two tenths. Going through an integer avoids the cast
+    from double to decimal, which formats every value as text.
+    """
+    tenths = F.rint(days_since(start, as_of) / (DAYS_PER_YEAR / 10)).cast("int")
+    return (tenths * Decimal("0.1")).try_cast(TENURE)

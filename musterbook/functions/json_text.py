@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.schemas import quoted
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,9 +16,10 @@ _STRICT = {
 }
 
 
-def record_to_json(members: Sequence[Column | str]) -> Column:
-    """A JSON object of the non-null ``members``, in their order."""
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+def record_to_json(members: Sequence[str]) -> Column:
+    """A JSON object of the non-null columns among ``members``, in their order."""
+    record = F.expr(f"struct({', '.join(map(quoted, members))})")
+    return F.to_json(record, {"ignoreNullFields": "true"})
 
 
 def record_from_json(text: Column, members: Sequence[str]) -> Column:

@@ -1,4 +1,10 @@
-"""The batch load: from a raw export to the clean table and the reject log of a target."""
+"""The batch load: from a raw export to the clean table and the reject log of a target.
+
+A load has two phases. Staging scans the export once, shuffles it once, and writes every
+surviving record once, into a folder for the table that it is bound for. Publishing hands each of
+those folders to the target. Each phase happens at most once per run, so a run that stops anywhere
+is finished by executing it again, and until then the tables stay as they were.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +16,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.dates import wall_clock
 from musterbook.operators import cleaning
-from musterbook.operators.constraints import with_violation
+from musterbook.operators.constraints import violations
 from musterbook.operators.validation import Rule
 from musterbook.run import Run
 from musterbook.schemas import (
@@ -22,7 +29,8 @@ from musterbook.schemas import (
     Table,
     fields_of,
 )
-from musterbook.workspace import Folder, cached, materialise
+from musterbook.sources.versioned import finished_attempt, write_attempt
+from musterbook.workspace import Folder, materialise
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +42,11 @@ class Target(Protocol):
 
     keeps_origin: bool
 
-    def create(self, table: Table) -> None: ...
-
-    def replace(self, table: Table, rows: DataFrame, run: Run) -> None: ...
+    def staging_folder(self, run: Run) -> Folder:
+        """Where ``run`` keeps its staged rows."""
 
-    def append(self, table: Table, rows: DataFrame, run: Run) -> None: ...
+    def publish(self, table: Table, folder: str, run: Run) -> None:
+        """Make the Parquet rows in ``folder`` part of ``table``, unless ``run`` has done so."""
 
     def read(self, table: Table) -> DataFrame: ...
 
@@ -56,24 +64,12 @@ class StageCounts:
     final_rows: int
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        counts = (F.lit(count).cast("bigint").alias(name) for name, count in asdict(self).items())
-        return spark.range(0, 1, numPartitions=1).select(*counts)
-
-
-class Journal:
-    """Remembers which tables each run has written, so that a restart leaves them alone.
-
-    Besides saving work, this keeps a late restart from undoing a newer run's clean table.
-    """
+        counts = (f"{count}L AS {name}" for name, count in asdict(self).items())
+        return spark.sql(f"SELECT {', '.join(counts)}")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
 
-    def has(self, run: Run, table: Table) -> bool:
-        return self._folder.has(f"{run.run_id}/{table.name}")
-
-    def record(self, run: Run, table: Table) -> None:
-        self._folder.touch(f"{run.run_id}/{table.name}")
+class TooManyRejectsError(RuntimeError):
+    """The export is so bad that it should not replace the clean table."""
 
 
 @dataclass(frozen=True)
@@ -82,7 +78,8 @@ class Load:
 
     ``origin`` orders the records, and ``more_rules`` follow the standard ones. With
     ``enforce_constraints``, clean rows that the declared table would refuse go to the table of
-    held rows instead. With a ``journal``, running the same ``run`` again finishes what is left.
+    held rows instead. Nothing is published if more than ``max_reject_share`` of the deduplicated
+    records are rejected.
     """
 
     raw: DataFrame
@@ -91,55 +88,65 @@ class Load:
     origin: Sequence[str] = cleaning.ROW_ORIGIN
     more_rules: Sequence[Rule] = ()
     enforce_constraints: bool = False
-    journal: Journal | None = None
+    max_reject_share: float = 1.0
+
+    @property
+    def tables(self) -> list[Table]:
+        return [CLEAN_TABLE, REJECT_TABLE, *([HELD_TABLE] if self.enforce_constraints else [])]
 
     def execute(self, only: Collection[Table] | None = None) -> StageCounts:
-        """Write every table, or ``only`` some, then log and return the counts.
-
-        The source is scanned and shuffled once. The cached result feeds all writes, and Spark
-        recomputes any part of it that is lost with an executor.
-        """
-        screened = cleaning.screen(self.raw, self.run.as_of, self.origin, self.more_rules)
-        with cached(screened):
-            # Counting first reads all of the source, so a broken one leaves the target as it is.
-            stages = cleaning.count_stages(screened).first()
-            outputs = self._outputs(screened)
-            for table in outputs:
-                self.target.create(self._declared(table))
-            for table, rows in outputs.items():
-                if only is None or table in only:
-                    self._write(table, rows)
-
-        counts = StageCounts(**stages.asDict(), final_rows=self.target.count(CLEAN_TABLE))
+        """Stage the export, publish every table or ``only`` some, then log and return the counts."""
+        folder = self.target.staging_folder(self.run)
+        staged = finished_attempt(folder) or write_attempt(self._routed(), folder, "destination")
+        stages = self._audit(staged)
+        for table in self.tables if only is None else only:
+            part = f"{staged}/destination={table.name}"
+            self.target.publish(self._declared(table), part, self.run)
+
+        counts = StageCounts(**stages, final_rows=self.target.count(CLEAN_TABLE))
         self._report(counts)
         return counts
 
-    def _outputs(self, screened: DataFrame) -> dict[Table, DataFrame]:
-        outputs = {
-            CLEAN_TABLE: cleaning.clean_rows(screened, self.run.as_of, self.origin),
-            REJECT_TABLE: cleaning.reject_entries(screened, self.origin),
-        }
+    def _routed(self) -> DataFrame:
+        """Each surviving record with the columns of all tables, and its ``destination``."""
+        as_of = self.run.as_of
+        screened = cleaning.screen(self.raw, as_of, self.origin, self.more_rules, count_copies=True)
+        rows = cleaning.clean_or_rejected(screened, as_of, self.origin)
+        destination = F.when(F.isnotnull("rejection_reason"), REJECT_TABLE.name)
         if self.enforce_constraints:
-            checked = materialise(with_violation(outputs[CLEAN_TABLE], CLEAN_TABLE, self.origin))
-            outputs[CLEAN_TABLE] = checked.where("violation IS NULL")
-            outputs[HELD_TABLE] = checked.where("violation IS NOT NULL")
-        return outputs
+            rows = self._with_violation(rows)
+            destination = destination.when(F.isnotnull("violation"), HELD_TABLE.name)
+        stamps = (name for table in self.tables for name in table.stamp_columns)
+        stamped = rows.withColumns(dict.fromkeys(stamps, wall_clock(self.run.started_at)))
+        return stamped.withColumn("destination", destination.otherwise(CLEAN_TABLE.name))
+
+    def _with_violation(self, rows: DataFrame) -> DataFrame:
+        # Once the violations are stored Spark knows their size, and if they are few it joins
+        # them without shuffling the wide rows again.
+        rows = materialise(rows)
+        found = violations(rows.where("rejection_reason IS NULL"), CLEAN_TABLE, self.origin)
+        return rows.join(materialise(found), list(self.origin), "left")
+
+    def _audit(self, staged: str) -> dict[str, int]:
+        """Count the stages from the staged files, where a retried task cannot count twice."""
+        schema = f"{cleaning.COPIES} bigint, rejection_reason string"
+        counted = self.raw.sparkSession.read.schema(schema).parquet(staged)
+        stages = cleaning.count_stages(counted, "rejection_reason").first()
+        if stages.rejected_rows > self.max_reject_share * stages.deduplicated_rows:
+            raise TooManyRejectsError(
+                f"{stages.rejected_rows} of {stages.deduplicated_rows} records are rejected, so"
+                f" nothing was published; the staged rows are in {staged}"
+            )
+        return stages.asDict()
 
     def _declared(self, table: Table) -> Table:
         if self.target.keeps_origin:
             return table.with_leading(fields_of(self.raw, self.origin))
         return table
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        if self.journal and self.journal.has(self.run, table):
-            log.info("run %s has already written %s", self.run.run_id, table.name)
-            return
-        write = self.target.append if table.is_log else self.target.replace
-        write(self._declared(table), rows, self.run)
-        if self.journal:
-            self.journal.record(self.run, table)
-
     def _report(self, counts: StageCounts) -> None:
+        if not log.isEnabledFor(logging.INFO):
+            return
         clean = self.target.read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
         log.info("run %s as of %s: %s", self.run.run_id, self.run.as_of, counts)
         log.info("clean schema: %s", clean.schema.simpleString())

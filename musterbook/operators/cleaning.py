@@ -43,16 +43,18 @@ def screen(
     as_of: date,
     origin: Sequence[str] = ROW_ORIGIN,
     more_rules: Sequence[Rule] = (),
+    *,
+    count_copies: bool = False,
 ) -> DataFrame:
-    """The first record of each exact id text, with its verdicts and the id's ``COPIES``.
+    """The first record of each exact id text, with its verdicts and, if asked, its ``COPIES``.
 
     Nothing is filtered before the choice, so an invalid first record displaces a later valid
     one. The verdicts are computed before the shuffle, which lets a report that needs only a
     few columns leave the names and emails behind.
     """
     require_columns(raw, origin)
-    judged = judge(raw, as_of, more_rules)
-    return keep_first(judged, ["employee_id"], origin, F.count("*").alias(COPIES))
+    measures = [F.count("*").alias(COPIES)] if count_copies else []
+    return keep_first(judge(raw, as_of, more_rules), ["employee_id"], origin, *measures)
 
 
 def convert(records: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def enrich(roster: DataFrame, as_of: date) -> DataFrame:
 
 def clean_rows(judged: DataFrame, as_of: date, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
     """The accepted records as ``origin`` and the 20 clean columns."""
-    return enrich(convert(accepted(judged)), as_of).select(*origin, *CLEAN_COLUMNS)
+    return enrich(convert(accepted(judged)), as_of).selectExpr(*origin, *CLEAN_COLUMNS)
 
 
 def clean_export(raw: DataFrame, as_of: date, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
@@ -86,9 +88,8 @@ def clean_export(raw: DataFrame, as_of: date, origin: Sequence[str] = ROW_ORIGIN
     return clean_rows(screen(raw, as_of, origin), as_of, origin)
 
 
-def reject_columns(judged: DataFrame, origin: Sequence[str]) -> dict[str, Column]:
-    """A reject entry: the uncast id, the reason, and the whole record with its verdicts."""
-    members = [quoted(name) for name in judged.columns if name not in (*origin, COPIES)]
+def _reject_columns(judged: DataFrame, origin: Sequence[str]) -> dict[str, Column]:
+    members = [name for name in judged.columns if name not in (*origin, COPIES)]
     return {
         "raw_employee_id": F.col("employee_id"),
         "rejection_reason": F.col(REASON),
@@ -97,16 +98,33 @@ def reject_columns(judged: DataFrame, origin: Sequence[str]) -> dict[str, Column
 
 
 def reject_entries(judged: DataFrame, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
-    """The rejected records as ``origin`` and the three columns of a reject entry."""
-    entry = reject_columns(judged, origin)
-    return rejected(judged).withColumns(entry).select(*origin, *entry)
-
-
-def count_stages(screened: DataFrame) -> DataFrame:
-    """One row: the raw, deduplicated, accepted and rejected records behind ``screened``."""
-    return screened.agg(
-        F.coalesce(F.sum(COPIES), F.lit(0)).alias("raw_rows"),
-        F.count("*").alias("deduplicated_rows"),
-        F.count_if(F.isnull(REASON)).alias("accepted_rows"),
-        F.count(REASON).alias("rejected_rows"),
+    """The rejected records as ``origin``, the uncast id, the reason and the record as JSON."""
+    entry = _reject_columns(judged, origin)
+    return rejected(judged).withColumns(entry).selectExpr(*origin, *entry)
+
+
+def clean_or_rejected(
+    judged: DataFrame, as_of: date, origin: Sequence[str] = ROW_ORIGIN
+) -> DataFrame:
+    """``clean_rows`` and ``reject_entries`` in one pass, told apart by ``rejection_reason``.
+
+    Every row has its ``raw_employee_id``. The clean columns of a rejected row are null.
+    """
+    entry = _reject_columns(judged, origin)
+    counted = [COPIES] if COPIES in judged.columns else []
+    return enrich(convert(judged.withColumns(entry)), as_of).selectExpr(
+        *origin,
+        *counted,
+        *entry,
+        *(f"IF({REASON} IS NULL, {name}, NULL) AS {name}" for name in CLEAN_COLUMNS),
+    )
+
+
+def count_stages(counted: DataFrame, reason: str = REASON) -> DataFrame:
+    """One row: the raw, deduplicated, accepted and rejected records behind rows with ``COPIES``."""
+    return counted.selectExpr(
+        f"coalesce(sum({COPIES}), 0) AS raw_rows",
+        "count(*) AS deduplicated_rows",
+        f"count_if({reason} IS NULL) AS accepted_rows",
+        f"count({reason}) AS rejected_rows",
     )

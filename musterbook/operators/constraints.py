@@ -6,12 +6,10 @@ filled. These checks find the violations first.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import wall_clock
@@ -19,27 +17,24 @@ from musterbook.operators.dedup import keep_first
 from musterbook.operators.reshape import aggregate_per_column
 from musterbook.operators.skew import skew_join
 from musterbook.operators.validation import Rule, any_null, first_failure
-from musterbook.schemas import Field, Table, require_columns
+from musterbook.schemas import Table, require_columns
+from musterbook.workspace import materialise
 
 
 def conform(rows: DataFrame, table: Table, written_at: datetime) -> DataFrame:
-    """``rows`` in the columns of ``table``, as an insert that names its columns stores them.
+    """``rows`` in the columns and types of ``table``, as an insert by name would store them.
 
     A column that is left out takes its default, or ``written_at`` if it is a stamp. A null that
     was given stays null.
     """
     require_columns(rows, table.required_columns)
-
-    def filler(field: Field) -> Column:
-        return wall_clock(written_at) if field.stamp else F.lit(field.default).cast(field.type)
-
-    given = set(rows.columns)
-    return rows.select(
-        *(
-            field.name if field.name in given else filler(field).alias(field.name)
-            for field in table.fields
-        )
-    )
+    left_out = {
+        field.name: wall_clock(written_at) if field.stamp else F.lit(field.default)
+        for field in table.fields
+        if field.name not in rows.columns
+    }
+    typed = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields)
+    return rows.withColumns(left_out).selectExpr(*typed)
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -81,27 +76,28 @@ def length_overruns(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     )
 
 
-def with_violation(rows: DataFrame, table: Table, origin: Sequence[str]) -> DataFrame:
-    """Add the first ``violation`` of each row; the rows without one satisfy ``table`` together.
+def violations(rows: DataFrame, table: Table, origin: Sequence[str]) -> DataFrame:
+    """The ``origin`` and first ``violation`` of the rows to leave out so that ``table`` holds.
 
     Rows are checked on their own first, for ``null_value`` and ``too_long``. The rest compete
     for their primary key (``repeated_id``), and the winners for each unique column in turn
     (``repeated_<column>``). The row that is lowest in ``origin``, a unique key, wins.
     """
-    overruns = (F.length(name) > limit for name, limit in table.length_limits.items())
-    rules = [
-        Rule("null_value", any_null([table.primary_key, *table.required_columns])),
-        Rule("too_long", reduce(operator.or_, overruns, F.lit(False))),
-    ]
+    overruns = (f"length({name}) > {limit}" for name, limit in table.length_limits.items())
+    own_fault = first_failure(
+        [
+            Rule("null_value", any_null([table.primary_key, *table.required_columns])),
+            Rule("too_long", F.expr(" OR ".join(["false", *overruns]))),
+        ]
+    )
     contests = {table.primary_key: "repeated_id"}
     contests.update({name: f"repeated_{name}" for name in table.unique_columns})
 
-    # Only the contested columns are shuffled by value. The outcome returns by origin.
-    winners = rows.where(first_failure(rules).isNull()).select(*origin, *contests)
-    marked = rows
+    checked = materialise(rows.select(*origin, *contests, own_fault.alias("violation")))
+    found, entrants = checked.where("violation IS NOT NULL"), checked.where("violation IS NULL")
     for column, violation in contests.items():
-        winners = keep_first(winners, [column], origin)
-        won = winners.select(*origin, F.lit(True).alias(f"_won_{column}"))
-        marked = marked.join(won, list(origin), "left")
-        rules.append(Rule(violation, F.isnull(f"_won_{column}")))
-    return marked.select(*rows.columns, first_failure(rules).alias("violation"))
+        winners = keep_first(entrants, [column], origin)
+        losers = entrants.join(winners, list(origin), "left_anti")
+        found = found.unionByName(losers.withColumn("violation", F.lit(violation)))
+        entrants = winners
+    return found.select(*origin, "violation")

@@ -6,9 +6,9 @@ sends one row per task. Null is a key like any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import has_content
@@ -22,27 +22,34 @@ def keep_first(
 
     Works on streams too, where it updates a key whenever a lower row arrives.
     """
-    return _keep_one(frame, keys, F.min_by, order, measures)
+    if measures or frame.isStreaming:
+        return _aggregated(frame, keys, F.min_by(_others(frame, keys), F.struct(*order)), measures)
+    return _ranked_first(frame, keys, [F.asc(name) for name in order])
 
 
-def keep_last(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column
-) -> DataFrame:
+def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like ``keep_first``, for the row that is highest in ``order``. Null is lowest."""
-    return _keep_one(frame, keys, F.max_by, order, measures)
+    if frame.isStreaming:
+        return _aggregated(frame, keys, F.max_by(_others(frame, keys), F.struct(*order)), ())
+    return _ranked_first(frame, keys, [F.desc(name) for name in order])
+
+
+def _ranked_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    # Spark applies a limit on the rank before the shuffle as well as after it. Unlike a struct
+    # in an aggregate, it also leaves out the columns that no later step reads.
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def _others(frame: DataFrame, keys: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(quoted(name) for name in frame.columns if name not in keys)})")
 
 
-def _keep_one(
-    frame: DataFrame,
-    keys: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    order: Sequence[str],
-    measures: Sequence[Column],
+def _aggregated(
+    frame: DataFrame, keys: Sequence[str], kept: Column, measures: Sequence[Column]
 ) -> DataFrame:
-    others = [quoted(name) for name in frame.columns if name not in keys]
-    kept = pick(F.struct(*others), F.struct(*order)).alias("_kept")
-    grouped = frame.groupBy(*keys).agg(kept, *measures)
-    return grouped.select(*keys, "_kept.*", *grouped.columns[len(keys) + 1 :])
+    grouped = frame.groupBy(*keys).agg(kept.alias("_kept"), *measures)
+    return grouped.selectExpr(*keys, "_kept.*", *grouped.columns[len(keys) + 1 :])
 
 
 def mark_repeats(frame: DataFrame, keys: Sequence[str], position: str, flag: str) -> DataFrame:

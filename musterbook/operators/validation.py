@@ -6,19 +6,17 @@ spaces is present. A record is rejected for the first rule that it fails.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import day, to_day
 from musterbook.functions.numbers import to_id
-from musterbook.functions.text import empty_to_null, is_email
-from musterbook.schemas import RAW_COLUMNS, REQUIRED_COLUMNS, require_columns
+from musterbook.functions.text import is_email
+from musterbook.schemas import RAW_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
 
 # The reasons of the standard rules, in the order in which they are tried.
 MISSING_FIELD = "Missing required field"
@@ -46,13 +44,18 @@ def first_failure(rules: Sequence[Rule]) -> Column:
 
 
 def any_null(columns: Sequence[str]) -> Column:
-    return reduce(operator.or_, map(F.isnull, columns))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns))
 
 
 def without_empty_text(frame: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Check that ``columns`` exist and turn their empty text to null, as CSV would."""
     require_columns(frame, columns)
-    return frame.withColumns({name: empty_to_null(F.col(name)) for name in columns})
+    return frame.selectExpr(
+        *(
+            f"nullif({name}, '') AS {name}" if name in columns else quoted(name)
+            for name in frame.columns
+        )
+    )
 
 
 def with_verdicts(records: DataFrame, as_of: date, more_rules: Sequence[Rule] = ()) -> DataFrame:

@@ -6,14 +6,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.loader import Load
 from musterbook.operators import cleaning, feed, merge
 from musterbook.operators.validation import readable_key_rules
 from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run
-from musterbook.schemas import REJECT_TABLE, fields_of
+from musterbook.schemas import CLEAN_TABLE
 from musterbook.sources.tables import read_changes, read_export, read_stored, write_table
 from musterbook.sources.versioned import SnapshotTable
 from musterbook.sources.warehouse import Warehouse
-from musterbook.workspace import cached, new_folder
+from musterbook.workspace import new_folder
 
 
 def upsert_roster(
@@ -27,16 +28,12 @@ def upsert_roster(
     The merge is published as a new snapshot, so a failure leaves the last one in place. Records
     that are invalid, or have no readable id or hire date, go to the reject log.
     """
-    raw, warehouse, run = read_export(spark, data_dir), Warehouse(spark, out_dir), Run.at(run_at)
-    log_table = REJECT_TABLE.with_leading(fields_of(raw, cleaning.ROW_ORIGIN))
-    warehouse.create(log_table)
+    raw, warehouse = read_export(spark, data_dir), Warehouse(spark, out_dir)
     roster = SnapshotTable(spark, f"{warehouse.location}/roster")
     roster.write(0, read_stored(spark, data_dir))
-
-    with cached(cleaning.screen(raw, run.as_of, more_rules=readable_key_rules())) as screened:
-        warehouse.append(log_table, cleaning.reject_entries(screened), run)
-        incoming = merge.incoming_rows(cleaning.clean_rows(screened, run.as_of))
-        roster.publish(merge.upsert(roster.read(), incoming, run.started_at))
+    Load(raw, warehouse, Run.at(run_at), more_rules=readable_key_rules()).execute()
+    incoming = merge.incoming_rows(warehouse.read(CLEAN_TABLE))
+    roster.publish(merge.upsert(roster.read(), incoming, run_at))
     return roster.read()
 
 

@@ -12,20 +12,19 @@ from musterbook.functions.csv_text import split_fields
 from musterbook.functions.dates import day
 from musterbook.operators.cleaning import clean_export, with_salary_band
 from musterbook.operators.skew import skew_join
-from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run
+from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run, new_run_id
 from musterbook.schemas import CLEAN_COLUMNS, STAGING_TABLE, fields_of
 from musterbook.sources import drops, tables
 from musterbook.sources.csv_files import read_written_csv, write_csv
 from musterbook.sources.layout import run_lookups, write_for_lookups
 from musterbook.sources.warehouse import Warehouse
-from musterbook.workspace import new_folder
+from musterbook.workspace import Folder, new_folder
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the dropped files into the raw columns, and set unreadable files aside in ``out_dir``."""
-    files = drops.with_header(tables.read_dropped_files(spark, data_dir))
-    drops.unreadable_files(files).write.parquet(out_dir or new_folder(spark, "unreadable-files"))
-    return drops.file_records(files)
+    """Read the dropped files into the raw columns; set unreadable ones aside in ``out_dir``."""
+    aside = Folder(spark, out_dir or new_folder(spark, "unreadable-files")).child(new_run_id())
+    return drops.admit(tables.read_dropped_files(spark, data_dir), aside)
 
 
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def insert_with_defaults(
     table = STAGING_TABLE.with_leading(fields_of(records, drops.FILE_ORIGIN))
     warehouse = Warehouse(spark, out_dir)
     warehouse.create(table)
-    warehouse.append(table, records, Run.at(run_at))
+    warehouse.insert(table, records, Run.at(run_at))
     staged = warehouse.read(table)
     return staged.select(*drops.FILE_ORIGIN, "employee_id", "status", "created_at", "updated_at")
 

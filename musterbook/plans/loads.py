@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.loader import Journal, Load
+from musterbook.loader import Load
 from musterbook.operators.validation import Rule, strict_rules
 from musterbook.plans.migration import adopt
 from musterbook.run import DEFAULT_RUN_AT, Run
@@ -77,13 +77,12 @@ def load_csv_files(
 ) -> DataFrame:
     """Load all dropped CSV files as one export; return each clean row with its file and record.
 
-    Files whose header lacks a column are set aside whole, under ``unreadable_files``.
+    Files whose header lacks a column are set aside whole, in the run's ``unreadable_files``.
     """
     warehouse, run = Warehouse(spark, out_dir), Run.at(run_at)
-    files = drops.with_header(tables.read_dropped_files(spark, data_dir))
-    aside = f"{warehouse.location}/unreadable_files/run_id={run.run_id}"
-    drops.unreadable_files(files).write.parquet(aside)
-    Load(drops.file_records(files), warehouse, run, origin=drops.FILE_ORIGIN).execute()
+    aside = warehouse.staging_folder(run).child("unreadable_files")
+    records = drops.admit(tables.read_dropped_files(spark, data_dir), aside)
+    Load(records, warehouse, run, origin=drops.FILE_ORIGIN).execute()
     return warehouse.read(CLEAN_TABLE).select(*drops.FILE_ORIGIN, *CLEAN_COLUMNS)
 
 
@@ -124,8 +123,7 @@ def load_restart(
     finished. Each surviving record must then be in exactly one target.
     """
     warehouse, run = Warehouse(spark, out_dir), Run.at(run_at)
-    journal = Journal(spark, f"{warehouse.location}/journal")
-    load = Load(tables.read_export(spark, data_dir), warehouse, run, journal=journal)
+    load = Load(tables.read_export(spark, data_dir), warehouse, run)
     load.execute(only=[CLEAN_TABLE])
     load.execute()
     load.execute()

@@ -19,10 +19,8 @@ _ROW_ORIGIN = (Field("row_seq", "bigint"),)
 
 def adopt(warehouse: Warehouse, table: Table, rows: DataFrame, run_at: datetime) -> None:
     """Create ``table`` as loads expect it, holding ``rows``. Adopting again adds nothing."""
-    declared, run = table.with_leading(_ROW_ORIGIN), Run(run_at.date(), run_at, "earlier-loads")
-    warehouse.create(declared)
-    write = warehouse.append if table.is_log else warehouse.replace
-    write(declared, rows, run)
+    run = Run(run_at.date(), run_at, "earlier-loads")
+    warehouse.insert(table.with_leading(_ROW_ORIGIN), rows, run)
 
 
 def _adopt_roster(warehouse: Warehouse, data_dir: str, run_at: datetime) -> None:

@@ -160,7 +160,8 @@ def reject_table(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def stage_counts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many records each stage of a load would see."""
-    return cleaning.count_stages(_screened(spark, data_dir, as_of))
+    screened = cleaning.screen(read_export(spark, data_dir), as_of, count_copies=True)
+    return cleaning.count_stages(screened)
 
 
 def clean_count(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -105,6 +105,14 @@ class Table:
     def data_columns(self) -> list[str]:
         return [field.name for field in self.fields if not field.stamp]
 
+    @property
+    def stamp_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.stamp]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{quoted(field.name)} {field.type}" for field in self.fields)
+
     @property
     def required_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.required]

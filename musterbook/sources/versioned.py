@@ -22,6 +22,20 @@ from musterbook.workspace import Folder
 DELETED = "_deleted"
 
 
+def write_attempt(rows: DataFrame, folder: Folder, *partition_by: str) -> str:
+    """Write ``rows`` to a new folder inside ``folder``, and return its path."""
+    path = folder / f"attempt-{uuid.uuid4().hex}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return path
+
+
+def finished_attempt(folder: Folder) -> str | None:
+    """The path of the ``write_attempt`` into ``folder`` that succeeded, if one has."""
+    markers = folder.glob("attempt-*/_SUCCESS")
+    return markers[0].removesuffix("/_SUCCESS") if markers else None
+
+
 class NumberedWrites:
     """The finished writes in one folder."""
 
@@ -31,18 +45,17 @@ class NumberedWrites:
         self._schema: StructType | None = None
 
     def finished(self) -> dict[int, str]:
-        markers = self.folder.glob("write-*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/write-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
+        markers = self.folder.glob("write-*/attempt-*/_SUCCESS")
+        found = (re.fullmatch(r"(.*/write-(\d+)/[^/]+)/_SUCCESS", marker) for marker in markers)
         return {int(match[2]): match[1] for match in found}
 
     def newest(self) -> int | None:
         return max(self.finished(), default=None)
 
     def write(self, number: int, rows: DataFrame) -> None:
-        name = f"write-{number:010d}"
-        if not self.folder.glob(f"{name}-*/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder / f"{name}-{uuid.uuid4().hex}")
+        folder = self.folder.child(f"write-{number:010d}")
+        if not finished_attempt(folder):
+            write_attempt(rows, folder)
         self._schema = rows.schema
 
     def scan(self, paths: Iterable[str]) -> DataFrame:

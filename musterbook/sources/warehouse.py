@@ -1,4 +1,10 @@
-"""Declared Parquet tables and their views in Spark's catalog: the load's default target."""
+"""Declared Parquet tables and their views in Spark's catalog: the load's default target.
+
+Each run writes new folders under ``runs``, and publishing only points the catalog at them: the
+location of a table that is replaced, or one more partition of a log. Readers therefore never see
+half a load, and no file is ever overwritten. Empty files under ``published`` record the order,
+from which a session without a lasting metastore sets its catalog up again.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +16,12 @@ from musterbook.operators.constraints import conform
 from musterbook.operators.views import SUMMARY_VIEWS
 from musterbook.run import Run
 from musterbook.schemas import CLEAN_TABLE, Field, Table, quoted
+from musterbook.sources.versioned import write_attempt
 from musterbook.workspace import Folder, new_folder
 
 
 class Warehouse:
-    """A catalog database whose tables lie under ``location``.
+    """A catalog database whose tables lie under ``location``. It has one writer at a time.
 
     Without a ``database`` name the location decides it, so that any session that opens the
     same location finds the same tables.
@@ -26,7 +33,8 @@ class Warehouse:
         self, spark: SparkSession, location: str | None = None, database: str | None = None
     ) -> None:
         self.spark = spark
-        self.location = Folder(spark, location or new_folder(spark, "warehouse")).path
+        self._root = Folder(spark, location or new_folder(spark, "warehouse"))
+        self.location = self._root.path
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"roster_{digest[:16]}"
 
@@ -34,12 +42,8 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def create(self, table: Table) -> None:
-        """Create ``table`` if it is absent. Rows that are already at its location stay."""
+        """Declare ``table`` if the catalog lacks it, with all rows that have been published."""
         name = self.qualified(table.name)
-        if self.spark.catalog.tableExists(name):
-            return
-        folder = Folder(self.spark, f"{self.location}/{table.name}")
-        has_earlier_runs = table.is_log and folder.exists()
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}"
             f" LOCATION {_literal(self.location)}"
@@ -47,24 +51,46 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_declaration, table.fields))})"
             f" USING parquet {'PARTITIONED BY (run_id string)' if table.is_log else ''}"
-            f" LOCATION {_literal(folder.path)}"
-        )
-        if has_earlier_runs:
-            self.spark.catalog.recoverPartitions(name)
-
-    def replace(self, table: Table, rows: DataFrame, run: Run) -> None:
-        """Replace the rows of ``table``. Its definition and the views on it stay."""
-        self._insert(table, rows, run, partition="")
-
-    def append(self, table: Table, rows: DataFrame, run: Run) -> None:
-        """Add ``rows`` to a log as the share of ``run``. Doing so again adds nothing."""
-        self._insert(table, rows, run, partition=f"PARTITION (run_id = {_literal(run.run_id)})")
-
-    def _insert(self, table: Table, rows: DataFrame, run: Run, partition: str) -> None:
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.qualified(table.name)} {partition} BY NAME TABLE {{rows}}",
-            rows=conform(rows, table, run.started_at),
+            f" LOCATION {_literal(self._root.child('tables', table.name).make().path)}"
         )
+        folders = self.published(table)
+        if folders and table.is_log:
+            partitions = " ".join(
+                f"PARTITION (run_id = {_literal(run_id)}) LOCATION {_literal(folder)}"
+                for run_id, folder in folders.items()
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        elif folders:
+            *_, newest = folders.values()
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(newest)}")
+
+    def staging_folder(self, run: Run) -> Folder:
+        return self._root.child("runs", run.run_id)
+
+    def published(self, table: Table) -> dict[str, str]:
+        """The folder that each run has published to ``table``, by run id, the oldest first."""
+        records = self._root.glob(f"published/{table.name}/*/runs/*/*/*")
+        places = (record.split("/")[-4:] for record in records)
+        return {place[1]: "/".join([self.location, *place]) for place in places}
+
+    def publish(self, table: Table, folder: str, run: Run) -> None:
+        """Replace ``table`` by a folder that ``run`` has staged, or add the folder to a log.
+
+        A run publishes once, so restarting an old run cannot undo a newer one.
+        """
+        earlier = self.published(table)
+        if run.run_id not in earlier:
+            place = Folder(self.spark, folder).make().path.removeprefix(f"{self.location}/")
+            self._root.touch(f"published/{table.name}/{len(earlier):010d}/{place}")
+        self.create(table)
+
+    def insert(self, table: Table, rows: DataFrame, run: Run) -> None:
+        """Stage and publish ``rows``. The table supplies the columns that they leave out."""
+        if run.run_id in self.published(table):
+            self.create(table)
+        else:
+            folder = self.staging_folder(run).child(table.name)
+            self.publish(table, write_attempt(conform(rows, table, run.started_at), folder), run)
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.qualified(table.name))

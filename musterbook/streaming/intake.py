@@ -35,10 +35,7 @@ class CleanLoad(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         raw = tables.text_columns(stream, RAW_COLUMNS, *ROW_ORIGIN)
-        firsts = cleaning.screen(raw, self.as_of)
-        entry = cleaning.reject_columns(firsts, ROW_ORIGIN)
-        typed = cleaning.enrich(cleaning.convert(firsts.withColumns(entry)), self.as_of)
-        return typed.select(*ROW_ORIGIN, *entry, *CLEAN_COLUMNS)
+        return cleaning.clean_or_rejected(cleaning.screen(raw, self.as_of), self.as_of)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.records.merge(batch_id, batch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ class Folder:
     """A folder on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._hadoop_path(path).getFileSystem(settings)
         self.path = self._system.makeQualified(self._hadoop_path(path)).toString()
@@ -22,14 +24,20 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def exists(self) -> bool:
-        return self._system.exists(self._hadoop_path(self.path))
+    def child(self, *names: str) -> Folder:
+        folder = copy.copy(self)
+        folder.path = self / "/".join(names)
+        return folder
 
-    def has(self, name: str) -> bool:
-        return self._system.exists(self._hadoop_path(self / name))
+    def make(self) -> Folder:
+        """Create the folder if it is absent."""
+        self._system.mkdirs(self._hadoop_path(self.path))
+        return self
 
     def glob(self, pattern: str) -> list[str]:
-        matches = self._system.globStatus(self._hadoop_path(self / pattern)) or []
+        """The paths under this folder that match ``pattern``, sorted."""
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        matches = self._system.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def touch(self, name: str) -> None:
@@ -37,8 +45,7 @@ class Folder:
 
     def take_in(self, source: str, name: str) -> None:
         """Move ``source`` into this folder under ``name``."""
-        self._system.mkdirs(self._hadoop_path(self.path))
-        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(self / name)):
+        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(self.make() / name)):
             raise OSError(f"could not move {source} into {self.path}")
 
     def _remove_at_exit(self) -> None:
