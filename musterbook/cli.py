@@ -109,8 +109,12 @@ def _session() -> SparkSession:
 def _target(spark: SparkSession, options: argparse.Namespace) -> Warehouse | Database:
     if options.warehouse:
         return Warehouse(spark, options.warehouse, options.database)
-    login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    given = {name: value for name, value in login.items() if value}
+    properties = {
+        "driver": options.jdbc_class,
+        "user": options.jdbc_user,
+        "password": os.environ.get(PASSWORD_VARIABLE),
+    }
+    given = {name: value for name, value in properties.items() if value}
     return Database(spark, options.jdbc_url, given, options.connections)
 
 
@@ -133,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--jdbc-url", help=f"database; the password is in {PASSWORD_VARIABLE}")
     target.add_argument("--database", help="name of the warehouse in Spark's catalog")
     target.add_argument("--jdbc-user")
+    target.add_argument("--jdbc-class", help="connector class, needed if it comes from --jars")
     target.add_argument("--connections", type=int, default=8, help="most JDBC connections at once")
 
     output = argparse.ArgumentParser(add_help=False)

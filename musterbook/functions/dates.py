@@ -38,10 +38,6 @@ def days_since(start: Column, as_of: date) -> Column:
     return F.datediff(day(as_of), start)
 
 
-def years_since(start: Column, as_of: date) -> Column:
-    return days_since(start, as_of) / DAYS_PER_YEAR
-
-
 def whole_years_since(start: Column, as_of: date, step: int = 1) -> Column:
     """Years since ``start``, rounded down to a multiple of ``step``; negative for the future."""
     return (F.floor(days_since(start, as_of) / (DAYS_PER_YEAR * step)) * step).cast("int")

@@ -55,6 +55,17 @@ def is_email(text: Column) -> Column:
     return matches_whole(text, EMAIL_PATTERN)
 
 
+def email_defect(invalid: Column) -> Column:
+    """The first thing that is wrong with text that fails ``is_email``."""
+    return (
+        F.when(is_email(F.trim(invalid)), "padded")
+        .when(~invalid.contains("@"), "no @")
+        .when(invalid.rlike("(?s)@.*@"), "several @")
+        .when(~invalid.rlike(r"(?s)@.*\."), "no dot in the domain")
+        .otherwise("other characters or form")
+    )
+
+
 def domain_of(email: Column) -> Column:
     """What follows the first ``@``; empty if there is none."""
     return F.regexp_extract(email, r"(?s)@(.*)", 1)

@@ -18,6 +18,7 @@ from musterbook.workspace import materialise
 
 # Each class of pay starts at this multiple of the one below.
 _PAY_STEP = 1.25
+_OBSERVATION = "struct<aspect string, context string, value string>"
 
 
 def _aspects(as_of: date) -> dict[str, tuple[Column, Column]]:
@@ -43,21 +44,20 @@ def score_surprise(clean: DataFrame, as_of: date) -> DataFrame:
     context with few rows can add only little.
     """
     observations = (
-        F.struct(
-            F.lit(name).alias("aspect"), context.alias("context"), value.cast("string").alias("value")
-        )
+        F.struct(F.lit(name), context, value).cast(_OBSERVATION)
         for name, (context, value) in _aspects(as_of).items()
     )
     rows = materialise(clean.select("row_seq", "employee_id", F.array(*observations).alias("all")))
     observed = rows.select("row_seq", "employee_id", F.inline("all"))
 
     setting = ["aspect", "context"]
-    counts = materialise(observed.dropna(subset=["context", "value"]).groupBy(*setting, "value").count())
+    counts = materialise(observed.groupBy(*setting, "value").count().dropna())
     usual = counts.groupBy(setting).agg(F.max(F.struct("count", "value")).alias("usual"))
     rarities = (
         skew_join(counts, usual, setting, spread_by="value")
         .where("count < usual.count")
-        .selectExpr(*setting, "value", "ln(usual.count / count) AS rarity", "usual.value AS expected")
+        .withColumn("expected", F.col("usual.value"))
+        .selectExpr(*setting, "value", "expected", "ln(usual.count / count) AS rarity")
     )
     oddest = F.max(F.when(F.isnotnull("rarity"), F.struct("rarity", *setting, "value", "expected")))
     return (

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.learning.holdout import with_split
-from musterbook.learning.linear import Classifier, Encoder
-from musterbook.learning.pay import PayModel, service_decades
+from musterbook.learning.linear import Examples, learn_probability
+from musterbook.learning.pay import SERVICE, learn_pay, with_service
 from musterbook.run import DEFAULT_AS_OF
 from musterbook.schemas import TERMINATED
 from musterbook.sources.tables import read_stored
-from musterbook.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +38,19 @@ def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
 
 def termination_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score everyone from 0 to 1 by title, department, service, and pay relative to the title."""
-    stored = read_stored(spark, data_dir).withColumn("has_left", F.col("status") == TERMINATED)
-    known = stored.select("employee_id", "has_left", "job_title", "department", "salary", "hire_date")
-    roster = with_split(known, "employee_id", "has_left")
+    stored = with_service(read_stored(spark, data_dir), as_of)
+    labelled = stored.withColumn("has_left", F.col("status") == TERMINATED)
+    roster = with_split(labelled, "employee_id", "has_left")
 
-    pay = PayModel.fit(roster.where("is_training"), ["job_title"], as_of, refits=1)
+    usual_pay = learn_pay(roster.where("is_training"), ["job_title"], refits=1)
+    roster = roster.withColumn("doublings", F.log2(F.try_divide("salary", usual_pay)))
     # Pay beyond half or double the usual is an entry error, and says as little as none.
-    pay_gap = F.log2(F.try_divide("salary", "usual_salary"))
-    plausible_gap = F.when(F.abs(pay_gap) < 1, pay_gap * 4).otherwise(0)
-    encoder = Encoder.fit(
-        roster.where("is_training"),
-        ["job_title", "department"],
-        [service_decades(as_of), plausible_gap],
-    )
-    encoded = encoder.encode(pay.with_prediction(roster, "usual_salary"))
+    pay_gap = F.when(F.abs("doublings") < 1, F.rint(F.col("doublings") * 16) / 4).otherwise(0)
+    roster = roster.withColumn("pay_gap", pay_gap)
 
-    with cached(encoded):
-        classifier = Classifier.fit(encoded.where("is_training"), "has_left", prior_strength=8)
-        scored = classifier.with_probability(encoded, "risk_score")
-        quality = area_under_roc(scored.where("is_holdout"), "risk_score", "has_left")
+    categories, numbers = ["job_title", "department"], [SERVICE, "pay_gap"]
+    examples = Examples.of(roster.where("is_training"), F.col("has_left"), categories, numbers)
+    scored = roster.withColumn("risk_score", learn_probability(examples, prior_strength=8))
+    quality = area_under_roc(scored.where("is_holdout"), "risk_score", "has_left")
     log.info("termination model on held-out rows: area under the ROC curve %s", quality)
     return scored.select("employee_id", "is_holdout", "risk_score")

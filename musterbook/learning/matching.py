@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.numbers import to_id, to_money
 from musterbook.functions.text import match_key
 from musterbook.learning.holdout import report_holdout, with_split
-from musterbook.learning.linear import Classifier
+from musterbook.learning.linear import Examples, learn_probability
 from musterbook.operators.skew import skew_join
 from musterbook.schemas import RAW_COLUMNS
 from musterbook.sources.tables import read_export, read_pair_labels
@@ -19,58 +18,53 @@ _NUMBER_READERS = {"employee_id": to_id, "manager_id": to_id, "salary": to_money
 _TYPO_EDITS = 2
 
 
-def _comparable(name: str) -> Column:
-    """A raw value without its formatting, so that ``$75,000`` equals ``75000``."""
-    text = match_key(F.col(name))
-    read = _NUMBER_READERS.get(name)
-    return F.coalesce(read(F.col(name)).cast("string"), text) if read else text
+def _vote(condition: str) -> str:
+    """1 if ``condition`` holds, -1 if it does not, and 0 if a value is missing."""
+    return f"coalesce(2 * int({condition}) - 1, 0)"
 
 
-def _agreement() -> Column:
-    """How the value arrays ``one`` and ``other`` agree; the same whichever comes first.
+# How the records ``one`` and ``other`` agree. Each is the same whichever record comes first.
+AGREEMENTS = {
+    **{f"same_{name}": _vote(f"one.{name} = other.{name}") for name in RAW_COLUMNS},
+    **{
+        f"close_{name}": _vote(f"levenshtein(one.{name}, other.{name}, {_TYPO_EDITS}) >= 0")
+        for name in RAW_COLUMNS
+    },
+    "swapped_names": (
+        "IF(one.first_name = other.last_name AND one.last_name = other.first_name, 4, 0)"
+    ),
+}
 
-    Each column says whether it is equal and whether it is within a typo, as 1, -1, or 0 if a
-    value is missing. One more feature notes first and last names that changed places.
-    """
-    first, last = RAW_COLUMNS.index("first_name"), RAW_COLUMNS.index("last_name")
-
-    def vote(condition: str) -> str:
-        return f"coalesce(2D * int({condition}) - 1, 0)"
 
-    swapped = f"(one[{first}] = other[{last}] AND one[{last}] = other[{first}]) IS TRUE"
-    return F.concat(
-        F.expr(f"zip_with(one, other, (a, b) -> {vote('a = b')})"),
-        F.expr(f"zip_with(one, other, (a, b) -> {vote(f'levenshtein(a, b, {_TYPO_EDITS}) >= 0')})"),
-        F.expr(f"array(4D * int({swapped}))"),
-    )
+def _comparable(name: str) -> Column:
+    """A raw value without its formatting, so that ``$75,000`` equals ``75000``."""
+    text = match_key(F.col(name))
+    read = _NUMBER_READERS.get(name)
+    return (F.coalesce(read(F.col(name)).cast("string"), text) if read else text).alias(name)
 
 
-def with_pair_features(pairs: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``features`` that compare each pair's two rows. An absent row counts as all null.
+def with_agreements(pairs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add the ``AGREEMENTS`` of each pair's two rows. An absent row counts as all null.
 
     Both ends of all pairs are looked up together, so the export is read and shuffled once.
     """
-    people = raw.select("row_seq", F.array(*map(_comparable, RAW_COLUMNS)).alias("values"))
     ends = pairs.selectExpr("*", "posexplode(array(left_seq, right_seq)) AS (side, row_seq)")
-    nobody = F.array_repeat(F.lit(None).cast("string"), len(RAW_COLUMNS))
-
-    def values_of(side: int) -> Column:
-        return F.coalesce(F.max(F.when(F.col("side") == side, F.col("values"))), nobody)
-
     return (
-        skew_join(ends, people, "row_seq", spread_by="pair_id", how="left")
+        skew_join(ends, raw, "row_seq", spread_by="pair_id", how="left")
+        .withColumn("record", F.struct(*map(_comparable, RAW_COLUMNS)))
         .groupBy(pairs.columns)
-        .agg(values_of(0).alias("one"), values_of(1).alias("other"))
-        .select(*pairs.columns, array_to_vector(_agreement()).alias("features"))
+        .agg(F.min_by("record", "side").alias("one"), F.max_by("record", "side").alias("other"))
+        .selectExpr(*pairs.columns, *(f"{vote} AS {name}" for name, vote in AGREEMENTS.items()))
     )
 
 
 def match_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs without a verdict, and the held-out ones; from 0.5 up is the same person."""
     pairs = with_split(read_pair_labels(spark, data_dir), "pair_id", "same_person")
-    compared = materialise(with_pair_features(pairs, read_export(spark, data_dir)))
-    classifier = Classifier.fit(compared.where("is_training"), "same_person", prior_strength=4)
-    scored = classifier.with_probability(compared.where("NOT is_training"), "match_score")
+    compared = materialise(with_agreements(pairs, read_export(spark, data_dir)))
+    examples = Examples.of(compared.where("is_training"), F.col("same_person"), [], [*AGREEMENTS])
+    chance = learn_probability(examples, prior_strength=4)
+    scored = compared.where("NOT is_training").withColumn("match_score", chance)
     accuracy = F.expr("avg(int((match_score >= 0.5) = same_person))")
     report_holdout("matching model", scored, accuracy=accuracy)
     return scored.select("pair_id", "is_holdout", "match_score")

@@ -3,76 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.dates import years_since
+from musterbook.functions.dates import whole_years_since
 from musterbook.functions.numbers import clamp
 from musterbook.learning.holdout import report_holdout, with_split
-from musterbook.learning.linear import Encoder
+from musterbook.learning.linear import Examples
 from musterbook.run import DEFAULT_AS_OF
 from musterbook.sources.tables import read_stored
-from musterbook.workspace import cached
+
+SERVICE = "service_decades"
 
 # Salaries within about this factor (on the log scale) of the prediction count in full.
 _USUAL_SPREAD = 0.15
 _LOG_OF_LARGEST_SALARY = 18.5
 
 
-def service_decades(as_of: date) -> Column:
-    """Length of service as a feature, kept within a working life whatever the date says."""
-    return clamp(years_since(F.col("hire_date"), as_of) / 10, 0, 5)
+def with_service(roster: DataFrame, as_of: date) -> DataFrame:
+    """Add ``SERVICE`` in steps of a year, kept within a working life whatever the date says."""
+    years = whole_years_since(F.col("hire_date"), as_of)
+    return roster.withColumn(SERVICE, clamp(years / 10, 0, 5))
 
 
-@dataclass(frozen=True)
-class PayModel:
-    """Pay as a product of one factor per category and one for length of service.
+def learn_pay(roster: DataFrame, categories: Sequence[str], refits: int = 2) -> Column:
+    """The expected salary, as a product of one factor per category and one for ``SERVICE``.
 
     The regression is refitted with Huber weights, so that salaries entered per month, in
-    thousands or tenfold do not drag their job title along.
+    thousands or tenfold do not drag their job title along. Without any salary it is 0.
     """
+    log_pay_class = F.rint(F.log("salary") * 50) / 50
+    examples = Examples.of(roster.where("salary > 0"), log_pay_class, categories, [SERVICE])
+    if examples.table.isEmpty():
+        return F.lit(0.0)
 
-    encoder: Encoder
-    regression: LinearRegressionModel | None
-
-    @classmethod
-    def fit(
-        cls, roster: DataFrame, categories: Sequence[str], as_of: date, refits: int = 2
-    ) -> PayModel:
-        paid = roster.where("salary > 0")
-        encoder = Encoder.fit(paid, categories, [service_decades(as_of)])
-        if not encoder.vocabulary:
-            return cls(encoder, None)
-        encoded = encoder.encode(paid).select("features", F.log("salary").alias("label"))
-        with cached(encoded) as examples:
-            solver = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-            regression = solver.fit(examples.withColumn("weight", F.lit(1.0)))
-            weight = F.expr(f"{_USUAL_SPREAD} / greatest(abs(label - prediction), {_USUAL_SPREAD})")
-            for _ in range(refits):
-                weighted = regression.transform(examples).withColumn("weight", weight)
-                regression = solver.fit(weighted.drop("prediction"))
-        return cls(encoder, regression)
-
-    def with_prediction(self, roster: DataFrame, name: str) -> DataFrame:
-        """Add the expected salary, to the cent; 0 if there was nothing to learn from."""
-        if self.regression is None:
-            return roster.withColumn(name, F.lit(0.0))
-        salary = F.exp(F.least("prediction", F.lit(_LOG_OF_LARGEST_SALARY)))
-        predicted = self.regression.transform(self.encoder.encode(roster))
-        return predicted.select(*roster.columns, F.round(salary, 2).alias(name))
+    solver = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+    model = solver.fit(examples.table)
+    trust = F.expr(f"{_USUAL_SPREAD} / greatest(abs(label - prediction), {_USUAL_SPREAD})")
+    for _ in range(refits):
+        reweighted = model.transform(examples.table).withColumn("weight", F.col("weight") * trust)
+        model = solver.fit(reweighted.drop("prediction"))
+    return F.exp(F.least(examples.score(model), F.lit(_LOG_OF_LARGEST_SALARY)))
 
 
 def impute_salary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Predict the missing salaries, and the held-out ones that show how good the model is."""
-    categories = ["job_title", "department", "state"]
-    stored = read_stored(spark, data_dir).select("employee_id", "salary", "hire_date", *categories)
-    roster = with_split(stored, "employee_id", "salary")
-    model = PayModel.fit(roster.where("is_training"), categories, as_of)
-    predicted = model.with_prediction(roster.where("NOT is_training"), "predicted_salary")
+    roster = with_split(with_service(read_stored(spark, data_dir), as_of), "employee_id", "salary")
+    expected = learn_pay(roster.where("is_training"), ["job_title", "department", "state"])
+    predicted = roster.where("NOT is_training").withColumn("predicted_salary", expected)
     error = F.abs(F.col("predicted_salary") - F.col("salary"))
     report_holdout("salary model", predicted, median_error=F.percentile_approx(error, 0.5))
     return predicted.select("employee_id", "is_holdout", "predicted_salary")

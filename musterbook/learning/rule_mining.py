@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import permutations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +64,18 @@ def _with_column_figures(counts: DataFrame, figures: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(figures), "column_name")
 
 
+def _filled_values(counts: DataFrame) -> DataFrame:
+    """The non-null values, each with the ``total`` and ``longest`` of its stored column."""
+    filled = counts.where("value IS NOT NULL")
+    stored = filled.where("stored > 0").groupBy("column_name")
+    figures = stored.agg(F.expr("sum(stored) AS total"), F.expr("max(length(value)) AS longest"))
+    return _with_column_figures(filled, materialise(figures))
+
+
 def _presence_rules(counts: DataFrame) -> DataFrame:
     tallied = counts.groupBy("column_name").agg(*_tally("value IS NULL"))
-    return _as_rules(tallied.where("stored_violations = 0"), "required", "'is present and readable'")
+    always_filled = tallied.where("stored_violations = 0")
+    return _as_rules(always_filled, "required", "'is present and readable'")
 
 
 def _uniqueness_rules(filled: DataFrame) -> DataFrame:
@@ -80,12 +89,10 @@ def _uniqueness_rules(filled: DataFrame) -> DataFrame:
 
 
 def _membership_rules(filled: DataFrame, kind: str, verb: str, most: int) -> DataFrame:
-    totals = filled.groupBy("column_name").agg(F.sum("stored").alias("total"))
     is_common = f"(stored > 1 AND stored >= total * {_COMMON_SHARE})"
     allowed = F.expr(f"sort_array(collect_list(IF({is_common}, value, NULL))) AS allowed")
     tallied = (
-        _with_column_figures(filled, totals)
-        .groupBy("column_name")
+        filled.groupBy("column_name")
         .agg(allowed, *_tally(f"NOT {is_common}"))
         .where(F.size("allowed") <= most)
     )
@@ -93,17 +100,14 @@ def _membership_rules(filled: DataFrame, kind: str, verb: str, most: int) -> Dat
 
 
 def _format_rules(filled: DataFrame) -> DataFrame:
-    shapes = filled.groupBy("column_name", shape_of(F.col("value")).alias("value")).agg(
+    shapes = filled.groupBy("column_name", "total", shape_of(F.col("value")).alias("value")).agg(
         F.sum("stored").alias("stored"), F.sum("exported").alias("exported")
     )
     return _membership_rules(shapes, "format", "has one of the shapes", _MOST_FORMATS)
 
 
 def _length_rules(filled: DataFrame) -> DataFrame:
-    limits = filled.where("stored > 0").groupBy("column_name")
-    limits = limits.agg(F.max(F.length("value")).alias("longest"))
-    tallied = _with_column_figures(filled, limits).groupBy("column_name", "longest")
-    tallied = tallied.agg(*_tally("length(value) > longest"))
+    tallied = filled.groupBy("column_name", "longest").agg(*_tally("length(value) > longest"))
     return _as_rules(tallied, "length", "concat('has at most ', longest, ' characters')")
 
 
@@ -131,9 +135,9 @@ def _range_rules(filled: DataFrame) -> DataFrame:
 
 def _order_rules(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One date column follows another. Dates in ISO form compare as text."""
-    counts = _pairs(rows, columns).groupBy("column_name", "other_name", F.expr("value > other AS holds"))
-    tallied = counts.agg(*map(F.expr, _SIDE_COUNTS)).groupBy("column_name", "other_name")
-    return _as_rules(tallied.agg(*_tally("NOT holds")), "order", "concat('is after ', other_name)")
+    pairs = _counted_pairs(rows, columns).groupBy("column_name", "other_name")
+    tallied = pairs.agg(*_tally("value <= other"))
+    return _as_rules(tallied, "order", "concat('is after ', other_name)")
 
 
 def _dependency_rules(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -144,9 +148,7 @@ def _dependency_rules(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = ("column_name", "other_name")
     tallied = (
-        _pairs(rows, columns)
-        .groupBy(*names, "other", "value")
-        .agg(*map(F.expr, _SIDE_COUNTS))
+        _counted_pairs(rows, columns)
         .groupBy(*names, "other")
         .agg(
             F.sum("stored").alias("stored"),
@@ -165,14 +167,24 @@ def _dependency_rules(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _as_rules(tallied, "dependency", "concat('follows from ', other_name)")
 
 
-def _pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row once per ordered pair of ``columns`` in which it has both values."""
+def _counted_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each ``value`` of a column goes with each ``other`` value of another one."""
     pairs = ", ".join(
-        f"named_struct('column_name', '{name}', 'value', {name},"
-        f" 'other_name', '{other}', 'other', {other})"
-        for name, other in permutations(columns, 2)
+        f"named_struct('left_name', '{left}', 'left', {left},"
+        f" 'right_name', '{right}', 'right', {right})"
+        for left, right in combinations(columns, 2)
+    )
+    both_ways = (
+        "stack(2, left_name, left, right_name, right, right_name, right, left_name, left)"
+        " AS (column_name, value, other_name, other)"
+    )
+    return (
+        rows.selectExpr("is_stored", f"inline(array({pairs}))")
+        .dropna()
+        .groupBy("left_name", "left", "right_name", "right")
+        .agg(*map(F.expr, _SIDE_COUNTS))
+        .selectExpr(both_ways, "stored", "exported")
     )
-    return rows.selectExpr("is_stored", f"inline(array({pairs}))").dropna()
 
 
 def suggest_rules(stored: DataFrame, export: DataFrame) -> DataFrame:
@@ -184,7 +196,7 @@ def suggest_rules(stored: DataFrame, export: DataFrame) -> DataFrame:
     rows = reduce(DataFrame.union, sides)
     values = cells(rows, RAW_COLUMNS, keep=["is_stored"]).groupBy("column_name", "value")
     counts = materialise(values.agg(*map(F.expr, _SIDE_COUNTS)))
-    filled = counts.where("value IS NOT NULL")
+    filled = _filled_values(counts)
     text_names = [name for name, kind in stored.dtypes if kind == "string"]
     texts = filled.where(F.col("column_name").isin(text_names))
     candidates = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.dates import wall_clock
 from musterbook.operators import cleaning
 from musterbook.operators.constraints import violations
-from musterbook.operators.validation import Rule
+from musterbook.operators.validation import Rule, with_verdicts, without_empty_text
 from musterbook.run import Run
 from musterbook.schemas import (
     CLEAN_COLUMNS,
@@ -42,6 +42,9 @@ class Target(Protocol):
 
     keeps_origin: bool
 
+    def create(self, table: Table) -> None:
+        """Create ``table`` if it is absent."""
+
     def staging_folder(self, run: Run) -> Folder:
         """Where ``run`` keeps its staged rows."""
 
@@ -95,13 +98,16 @@ class Load:
         return [CLEAN_TABLE, REJECT_TABLE, *([HELD_TABLE] if self.enforce_constraints else [])]
 
     def execute(self, only: Collection[Table] | None = None) -> StageCounts:
-        """Stage the export, publish every table or ``only`` some, then log and return the counts."""
+        """Stage the export, publish all tables or ``only`` some, and log and return the counts."""
         folder = self.target.staging_folder(self.run)
         staged = finished_attempt(folder) or write_attempt(self._routed(), folder, "destination")
         stages = self._audit(staged)
-        for table in self.tables if only is None else only:
-            part = f"{staged}/destination={table.name}"
-            self.target.publish(self._declared(table), part, self.run)
+        for table in self.tables:
+            if only is None or table in only:
+                part = f"{staged}/destination={table.name}"
+                self.target.publish(self._declared(table), part, self.run)
+            else:
+                self.target.create(self._declared(table))
 
         counts = StageCounts(**stages, final_rows=self.target.count(CLEAN_TABLE))
         self._report(counts)
@@ -110,8 +116,9 @@ class Load:
     def _routed(self) -> DataFrame:
         """Each surviving record with the columns of all tables, and its ``destination``."""
         as_of = self.run.as_of
-        screened = cleaning.screen(self.raw, as_of, self.origin, self.more_rules, count_copies=True)
-        rows = cleaning.clean_or_rejected(screened, as_of, self.origin)
+        survivors = cleaning.first_with_copies(without_empty_text(self.raw), self.origin)
+        judged = with_verdicts(survivors, as_of, self.more_rules)
+        rows = cleaning.clean_or_rejected(judged, as_of, self.origin)
         destination = F.when(F.isnotnull("rejection_reason"), REJECT_TABLE.name)
         if self.enforce_constraints:
             rows = self._with_violation(rows)

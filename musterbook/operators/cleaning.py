@@ -38,23 +38,21 @@ CONVERSIONS = {
 }
 
 
-def screen(
-    raw: DataFrame,
-    as_of: date,
-    origin: Sequence[str] = ROW_ORIGIN,
-    more_rules: Sequence[Rule] = (),
-    *,
-    count_copies: bool = False,
-) -> DataFrame:
-    """The first record of each exact id text, with its verdicts and, if asked, its ``COPIES``.
+def screen(raw: DataFrame, as_of: date, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
+    """The first record of each exact id text, with its verdicts.
 
     Nothing is filtered before the choice, so an invalid first record displaces a later valid
     one. The verdicts are computed before the shuffle, which lets a report that needs only a
     few columns leave the names and emails behind.
     """
     require_columns(raw, origin)
-    measures = [F.count("*").alias(COPIES)] if count_copies else []
-    return keep_first(judge(raw, as_of, more_rules), ["employee_id"], origin, *measures)
+    return keep_first(judge(raw, as_of), ["employee_id"], origin)
+
+
+def first_with_copies(records: DataFrame, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
+    """The first record of each exact id text, and as ``COPIES`` how many records have that id."""
+    require_columns(records, origin)
+    return keep_first(records, ["employee_id"], origin, F.count("*").alias(COPIES))
 
 
 def convert(records: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.skew import BROADCAST_ROWS, look_up, skew_join
-from musterbook.operators.validation import any_null
 from musterbook.workspace import materialise
 
 
@@ -57,6 +56,12 @@ def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROWS)
     return labels
 
 
+def _as_one_text(columns: Sequence[str]) -> Column:
+    """The texts, then their lengths to tell ``ab, c`` from ``a, bc``. Null if any text is."""
+    lengths = (F.concat(F.lit(":"), F.octet_length(name).cast("string")) for name in columns)
+    return F.concat(*columns, *lengths)
+
+
 def cluster_by_keys(rows: DataFrame, position: str, keys: Sequence[Sequence[str]]) -> DataFrame:
     """For each row: the lowest ``position`` of its cluster, and the size of the cluster.
 
@@ -64,15 +69,15 @@ def cluster_by_keys(rows: DataFrame, position: str, keys: Sequence[Sequence[str]
     The first row with a shared key value is its anchor. Rows are linked to anchors, never in
     pairs, and only the anchors that some row joins together make up the graph.
     """
-    values = F.array(*(F.when(~any_null(key), F.array(*key)) for key in keys))
+    values = F.array(*map(_as_one_text, keys))
     keyed = rows.select(position, F.posexplode(values).alias("key", "value")).dropna()
     shared = (
-        keyed.groupBy("key", "value")
+        keyed.groupBy("value", "key")
         .agg(F.min(position).alias("anchor"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     anchored = materialise(
-        skew_join(keyed, shared, ["key", "value"], spread_by=position)
+        skew_join(keyed, shared, ["value", "key"], spread_by=position)
         .groupBy(position)
         .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
     )

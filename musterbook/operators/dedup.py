@@ -42,14 +42,16 @@ def _ranked_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column]
 
 
 def _others(frame: DataFrame, keys: Sequence[str]) -> Column:
-    return F.expr(f"struct({', '.join(quoted(name) for name in frame.columns if name not in keys)})")
+    others = (quoted(name) for name in frame.columns if name not in keys)
+    return F.expr(f"struct({', '.join(others)})")
 
 
 def _aggregated(
     frame: DataFrame, keys: Sequence[str], kept: Column, measures: Sequence[Column]
 ) -> DataFrame:
     grouped = frame.groupBy(*keys).agg(kept.alias("_kept"), *measures)
-    return grouped.selectExpr(*keys, "_kept.*", *grouped.columns[len(keys) + 1 :])
+    columns = (name if name in keys else f"_kept.{quoted(name)}" for name in frame.columns)
+    return grouped.selectExpr(*columns, *grouped.columns[len(keys) + 1 :])
 
 
 def mark_repeats(frame: DataFrame, keys: Sequence[str], position: str, flag: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import month_of
 from musterbook.functions.numbers import exact_mean, to_money, total_pay
-from musterbook.functions.text import proper_case
+from musterbook.functions.text import match_key, proper_case
 from musterbook.operators.dedup import keep_last
 from musterbook.operators.ordered import with_next, with_previous
 from musterbook.operators.skew import skew_join
@@ -109,6 +109,29 @@ def pay_steps(changes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_transfers(changes: DataFrame) -> DataFrame:
+    """Per month and pair of departments: the moves between them, and those that came with a raise.
+
+    A move is a message with another department than the employee's message just before it.
+    Leaving, coming back, and a change of case or padding are not moves.
+    """
+    post = F.when(~F.col("is_delete"), F.struct("department", "salary"))
+    posts = _each_once(interpret(changes).withColumn("post", post), "post")
+    return (
+        with_previous(posts, EMPLOYEE, FEED_ORDER, before="post")
+        .where(match_key(F.col("post.department")) != match_key(F.col("before.department")))
+        .groupBy(
+            month_of(F.col("changed_at")).alias("month_start"),
+            F.col("before.department").alias("from_department"),
+            F.col("post.department").alias("to_department"),
+        )
+        .agg(
+            F.count("*").alias("transfers"),
+            F.expr("count_if(post.salary > before.salary) AS with_raise"),
+        )
+    )
+
+
 def active_at_month_ends(changes: DataFrame) -> DataFrame:
     """Active headcount and payroll per department at the end of each month that has changes.
 

@@ -24,12 +24,16 @@ _SEARCH_STEPS = 14
 MAX_CUTS = 2**_SEARCH_STEPS - 1
 
 
+def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    group = F.struct(*keys) if keys else F.lit(0)
+    return rows.withColumns({"_group": group, "_place": F.struct(*order)})
+
+
 def in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Add each row's ``_group``, ``_place`` and ``_slice``, and whether it ``_ends_slice``."""
-    group = F.struct(*keys) if keys else F.lit(0)
-    placed = rows.withColumns({"_group": group, "_place": F.struct(*order)})
+    placed = _placed(rows, keys, order)
     draw = Draws(F.struct(*keys, *order)).fraction("cut")
     picked = (
         placed.select("_group", "_place", draw.alias("_draw"))
@@ -125,14 +129,19 @@ def with_running(
     order: Sequence[str],
     *,
     slice_rows: int = SLICE_ROWS,
+    slice_by: Column | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add each measure up to and including the row, and as ``<name>_overall`` for its group.
 
     Without ``keys`` the whole table is one group. Only the totals of the slices, at most
-    ``MAX_CUTS + 1`` rows for a group, ever meet in one task.
+    ``MAX_CUTS + 1`` rows for a group, ever meet in one task. A caller who knows how to cut
+    the order into a bounded number of slices gives their number as ``slice_by``, and saves a scan.
     """
-    sliced = in_slices(rows, keys, order, slice_rows)
+    if slice_by is None:
+        sliced = in_slices(rows, keys, order, slice_rows)
+    else:
+        sliced = _placed(rows, keys, order).withColumn("_slice", slice_by)
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_so_far = (

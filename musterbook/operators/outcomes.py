@@ -7,14 +7,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.numbers import has_more_than_an_amount, to_id
+from musterbook.functions.lenient import lenient_day, lenient_id, lenient_money
+from musterbook.functions.numbers import has_more_than_an_amount, to_id, to_money, total_pay
+from musterbook.functions.text import email_defect
 from musterbook.operators import validation
 from musterbook.operators.cleaning import CONVERSIONS, screen
 from musterbook.operators.dedup import keep_first, mark_repeats
-from musterbook.operators.reshape import row_per_column
+from musterbook.operators.reshape import cells, row_per_column, with_settled
 from musterbook.operators.validation import REASON, accepted, failure_counts, judge
+from musterbook.schemas import REQUIRED_COLUMNS
 
-_TYPED_COLUMNS = ("employee_id", "manager_id", "hire_date", "birth_date", "salary")
+# The columns that the load turns into numbers or dates, each with a more forgiving reader.
+_LENIENT_READERS = {
+    "employee_id": lenient_id,
+    "manager_id": lenient_id,
+    "hire_date": lenient_day,
+    "birth_date": lenient_day,
+    "salary": lenient_money,
+}
+_TYPED_COLUMNS = tuple(_LENIENT_READERS)
 
 
 def verdicts(raw: DataFrame, as_of: date) -> DataFrame:
@@ -72,6 +83,69 @@ def lost_values(raw: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def proposed_readings(raw: DataFrame, as_of: date) -> DataFrame:
+    """The ``lost_values`` that a lenient reader makes sense of, with its ``proposed_value``."""
+    proposals = (
+        F.when(F.col("column_name") == name, read(F.col("raw_value")).cast("string"))
+        for name, read in _LENIENT_READERS.items()
+    )
+    proposed = with_settled(lost_values(raw, as_of), "proposed_value", F.coalesce(*proposals))
+    return proposed.where("proposed_value IS NOT NULL")
+
+
+def defects(raw: DataFrame, as_of: date) -> DataFrame:
+    """Per column and defect: the rejected rows that have it, and those that have no other."""
+    beyond_missing = {
+        "email": F.when(~F.col(validation.EMAIL_VALID), email_defect(F.col("email"))),
+        "hire_date": F.when(F.col(validation.HIRE_FUTURE), "in the future"),
+    }
+    found = {
+        name: F.when(F.isnull(name), "missing").otherwise(beyond_missing.get(name))
+        for name in REQUIRED_COLUMNS
+    }
+    per_row = (
+        validation.rejected(screen(raw, as_of))
+        .withColumns(found)
+        .withColumn("is_sole", F.size(F.array_compact(F.array(*found))) == 1)
+    )
+    return (
+        cells(per_row, REQUIRED_COLUMNS, keep=["is_sole"])
+        .where("value IS NOT NULL")
+        .groupBy("column_name", F.col("value").alias("defect"))
+        .agg(F.count("*").alias("rejected_rows"), F.count_if("is_sole").alias("recoverable_rows"))
+    )
+
+
+def control_totals(raw: DataFrame, clean: DataFrame, logged: DataFrame, as_of: date) -> DataFrame:
+    """Per destination, the rows and payroll that ``raw`` calls for and those that were written.
+
+    ``logged`` are the reject entries of that one load. Their pay is read back out of their JSON,
+    which shows that the stored records can still be read.
+    """
+
+    def entries(rows: DataFrame, side: str, destination: Column, salary: Column) -> DataFrame:
+        return rows.select(destination, F.lit(side), salary).toDF("destination", "side", "salary")
+
+    bound_for = F.when(F.isnull(REASON), "clean").otherwise("rejected")
+    logged_pay = to_money(F.get_json_object("raw_data", "$.salary"))
+    sides = {side: F.col("side") == side for side in ("expected", "written")}
+    is_balanced = "expected_rows = written_rows AND expected_payroll <=> written_payroll"
+    return (
+        entries(screen(raw, as_of), "expected", bound_for, to_money(F.col("salary")))
+        .union(entries(clean, "written", F.lit("clean"), F.col("salary")))
+        .union(entries(logged, "written", F.lit("rejected"), logged_pay))
+        .groupBy("destination")
+        .agg(
+            *(F.count_if(on_side).alias(f"{side}_rows") for side, on_side in sides.items()),
+            *(
+                total_pay(F.when(on_side, F.col("salary"))).alias(f"{side}_payroll")
+                for side, on_side in sides.items()
+            ),
+        )
+        .withColumn("is_balanced", F.expr(is_balanced))
+    )
+
+
 def displaced(raw: DataFrame, as_of: date) -> DataFrame:
     """The ids whose first row is rejected although a later row would pass."""
     valid_seq = F.when(F.isnull(REASON), F.col("row_seq"))

@@ -2,6 +2,8 @@
 
 Spark's ``percentile`` holds a group's distinct values in one task's memory. Here the values are
 counted first, and a sliced running total gives each its span of places in the sorted group.
+
+Values are amounts of money or whole numbers, with at most eight digits before the point.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.ordered import Running, with_running
 
+# A group then has at most 200,000 slices, each of at most 100,000 distinct values.
+_SLICE_WIDTH = 1_000
+
 
 def interpolated_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
@@ -60,8 +65,9 @@ def _summarise(
 ) -> DataFrame:
     count = F.sum(weight) if weight else F.count("*")
     counted = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(count.alias("count"))
+    value_range = F.floor(F.col(value) / _SLICE_WIDTH).cast("bigint")
     return (
-        with_running(counted, keys, [value], _last=Running.sum("count"))
+        with_running(counted, keys, [value], slice_by=value_range, _last=Running.sum("count"))
         .groupBy(*keys)
         .agg(F.sum("count").alias("value_count"), *measures)
     )

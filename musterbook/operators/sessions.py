@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP = timedelta(minutes=30)
@@ -31,18 +31,37 @@ def spans_of(changes: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return spans.drop("window")
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions that ``spans`` form. They may overlap or contain one another."""
+def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("employee_id").orderBy("started_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("started_at") <= reach + gap
-    return (
-        spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
-        .withColumn("started_at", F.max("opens_at").over(in_order))
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("change_count").alias("change_count"),
-            F.sum("delete_count").alias("delete_count"),
-        )
+    opened = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("started_at")))
+    return opened.withColumn("session_start", F.max("opens_at").over(in_order))
+
+
+def _per_session(placed: DataFrame, *more: Column) -> DataFrame:
+    return placed.groupBy("employee_id", F.col("session_start").alias("started_at")).agg(
+        F.max("ended_at").alias("ended_at"),
+        F.sum("change_count").alias("change_count"),
+        F.sum("delete_count").alias("delete_count"),
+        *more,
     )
+
+
+def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions that ``spans`` form. They may overlap or contain one another."""
+    return _per_session(_with_session_start(spans, gap))
+
+
+def revise_sessions(
+    sessions: DataFrame, spans: DataFrame, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """The sessions that new ``spans`` start or extend, and the old ones that are ``is_absorbed``.
+
+    A session is absorbed when it becomes part of one that starts earlier.
+    """
+    old, new = sessions.withColumn("is_new", F.lit(False)), spans.withColumn("is_new", F.lit(True))
+    placed = _with_session_start(old.unionByName(new), gap)
+    grown = _per_session(placed, F.max("is_new").alias("is_new")).where("is_new")
+    absorbed = placed.where("NOT is_new AND started_at != session_start").select(grown.columns)
+    return grown.union(absorbed).withColumn("is_absorbed", ~F.col("is_new")).drop("is_new")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ MAX_EDITS = 2
 _FEW_SEGMENTS = 3
 _MANY_SEGMENTS = 8
 CROWDED_BLOCK = 64
-# The joins here multiply rows, so their hot keys are sliced finely.
-_SLICE_ROWS = 256
+
+# The joins here multiply rows, so hot keys are sliced finely and no size estimate is trusted.
+_join = partial(skew_join, slice_rows=256, may_broadcast=False)
 
 _Layout = dict[str, int]
 
@@ -48,7 +50,7 @@ def _seeking_layouts(parts: int) -> Iterator[_Layout]:
 
 
 def _signed(texts: DataFrame, layouts: Callable[[int], Iterator[_Layout]]) -> DataFrame:
-    """Each text once per distinct ``signature`` that ``layouts`` give it."""
+    """Each text once per layout, with a ``signature`` of its block and of what the layout keeps."""
     schema = "array<struct<parts int, first int, second int, longer_by int, moved_by int>>"
     few, many = (
         F.from_json(F.lit(json.dumps(list(layouts(parts)))), schema)
@@ -60,24 +62,27 @@ def _signed(texts: DataFrame, layouts: Callable[[int], Iterator[_Layout]]) -> Da
 
     middle_start = start_of("cut.first + 1")
     signature = f"""xxhash64(
-        size - cut.longer_by, cut.first, cut.second,
+        block, size - cut.longer_by, cut.first, cut.second,
         substr(text, 1, {start_of("cut.first")}),
         substr(text, 1 + {middle_start} + cut.moved_by, {start_of("cut.second")} - {middle_start}),
         substr(text, 1 + {start_of("cut.second + 1")} + cut.longer_by))"""
-    return texts.withColumns(
-        {"size": F.length("text"), "cuts": F.when(F.col("is_crowded"), many).otherwise(few)}
-    ).selectExpr(
-        "block", "text", f"explode(array_distinct(transform(cuts, cut -> {signature}))) AS signature"
+    return (
+        texts.withColumn("size", F.length("text"))
+        .withColumn("cut", F.explode(F.when(F.col("is_crowded"), many).otherwise(few)))
+        .selectExpr("block", "text", f"{signature} AS signature")
     )
 
 
 def _close_texts(texts: DataFrame) -> DataFrame:
-    """Each pair of different ``text`` and ``other_text`` within reach, once, with ``distance``."""
-    filed = _signed(texts, _filing_layouts).withColumnRenamed("text", "other_text")
+    """Each pair of different ``text`` and ``other_text`` within reach, once, with ``distance``.
+
+    A signature that two blocks happen to share is harmless: rows are found by block and text.
+    """
+    filed = _signed(texts, _filing_layouts).selectExpr("signature", "text AS other_text")
     seeking = _signed(texts, _seeking_layouts)
     return (
-        skew_join(seeking, filed, ["block", "signature"], spread_by="text", slice_rows=_SLICE_ROWS)
-        .where("length(text) > length(other_text) OR text > other_text")
+        _join(seeking, filed, "signature", spread_by="text")
+        .where("(length(text), text) > (length(other_text), other_text)")
         .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
         .where("distance > 0")
         .select("block", "text", "other_text", "distance")
@@ -109,12 +114,10 @@ def close_pairs(
     texts = members.select("block", "text", "is_crowded").distinct()
     same = texts.selectExpr("block", "text", "text AS other_text", "0 AS distance")
     matches = _close_texts(texts).union(same)
-    halves = materialise(
-        skew_join(members, matches, ["block", "text"], spread_by="id", slice_rows=_SLICE_ROWS)
-    )
+    halves = materialise(_join(members, matches, ["block", "text"], spread_by="id"))
     others = members.selectExpr("block", "text AS other_text", "id AS other_id")
     return (
-        skew_join(halves, others, ["block", "other_text"], spread_by="id", slice_rows=_SLICE_ROWS)
+        _join(halves, others, ["block", "other_text"], spread_by="id")
         .where("distance > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS left", "greatest(id, other_id) AS right", "distance")
     )

@@ -14,6 +14,29 @@ MAX_HOT_KEYS = 65_536
 # Tables of a few integers per row may be broadcast up to this many rows, about 50 MB.
 BROADCAST_ROWS = 1_000_000
 
+# How many rows of a full slice are counted to estimate the size of its key.
+_COUNTED_PER_SLICE = 16
+
+
+def _hot_keys(
+    rows: DataFrame, key_hash: Column, spread_by: Column | str, slice_rows: int
+) -> DataFrame:
+    """The ``_key_hash`` and ``_slices`` of the keys with more than about ``slice_rows`` rows.
+
+    The estimate decides how the work is divided, never a result. It counts rows picked by their
+    hash, so it shuffles next to nothing and comes out the same whenever it is recomputed.
+    """
+    one_in = max(slice_rows // _COUNTED_PER_SLICE, 1)
+    return (
+        rows.where(F.xxhash64(spread_by) % one_in == 0)
+        .groupBy(key_hash.alias("_key_hash"))
+        .agg(F.expr(f"ceil(count(*) * {one_in} / {slice_rows}) AS _needed"))
+        .where("_needed > 1")
+        .orderBy(F.desc("_needed"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+        .selectExpr("_key_hash", f"least(_needed, {MAX_SLICES}) AS _slices")
+    )
+
 
 def skew_join(
     left: DataFrame,
@@ -23,15 +46,16 @@ def skew_join(
     spread_by: Column | str,
     how: str = "inner",
     slice_rows: int = SLICE_ROWS,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """The same rows as ``left.join(right, on, how)``, with the hot keys of ``left`` salted.
 
-    A pre-aggregated count over the key hashes finds the keys with more than ``slice_rows``
-    rows. Their rows are dealt into slices by a hash of ``spread_by``, which should tell them
+    The rows of a hot key are dealt into slices by a hash of ``spread_by``, which should tell them
     apart, and only their partners in ``right`` are copied to each slice. Adaptive execution
     cannot do this when ``right`` comes straight from an aggregation, as it usually does here.
 
-    ``left`` is read twice, once for its keys alone.
+    ``left`` is read twice, once for its keys alone. Spark takes an exploded table to be as small
+    as its source; if a side is one, turn off ``may_broadcast``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', got {how!r}")
@@ -39,15 +63,7 @@ def skew_join(
     types = dict(left.dtypes)
     key_hash = F.xxhash64(*keys)
     partner_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-
-    hot = F.broadcast(
-        left.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"ceil(count(*) / {slice_rows}) AS _needed"))
-        .where("_needed > 1")
-        .orderBy(F.desc("_needed"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"least(_needed, {MAX_SLICES}) AS _slices")
-    )
+    hot = F.broadcast(_hot_keys(left, key_hash, spread_by, slice_rows))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, side_hash: Column, salt: Column) -> DataFrame:
@@ -56,6 +72,8 @@ def skew_join(
 
     dealt = salted(left, key_hash, F.pmod(F.xxhash64(spread_by), slices))
     copied = salted(right, partner_hash, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if not may_broadcast:
+        copied = copied.hint("merge")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -65,6 +65,11 @@ def pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.pay_steps(read_changes(spark, data_dir))
 
 
+def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who moved where, month by month: the flows behind changes in department headcount."""
+    return feed.monthly_transfers(read_changes(spark, data_dir))
+
+
 def month_end_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active headcount and payroll per department at each month's end, as the feed tells it."""
     return feed.active_at_month_ends(read_changes(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs of ``changes`` return, in DuckDB SQL."""
 
-from musterbook.plans.common_sql import RUN_AT, WITH_EXPORT, WITH_FEED, each
+from musterbook.plans.common_sql import RUN_AT, WITH_EXPORT, WITH_FEED, each, folded
 from musterbook.schemas import DETAIL_COLUMNS, JOB_COLUMNS
 
 _WITH_INCOMING = f"""{WITH_EXPORT},
@@ -61,6 +61,18 @@ FROM messages WHERE change_kind != 'delete' AND salary IS NOT NULL
 QUALIFY old_salary != new_salary
 """
 
+DEPARTMENT_TRANSFERS = f"""{WITH_FEED},
+    moves AS (
+        SELECT date_trunc('month', changed_at)::DATE AS month_start,
+               lag(department) OVER w AS from_department, department AS to_department,
+               salary > lag(salary) OVER w AS is_raise
+        FROM messages WINDOW w AS {_IN_ORDER}
+        QUALIFY change_kind != 'delete' AND lag(change_kind) OVER w != 'delete')
+SELECT month_start, from_department, to_department, count(*) AS transfers,
+       count(*) FILTER (WHERE is_raise) AS with_raise
+FROM moves WHERE {folded("from_department")} != {folded("to_department")} GROUP BY 1, 2, 3
+"""
+
 MONTH_END_HEADCOUNT = f"""{WITH_FEED},
     months AS (SELECT DISTINCT date_trunc('month', changed_at)::DATE AS month_start FROM messages),
     states AS (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.loader import Load
+from musterbook.operators.outcomes import control_totals
 from musterbook.operators.validation import Rule, strict_rules
 from musterbook.plans.migration import adopt
 from musterbook.run import DEFAULT_RUN_AT, Run
@@ -111,6 +112,44 @@ def load_database(
     return stored.groupBy("table_name", "category").agg(F.count("*").alias("row_count"))
 
 
+def jdbc_overwrite(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Replace the clean table of a database, leaving its reject log alone, and read it back."""
+    database = database or Database.embedded(spark)
+    Load(tables.read_export(spark, data_dir), database, Run.at(run_at)).execute(only=[CLEAN_TABLE])
+    return database.read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
+
+
+def jdbc_append(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Add to the reject log of a database, leaving its clean table alone, and read it back."""
+    database = database or Database.embedded(spark)
+    Load(tables.read_export(spark, data_dir), database, Run.at(run_at)).execute(only=[REJECT_TABLE])
+    return database.read(REJECT_TABLE).select(REJECT_TABLE.data_columns)
+
+
+def load_control_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Load the export, and check the rows and payroll in each written table against the source."""
+    raw, warehouse = tables.read_export(spark, data_dir), Warehouse(spark, out_dir)
+    run = Run.at(run_at)
+    Load(raw, warehouse, run).execute()
+    clean, logged = warehouse.read(CLEAN_TABLE), warehouse.read_run(REJECT_TABLE, run)
+    return control_totals(raw, clean, logged, run.as_of)
+
+
 def load_restart(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,8 @@ from musterbook.plans.common_sql import (
     WITH_FILES,
     as_day,
     as_id,
+    as_money,
+    each,
     mean,
 )
 
@@ -37,6 +39,26 @@ SELECT 'employees_rejected', reason, 2 * count(*)
 FROM screened WHERE reason IS NOT NULL GROUP BY reason
 """
 
+# JDBC's calendar lacks the ten days that the Gregorian reform skipped.
+_AS_JDBC_DATE = "if(@ BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', @) AS @"
+
+JDBC_OVERWRITE = f"""{WITH_EXPORT}
+SELECT * EXCLUDE (row_seq) REPLACE ({each(_AS_JDBC_DATE, ("hire_date", "birth_date"))}) FROM clean
+"""
+
+JDBC_APPEND = f"""{WITH_EXPORT}
+SELECT employee_id AS raw_employee_id, reason AS rejection_reason, {RECORD_JSON} AS raw_data
+FROM screened WHERE reason IS NOT NULL
+"""
+
+LOAD_CONTROL_TOTALS = f"""{WITH_EXPORT}
+SELECT if(reason IS NULL, 'clean', 'rejected') AS destination,
+       count(*) AS expected_rows, expected_rows AS written_rows,
+       sum({as_money("salary")})::DECIMAL(20, 2) AS expected_payroll,
+       expected_payroll AS written_payroll, true AS is_balanced
+FROM screened GROUP BY destination
+"""
+
 LOAD_RESTART = f"""{WITH_EXPORT}
 SELECT row_seq, if(reason IS NULL, 'clean', 'rejected') AS destination, reason AS rejection_reason
 FROM screened

@@ -39,6 +39,21 @@ def conversion_losses(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     return outcomes.lost_values(read_export(spark, data_dir), as_of)
 
 
+def salvageable_values(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Corrections to send to the source: what the values that the load loses probably mean."""
+    return outcomes.proposed_readings(read_export(spark, data_dir), as_of)
+
+
+def reject_causes(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What exactly is wrong with the rejected rows, and how many each single fix would recover.
+
+    The reject log names only the first rule that a row fails, and not the field at fault.
+    """
+    return outcomes.defects(read_export(spark, data_dir), as_of)
+
+
 def displaced_valid_rows(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

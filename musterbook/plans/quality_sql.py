@@ -2,7 +2,7 @@
 
 from musterbook.plans.common_sql import FAILURE_COUNTS, WITH_EXPORT, as_id, band, each
 from musterbook.plans.quality import CATEGORY_COLUMNS, FORMATTED_COLUMNS
-from musterbook.schemas import RAW_COLUMNS
+from musterbook.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
 
 
 def _cells(table: str, columns: tuple[str, ...]) -> str:
@@ -42,6 +42,27 @@ SELECT row_seq, 'salary', 'altered', r.salary FROM clean c JOIN records r USING
 WHERE c.salary IS NOT NULL AND regexp_matches(r.salary, '[^0-9.,$ ]')
 """
 
+_MISSING = "SELECT row_seq, '@' AS column_name, 'missing' AS defect FROM screened WHERE @ IS NULL"
+
+REJECT_CAUSES = rf"""{WITH_EXPORT},
+    found AS (
+        {each(_MISSING, REQUIRED_COLUMNS, " UNION ALL ")}
+        UNION ALL
+        SELECT row_seq, 'hire_date', 'in the future' FROM screened WHERE _hire_future
+        UNION ALL
+        SELECT row_seq, 'email',
+               CASE WHEN regexp_full_match(email, ' *[\w.%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}} *')
+                    THEN 'padded'
+                    WHEN email NOT LIKE '%@%' THEN 'no @'
+                    WHEN email LIKE '%@%@%' THEN 'several @'
+                    WHEN email NOT LIKE '%@%.%' THEN 'no dot in the domain'
+                    ELSE 'other characters or form' END
+        FROM screened WHERE NOT _email_valid)
+SELECT column_name, defect, count(*) AS rejected_rows,
+       count(*) FILTER (WHERE in_row = 1) AS recoverable_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY row_seq) AS in_row FROM found) GROUP BY 1, 2
+"""
+
 DISPLACED_VALID_ROWS = f"""{WITH_EXPORT}
 SELECT employee_id, kept.row_seq AS kept_seq, kept.reason AS rejection_reason,
        min(other.row_seq) AS valid_seq, count(*) AS valid_rows

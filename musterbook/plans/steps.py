@@ -160,8 +160,9 @@ def reject_table(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 
 def stage_counts(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many records each stage of a load would see."""
-    screened = cleaning.screen(read_export(spark, data_dir), as_of, count_copies=True)
-    return cleaning.count_stages(screened)
+    judged = validation.judge(read_export(spark, data_dir), as_of)
+    verdicts = judged.select("row_seq", "employee_id", validation.REASON)
+    return cleaning.count_stages(cleaning.first_with_copies(verdicts))
 
 
 def clean_count(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -44,6 +44,15 @@ BRIEF_COLUMNS = (
 # The fields that each message of the change feed carries in full.
 JOB_COLUMNS = ("job_title", "department", "salary", "manager_id", "status")
 
+# What the streaming jobs expect of their sources.
+EXPORT_SCHEMA = ", ".join(["row_seq bigint", *(f"{name} string" for name in RAW_COLUMNS)])
+DROPPED_FILE_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, csv_text string"
+CHANGE_SCHEMA = (
+    "change_id bigint, employee_id bigint, change_kind string, changed_at timestamp_ntz,"
+    " logged_at timestamp_ntz, job_title string, department string, salary string,"
+    " manager_id bigint, status string"
+)
+
 ACTIVE = "Active"
 TERMINATED = "Terminated"
 

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.schemas import BRIEF_COLUMNS, RAW_COLUMNS, require_columns
 
+EXPORT = "roster_raw"
+DROPPED_FILES = "roster_files"
+CHANGES = "roster_changes"
+
+
+def path_of(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(path_of(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -25,12 +33,7 @@ def text_columns(frame: DataFrame, columns: tuple[str, ...], *leading: str) -> D
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main export: its unique position ``row_seq`` and the 15 raw columns."""
-    return text_columns(read_table(spark, data_dir, "roster_raw"), RAW_COLUMNS, "row_seq")
-
-
-def read_timed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main export with ``exported_at``, the time at which the source wrote each record."""
-    return text_columns(read_table(spark, data_dir, "roster_raw"), RAW_COLUMNS, "exported_at")
+    return text_columns(read_table(spark, data_dir, EXPORT), RAW_COLUMNS, "row_seq")
 
 
 def read_brief(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def read_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files from branch sites, one per row: a unique ``file_id`` and the ``csv_text``."""
-    return read_table(spark, data_dir, "roster_files")
+    return read_table(spark, data_dir, DROPPED_FILES)
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of edits to job fields. Rows with the same ``change_id`` are exact copies."""
-    return read_table(spark, data_dir, "roster_changes")
+    return read_table(spark, data_dir, CHANGES)
 
 
 def read_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:

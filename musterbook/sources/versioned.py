@@ -22,10 +22,14 @@ from musterbook.workspace import Folder
 DELETED = "_deleted"
 
 
-def write_attempt(rows: DataFrame, folder: Folder, *partition_by: str) -> str:
+def write_attempt(
+    rows: DataFrame, folder: Folder, *partition_by: str, rows_per_file: int | None = None
+) -> str:
     """Write ``rows`` to a new folder inside ``folder``, and return its path."""
     path = folder / f"attempt-{uuid.uuid4().hex}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return path
 

@@ -1,4 +1,7 @@
-"""Following the change feed live. Messages may come twice, late and out of order."""
+"""Following the change feed live. Messages may come twice, late and out of order.
+
+A job that is called again with the same ``out_dir`` resumes where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators import feed
-from musterbook.operators.sessions import SESSION_GAP, SESSION_KEY, merge_spans, spans_of
-from musterbook.sources.tables import read_changes, read_stored
+from musterbook.operators.sessions import (
+    SESSION_GAP,
+    SESSION_KEY,
+    merge_spans,
+    revise_sessions,
+    spans_of,
+)
+from musterbook.schemas import CHANGE_SCHEMA
+from musterbook.sources.tables import CHANGES, path_of, read_stored
 from musterbook.sources.versioned import DELETED, KeyedTable, LogTable, SnapshotTable
 from musterbook.streaming.job import StreamJob, each_once
 from musterbook.workspace import cached
@@ -22,9 +32,11 @@ PAY_TOLERANCE = Decimal("0.2")
 class MessageLog(StreamJob):
     """Appends each message to a log once, marking those that were logged long after the edit."""
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.messages = LogTable(spark, f"{self.out_dir}/messages")
+        self.messages = LogTable(spark, self.folder / "messages")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("logged_at") > F.col("changed_at") + LATE_AFTER
@@ -44,11 +56,12 @@ class JobFields(StreamJob):
     message that arrives late cannot bring a deleted employee back.
     """
 
+    input_schema = CHANGE_SCHEMA
     output_mode = "update"
 
     def __init__(self, stored: DataFrame, out_dir: str | None = None) -> None:
         super().__init__(stored.sparkSession, out_dir)
-        self.jobs = KeyedTable(self.spark, f"{self.out_dir}/jobs", feed.EMPLOYEE)
+        self.jobs = KeyedTable(self.spark, self.folder / "jobs", feed.EMPLOYEE)
         self.jobs.start_from(stored.select(*feed.JOB_TABLE_COLUMNS))
         self._original = self.jobs.snapshots.read(0)
 
@@ -70,12 +83,13 @@ class DepartmentFigures(StreamJob):
     a map-side aggregation over a narrow table of everyone's current department and pay.
     """
 
+    input_schema = CHANGE_SCHEMA
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
-        self.employees = KeyedTable(spark, f"{self.out_dir}/employees", feed.EMPLOYEE)
-        self.summary = SnapshotTable(spark, f"{self.out_dir}/summary")
+        self.employees = KeyedTable(spark, self.folder / "employees", feed.EMPLOYEE)
+        self.summary = SnapshotTable(spark, self.folder / "summary")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         latest = feed.latest_changes(stream)
@@ -95,13 +109,15 @@ class PayAlerts(StreamJob):
     It keeps no state: alerts are rare, so a redelivery is caught by looking at the log itself.
     """
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(
         self, stored: DataFrame, out_dir: str | None = None, tolerance: Decimal = PAY_TOLERANCE
     ) -> None:
         super().__init__(stored.sparkSession, out_dir)
         self.stored = stored
         self.tolerance = tolerance
-        self.alerts = LogTable(self.spark, f"{self.out_dir}/alerts")
+        self.alerts = LogTable(self.spark, self.folder / "alerts")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         alerts = feed.pay_alerts(batch, self.stored, self.tolerance)
@@ -121,32 +137,28 @@ class EditSessions(StreamJob):
     and only the sessions that differ are written.
     """
 
+    input_schema = CHANGE_SCHEMA
+
     def __init__(
         self, spark: SparkSession, out_dir: str | None = None, gap: timedelta = SESSION_GAP
     ) -> None:
         super().__init__(spark, out_dir)
         self.gap = gap
-        self.sessions = KeyedTable(spark, f"{self.out_dir}/sessions", SESSION_KEY)
+        self.sessions = KeyedTable(spark, self.folder / "sessions", SESSION_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         edits = stream.select("change_id", "employee_id", "changed_at", "change_kind")
         return each_once(edits, "change_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(spans_of(batch, self.gap)) as spans:
-            if self.sessions.exists():
-                self.sessions.merge(batch_id, self._revisions(spans))
-            else:
-                self.sessions.merge(batch_id, merge_spans(spans, self.gap))
-
-    def _revisions(self, spans: DataFrame) -> DataFrame:
-        before = self.sessions.read().join(spans, "employee_id", "left_semi")
-        after = merge_spans(before.unionByName(spans), self.gap)
-        changed = after.join(before, [*SESSION_KEY, "change_count"], "left_anti")
-        absorbed = before.join(after, list(SESSION_KEY), "left_anti")
-        return changed.withColumn(DELETED, F.lit(False)).unionByName(
-            absorbed.withColumn(DELETED, F.lit(True))
-        ).select(*after.columns, DELETED)
+        spans = spans_of(batch, self.gap)
+        if not self.sessions.exists():
+            self.sessions.merge(batch_id, merge_spans(spans, self.gap))
+            return
+        with cached(spans):
+            touched = self.sessions.read().join(spans, "employee_id", "left_semi")
+            revised = revise_sessions(touched, spans, self.gap)
+            self.sessions.merge(batch_id, revised.withColumnRenamed("is_absorbed", DELETED))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -156,7 +168,7 @@ def stream_dedup_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a log without redeliveries, and return what it says of each message."""
-    log = MessageLog(spark, out_dir).backfill(read_changes(spark, data_dir))
+    log = MessageLog(spark, out_dir).backfill(path_of(data_dir, CHANGES))
     return log.select("change_id", "employee_id", "change_kind", "changed_at", "is_late")
 
 
@@ -164,23 +176,23 @@ def stream_apply_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into a copy of the stored job fields, and return that copy."""
-    return JobFields(read_stored(spark, data_dir), out_dir).backfill(read_changes(spark, data_dir))
+    return JobFields(read_stored(spark, data_dir), out_dir).backfill(path_of(data_dir, CHANGES))
 
 
 def stream_dept_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into live department figures, and return the last ones."""
-    return DepartmentFigures(spark, out_dir).backfill(read_changes(spark, data_dir))
+    return DepartmentFigures(spark, out_dir).backfill(path_of(data_dir, CHANGES))
 
 
 def stream_pay_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed past the stored salaries, and return the alerts that it raises."""
-    return PayAlerts(read_stored(spark, data_dir), out_dir).backfill(read_changes(spark, data_dir))
+    return PayAlerts(read_stored(spark, data_dir), out_dir).backfill(path_of(data_dir, CHANGES))
 
 
 def stream_edit_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into sessions, which expose correction bursts and runaway sync loops."""
-    return EditSessions(spark, out_dir).backfill(read_changes(spark, data_dir))
+    return EditSessions(spark, out_dir).backfill(path_of(data_dir, CHANGES))

@@ -1,4 +1,7 @@
-"""Loading and watching raw records while they arrive."""
+"""Loading and watching raw records while they arrive.
+
+A job that is called again with the same ``out_dir`` resumes where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +12,25 @@ from pyspark.sql import functions as F
 
 from musterbook.operators import cleaning
 from musterbook.operators.cleaning import ROW_ORIGIN
-from musterbook.operators.validation import REASON, accepted, failure_counts, judge
+from musterbook.operators.validation import (
+    REASON,
+    accepted,
+    failure_counts,
+    judge,
+    with_verdicts,
+    without_empty_text,
+)
 from musterbook.run import DEFAULT_AS_OF
-from musterbook.schemas import CLEAN_COLUMNS, RAW_COLUMNS, REJECT_TABLE
+from musterbook.schemas import (
+    CLEAN_COLUMNS,
+    DROPPED_FILE_SCHEMA,
+    EXPORT_SCHEMA,
+    RAW_COLUMNS,
+    REJECT_TABLE,
+    REQUIRED_COLUMNS,
+)
 from musterbook.sources import drops, tables
-from musterbook.sources.versioned import KeyedTable, LogTable
+from musterbook.sources.versioned import KeyedTable, LogTable, SnapshotTable
 from musterbook.streaming.job import StreamJob
 from musterbook.workspace import cached
 
@@ -26,12 +43,13 @@ class CleanLoad(StreamJob):
     other in a single write.
     """
 
+    input_schema = EXPORT_SCHEMA
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, as_of: date, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
         self.as_of = as_of
-        self.records = KeyedTable(spark, f"{self.out_dir}/records", ["raw_employee_id"])
+        self.records = KeyedTable(spark, self.folder / "records", ["raw_employee_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         raw = tables.text_columns(stream, RAW_COLUMNS, *ROW_ORIGIN)
@@ -55,13 +73,15 @@ class FileIntake(StreamJob):
     The receipts of a batch are written last, so a file with a receipt has been taken in whole.
     """
 
+    input_schema = DROPPED_FILE_SCHEMA
+
     def __init__(self, spark: SparkSession, as_of: date, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
         self.as_of = as_of
-        self.staged = LogTable(spark, f"{self.out_dir}/staged")
-        self.quarantined = LogTable(spark, f"{self.out_dir}/quarantined")
-        self.unreadable = LogTable(spark, f"{self.out_dir}/unreadable_files")
-        self.receipts = LogTable(spark, f"{self.out_dir}/receipts")
+        self.staged = LogTable(spark, self.folder / "staged")
+        self.quarantined = LogTable(spark, self.folder / "quarantined")
+        self.unreadable = LogTable(spark, self.folder / "unreadable_files")
+        self.receipts = LogTable(spark, self.folder / "receipts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return drops.with_header(stream)
@@ -86,16 +106,20 @@ class FileIntake(StreamJob):
 class RejectRates(StreamJob):
     """Counts rows and their failures per hour of ``exported_at``. The state is a row an hour."""
 
-    output_mode = "update"
+    input_schema = ", ".join(
+        ["exported_at timestamp_ntz", *(f"{name} string" for name in REQUIRED_COLUMNS)]
+    )
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, as_of: date, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
         self.as_of = as_of
-        self.hours = KeyedTable(spark, f"{self.out_dir}/hours", ["hour_start"])
+        self.hours = SnapshotTable(spark, self.folder / "hours")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        timed = without_empty_text(stream.where("exported_at IS NOT NULL"), REQUIRED_COLUMNS)
         return (
-            judge(stream.where("exported_at IS NOT NULL"), self.as_of)
+            with_verdicts(timed, self.as_of)
             .groupBy(F.window("exported_at", "1 hour")["start"].alias("hour_start"))
             .agg(
                 F.count("*").alias("raw_rows"),
@@ -105,7 +129,7 @@ class RejectRates(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.merge(batch_id, batch)
+        self.hours.write(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -115,18 +139,19 @@ def stream_clean_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stream the export through the load, and return the clean table that results."""
-    return CleanLoad(spark, as_of, out_dir).backfill(tables.read_export(spark, data_dir))
+    return CleanLoad(spark, as_of, out_dir).backfill(tables.path_of(data_dir, tables.EXPORT))
 
 
 def stream_file_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stream the dropped files to staging and quarantine, and return a receipt for each."""
-    return FileIntake(spark, as_of, out_dir).backfill(tables.read_dropped_files(spark, data_dir))
+    files = tables.path_of(data_dir, tables.DROPPED_FILES)
+    return FileIntake(spark, as_of, out_dir).backfill(files)
 
 
 def stream_reject_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stream the export past the rules, and return the share of invalid rows per hour."""
-    return RejectRates(spark, as_of, out_dir).backfill(tables.read_timed_export(spark, data_dir))
+    return RejectRates(spark, as_of, out_dir).backfill(tables.path_of(data_dir, tables.EXPORT))

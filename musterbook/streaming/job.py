@@ -3,13 +3,35 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-
-from musterbook.streaming.replay import DELIVERIES, replay
-from musterbook.workspace import new_folder
+from pyspark.sql.streaming import StreamingQuery
+
+from musterbook.streaming.arrivals import deliveries
+from musterbook.workspace import Folder, new_folder, runs_in_one_process
+
+BACKFILL_BATCHES = 3
+
+# State grows with the number of employees or messages, so a cluster keeps it on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A mounted folder renames atomically and gets checksums from Hadoop. Spark's defaults for it can
+# start dozens of shell commands for every checkpoint file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 _COPY_LANES = 64
 
@@ -21,11 +43,12 @@ class StreamJob(ABC):
     a job that is started again on the same ``out_dir`` neither loses nor repeats a row.
     """
 
+    input_schema: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.spark = spark
-        self.out_dir = out_dir or new_folder(spark, type(self).__name__)
+        self.folder = Folder(spark, out_dir or new_folder(spark, type(self).__name__))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
@@ -39,20 +62,52 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job over ``stream``, ready for a trigger and ``start``."""
-        return (
+    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+        """Start or resume the job on any stream of ``input_schema``, with Spark's ``trigger``."""
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .option("checkpointLocation", self.folder / "checkpoint")
+            .foreachBatch(self._take_batch)
         )
-
-    def backfill(self, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-        """Replay a stored table through the job, and return the result."""
-        replay(table, self.writer, deliveries)
+        # A query copies the session's settings as it starts, so they need not stay.
+        with _session_defaults(self.spark, self._settings()):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all that has arrived since the job last ran, and stop."""
+        self.start(stream, availableNow=True).awaitTermination()
+
+    def backfill(self, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Stream what is left of the Parquet table at ``path``, and return the result."""
+        inbox = self.folder.child("inbox")
+        for stream in deliveries(self.spark, path, self.input_schema, batches, inbox):
+            self.catch_up(stream)
         return self.result()
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.folder.touch(f"begun/{batch_id:010d}"):
+            # The sinks skip what they already have, but Spark needs the state brought forward.
+            batch.write.format("noop").mode("overwrite").save()
+        self.write_batch(batch, batch_id)
+
+    def _settings(self) -> dict[str, str]:
+        state = {} if runs_in_one_process(self.spark) else STATE_ON_DISK
+        return state | (_MOUNTED_CHECKPOINT if self.folder.path.startswith("file:") else {})
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those of ``settings`` that the user has not chosen a value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each ``key`` over the whole life of the stream.

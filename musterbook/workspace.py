@@ -29,6 +29,9 @@ class Folder:
         folder.path = self / "/".join(names)
         return folder
 
+    def exists(self) -> bool:
+        return self._system.isDirectory(self._hadoop_path(self.path))
+
     def make(self) -> Folder:
         """Create the folder if it is absent."""
         self._system.mkdirs(self._hadoop_path(self.path))
@@ -40,12 +43,14 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def touch(self, name: str) -> None:
-        self._system.createNewFile(self._hadoop_path(self / name))
+    def touch(self, name: str) -> bool:
+        """Create an empty file if it is absent, and say whether it was."""
+        return self._system.createNewFile(self._hadoop_path(self / name))
 
-    def take_in(self, source: str, name: str) -> None:
-        """Move ``source`` into this folder under ``name``."""
-        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(self.make() / name)):
+    def take_in(self, source: str) -> None:
+        """Move the file ``source`` into this folder."""
+        target = self / source.rpartition("/")[2]
+        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(target)):
             raise OSError(f"could not move {source} into {self.path}")
 
     def _remove_at_exit(self) -> None:
