@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.draws import DEFAULT_SEED
 from musterbook.jobs import all_jobs, purpose
-from musterbook.loader import Load
+from musterbook.loader import Load, TooManyRejectsError
 from musterbook.operators.cleaning import ROW_ORIGIN
 from musterbook.operators.validation import strict_rules
 from musterbook.operators.views import register_temp_views
 from musterbook.run import Run, new_run_id
-from musterbook.schemas import CLEAN_TABLE, RAW_COLUMNS, REJECT_TABLE
+from musterbook.schemas import CLEAN_TABLE, RAW_COLUMNS, REJECT_TABLE, MissingColumnsError
 from musterbook.sources import drops
 from musterbook.sources.csv_files import CSV_ORIGIN, read_export_csv, write_csv
 from musterbook.sources.database import Database
@@ -36,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("musterbook").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (MissingColumnsError, TooManyRejectsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"musterbook: {refusal}") from refusal
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -74,8 +77,8 @@ def _load(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     spark = _session()
     target = _target(spark, options)
-    for table in (CLEAN_TABLE, REJECT_TABLE):
-        target.create(table)
+    if isinstance(target, Warehouse):
+        target.open(CLEAN_TABLE, REJECT_TABLE)
     register_temp_views(target.read(CLEAN_TABLE))
     target.read(REJECT_TABLE).createOrReplaceTempView(REJECT_TABLE.name)
     _deliver(spark.sql(options.query), options)

@@ -30,7 +30,7 @@ def with_segment(
     """Add ``segment_no``, by k-means over the ``measures`` scaled to mean 0 and deviation 1."""
     spreads = (F.struct(F.avg(name), F.stddev_pop(name)) for name in measures)
     count, *moments = points.agg(F.count("*"), *spreads).first()
-    if count == 0:
+    if not any(sd for _, sd in moments):
         return points.withColumn("segment_no", F.lit(0))
     scaled = ((F.col(name) - mean) / (sd or 1) for name, (mean, sd) in zip(measures, moments))
     placed = points.withColumn("features", array_to_vector(F.array(*scaled)))

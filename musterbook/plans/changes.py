@@ -11,7 +11,7 @@ from musterbook.operators import cleaning, feed, merge
 from musterbook.operators.validation import readable_key_rules
 from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run
 from musterbook.schemas import CLEAN_TABLE
-from musterbook.sources.tables import read_changes, read_export, read_stored, write_table
+from musterbook.sources.tables import read_changes, read_export, read_stored
 from musterbook.sources.versioned import SnapshotTable
 from musterbook.sources.warehouse import Warehouse
 from musterbook.workspace import new_folder
@@ -33,8 +33,7 @@ def upsert_roster(
     roster.write(0, read_stored(spark, data_dir))
     Load(raw, warehouse, Run.at(run_at), more_rules=readable_key_rules()).execute()
     incoming = merge.incoming_rows(warehouse.read(CLEAN_TABLE))
-    roster.publish(merge.upsert(roster.read(), incoming, run_at))
-    return roster.read()
+    return roster.publish(merge.upsert(roster.read(), incoming, run_at))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -50,14 +49,13 @@ def apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     jobs = SnapshotTable(spark, out_dir or new_folder(spark, "jobs"))
     jobs.write(0, read_stored(spark, data_dir).select(*feed.JOB_TABLE_COLUMNS))
-    jobs.publish(feed.apply_feed(jobs.read(), read_changes(spark, data_dir)))
-    return jobs.read()
+    return jobs.publish(feed.apply_feed(jobs.read(), read_changes(spark, data_dir)))
 
 
 def change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each employee's job versions with their intervals of validity, and return them."""
     versions = feed.job_versions(read_changes(spark, data_dir))
-    return write_table(versions, out_dir or new_folder(spark, "history"))
+    return SnapshotTable(spark, out_dir or new_folder(spark, "history")).publish(versions)
 
 
 def pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:

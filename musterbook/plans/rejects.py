@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators import reject_log
 from musterbook.run import DEFAULT_AS_OF
-from musterbook.sources.tables import read_reject_log, read_stored, write_table
+from musterbook.sources.tables import read_reject_log, read_stored
+from musterbook.sources.versioned import SnapshotTable
 from musterbook.workspace import new_folder
 
 
@@ -25,8 +26,8 @@ def reject_replay(
     Entries whose record cannot be read are set aside under ``unreadable``.
     """
     log, out_dir = read_reject_log(spark, data_dir), out_dir or new_folder(spark, "replay")
-    write_table(reject_log.unreadable_entries(log), f"{out_dir}/unreadable")
-    return write_table(reject_log.recover(log, as_of), f"{out_dir}/recovered")
+    SnapshotTable(spark, f"{out_dir}/unreadable").publish(reject_log.unreadable_entries(log))
+    return SnapshotTable(spark, f"{out_dir}/recovered").publish(reject_log.recover(log, as_of))
 
 
 def reject_log_compaction(
@@ -34,7 +35,7 @@ def reject_log_compaction(
 ) -> DataFrame:
     """Write and return the log with one counted row in place of all repeats of an entry."""
     compacted = reject_log.compact(read_reject_log(spark, data_dir))
-    return write_table(compacted, out_dir or new_folder(spark, "compacted-log"))
+    return SnapshotTable(spark, out_dir or new_folder(spark, "compacted-log")).publish(compacted)
 
 
 def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:

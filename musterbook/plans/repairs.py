@@ -28,7 +28,11 @@ def repair_brief_roster(
 
 
 def _step(
-    spark: SparkSession, data_dir: str, source: str, *results: str, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    *results: str,
+    run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     brief = read_brief(spark, data_dir).withColumn(f"raw_{source}", F.col(source))
     return mend(brief, Run.at(run_at)).select("employee_id", f"raw_{source}", *results)

@@ -19,12 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path_of(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a folder that does not exist yet, and return the written table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def text_columns(frame: DataFrame, columns: tuple[str, ...], *leading: str) -> DataFrame:
     """``leading`` as they are, then ``columns`` as text. Fails if one is missing."""
     require_columns(frame, (*leading, *columns))

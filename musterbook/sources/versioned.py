@@ -80,10 +80,11 @@ class LogTable(NumberedWrites):
 class SnapshotTable(NumberedWrites):
     """A table that holds the rows of its newest write. Older ones stay readable by number."""
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the table itself, its new content."""
-        newest = self.newest()
-        self.write(0 if newest is None else newest + 1, rows)
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may derive from the table itself, its content; read that back."""
+        number = max(self.finished(), default=-1) + 1
+        self.write(number, rows)
+        return self.read(number)
 
     def read(self, number: int | None = None) -> DataFrame:
         finished = self.finished()

@@ -64,6 +64,13 @@ class Warehouse:
             *_, newest = folders.values()
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(newest)}")
 
+    def open(self, *tables: Table) -> None:
+        """Let this session read ``tables`` of a warehouse that something was published to."""
+        if not any(self.published(table) for table in tables):
+            raise FileNotFoundError(f"nothing has been loaded into {self.location}")
+        for table in tables:
+            self.create(table)
+
     def staging_folder(self, run: Run) -> Folder:
         return self._root.child("runs", run.run_id)
 

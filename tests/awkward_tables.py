@@ -61,9 +61,10 @@ SCHEMAS = {
 }
 
 _BLANKS = [None, "", " ", "  "]
-_ODD_IDS = ["0", "-0", "01", "+1", " 2 ", "\t3\n", "-4", "5.0", "1e1", "X9", "+", "\N{FULLWIDTH DIGIT ONE}"]
+_ODD_IDS = ["0", "-0", "01", "+1", " 2 ", "\t3\n", "-4", "5.0", "1e1", "X9", "+", "１"]
 _ODD_IDS += ["2147483647", "2147483648", "-2147483648", "0000000000006", "7\x01", "1 1"]
-_ODD_NAMES = ["mary-JANE", "o'NEIL", "de  la cruz", "\tTAB", "ann\xa0MARIE", "ÉLOÏSE", "ЖАННА", "ケコ"]
+_ODD_NAMES = ["mary-JANE", "o'NEIL", "de  la cruz", "\tTAB", "ann\xa0MARIE", "ÉLOÏSE"]
+_ODD_NAMES += ["ЖАННА", "ケコ"]
 _ODD_NAMES += ["x" * 50, "y" * 51, "\N{DESERET CAPITAL LETTER LONG I}nn", 'a"b\\c', "line\nbreak"]
 _ODD_DATES = ["2026-03-24", "2026-03-25", "2020-02-30", "2020-02-29", "2020-1-5", " 2020-01-05"]
 _ODD_DATES += ["2020-01-05\n", "2020-01-05 00:00:00", "20200105", "n/a", "0000-01-01", "0001-01-01"]
@@ -257,3 +258,13 @@ def write(folder, **rows):
     for name, schema in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_shuffled(folder, name, rows, files=5):
+    """Write one table as a folder of several files, with its rows in another order."""
+    shuffled = random.Random(0).sample(rows, len(rows))
+    (folder / f"{name}.parquet").mkdir()
+    for number in range(files):
+        part = pa.Table.from_pylist(shuffled[number::files], SCHEMAS[name])
+        pq.write_table(part, folder / f"{name}.parquet" / f"part-{number}.parquet")
+    return str(folder)

@@ -6,18 +6,20 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 
+# The tests run thousands of tiny queries, for which the quick compiler alone is faster.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    options = f"-Dderby.system.home={scratch} -XX:+ExitOnOutOfMemoryError -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", options)
+        .config("spark.driver.extraJavaOptions", f"{JVM_OPTIONS} -Dderby.system.home={scratch}")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving shows up any result that depends on the session's zone.

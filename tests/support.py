@@ -2,12 +2,17 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from musterbook.schemas import RAW_COLUMNS
+from musterbook.schemas import EXPORT_SCHEMA
 
 VALID_RECORD = {
     "employee_id": "7",
@@ -26,25 +31,55 @@ VALID_RECORD = {
     "birth_date": "1990-05-15",
     "status": "ACTIVE",
 }
-EXPORT_SCHEMA = "row_seq bigint, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 
 def record(**changes):
     return {**VALID_RECORD, **changes}
 
 
+def table(spark, rows, schema):
+    """A DataFrame of tuples or dicts. Going through Arrow spares its scans a Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
 def export(spark, *records):
     """Raw records as an export, numbered from 1 unless they bring their own ``row_seq``."""
     rows = [{"row_seq": number, **each} for number, each in enumerate(records, 1)]
-    return spark.createDataFrame(rows, EXPORT_SCHEMA).coalesce(2)
+    return table(spark, rows, EXPORT_SCHEMA).coalesce(2)
 
 
 def evaluate(spark, function, values, kind="string"):
     """What a column function gives for each of ``values``."""
-    frame = spark.createDataFrame([(value,) for value in values], f"value {kind}").coalesce(1)
+    frame = table(spark, [(value,) for value in values], f"value {kind}").coalesce(1)
     return dict(map(tuple, frame.select("value", function(F.col("value"))).collect()))
 
 
+def rows_in(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def by_key(frame, key):
+    """The rows of ``frame`` by their ``key``, which must be unique."""
+    rows = frame.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+@contextmanager
+def settings(spark, values):
+    """Run a block with session settings that are otherwise left at Spark's defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def bag(frame):
     return Counter(map(tuple, frame.collect()))
 
@@ -60,18 +95,18 @@ def is_plausible(count, expected):
 
 def duck(data_dir):
     connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
-def _rows(table):
+def _rows(result):
     def in_order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=in_order)
+    return sorted(zip(*(column.to_pylist() for column in result.columns)), key=in_order)
 
 
 def _is_same(value, other):
