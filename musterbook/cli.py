@@ -95,14 +95,15 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+    spark, job = _session(), all_jobs()[options.job]
     offered = {
         "out_dir": options.out_dir,
+        "database": options.jdbc_url and _database(spark, options),
         "as_of": options.as_of,
         "run_at": datetime.combine(options.as_of, datetime.now().time()),
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    _deliver(job(_session(), options.data_dir, **taken), options)
+    _deliver(job(spark, options.data_dir, **taken), options)
 
 
 def _session() -> SparkSession:
@@ -112,6 +113,10 @@ def _session() -> SparkSession:
 def _target(spark: SparkSession, options: argparse.Namespace) -> Warehouse | Database:
     if options.warehouse:
         return Warehouse(spark, options.warehouse, options.database)
+    return _database(spark, options)
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     properties = {
         "driver": options.jdbc_class,
         "user": options.jdbc_user,
@@ -134,14 +139,16 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
     )
 
-    target = argparse.ArgumentParser(add_help=False)
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--jdbc-user", help=f"the password is in {PASSWORD_VARIABLE}")
+    login.add_argument("--jdbc-class", help="connector class, needed if it comes from --jars")
+    login.add_argument("--connections", type=int, default=8, help="most JDBC connections at once")
+
+    target = argparse.ArgumentParser(add_help=False, parents=[login])
     place = target.add_mutually_exclusive_group(required=True)
     place.add_argument("--warehouse", help="folder that holds the tables as Parquet")
-    place.add_argument("--jdbc-url", help=f"database; the password is in {PASSWORD_VARIABLE}")
+    place.add_argument("--jdbc-url", help="database that holds the tables")
     target.add_argument("--database", help="name of the warehouse in Spark's catalog")
-    target.add_argument("--jdbc-user")
-    target.add_argument("--jdbc-class", help="connector class, needed if it comes from --jars")
-    target.add_argument("--connections", type=int, default=8, help="most JDBC connections at once")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--save", help="write the whole result to this new folder as Parquet")
@@ -187,9 +194,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
-    run = commands.add_parser("run", parents=[clock, output], help="run one job")
+    run = commands.add_parser("run", parents=[clock, login, output], help="run one job")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--out-dir", help="where a job that writes tables keeps them")
+    run.add_argument("--jdbc-url", help="where a job that loads a database finds it")
     return parser

@@ -4,6 +4,9 @@ A parent may be null or name no node; a node with such a parent is a top. Each p
 node take over the progress of the node that it has reached (pointer jumping), so the number of
 passes grows with the logarithm of the longest chain, and no pass holds more than one row per
 node. Each pass is written to shared storage, so a lost executor costs at most part of one.
+
+Most people manage no one. Only the inner nodes, which have children, take part in the passes;
+the leaves take their result from their parent at the end.
 """
 
 from __future__ import annotations
@@ -31,17 +34,13 @@ class _Jumps:
         """A broadcast table is cheap to probe many times; a shuffled one is joined once."""
         return 7 if self.rows <= self.broadcast_rows else 1
 
+    def look_up(self, nodes: DataFrame, table: DataFrame, on: str) -> DataFrame:
+        size = {"right_rows": self.rows, "broadcast_rows": self.broadcast_rows}
+        return look_up(nodes, table, on, spread_by="node", **size)
+
     def take(self, walks: DataFrame, ahead: DataFrame, *columns: str) -> DataFrame:
         """Select ``columns`` from each walk and the row ``ahead`` of it, null if there is none."""
-        joined = look_up(
-            walks,
-            ahead,
-            "next",
-            right_rows=self.rows,
-            spread_by="node",
-            broadcast_rows=self.broadcast_rows,
-        )
-        return joined.selectExpr("node", *columns)
+        return self.look_up(walks, ahead, "next").selectExpr("node", *columns)
 
 
 def _as_ahead(walks: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,21 +52,27 @@ def climb(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
 
     Both are null for nodes on or below a ring.
     """
-    jumps = _Jumps(links.count(), broadcast_rows)
-    walks = links.selectExpr("node", "label", "0L AS steps", "parent AS next")
+    starts = links.selectExpr("node", "label", "0L AS steps", "parent AS next")
+    parents = links.selectExpr("parent AS node").distinct()
+    walks = materialise(starts.join(parents, "node", "left_semi"))
+    jumps = _Jumps(walks.count(), broadcast_rows)
+
+    def advanced(walks: DataFrame, known: DataFrame) -> DataFrame:
+        return jumps.take(
+            walks,
+            _as_ahead(known, ["label", "steps", "next"]),
+            "IF(ahead_steps IS NULL, label, ahead_label) AS label",
+            "steps + coalesce(ahead_steps + 1, 0) AS steps",
+            "ahead_next AS next",
+        )
+
     ended, reach = [], 1
     while True:
-        ahead = _as_ahead(reduce(DataFrame.union, ended, walks), ["label", "steps", "next"])
+        known = reduce(DataFrame.union, ended, walks)
         ended.append(walks.where("next IS NULL"))
         walks = walks.where("next IS NOT NULL")
         for _ in range(jumps.per_pass):
-            walks = jumps.take(
-                walks,
-                ahead,
-                "IF(ahead_steps IS NULL, label, ahead_label) AS label",
-                "steps + coalesce(ahead_steps + 1, 0) AS steps",
-                "ahead_next AS next",
-            )
+            walks = advanced(walks, known)
         walks = materialise(walks)
         reach *= jumps.per_pass + 1
         progress = walks.selectExpr("count(next)", "max(steps) FILTER (WHERE next IS NULL)")
@@ -75,7 +80,7 @@ def climb(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         # A chain to a top that is beyond reach passes a node whose chain just fitted.
         if open_walks == 0 or longest is None or longest < reach - 2:
             break
-    return reduce(DataFrame.union, ended, walks).selectExpr(
+    return advanced(starts, reduce(DataFrame.union, ended, walks)).selectExpr(
         "node", "IF(next IS NULL, label, NULL) AS label", "IF(next IS NULL, steps, NULL) AS steps"
     )
 
@@ -83,16 +88,36 @@ def climb(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
 def roll_up(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """For each node under or at a top: the ``nodes``, ``height`` and ``total`` of its subtree.
 
-    ``total`` sums the decimal ``amount`` of the links. A row covers the descendants less than
-    ``reach`` levels down and points ``reach`` levels up; a pass hands its figures to the
-    ancestors at multiples of that distance, which add them up on the map side.
+    ``total`` sums the decimal ``amount`` of the links, the node's own included.
     """
-    jumps = _Jumps(links.count(), broadcast_rows)
-    figures = ["nodes", "height", "total"]
-    subtrees = links.selectExpr(
-        "node", "1L AS nodes", "0L AS height", "amount AS total", "parent AS next"
+    children = links.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("nodes"), F.sum("amount").alias("total")
+    )
+    inner = materialise(
+        links.join(children, "node").selectExpr(
+            "node", "nodes", "1L AS height", "total", "parent AS next"
+        )
+    )
+    jumps = _Jumps(inner.count(), broadcast_rows)
+    below = _handed_up(inner, jumps)
+    endless = below.where("next IS NOT NULL").selectExpr("node AS parent", "true AS is_endless")
+    under_tops = jumps.look_up(links, endless, "parent").where("is_endless IS NULL")
+    return under_tops.join(below, "node", "left").selectExpr(
+        "node",
+        "1 + coalesce(nodes, 0) AS nodes",
+        "coalesce(height, 0) AS height",
+        "amount + coalesce(total, 0) AS total",
     )
-    reach = 1
+
+
+def _handed_up(subtrees: DataFrame, jumps: _Jumps) -> DataFrame:
+    """Figures of children become figures of descendants. Only rings leave a ``next`` behind.
+
+    A row covers the descendants up to ``reach`` levels down and points ``reach`` levels up. A
+    pass hands its figures to the ancestors at multiples of that distance, which add them up on
+    the map side.
+    """
+    figures, reach = ["nodes", "height", "total"], 1
     while True:
         ahead = _as_ahead(subtrees, ["next"])
         walks = subtrees.withColumn("visited", F.array("node"))
@@ -114,9 +139,8 @@ def roll_up(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame
             .drop("is_node")
         )
         reach *= jumps.per_pass + 1
-        under_tops = subtrees.where("next IS NULL").drop("next")
-        if under_tops.where(f"height >= {reach - 1}").isEmpty():
-            return under_tops
+        if subtrees.where(f"next IS NULL AND height >= {reach}").isEmpty():
+            return subtrees
 
 
 def rings(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:

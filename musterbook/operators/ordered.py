@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.draws import Draws
+from musterbook.operators.reshape import with_settled
 from musterbook.operators.skew import SLICE_ROWS
 
 _SEARCH_STEPS = 14
 # Bounds the broadcast cuts of all groups together. With more data the slices grow instead.
 MAX_CUTS = 2**_SEARCH_STEPS - 1
+_LANES = 128
 
 
 def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,18 +31,24 @@ def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return rows.withColumns({"_group": group, "_place": F.struct(*order)})
 
 
+def _cut_rows(placed: DataFrame, slice_rows: int) -> DataFrame:
+    """About one row in ``slice_rows``, but never more than ``MAX_CUTS``, picked by many tasks."""
+    draws = Draws(F.struct("_group", "_place"))
+    in_lane = Window.partitionBy(draws.below("lane", _LANES)).orderBy("_draw", "_group", "_place")
+    return (
+        placed.select("_group", "_place", draws.fraction("cut").alias("_draw"))
+        .where(F.col("_draw") < 1 / slice_rows)
+        .withColumn("_rank", F.row_number().over(in_lane))
+        .where(F.col("_rank") <= MAX_CUTS // _LANES)
+    )
+
+
 def in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Add each row's ``_group``, ``_place`` and ``_slice``, and whether it ``_ends_slice``."""
     placed = _placed(rows, keys, order)
-    draw = Draws(F.struct(*keys, *order)).fraction("cut")
-    picked = (
-        placed.select("_group", "_place", draw.alias("_draw"))
-        .where(F.col("_draw") < 1 / slice_rows)
-        .orderBy("_draw", "_group", "_place")
-        .limit(MAX_CUTS)
-    )
+    picked = _cut_rows(placed, slice_rows)
     cuts = F.sort_array(F.collect_list("_place")).alias("_cuts")
     if keys:
         placed = placed.join(F.broadcast(picked.groupBy("_group").agg(cuts)), "_group", "left")
@@ -52,10 +60,9 @@ def in_slices(
     for stride in (2**power for power in reversed(range(_SEARCH_STEPS))):
         step = f"_low + IF(get(_cuts, _low + {stride - 1}) < _place, {stride}, 0)"
         placed = placed.withColumn("_low", F.expr(step))
-    # A generator hands the result on. Catalyst does not look through one, and would otherwise
-    # substitute the steps into each other when it traces a join key back to the scan.
-    found = "inline(array(struct(_low AS _slice, get(_cuts, _low) <=> _place AS _ends_slice)))"
-    return placed.selectExpr("*", found).drop("_cuts", "_low")
+    # Catalyst would otherwise substitute the steps into each other to trace a join key back.
+    is_cut = F.expr("get(_cuts, _low) <=> _place")
+    return with_settled(placed, _slice=F.col("_low"), _ends_slice=is_cut).drop("_cuts", "_low")
 
 
 def with_previous(
@@ -67,7 +74,7 @@ def with_previous(
     **values: Column | str,
 ) -> DataFrame:
     """Add each of ``values`` as it is in the group's previous row, like ``lag``."""
-    return _with_neighbour(in_slices(rows, keys, order, slice_rows), values, ahead=False)
+    return _with_neighbour(rows, keys, order, slice_rows, values, ahead=False)
 
 
 def with_next(
@@ -79,16 +86,23 @@ def with_next(
     **values: Column | str,
 ) -> DataFrame:
     """Add each of ``values`` as it is in the group's next row, like ``lead``."""
-    return _with_neighbour(in_slices(rows, keys, order, slice_rows), values, ahead=True)
+    return _with_neighbour(rows, keys, order, slice_rows, values, ahead=True)
 
 
-def _with_neighbour(sliced: DataFrame, values: dict[str, Column | str], ahead: bool) -> DataFrame:
+def _with_neighbour(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: int,
+    values: dict[str, Column | str],
+    ahead: bool,
+) -> DataFrame:
     # The row that ends a slice is also sent to open the next one. Every row then meets both of
     # its neighbours in one shuffle, and the copy that met the wanted neighbour is kept.
-    overlapping = sliced.withColumn(
+    overlapping = in_slices(rows, keys, order, slice_rows).withColumn(
         "_visits", F.expr("explode(IF(_ends_slice, array(_slice, _slice + 1), array(_slice)))")
     )
-    window = Window.partitionBy("_group", "_visits").orderBy("_place")
+    window = Window.partitionBy(*keys, "_visits").orderBy(*order)
     shift = F.lead if ahead else F.lag
     kept = "_visits = _slice + int(_ends_slice)" if ahead else "_visits = _slice"
     return (
@@ -145,8 +159,8 @@ def with_running(
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_so_far = (
-        Window.partitionBy("_group", "_slice")
-        .orderBy("_place")
+        Window.partitionBy("_slice", "_group")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
@@ -160,7 +174,7 @@ def with_running(
 
     offsets = sliced.groupBy("_group", "_slice").agg(*totals).select("_group", "_slice", *carried)
     return (
-        sliced.join(offsets, ["_group", "_slice"], "left")
+        sliced.join(offsets, ["_slice", "_group"], "left")
         .withColumns(running)
         .drop("_group", "_place", "_slice", "_ends_slice")
     )

@@ -17,15 +17,9 @@ from musterbook.operators.reshape import cells, row_per_column, with_settled
 from musterbook.operators.validation import REASON, accepted, failure_counts, judge
 from musterbook.schemas import REQUIRED_COLUMNS
 
-# The columns that the load turns into numbers or dates, each with a more forgiving reader.
-_LENIENT_READERS = {
-    "employee_id": lenient_id,
-    "manager_id": lenient_id,
-    "hire_date": lenient_day,
-    "birth_date": lenient_day,
-    "salary": lenient_money,
-}
-_TYPED_COLUMNS = tuple(_LENIENT_READERS)
+_ID_COLUMNS = ("employee_id", "manager_id")
+_DATE_COLUMNS = ("hire_date", "birth_date")
+_TYPED_COLUMNS = (*_ID_COLUMNS, *_DATE_COLUMNS, "salary")
 
 
 def verdicts(raw: DataFrame, as_of: date) -> DataFrame:
@@ -85,11 +79,13 @@ def lost_values(raw: DataFrame, as_of: date) -> DataFrame:
 
 def proposed_readings(raw: DataFrame, as_of: date) -> DataFrame:
     """The ``lost_values`` that a lenient reader makes sense of, with its ``proposed_value``."""
-    proposals = (
-        F.when(F.col("column_name") == name, read(F.col("raw_value")).cast("string"))
-        for name, read in _LENIENT_READERS.items()
+    name, text = F.col("column_name"), F.col("raw_value")
+    proposal = (
+        F.when(name.isin(*_ID_COLUMNS), lenient_id(text).cast("string"))
+        .when(name.isin(*_DATE_COLUMNS), lenient_day(text).cast("string"))
+        .otherwise(lenient_money(text).cast("string"))
     )
-    proposed = with_settled(lost_values(raw, as_of), "proposed_value", F.coalesce(*proposals))
+    proposed = with_settled(lost_values(raw, as_of), proposed_value=proposal)
     return proposed.where("proposed_value IS NOT NULL")
 
 

@@ -19,7 +19,7 @@ from musterbook.schemas import RAW_COLUMNS
 
 def with_record(log: DataFrame) -> DataFrame:
     """Add the raw ``record`` that each entry holds; null if its JSON is missing or damaged."""
-    return with_settled(log, "record", record_from_json(F.col("raw_data"), RAW_COLUMNS))
+    return with_settled(log, record=record_from_json(F.col("raw_data"), RAW_COLUMNS))
 
 
 def unreadable_entries(log: DataFrame) -> DataFrame:

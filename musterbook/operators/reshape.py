@@ -37,10 +37,11 @@ def aggregate_per_column(frame: DataFrame, columns: Sequence[str], measures: Mea
     return frame.agg(_one_struct_each(columns, measures).alias("all")).select(F.inline("all"))
 
 
-def with_settled(frame: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often later filters use it.
+def with_settled(frame: DataFrame, **costly: Column) -> DataFrame:
+    """Add columns that are computed once per row, in a generated method of their own.
 
-    Catalyst pushes a filter through a projection by copying the expression into every use. It
-    does not push one through a generator, here one that yields a single row.
+    Catalyst merges projections, and pushes a filter through one by copying its expressions into
+    every use. It does neither with a generator, here one that yields a single row.
     """
-    return frame.withColumn(name, F.explode(F.array(costly)))
+    row = F.struct(*(column.alias(name) for name, column in costly.items()))
+    return frame.select("*", F.inline(F.array(row)))

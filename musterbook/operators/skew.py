@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 16_384
+SLICE_ROWS = 4_096
 MAX_SLICES = 16_384
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/65,536 of the rows.
 MAX_HOT_KEYS = 65_536

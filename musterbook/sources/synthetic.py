@@ -13,6 +13,7 @@ from musterbook.functions import noise
 from musterbook.functions.dates import DAYS_PER_YEAR, day
 from musterbook.functions.draws import DEFAULT_SEED, Draws
 from musterbook.operators.corruption import blank_out
+from musterbook.operators.reshape import with_settled
 from musterbook.schemas import RAW_COLUMNS
 from musterbook.sources.tables import text_columns
 
@@ -59,35 +60,41 @@ def generate_roster(
     def days_ago(purpose: str, fewest: int, most: int) -> Column:
         return F.date_sub(day(as_of), draws.between(purpose, fewest, most))
 
-    first, last = F.col("first_name"), F.col("last_name")
+    first, last = F.col("given_name"), F.col("family_name")
     hired = days_ago("hired", 0, math.floor(LONGEST_TENURE_YEARS * DAYS_PER_YEAR))
     youngest, too_old = (math.floor(age * DAYS_PER_YEAR) for age in (AGES[0], AGES[1] + 1))
     street = _invented(draws, "street", _STREET_KINDS)
-    names = {
-        "first_name": _invented(draws, "first name", _GIVEN_ENDINGS),
-        "last_name": _invented(draws, "last name", _FAMILY_ENDINGS),
-    }
-    record = {
+    identity = {
         "employee_id": _id_row(row_no, seed) + FIRST_ID,
+        "given_name": _invented(draws, "first name", _GIVEN_ENDINGS),
+        "family_name": _invented(draws, "last name", _FAMILY_ENDINGS),
+    }
+    person = {
         "first_name": noise.recased(first, draws, "first_name").value,
         "last_name": noise.recased(last, draws, "last_name").value,
         "email": noise.email_text(first, last, draws).value,
+        "birth_date": days_ago("born", youngest, too_old - 1),
+    }
+    job = {
         "hire_date": noise.sometimes_future(hired, as_of, draws).value,
         "job_title": draws.choice("title", JOB_TITLES),
         "department": draws.choice("department", DEPARTMENTS),
         "salary": noise.money_text(draws.between("salary", *SALARIES), draws).value,
         "manager_id": draws.between("manager", *MANAGER_IDS),
+        "status": draws.choice("status", STATUS_SPELLINGS),
+    }
+    home = {
         "address": F.concat_ws(" ", draws.between("house", 1, 999).cast("string"), street),
         "city": _invented(draws, "town", _TOWN_ENDINGS),
         "state": F.concat(*(draws.choice(f"state {n}", string.ascii_uppercase) for n in (1, 2))),
         "zip_code": F.lpad(draws.between("zip code", 1, 99_999).cast("string"), 5, "0"),
-        "birth_date": days_ago("born", youngest, too_old - 1),
-        "status": draws.choice("status", STATUS_SPELLINGS),
     }
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / 1_000_000))
-    numbered = spark.range(0, rows, numPartitions=tasks).toDF("row_no")
-    generated = blank_out(numbered.withColumns(names).withColumns(record), draws)
-    return text_columns(generated, RAW_COLUMNS, "row_no")
+    roster = spark.range(0, rows, numPartitions=tasks).toDF("row_no")
+    # As one projection, the generated method would be too long for the JVM to compile.
+    for columns in (identity, person, job, home):
+        roster = with_settled(roster, **columns)
+    return text_columns(blank_out(roster, draws), RAW_COLUMNS, "row_no")
 
 
 def _invented(draws: Draws, purpose: str, endings: tuple[str, ...]) -> Column:

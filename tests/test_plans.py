@@ -6,8 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.operators.similarity import _close_texts
-from musterbook.plans import changes, checks, estimates, files, organisation, reports, steps
-from tests.support import plan_of, table
+from musterbook.plans import (
+    changes,
+    checks,
+    dirty_data,
+    estimates,
+    files,
+    organisation,
+    quality,
+    reports,
+    steps,
+)
+from tests.support import plan_of, settings, table
 
 
 def shuffles(plan):
@@ -62,3 +72,13 @@ def test_signatures_are_never_broadcast(spark):
 def test_no_python_cross_join_or_single_task(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert not re.search("EvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize(
+    "job", [steps.clean_table, dirty_data.synth_roster, quality.salvageable_values]
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys, job):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(spark, small_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
