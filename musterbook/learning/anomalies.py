@@ -53,7 +53,7 @@ def score_surprise(clean: DataFrame, as_of: date) -> DataFrame:
     setting = ["aspect", "context"]
     counts = materialise(observed.groupBy(*setting, "value").count().dropna())
     usual = counts.groupBy(setting).agg(F.max(F.struct("count", "value")).alias("usual"))
-    rarities = (
+    rarities = materialise(
         skew_join(counts, usual, setting, spread_by="value")
         .where("count < usual.count")
         .withColumn("expected", F.col("usual.value"))

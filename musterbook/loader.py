@@ -142,7 +142,8 @@ class Load:
         if stages.rejected_rows > self.max_reject_share * stages.deduplicated_rows:
             raise TooManyRejectsError(
                 f"{stages.rejected_rows} of {stages.deduplicated_rows} records are rejected, so"
-                f" nothing was published; the staged rows are in {staged}"
+                f" nothing was published; the staged rows are in {staged}. Load a corrected"
+                " export under a new run id."
             )
         return stages.asDict()
 

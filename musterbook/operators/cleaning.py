@@ -18,8 +18,8 @@ from musterbook.functions.json_text import record_to_json
 from musterbook.functions.numbers import to_id, to_money
 from musterbook.functions.text import domain_of, fold, join_names, proper_case
 from musterbook.operators.dedup import keep_first
-from musterbook.operators.validation import REASON, Rule, accepted, judge, rejected
-from musterbook.schemas import CLEAN_COLUMNS, quoted, require_columns
+from musterbook.operators.validation import REASON, accepted, judge, rejected
+from musterbook.schemas import CLEAN_COLUMNS, require_columns
 
 ROW_ORIGIN = ("row_seq",)
 COPIES = "_copies"

@@ -8,9 +8,10 @@ writer at a time.
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import cache
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,24 +49,24 @@ class NumberedWrites:
         self.folder = Folder(spark, path)
         self._schema: StructType | None = None
 
-    def finished(self) -> dict[int, str]:
-        markers = self.folder.glob("write-*/attempt-*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/write-(\d+)/[^/]+)/_SUCCESS", marker) for marker in markers)
-        return {int(match[2]): match[1] for match in found}
-
     def newest(self) -> int | None:
-        return max(self.finished(), default=None)
+        begun = (int(path.rpartition("-")[2]) for path in reversed(self.folder.glob("write-*")))
+        return next((number for number in begun if finished_attempt(self._place(number))), None)
+
+    def exists(self) -> bool:
+        return self.newest() is not None
 
     def write(self, number: int, rows: DataFrame) -> None:
-        folder = self.folder.child(f"write-{number:010d}")
-        if not finished_attempt(folder):
-            write_attempt(rows, folder)
+        if not finished_attempt(self._place(number)):
+            write_attempt(rows, self._place(number))
         self._schema = rows.schema
 
-    def scan(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
+    def _place(self, number: int) -> Folder:
+        return self.folder.child(f"write-{number:010d}")
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            raise FileNotFoundError(f"nothing to read has been written to {self.folder.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*paths)
 
@@ -74,7 +75,9 @@ class LogTable(NumberedWrites):
     """A table that holds the rows of all its writes."""
 
     def read(self) -> DataFrame:
-        return self.scan(self.finished().values())
+        attempts = map(dirname, self.folder.glob("write-*/attempt-*/_SUCCESS"))
+        one_per_write = {dirname(attempt): attempt for attempt in attempts}
+        return self._scan(list(one_per_write.values()))
 
 
 class SnapshotTable(NumberedWrites):
@@ -82,22 +85,23 @@ class SnapshotTable(NumberedWrites):
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its content; read that back."""
-        number = max(self.finished(), default=-1) + 1
+        newest = self.newest()
+        number = 0 if newest is None else newest + 1
         self.write(number, rows)
         return self.read(number)
 
     def read(self, number: int | None = None) -> DataFrame:
-        finished = self.finished()
-        wanted = max(finished, default=None) if number is None else number
-        return self.scan(path for each, path in finished.items() if each == wanted)
+        wanted = self.newest() if number is None else number
+        attempt = None if wanted is None else finished_attempt(self._place(wanted))
+        return self._scan([attempt] if attempt else [])
 
 
 class KeyedTable:
     """A table of one row per key, which micro-batches upsert into and delete from.
 
     A batch writes only the rows that it changes, and readers lay those over the last snapshot.
-    Every ``compact_every`` batches they are folded into a new snapshot, so that neither the
-    cost of a batch nor that of a read grows with the age of the stream.
+    Every ``compact_every`` batches they are folded into a new snapshot, so a read opens the same
+    number of folders however old the stream is.
     """
 
     def __init__(
@@ -107,10 +111,10 @@ class KeyedTable:
         self.compact_every = compact_every
         # Snapshot n holds the effect of all batches before n.
         self.snapshots = SnapshotTable(spark, f"{path}/snapshots")
-        self._batches = NumberedWrites(spark, f"{path}/batches")
+        self._batches_since = cache(lambda start: LogTable(spark, f"{path}/since-{start:010d}"))
 
     def exists(self) -> bool:
-        return bool(self._batches.finished() or self.snapshots.finished())
+        return self.snapshots.exists() or self._batches_since(0).exists()
 
     def start_from(self, rows: DataFrame) -> None:
         """Set the content from before the first batch, unless that has been done."""
@@ -118,19 +122,22 @@ class KeyedTable:
 
     def merge(self, batch_id: int, changed: DataFrame) -> None:
         """Upsert ``changed``, one row per key. Rows with a true ``DELETED`` remove their key."""
+        start = self.snapshots.newest() or 0
+        if batch_id < start:
+            return
         deleted = F.col(DELETED) if DELETED in changed.columns else F.lit(False)
         marks = {DELETED: deleted, "_batch": F.lit(batch_id).cast("bigint")}
-        self._batches.write(batch_id, changed.withColumns(marks))
-        if (batch_id + 1) % self.compact_every == 0:
+        self._batches_since(start).write(batch_id, changed.withColumns(marks))
+        if batch_id + 1 - start >= self.compact_every:
             self.snapshots.write(batch_id + 1, self.read())
 
     def read(self) -> DataFrame:
         start = self.snapshots.newest()
-        pending = [path for n, path in self._batches.finished().items() if n >= (start or 0)]
-        if not pending:
+        batches = self._batches_since(start or 0)
+        if not batches.exists():
             return self.snapshots.read(start)
-        changed = self._batches.scan(pending)
-        newest = keep_last(changed, self.keys, ["_batch"]).select(changed.columns)
+        changed = batches.read()
+        newest = keep_last(changed, self.keys, ["_batch"])
         current = newest.where(~F.col(DELETED)).drop(DELETED, "_batch")
         if start is None:
             return current

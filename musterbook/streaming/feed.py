@@ -121,7 +121,7 @@ class PayAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         alerts = feed.pay_alerts(batch, self.stored, self.tolerance)
-        if self.alerts.finished():
+        if self.alerts.exists():
             alerts = alerts.join(self.alerts.read(), "change_id", "left_anti")
         self.alerts.write(batch_id, alerts)
 

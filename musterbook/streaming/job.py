@@ -33,7 +33,7 @@ _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_COPY_LANES = 64
+_COPY_LANES = 1_024
 
 
 class StreamJob(ABC):
@@ -110,10 +110,11 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each ``key`` over the whole life of the stream.
+    """One of the copies that share a ``key``, over the whole life of the stream.
 
     Streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one
-    task. They are thinned out in parallel lanes first, and only one per lane goes on.
+    task. They are thinned out in parallel lanes first, and only one per lane goes on. Which lane
+    a row takes has no effect on the result.
     """
-    laned = stream.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_COPY_LANES)))
+    laned = stream.withColumn("_lane", F.floor(F.rand() * _COPY_LANES))
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])

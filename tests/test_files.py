@@ -22,7 +22,7 @@ from musterbook.sources.layout import write_for_lookups
 from musterbook.sources.tables import read_reject_log, read_stored
 from musterbook.sources.versioned import DELETED, KeyedTable, LogTable, SnapshotTable
 from tests import awkward_tables
-from tests.support import bag, export, record, table
+from tests.support import bag, record, table
 
 FIELDS = st.text('a ,"\\\r\n\t#é\x00\N{BYTE ORDER MARK}\N{GRINNING FACE}', max_size=6)
 
@@ -140,14 +140,16 @@ def test_a_log_takes_each_numbered_write_once(spark, tmp_path):
     assert LogTable(spark, str(tmp_path)).read().count() == 4
 
 
-def test_a_keyed_table_equals_a_dictionary_across_compactions(spark, tmp_path):
+def test_a_keyed_table_equals_a_dictionary_across_compactions_and_replays(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
     wanted = {"a": -1, "b": -1, None: -1}
     keyed.start_from(table(spark, wanted.items(), "key string, value int"))
     batches = [([None, "c"], ["a"]), (["a"], ["c"]), ([], [None, "x"]), ([], []), ([None], ["b"])]
     for number, (written, deleted) in enumerate(batches):
         rows = [(key, number, key in deleted) for key in written + deleted]
-        keyed.merge(number, table(spark, rows, f"key string, value int, {DELETED} boolean"))
+        batch = table(spark, rows, f"key string, value int, {DELETED} boolean")
+        keyed.merge(number, batch)
+        keyed.merge(number, batch.withColumn("value", F.lit(99)))
         wanted = {key: value for key, value in wanted.items() if key not in deleted}
         wanted.update(dict.fromkeys(written, number))
         assert bag(keyed.read()) == dict.fromkeys(wanted.items(), 1)
