@@ -22,7 +22,7 @@ from musterbook.workspace import materialise
 VOCABULARY_SIZE = 1_024
 
 # Weights are rounded so that the order in which tasks were summed does not show in a score.
-_WEIGHT_DIGITS = 6
+_WEIGHT_DIGITS = 3
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,11 @@ def with_segment(
 
 
 def workforce_segments(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, segments: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    segments: int = 6,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The segment of everyone with a salary and a birth date. Sizes and means are logged."""
     measures = {
@@ -54,7 +58,7 @@ def workforce_segments(
         "service_days": days_since(F.col("hire_date"), as_of),
     }
     points = read_stored(spark, data_dir).withColumns(measures).select("employee_id", *measures)
-    segmented = with_segment(points.dropna(), "employee_id", list(measures), segments)
+    segmented = with_segment(points.dropna(), "employee_id", list(measures), segments, seed)
 
     means = (F.avg(name).alias(name) for name in measures)
     summary = segmented.groupBy("segment_no").agg(F.count("*").alias("size"), *means)

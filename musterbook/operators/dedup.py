@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import has_content
+from musterbook.operators.skew import skew_join
 from musterbook.schemas import quoted
 
 
@@ -65,8 +66,14 @@ def mark_repeats(frame: DataFrame, keys: Sequence[str], position: str, flag: str
 
 
 def conflicts(frame: DataFrame, key: str, columns: Sequence[str], position: str) -> DataFrame:
-    """For each repeated key: its rows, its distinct versions and the columns that differ."""
-    versions = frame.groupBy(key, *columns).agg(
+    """For each repeated key: its rows, its distinct versions and the columns that differ.
+
+    Most keys come once. A count of their hashes, null's too, spares those the wide aggregations.
+    """
+    hashed = frame.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    suspects = skew_join(hashed, repeated, "_hash", spread_by=position)
+    versions = suspects.groupBy(key, *columns).agg(
         F.count("*").alias("_copies"), F.min(position).alias(position)
     )
     version_count = F.count("*")

@@ -30,8 +30,8 @@ def deliveries(
     """The stream of the stored table at ``path``, yielded whenever more of it has arrived.
 
     A folder is read where it lies, so a later call also finds the files that were added to it.
-    A single file cannot be streamed, and is cut into pieces under ``inbox``. One piece arrives
-    ahead of the rest, and the job stops and resumes in between as it does between scheduled runs.
+    A single file cannot be streamed, and the first call cuts it into pieces under ``inbox``. One
+    arrives ahead of the rest, so the job stops and resumes as it does between scheduled runs.
     """
     table = spark.read.schema(schema).parquet(path)
     require_columns(spark.read.parquet(path), table.columns)
