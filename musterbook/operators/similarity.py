@@ -6,6 +6,9 @@ in length after the second, and moved by at most one in between. Every text is t
 under what is left without each two of its segments, and looks for what it would have in those
 places. Only texts that meet under such a signature are compared, and no pair is missed. The
 idea follows Pass-Join (Li, Deng, Wang and Feng, 2011).
+
+In a crowded block, many names may share all but two segments. Unless they are very long, texts
+there meet under what is left without any one or two characters, which only near matches share.
 """
 
 from __future__ import annotations
@@ -23,16 +26,19 @@ from musterbook.workspace import materialise
 
 MAX_EDITS = 2
 
-# Signatures keep a third of the text in small blocks, where they need only be cheap, and three
-# quarters in crowded ones, where sharing a first name must not be enough to be compared.
+# Segments keep a third of the text in small blocks, where signatures need only be cheap, and
+# three quarters in crowded ones.
 _FEW_SEGMENTS = 3
 _MANY_SEGMENTS = 8
 CROWDED_BLOCK = 64
+# The ways to leave out two characters grow with the square of the length.
+_LONG_TEXT = 24
 
 # The joins here multiply rows, so hot keys are sliced finely and no size estimate is trusted.
 _join = partial(skew_join, slice_rows=256, may_broadcast=False)
 
 _Layout = dict[str, int]
+_Layouts = Callable[[int], Iterator[_Layout]]
 
 
 def _filing_layouts(parts: int) -> Iterator[_Layout]:
@@ -49,7 +55,7 @@ def _seeking_layouts(parts: int) -> Iterator[_Layout]:
                 yield {**layout, "longer_by": longer_by, "moved_by": moved_by}
 
 
-def _signed(texts: DataFrame, layouts: Callable[[int], Iterator[_Layout]]) -> DataFrame:
+def _without_segments(texts: DataFrame, layouts: _Layouts) -> DataFrame:
     """Each text once per layout, with a ``signature`` of its block and of what the layout keeps."""
     schema = "array<struct<parts int, first int, second int, longer_by int, moved_by int>>"
     few, many = (
@@ -66,13 +72,29 @@ def _signed(texts: DataFrame, layouts: Callable[[int], Iterator[_Layout]]) -> Da
         substr(text, 1, {start_of("cut.first")}),
         substr(text, 1 + {middle_start} + cut.moved_by, {start_of("cut.second")} - {middle_start}),
         substr(text, 1 + {start_of("cut.second + 1")} + cut.longer_by))"""
+    cut = texts.withColumn("cut", F.explode(F.when(F.col("is_crowded"), many).otherwise(few)))
+    return cut.selectExpr("block", "text", f"{signature} AS signature")
+
+
+def _without_characters(texts: DataFrame) -> DataFrame:
+    """Each text with a ``signature`` per two places left out. One past the end leaves out none."""
+    before, after = "substr(text, 1, first - 1)", "substr(text, second + 1)"
+    rest = f"concat({before}, substr(text, first + 1, second - first - 1), {after})"
     return (
-        texts.withColumn("size", F.length("text"))
-        .withColumn("cut", F.explode(F.when(F.col("is_crowded"), many).otherwise(few)))
-        .selectExpr("block", "text", f"{signature} AS signature")
+        texts.selectExpr("*", "explode(sequence(1, size + 1)) AS first")
+        .selectExpr("*", "explode(sequence(first + 1, greatest(first, size) + 1)) AS second")
+        .selectExpr("block", "text", f"xxhash64(block, {rest}) AS signature")
     )
 
 
+def _signed(texts: DataFrame, layouts: _Layouts) -> DataFrame:
+    """All signatures. A text that is only just long gets both kinds, to meet shorter ones too."""
+    sized = texts.withColumn("size", F.length("text"))
+    by_segment = sized.where(f"NOT is_crowded OR size >= {_LONG_TEXT}")
+    by_character = sized.where(f"is_crowded AND size < {_LONG_TEXT + MAX_EDITS}")
+    return _without_segments(by_segment, layouts).union(_without_characters(by_character))
+
+
 def _close_texts(texts: DataFrame) -> DataFrame:
     """Each pair of different ``text`` and ``other_text`` within reach, once, with ``distance``.
 
@@ -107,11 +129,18 @@ def close_pairs(
             F.col(position).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text")
         )
     )
-    blocks = entries.groupBy("block").count().where("count > 1")
-    blocks = blocks.select("block", (F.col("count") > crowded_block).alias("is_crowded"))
-    members = materialise(skew_join(entries, blocks, "block", spread_by="id"))
+    blocks = entries.groupBy("block").agg(F.count("*").alias("rows"), F.min("id").alias("lowest"))
+    # From here on a block goes by its lowest id, which is cheaper to copy to every signature.
+    members = materialise(
+        skew_join(entries, blocks.where("rows > 1"), "block", spread_by="id").selectExpr(
+            "id", "lowest AS block", "text", f"rows > {crowded_block} AS is_crowded"
+        )
+    )
 
+    # The texts look small to adaptive execution, which cannot foresee their many signatures.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     texts = members.select("block", "text", "is_crowded").distinct()
+    texts = materialise(texts.repartition(tasks, "text", "block"))
     same = texts.selectExpr("block", "text", "text AS other_text", "0 AS distance")
     matches = _close_texts(texts).union(same)
     halves = materialise(_join(members, matches, ["block", "text"], spread_by="id"))

@@ -101,6 +101,8 @@ def test_close_pairs_are_those_found_by_comparing_all(spark, crowded_block):
     rng = random.Random(7)
     # Made-up names with typing errors, and every very short text.
     texts = [mistyped(name, rng) for name in ("ines halvort", "annabel van der marrowick") * 120]
+    long_names = ("annabel rosamund van der marwick", "ines halvort " * 5)
+    texts += [mistyped(name, rng) for name in long_names * 120]
     texts += ["".join(letters) for size in range(6) for letters in product("ab", repeat=size)]
     entries = [(n, text, rng.choice([1, 1, 1, 2, None])) for n, text in enumerate([*texts, None])]
     rows = table(spark, entries, "n int, text string, block int")
