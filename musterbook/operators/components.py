@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.skew import BROADCAST_ROWS, look_up, skew_join
-from musterbook.workspace import materialise
+from musterbook.workspace import Scratch, materialise
 
 
 def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -32,28 +32,33 @@ def connected_components(edges: DataFrame, broadcast_rows: int = BROADCAST_ROWS)
         )
         return joined.withColumn(column, F.coalesce("_name", column)).select(rows.columns)
 
-    while True:
-        proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialise(proper.distinct())
-        most_nodes = 2 * edges.count()
-        if most_nodes == 0:
-            break
-        preferred = f"IF(xxhash64({len(passes)}, a) <= xxhash64({len(passes)}, b), a, b) AS name"
-        names = materialise(
-            edges.selectExpr("explode(array(a, b)) AS node", preferred)
-            .groupBy("node")
-            .agg(F.expr(f"min_by(name, xxhash64({len(passes)}, name)) AS component"))
-        )
-        passes.append((names, most_nodes))
-        edges = renamed(renamed(edges, "a", "b", names, most_nodes), "b", "a", names, most_nodes)
+    with Scratch() as scratch:
+        stored = None
+        while True:
+            proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            former, stored = stored, scratch.materialise(proper.distinct())
+            scratch.release(former)
+            most_nodes = 2 * stored.count()
+            if most_nodes == 0:
+                break
+            salt = len(passes)
+            preferred = f"IF(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b) AS name"
+            names = scratch.materialise(
+                stored.selectExpr("explode(array(a, b)) AS node", preferred)
+                .groupBy("node")
+                .agg(F.expr(f"min_by(name, xxhash64({salt}, name)) AS component"))
+            )
+            passes.append((names, most_nodes))
+            edges = renamed(stored, "a", "b", names, most_nodes)
+            edges = renamed(edges, "b", "a", names, most_nodes)
 
-    if not passes:
-        return edges.selectExpr("a AS node", "b AS component")
-    # Composing from the last pass back joins each table to a smaller one.
-    labels, size = passes.pop()
-    for names, most_nodes in reversed(passes):
-        labels, size = renamed(names, "component", "node", labels, size), most_nodes
-    return labels
+        if not passes:
+            return materialise(stored.selectExpr("a AS node", "b AS component"))
+        # Composing from the last pass back joins each table to a smaller one.
+        labels, size = passes.pop()
+        for names, most_nodes in reversed(passes):
+            labels, size = renamed(names, "component", "node", labels, size), most_nodes
+        return materialise(labels)
 
 
 def _as_one_text(columns: Sequence[str]) -> Column:

@@ -47,6 +47,15 @@ class Folder:
         """Create an empty file if it is absent, and say whether it was."""
         return self._system.createNewFile(self._hadoop_path(self / name))
 
+    def write(self, name: str, content: bytes) -> str:
+        """Store a small file in this folder and return its path."""
+        stream = self._system.create(self._hadoop_path(self / name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self / name
+
     def take_in(self, source: str) -> None:
         """Move the file ``source`` into this folder."""
         target = self / source.rpartition("/")[2]
@@ -56,6 +65,10 @@ class Folder:
     def _remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._hadoop_path(self.path))
 
+    def _remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._hadoop_path(self.path))
+        self._system.delete(self._hadoop_path(self.path), True)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -79,17 +92,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/musterbook/{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(frame: DataFrame) -> tuple[DataFrame, Folder]:
+    spark = frame.sparkSession
+    folder = Folder(spark, new_folder(spark, "step"))
+    frame.write.parquet(folder.path)
+    folder._remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder.path), folder
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and return the stored rows.
 
     The copy outlives any executor and is removed when the application ends. Unlike a
     checkpoint, Parquet lets later steps prune columns and tells the planner the true size.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    Folder(spark, path)._remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame)[0]
+
+
+class Scratch:
+    """Like ``materialise``, for tables that nothing reads once the ``with`` block has ended.
+
+    It removes only the folders that it has made itself.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def materialise(self, frame: DataFrame) -> DataFrame:
+        stored, folder = _store(frame)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables early. A DataFrame that was not stored here is left alone."""
+        for frame in stored:
+            if frame in self._folders:
+                self._folders.pop(frame)._remove()
 
 
 @contextmanager
