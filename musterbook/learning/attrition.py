@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.dates import whole_years_since
+from musterbook.learning.effects import fit_effects, logistic, logistic_loss
 from musterbook.learning.holdout import with_split
-from musterbook.learning.linear import Examples, learn_probability
-from musterbook.learning.pay import SERVICE, learn_pay, with_service
+from musterbook.learning.pay import learn_pay
+from musterbook.reporting import report
 from musterbook.run import DEFAULT_AS_OF
 from musterbook.schemas import TERMINATED
 from musterbook.sources.tables import read_stored
 
-log = logging.getLogger(__name__)
-
 _SCORE_BINS = 10_000
 
 
@@ -36,21 +36,34 @@ def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
     return wins / (all_positive * lower_negative) if all_positive and lower_negative else None
 
 
-def termination_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Score everyone from 0 to 1 by title, department, service, and pay relative to the title."""
-    stored = with_service(read_stored(spark, data_dir), as_of)
-    labelled = stored.withColumn("has_left", F.col("status") == TERMINATED)
-    roster = with_split(labelled, "employee_id", "has_left")
+def termination_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Score everyone from 0 to 1 by title, department, service, and pay relative to the title.
 
-    usual_pay = learn_pay(roster.where("is_training"), ["job_title"], refits=1)
-    roster = roster.withColumn("doublings", F.log2(F.try_divide("salary", usual_pay)))
-    # Pay beyond half or double the usual is an entry error, and says as little as none.
-    pay_gap = F.when(F.abs("doublings") < 1, F.rint(F.col("doublings") * 16) / 4).otherwise(0)
-    roster = roster.withColumn("pay_gap", pay_gap)
+    Service and pay come in classes that widen away from 0. An absurd date or salary thus falls
+    into a class of its own, and learns no more than its rows say.
+    """
+    labelled = read_stored(spark, data_dir).withColumn("has_left", F.col("status") == TERMINATED)
+    roster = with_split(labelled, "employee_id", "has_left")
+    usual_pay = learn_pay(roster.where("is_training"), ["job_title"])
+    classes = {
+        "service": F.round(F.asinh(whole_years_since(F.col("hire_date"), as_of)) * 2),
+        "pay_gap": F.round(F.asinh((F.log("salary") - F.col("score")) * 10) * 2),
+    }
+    tally = F.expr("(count_if(has_left) + 1) / (count_if(NOT has_left) + 1)")
+    base_odds = roster.where("is_training").agg(tally).first()[0]
+    roster = usual_pay.score(roster, "employee_id").withColumns(classes)
 
-    categories, numbers = ["job_title", "department"], [SERVICE, "pay_gap"]
-    examples = Examples.of(roster.where("is_training"), F.col("has_left"), categories, numbers)
-    scored = roster.withColumn("risk_score", learn_probability(examples, prior_strength=8))
+    model = fit_effects(
+        roster.where("is_training"),
+        F.col("has_left"),
+        ["department", *classes, "job_title"],
+        logistic_loss,
+        intercept=math.log(base_odds),
+        prior_strength=8,
+    )
+    scored = model.score(roster, "employee_id").withColumn("risk_score", logistic(F.col("score")))
     quality = area_under_roc(scored.where("is_holdout"), "risk_score", "has_left")
-    log.info("termination model on held-out rows: area under the ROC curve %s", quality)
+    report(spark, out_dir, "termination_model", {"held_out_area_under_roc": quality})
     return scored.select("employee_id", "is_holdout", "risk_score")

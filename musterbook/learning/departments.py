@@ -54,7 +54,7 @@ def predict_departments(training: DataFrame, people: DataFrame) -> DataFrame:
     return people.join(best, "employee_id", "left").select(*people.columns, prediction)
 
 
-def impute_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_department(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the missing departments, and the held-out ones that show how good the model is."""
     stored = read_stored(spark, data_dir)
     known = stored.select("employee_id", "department", "job_title", "manager_id")
@@ -63,5 +63,5 @@ def impute_department(spark: SparkSession, data_dir: str) -> DataFrame:
         predict_departments(roster.where("is_training"), roster.where("NOT is_training"))
     )
     accuracy = F.expr("avg(int(predicted_department = department))")
-    report_holdout("department model", predicted, accuracy=accuracy)
+    report_holdout("department_model", predicted, out_dir, accuracy=accuracy)
     return predicted.select("employee_id", "is_holdout", "predicted_department")

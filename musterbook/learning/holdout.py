@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from musterbook.reporting import report
 
 HOLD_OUT_EVERY = 5
 
@@ -21,9 +19,8 @@ def with_split(rows: DataFrame, key: str, label: str) -> DataFrame:
     return rows.withColumns({"is_holdout": labelled & held, "is_training": labelled & ~held})
 
 
-def report_holdout(model: str, scored: DataFrame, **measures: Column) -> dict[str, float]:
-    """Log and return the aggregate ``measures`` of the held-out rows."""
+def report_holdout(model: str, scored: DataFrame, out_dir: str | None, **measures: Column) -> None:
+    """Report the aggregate ``measures`` of the held-out rows."""
     named = (measure.alias(name) for name, measure in measures.items())
-    figures = scored.where("is_holdout").agg(F.count("*").alias("rows"), *named).first().asDict()
-    log.info("%s on held-out rows: %s", model, figures)
-    return figures
+    figures = scored.where("is_holdout").agg(F.count("*").alias("held_out_rows"), *named).first()
+    report(scored.sparkSession, out_dir, model, figures.asDict())

@@ -1,98 +1,44 @@
-"""Linear models that read the rows once to learn, and score them with a plain expression.
+"""Logistic regression on a few numbers, scored with a plain expression.
 
-Inputs come in coarse classes, so the table of distinct examples stops growing with the rows.
-Spark's solvers make their many passes over that table, with the row counts as weights.
+The numbers come in coarse classes, so the table of distinct examples stops growing with the rows.
+Spark's solver makes its many passes over that table, with the row counts as weights.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.workspace import materialise
+from musterbook.learning.effects import logistic
+from musterbook.workspace import Scratch
 
-# The commonest category values get a weight of their own; the rest share the intercept.
-VOCABULARY_SIZE = 1_024
 
-# Weights are rounded so that the order in which tasks were summed does not show in a score.
-_WEIGHT_DIGITS = 3
-
-
-@dataclass(frozen=True)
-class Examples:
-    """A ``table`` of distinct ``features`` and ``label``, each with its rows as ``weight``.
-
-    The features are one flag per token of the ``vocabulary``, then the non-null ``numbers``.
-    """
-
-    table: DataFrame
-    categories: Sequence[str]
-    numbers: Sequence[str]
-    vocabulary: Sequence[str]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, label: Column, categories: Sequence[str], numbers: Sequence[str]
-    ) -> Examples:
-        tokens = F.array(*map(_token, categories)).cast("array<string>")
-        # The vectoriser needs a vocabulary, and no token is empty.
-        vocabulary = (categories and _commonest(rows, tokens)) or [""]
-        counted = (
-            rows.groupBy(*categories, *numbers, label.cast("double").alias("label"))
-            .agg(F.count("*").cast("double").alias("weight"))
-            .withColumn("tokens", tokens)
-        )
-        flagger = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "flags")
-        assembler = VectorAssembler(inputCols=["flags", *numbers], outputCol="features")
-        encoded = assembler.transform(flagger.transform(counted))
-        table = materialise(encoded.select("features", "label", "weight"))
-        return cls(table, categories, numbers, vocabulary)
-
-    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """The weighted sum of a row's inputs. A category value without a weight adds nothing."""
-        weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
-        number_weights = zip(self.numbers, weights[len(self.vocabulary) :])
-        terms = [f"{weight}D * {name}" for name, weight in number_weights]
-        total = F.expr(" + ".join([f"{round(model.intercept, _WEIGHT_DIGITS)}D", *terms]))
-        for name in self.categories:
-            known = zip(self.vocabulary, weights)
-            own = {token: weight for token, weight in known if token.startswith(f"{name}=")}
-            lookup = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
-            total += F.coalesce(F.try_element_at(lookup, _token(name)), F.lit(0.0))
-        return total
-
-
-def _token(category: str) -> Column:
-    return F.concat_ws("", F.lit(f"{category}="), category)
-
-
-def _commonest(rows: DataFrame, tokens: Column) -> list[str]:
-    counted = rows.select(F.explode(tokens).alias("token")).groupBy("token").count()
-    return [row.token for row in counted.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
-
-
-def learn_probability(examples: Examples, prior_strength: float) -> Column:
-    """The chance that a row's label is 1, by logistic regression.
+def learn_probability(
+    rows: DataFrame, label: Column, numbers: Sequence[str], prior_strength: float
+) -> Column:
+    """The chance that a row's ``label`` is true, from its non-null ``numbers``.
 
     ``prior_strength`` pulls the weights towards 0, and matters less the more rows there are.
-    If the examples do not show both outcomes, every row gets the smoothed base rate.
+    If the rows do not show both outcomes, every row gets the smoothed base rate.
     """
-    sums = examples.table.selectExpr("sum(weight) AS total", "sum(weight * label) AS positive")
-    total, positive = sums.fillna(0).first()
-    if positive in (0, total):
-        return F.lit((positive + 1) / (total + 2))
-    solver = LogisticRegression(
-        weightCol="weight",
-        regParam=prior_strength / total,
-        standardization=False,
-        maxIter=50,
-        tol=1e-5,
-    )
-    return 1 / (1 + F.exp(-examples.score(solver.fit(examples.table))))
+    counted = rows.groupBy(F.array(*numbers).alias("inputs"), label.cast("double").alias("label"))
+    in_order = counted.count().sortWithinPartitions("inputs", "label")
+    with Scratch() as scratch:
+        examples = scratch.materialise(in_order.withColumn("features", array_to_vector("inputs")))
+        sums = examples.selectExpr("sum(count) AS total", "sum(count * label) AS positive")
+        total, positive = sums.fillna(0).first()
+        if positive in (0, total):
+            return F.lit((positive + 1) / (total + 2))
+        model = LogisticRegression(
+            weightCol="count",
+            regParam=prior_strength / total,
+            standardization=False,
+            maxIter=50,
+            tol=1e-5,
+        ).fit(examples)
+    terms = (F.col(name) * weight for name, weight in zip(numbers, model.coefficients.toArray()))
+    return logistic(sum(terms, F.lit(model.intercept)))

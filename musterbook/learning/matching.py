@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.numbers import to_id, to_money
 from musterbook.functions.text import match_key
 from musterbook.learning.holdout import report_holdout, with_split
-from musterbook.learning.linear import Examples, learn_probability
+from musterbook.learning.linear import learn_probability
 from musterbook.operators.skew import skew_join
 from musterbook.schemas import RAW_COLUMNS
 from musterbook.sources.tables import read_export, read_pair_labels
@@ -58,13 +58,13 @@ def with_agreements(pairs: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def match_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the pairs without a verdict, and the held-out ones; from 0.5 up is the same person."""
     pairs = with_split(read_pair_labels(spark, data_dir), "pair_id", "same_person")
     compared = materialise(with_agreements(pairs, read_export(spark, data_dir)))
-    examples = Examples.of(compared.where("is_training"), F.col("same_person"), [], [*AGREEMENTS])
-    chance = learn_probability(examples, prior_strength=4)
+    training = compared.where("is_training")
+    chance = learn_probability(training, F.col("same_person"), [*AGREEMENTS], prior_strength=4)
     scored = compared.where("NOT is_training").withColumn("match_score", chance)
     accuracy = F.expr("avg(int((match_score >= 0.5) = same_person))")
-    report_holdout("matching model", scored, accuracy=accuracy)
+    report_holdout("matching_model", scored, out_dir, accuracy=accuracy)
     return scored.select("pair_id", "is_holdout", "match_score")

@@ -5,55 +5,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import whole_years_since
-from musterbook.functions.numbers import clamp
+from musterbook.learning.effects import Effects, fit_effects, huber_loss
 from musterbook.learning.holdout import report_holdout, with_split
-from musterbook.learning.linear import Examples
 from musterbook.run import DEFAULT_AS_OF
 from musterbook.sources.tables import read_stored
 
-SERVICE = "service_decades"
 
-# Salaries within about this factor (on the log scale) of the prediction count in full.
-_USUAL_SPREAD = 0.15
-_LOG_OF_LARGEST_SALARY = 18.5
+def learn_pay(
+    roster: DataFrame,
+    categories: Sequence[str],
+    *,
+    usual_spread: float = 0.15,
+    resolution: float = 0.02,
+) -> Effects:
+    """A model of the logarithm of the salary, so that each category is a factor on the pay.
 
-
-def with_service(roster: DataFrame, as_of: date) -> DataFrame:
-    """Add ``SERVICE`` in steps of a year, kept within a working life whatever the date says."""
-    years = whole_years_since(F.col("hire_date"), as_of)
-    return roster.withColumn(SERVICE, clamp(years / 10, 0, 5))
-
-
-def learn_pay(roster: DataFrame, categories: Sequence[str], refits: int = 2) -> Column:
-    """The expected salary, as a product of one factor per category and one for ``SERVICE``.
-
-    The regression is refitted with Huber weights, so that salaries entered per month, in
-    thousands or tenfold do not drag their job title along. Without any salary it is 0.
+    Salaries further than ``usual_spread`` from their prediction, such as those entered per month
+    or tenfold, count for less and do not drag their job title along. They are learned in classes
+    of ``resolution``, which keeps the distinct examples few. Both are on the log scale.
     """
-    log_pay_class = F.rint(F.log("salary") * 50) / 50
-    examples = Examples.of(roster.where("salary > 0"), log_pay_class, categories, [SERVICE])
-    if examples.table.isEmpty():
-        return F.lit(0.0)
-
-    solver = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
-    model = solver.fit(examples.table)
-    trust = F.expr(f"{_USUAL_SPREAD} / greatest(abs(label - prediction), {_USUAL_SPREAD})")
-    for _ in range(refits):
-        reweighted = model.transform(examples.table).withColumn("weight", F.col("weight") * trust)
-        model = solver.fit(reweighted.drop("prediction"))
-    return F.exp(F.least(examples.score(model), F.lit(_LOG_OF_LARGEST_SALARY)))
-
-
-def impute_salary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    paid = roster.where("salary > 0")
+    pay_class = F.rint(F.log("salary") / resolution)
+    typical = (paid.agg(F.avg(pay_class)).first()[0] or 0) * resolution
+    loss = huber_loss(usual_spread)
+    return fit_effects(
+        paid, pay_class * resolution, categories, loss, intercept=typical, prior_strength=0.05
+    )
+
+
+def impute_salary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Predict the missing salaries, and the held-out ones that show how good the model is."""
-    roster = with_split(with_service(read_stored(spark, data_dir), as_of), "employee_id", "salary")
-    expected = learn_pay(roster.where("is_training"), ["job_title", "department", "state"])
-    predicted = roster.where("NOT is_training").withColumn("predicted_salary", expected)
-    error = F.abs(F.col("predicted_salary") - F.col("salary"))
-    report_holdout("salary model", predicted, median_error=F.percentile_approx(error, 0.5))
+    service = whole_years_since(F.col("hire_date"), as_of)
+    stored = read_stored(spark, data_dir).withColumn("service", service)
+    roster = with_split(stored, "employee_id", "salary")
+    model = learn_pay(roster.where("is_training"), ["job_title", "service", "state"])
+    scored = model.score(roster.where("NOT is_training"), "employee_id")
+    predicted = scored.withColumn("predicted_salary", F.exp("score"))
+    error = F.percentile_approx(F.abs(F.col("predicted_salary") - F.col("salary")), 0.5)
+    report_holdout("salary_model", predicted, out_dir, median_error=error)
     return predicted.select("employee_id", "is_holdout", "predicted_salary")

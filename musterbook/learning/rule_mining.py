@@ -7,6 +7,7 @@ per value, and every rule is learned and checked on those counts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
@@ -22,21 +23,26 @@ from musterbook.schemas import RAW_COLUMNS
 from musterbook.sources.tables import read_export, read_stored, text_columns
 from musterbook.workspace import materialise
 
-# A rule needs this many stored rows behind it, of which at most this share may break it.
-MIN_SUPPORT = 50
-TOLERANCE = 0.01
-
-# A value or format is allowed if this share of the rows has it, so there are at most 1,000.
-_COMMON_SHARE = 0.001
-_MOST_VALUES = 100
-_MOST_FORMATS = 5
-
 DATE_COLUMNS = ("birth_date", "hire_date")
 DEPENDENT_COLUMNS = ("job_title", "department", "city", "state", "zip_code")
 
 _SIDE_COUNTS = ("count_if(is_stored) AS stored", "count_if(NOT is_stored) AS exported")
 
 
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes for a rule to be proposed.
+
+    It needs ``min_support`` stored rows behind it, of which the share ``tolerance`` may break it.
+    A value or format is allowed if more than one row, and at least ``common_share`` of them, have
+    it. A rule therefore lists at most ``1 / common_share`` values.
+    """
+
+    min_support: int = 50
+    tolerance: float = 0.01
+    common_share: float = 0.001
+
+
 def _tally(breaks: str) -> list[Column]:
     """Aggregates over counted values: on each side, the rows checked and those that break."""
     return [
@@ -88,22 +94,18 @@ def _uniqueness_rules(filled: DataFrame) -> DataFrame:
     return _as_rules(tallied.where("stored_violations = 0"), "unique", "'is not repeated'")
 
 
-def _membership_rules(filled: DataFrame, kind: str, verb: str, most: int) -> DataFrame:
-    is_common = f"(stored > 1 AND stored >= total * {_COMMON_SHARE})"
+def _membership_rules(filled: DataFrame, kind: str, verb: str, common_share: float) -> DataFrame:
+    is_common = f"(stored > 1 AND stored >= total * {common_share})"
     allowed = F.expr(f"sort_array(collect_list(IF({is_common}, value, NULL))) AS allowed")
-    tallied = (
-        filled.groupBy("column_name")
-        .agg(allowed, *_tally(f"NOT {is_common}"))
-        .where(F.size("allowed") <= most)
-    )
+    tallied = filled.groupBy("column_name").agg(allowed, *_tally(f"NOT {is_common}"))
     return _as_rules(tallied, kind, f"concat('{verb} ', to_json(allowed))")
 
 
-def _format_rules(filled: DataFrame) -> DataFrame:
+def _format_rules(filled: DataFrame, common_share: float) -> DataFrame:
     shapes = filled.groupBy("column_name", "total", shape_of(F.col("value")).alias("value")).agg(
         F.sum("stored").alias("stored"), F.sum("exported").alias("exported")
     )
-    return _membership_rules(shapes, "format", "has one of the shapes", _MOST_FORMATS)
+    return _membership_rules(shapes, "format", "has one of the shapes", common_share)
 
 
 def _length_rules(filled: DataFrame) -> DataFrame:
@@ -187,7 +189,9 @@ def _counted_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def suggest_rules(stored: DataFrame, export: DataFrame) -> DataFrame:
+def suggest_rules(
+    stored: DataFrame, export: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
     """The rules that typed ``stored`` rows follow, with their violations in a typed ``export``."""
     sides = (
         text_columns(frame, RAW_COLUMNS).withColumn("is_stored", F.lit(is_stored))
@@ -199,25 +203,29 @@ def suggest_rules(stored: DataFrame, export: DataFrame) -> DataFrame:
     filled = _filled_values(counts)
     text_names = [name for name, kind in stored.dtypes if kind == "string"]
     texts = filled.where(F.col("column_name").isin(text_names))
+    shaped = filled.where(~F.col("column_name").isin("salary", *DATE_COLUMNS))
     candidates = (
         _presence_rules(counts),
         _uniqueness_rules(filled),
-        _membership_rules(texts, "allowed_values", "is one of", _MOST_VALUES),
-        _format_rules(filled.where(~F.col("column_name").isin("salary", *DATE_COLUMNS))),
+        _membership_rules(texts, "allowed_values", "is one of", evidence.common_share),
+        _format_rules(shaped, evidence.common_share),
         _length_rules(texts),
         _range_rules(filled),
         _order_rules(rows, DATE_COLUMNS),
         _dependency_rules(rows, DEPENDENT_COLUMNS),
     )
     return reduce(DataFrame.union, candidates).where(
-        f"stored_rows >= {MIN_SUPPORT} AND stored_violations <= stored_rows * {TOLERANCE}"
+        (F.col("stored_rows") >= evidence.min_support)
+        & (F.col("stored_violations") <= F.col("stored_rows") * evidence.tolerance)
     )
 
 
-def suggest_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_validation_rules(
+    spark: SparkSession, data_dir: str, evidence: Evidence = Evidence()
+) -> DataFrame:
     """Propose rules from the stored roster, and count the export's rows that would break each.
 
     All rows of the export are checked, with the values that the load would give them.
     """
     export = convert(without_empty_text(read_export(spark, data_dir)))
-    return suggest_rules(read_stored(spark, data_dir), export)
+    return suggest_rules(read_stored(spark, data_dir), export, evidence)

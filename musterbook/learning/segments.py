@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from datetime import date
@@ -14,12 +13,11 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import days_since
 from musterbook.functions.draws import DEFAULT_SEED
+from musterbook.reporting import report
 from musterbook.run import DEFAULT_AS_OF
 from musterbook.sources.tables import read_stored
 from musterbook.workspace import cached
 
-log = logging.getLogger(__name__)
-
 _POINTS_PER_TASK = 2_000_000
 _FEWEST_TASKS = 8
 
@@ -47,11 +45,12 @@ def with_segment(
 def workforce_segments(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     segments: int = 6,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The segment of everyone with a salary and a birth date. Sizes and means are logged."""
+    """The segment of everyone with a salary and a birth date. Sizes and means are reported."""
     measures = {
         "salary": F.col("salary").cast("double"),
         "age_days": days_since(F.col("birth_date"), as_of),
@@ -62,6 +61,5 @@ def workforce_segments(
 
     means = (F.avg(name).alias(name) for name in measures)
     summary = segmented.groupBy("segment_no").agg(F.count("*").alias("size"), *means)
-    for segment in sorted(summary.take(segments)):
-        log.info("segment: %s", segment.asDict())
+    report(spark, out_dir, "segments", [each.asDict() for each in sorted(summary.take(segments))])
     return segmented.select("employee_id", "segment_no")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All people and addresses here are made up."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -60,6 +61,12 @@ def rows_in(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def report_in(folder):
+    """The figures of the one report under ``folder``."""
+    [path] = Path(folder).rglob("*.json")
+    return json.loads(path.read_text())
+
+
 def by_key(frame, key):
     """The rows of ``frame`` by their ``key``, which must be unique."""
     rows = frame.collect()

@@ -19,7 +19,7 @@ from musterbook.learning.rule_mining import suggest_validation_rules
 from musterbook.learning.segments import workforce_segments
 from musterbook.plans.steps import clean_table
 from tests import awkward_tables
-from tests.support import bag, by_key, record, rows_in, table
+from tests.support import bag, by_key, record, report_in, rows_in, table
 
 
 def split(rows, key, label):
@@ -33,29 +33,50 @@ def answers(frame):
     return {key: row[-1] for key, row in by_key(frame, frame.columns[0]).items()}
 
 
-def test_predicted_salaries_halve_the_error_of_a_flat_default(spark, typical_dir):
+def test_predicted_salaries_halve_the_error_of_a_flat_default(spark, typical_dir, tmp_path):
     training, held_out = split(rows_in(typical_dir, "roster_stored"), "employee_id", "salary")
-    predicted, flat = answers(impute_salary(spark, typical_dir)), median(training)
+    predicted, flat = answers(impute_salary(spark, typical_dir, str(tmp_path))), median(training)
     error = median(abs(predicted[key] - float(salary)) for key, salary in held_out.items())
     assert error <= median(abs(flat - salary) for salary in held_out.values()) / 2
+    assert report_in(tmp_path)["median_error"] == pytest.approx(error, rel=0.02)
 
 
-def test_predicted_departments_beat_the_commonest_one(spark, typical_dir):
+def test_thousands_of_titles_are_learned_as_well_as_hundreds(spark, tmp_path):
+    def median_error(titles):
+        rng = random.Random(titles)
+        rates = [rng.uniform(30_000, 150_000) for _ in range(titles)]
+        pay = {n: round(rates[n // 10] * rng.gauss(1, 0.02)) for n in range(10 * titles)}
+        stored = [
+            {"employee_id": n, "job_title": f"Title {n // 10}", "salary": Decimal(salary)}
+            for n, salary in pay.items()
+        ]
+        data_dir = awkward_tables.write(tmp_path, roster_stored=stored)
+        predicted = answers(impute_salary(spark, data_dir))
+        return median(abs(salary - pay[n]) for n, salary in predicted.items())
+
+    few, many = median_error(900), median_error(3_000)
+    assert many == pytest.approx(few, rel=0.15)
+    assert many < 2_000
+
+
+def test_predicted_departments_beat_the_commonest_one(spark, typical_dir, tmp_path):
     training, held_out = split(rows_in(typical_dir, "roster_stored"), "employee_id", "department")
-    predicted = answers(impute_department(spark, typical_dir))
+    predicted = answers(impute_department(spark, typical_dir, str(tmp_path)))
     [(commonest, _)] = Counter(training).most_common(1)
     assert set(predicted.values()) <= set(training)
     accuracy = mean(predicted[key] == department for key, department in held_out.items())
     assert accuracy >= mean(department == commonest for department in held_out.values()) + 0.3
+    assert report_in(tmp_path)["accuracy"] == pytest.approx(accuracy)
 
 
-def test_those_who_left_get_higher_risk_scores(spark, typical_dir):
+def test_those_who_left_get_higher_risk_scores(spark, typical_dir, tmp_path):
     _, held_out = split(rows_in(typical_dir, "roster_stored"), "employee_id", "status")
-    scores = answers(termination_risk(spark, typical_dir))
+    scores = answers(termination_risk(spark, typical_dir, str(tmp_path)))
     left = [scores[key] for key, status in held_out.items() if status == "Terminated"]
     stayed = [scores[key] for key, status in held_out.items() if status != "Terminated"]
     assert np.greater.outer(left, stayed).mean() >= 0.62
     assert all(0 <= score <= 1 for score in scores.values())
+    assert report_in(tmp_path)["held_out_area_under_roc"] >= 0.62
 
 
 def test_area_under_roc_counts_a_tie_as_half(spark):
@@ -65,10 +86,11 @@ def test_area_under_roc_counts_a_tie_as_half(spark):
     assert area_under_roc(scored.where("outcome"), "score", "outcome") is None
 
 
-def test_match_scores_agree_with_the_clerks(spark, typical_dir):
+def test_match_scores_agree_with_the_clerks(spark, typical_dir, tmp_path):
     _, held_out = split(rows_in(typical_dir, "pair_labels"), "pair_id", "same_person")
-    scores = answers(match_people(spark, typical_dir))
+    scores = answers(match_people(spark, typical_dir, str(tmp_path)))
     assert mean((scores[key] >= 0.5) == verdict for key, verdict in held_out.items()) >= 0.88
+    assert report_in(tmp_path)["held_out_rows"] == len(held_out)
 
 
 @pytest.mark.parametrize(
@@ -112,7 +134,9 @@ def test_sides_and_held_out_verdicts_influence_no_match_score(spark, awkward_dir
 def test_six_compact_segments_whatever_the_file_layout(spark, typical_dir, tmp_path):
     stored = rows_in(typical_dir, "roster_stored")
     measured = [row for row in stored if row["salary"] is not None and row["birth_date"]]
-    found = answers(workforce_segments(spark, typical_dir))
+    found = answers(workforce_segments(spark, typical_dir, str(tmp_path)))
+    reported = {each["segment_no"]: each["size"] for each in report_in(tmp_path)}
+    assert reported == Counter(found.values())
     assert len(found) == len(measured)
     segments = np.array([found[row["employee_id"]] for row in measured])
     assert set(segments) == set(range(6))
@@ -178,6 +202,16 @@ def test_rules_are_learned_from_the_stored_rows_and_checked_on_the_export(spark,
     assert rules.where("column_name = 'city' AND rule = 'follows from zip_code'").isEmpty()
 
 
+def test_a_rule_lists_all_allowed_values_and_shapes_however_many(spark, tmp_path):
+    stored = [
+        {"employee_id": n, "job_title": f"Title {n % 150}", "city": "x" * (1 + n % 8)}
+        for n in range(600)
+    ]
+    rules = suggest_validation_rules(spark, awkward_tables.write(tmp_path, roster_stored=stored))
+    listed = {(row.column_name, row.rule_kind): row.rule.count(",") + 1 for row in rules.collect()}
+    assert (listed["job_title", "allowed_values"], listed["city", "format"]) == (150, 8)
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 @pytest.mark.parametrize(
     "job",
