@@ -8,7 +8,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from musterbook.loader import Load, TooManyRejectsError
 from musterbook.operators.cleaning import ROW_ORIGIN
 from musterbook.operators.validation import strict_rules
 from musterbook.operators.views import register_temp_views
+from musterbook.plans.repairs import repair_files
 from musterbook.run import Run, new_run_id
 from musterbook.schemas import CLEAN_TABLE, RAW_COLUMNS, REJECT_TABLE, MissingColumnsError
 from musterbook.sources import drops
@@ -45,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(options: argparse.Namespace) -> None:
     spark = _session()
     target = _target(spark, options)
+    if isinstance(target, Database):
+        target = replace(target, constrained=options.enforce_constraints)
     run = Run(options.as_of, datetime.now(), options.run_id or new_run_id())
     logging.getLogger(__name__).info("starting run %s", run.run_id)
 
@@ -69,11 +72,15 @@ def _load(options: argparse.Namespace) -> None:
         max_reject_share=options.max_reject_share,
     )
     counts = load.execute()
-    if isinstance(target, Warehouse):
-        target.publish_views()
+    target.publish_views()
     print(json.dumps({"run_id": run.run_id, **asdict(counts)}))
 
 
+def _repair(options: argparse.Namespace) -> None:
+    spark, run = _session(), Run(options.as_of, datetime.now())
+    repair_files(drops.read_drop_folder(spark, options.source), options.out_dir, run)
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = _session()
     target = _target(spark, options)
@@ -98,6 +105,7 @@ def _run_job(options: argparse.Namespace) -> None:
     spark, job = _session(), all_jobs()[options.job]
     offered = {
         "out_dir": options.out_dir,
+        "drop_dir": options.drop_dir,
         "database": options.jdbc_url and _database(spark, options),
         "as_of": options.as_of,
         "run_at": datetime.combine(options.as_of, datetime.now().time()),
@@ -176,12 +184,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--enforce-constraints",
         action="store_true",
-        help="hold back rows that break the clean table's key, uniqueness or lengths",
+        help="hold back rows that break the clean table's key, uniqueness or lengths; a database"
+        " that lacks the tables gets them with these constraints",
     )
     load.add_argument(
         "--max-reject-share", type=float, default=1.0, help="publish nothing above this share"
     )
 
+    repair = commands.add_parser("repair", parents=[clock], help="repair a nine-column export")
+    repair.set_defaults(command=_repair)
+    repair.add_argument("source", help="CSV file or folder of the export")
+    repair.add_argument("out_dir")
+
     sql = commands.add_parser("sql", parents=[target, output], help="query the loaded tables")
     sql.set_defaults(command=_sql)
     sql.add_argument("query")
@@ -199,5 +213,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--out-dir", help="where a job that writes tables keeps them")
+    run.add_argument("--drop-dir", help="folder of CSV files, for a job that reads dropped files")
     run.add_argument("--jdbc-url", help="where a job that loads a database finds it")
     return parser

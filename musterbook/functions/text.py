@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # What the whole of a valid email address looks like.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
+# The letters, such as ß and ligatures, whose title case is more than one character.
+_NO_SINGLE_TITLE = "".join(each for each in map(chr, range(0x10000)) if len(each.title()) > 1)
+
 
 def text_array(values: Iterable[str]) -> Column:
     """A constant array. It is sent to Spark in one piece, where ``lit`` sends each element."""
@@ -33,8 +36,15 @@ def has_content(text: Column) -> Column:
 
 
 def proper_case(text: Column) -> Column:
-    """Trim, then capitalise each space-separated word: ``o'NEIL`` becomes ``O'neil``."""
-    return F.initcap(F.trim(text))
+    """Trim, then capitalise each space-separated word: ``o'NEIL`` becomes ``O'neil``.
+
+    An initial takes its title case only if that is one character, so ``ß`` stays. An underscore
+    shields such a letter from ``initcap``, which would expand it.
+    """
+    shielded = F.regexp_replace(fold(text), f"(?<![^ ])(?=_*[{_NO_SINGLE_TITLE}])", "_")
+    cased = F.regexp_replace(F.initcap(shielded), f"(?<![^ ])_(?=_*[{_NO_SINGLE_TITLE}])", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.initcap(F.trim(text))).otherwise(cased)
 
 
 def join_names(*names: Column) -> Column:

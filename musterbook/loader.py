@@ -8,7 +8,6 @@ is finished by executing it again, and until then the tables stay as they were.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
@@ -18,21 +17,21 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import wall_clock
 from musterbook.operators import cleaning
-from musterbook.operators.constraints import violations
-from musterbook.operators.validation import Rule, with_verdicts, without_empty_text
-from musterbook.run import Run
-from musterbook.schemas import (
-    CLEAN_COLUMNS,
-    CLEAN_TABLE,
-    HELD_TABLE,
-    REJECT_TABLE,
-    Table,
-    fields_of,
+from musterbook.operators.constraints import own_violation, violations
+from musterbook.operators.dedup import keep_first
+from musterbook.operators.validation import (
+    REASON,
+    Rule,
+    accepted,
+    judge,
+    with_verdicts,
+    without_empty_text,
 )
+from musterbook.reporting import report
+from musterbook.run import Run
+from musterbook.schemas import CLEAN_COLUMNS, CLEAN_TABLE, HELD_TABLE, REJECT_TABLE, Field, Table
 from musterbook.sources.versioned import finished_attempt, write_attempt
-from musterbook.workspace import Folder, materialise
-
-log = logging.getLogger(__name__)
+from musterbook.workspace import Folder, Scratch
 
 PREVIEW_ROWS = 5
 
@@ -40,7 +39,8 @@ PREVIEW_ROWS = 5
 class Target(Protocol):
     """Where a load writes: a ``Warehouse``, a ``Database``, or anything that acts like them."""
 
-    keeps_origin: bool
+    def declared(self, table: Table) -> Table:
+        """``table`` with the columns and types that this target gives it."""
 
     def create(self, table: Table) -> None:
         """Create ``table`` if it is absent."""
@@ -81,8 +81,8 @@ class Load:
 
     ``origin`` orders the records, and ``more_rules`` follow the standard ones. With
     ``enforce_constraints``, clean rows that the declared table would refuse go to the table of
-    held rows instead. Nothing is published if more than ``max_reject_share`` of the deduplicated
-    records are rejected.
+    held rows instead, or with ``reject_violations`` to the reject log. Nothing is published if
+    more than ``max_reject_share`` of the deduplicated records are rejected.
     """
 
     raw: DataFrame
@@ -91,48 +91,88 @@ class Load:
     origin: Sequence[str] = cleaning.ROW_ORIGIN
     more_rules: Sequence[Rule] = ()
     enforce_constraints: bool = False
+    reject_violations: bool = False
     max_reject_share: float = 1.0
 
     @property
     def tables(self) -> list[Table]:
-        return [CLEAN_TABLE, REJECT_TABLE, *([HELD_TABLE] if self.enforce_constraints else [])]
+        holds_rows = self.enforce_constraints and not self.reject_violations
+        return [CLEAN_TABLE, REJECT_TABLE, *([HELD_TABLE] if holds_rows else [])]
 
     def execute(self, only: Collection[Table] | None = None) -> StageCounts:
-        """Stage the export, publish all tables or ``only`` some, and log and return the counts."""
-        folder = self.target.staging_folder(self.run)
-        staged = finished_attempt(folder) or write_attempt(self._routed(), folder, "destination")
-        stages = self._audit(staged)
+        """Stage the export, publish all tables or ``only`` some, and return the counts.
+
+        The counts, the clean schema and a few clean rows are reported in the run's folder.
+        """
+        stages = self._audit(self._staged())
         for table in self.tables:
             if only is None or table in only:
-                part = f"{staged}/destination={table.name}"
-                self.target.publish(self._declared(table), part, self.run)
+                self.target.publish(table, self._staged_for(table), self.run)
             else:
-                self.target.create(self._declared(table))
+                self.target.create(table)
 
         counts = StageCounts(**stages, final_rows=self.target.count(CLEAN_TABLE))
         self._report(counts)
         return counts
 
-    def _routed(self) -> DataFrame:
+    def staged_rows(self, table: Table) -> DataFrame:
+        """Stage the export, and read what is bound for ``table`` without publishing anything."""
+        schema = self.target.declared(table).schema
+        return self.raw.sparkSession.read.schema(schema).parquet(self._staged_for(table))
+
+    def _staged(self) -> str:
+        folder = self.target.staging_folder(self.run)
+        if finished := finished_attempt(folder):
+            return finished
+        with Scratch() as scratch:
+            return write_attempt(self._routed(scratch), folder, "destination")
+
+    def _staged_for(self, table: Table) -> str:
+        part = f"{self._staged()}/destination={table.name}"
+        return Folder(self.raw.sparkSession, part).make().path
+
+    def _routed(self, scratch: Scratch) -> DataFrame:
         """Each surviving record with the columns of all tables, and its ``destination``."""
-        as_of = self.run.as_of
         survivors = cleaning.first_with_copies(without_empty_text(self.raw), self.origin)
-        judged = with_verdicts(survivors, as_of, self.more_rules)
-        rows = cleaning.clean_or_rejected(judged, as_of, self.origin)
+        judged = with_verdicts(survivors, self.run.as_of, self.more_rules)
         destination = F.when(F.isnotnull("rejection_reason"), REJECT_TABLE.name)
+        carried = list(self.origin)
         if self.enforce_constraints:
-            rows = self._with_violation(rows)
+            found = self._violations(scratch)
+            judged = judged.join(found, F.expr("employee_id = _id_text"), "left").drop("_id_text")
+            if self.reject_violations:
+                judged = judged.withColumn(REASON, F.coalesce(REASON, "violation"))
             destination = destination.when(F.isnotnull("violation"), HELD_TABLE.name)
-        stamps = (name for table in self.tables for name in table.stamp_columns)
-        stamped = rows.withColumns(dict.fromkeys(stamps, wall_clock(self.run.started_at)))
-        return stamped.withColumn("destination", destination.otherwise(CLEAN_TABLE.name))
+            carried.append("violation")
 
-    def _with_violation(self, rows: DataFrame) -> DataFrame:
-        # Once the violations are stored Spark knows their size, and if they are few it joins
-        # them without shuffling the wide rows again.
-        rows = materialise(rows)
-        found = violations(rows.where("rejection_reason IS NULL"), CLEAN_TABLE, self.origin)
-        return rows.join(materialise(found), list(self.origin), "left")
+        stamps = (name for table in self.tables for name in table.stamp_columns)
+        stored = {
+            **{each.name: F.col(each.name).cast(each.type) for each in self._widened_fields()},
+            **cleaning.stored_origin(self.origin),
+            **dict.fromkeys(stamps, wall_clock(self.run.started_at)),
+            "destination": destination.otherwise(CLEAN_TABLE.name),
+        }
+        return cleaning.clean_or_rejected(judged, self.run.as_of, carried).withColumns(stored)
+
+    def _widened_fields(self) -> list[Field]:
+        declared = self.target.declared(CLEAN_TABLE).fields
+        return [f for f in declared if f.name in CLEAN_COLUMNS and f not in CLEAN_TABLE.fields]
+
+    def _violations(self, scratch: Scratch) -> DataFrame:
+        """The raw ``_id_text`` and the ``violation`` of each clean row that breaks a constraint.
+
+        They take a second scan, which shuffles only a few columns. The wide rows are partitioned
+        by that id anyway, so they are shuffled and written once, as in any load.
+        """
+        judged = judge(self.raw, self.run.as_of, self.more_rules)
+        typed = cleaning.convert(judged.withColumn("_id_text", F.col("employee_id")))
+        narrow = cleaning.enrich(typed, self.run.as_of).select(
+            *(*self.origin, "_id_text", REASON, *CLEAN_TABLE.contested_columns),
+            own_violation(CLEAN_TABLE).alias("violation"),
+        )
+        checked = accepted(keep_first(narrow, ["_id_text"], self.origin))
+        found = violations(checked, CLEAN_TABLE, self.origin, scratch)
+        return found.select("_id_text", "violation")
 
     def _audit(self, staged: str) -> dict[str, int]:
         """Count the stages from the staged files, where a retried task cannot count twice."""
@@ -147,16 +187,12 @@ class Load:
             )
         return stages.asDict()
 
-    def _declared(self, table: Table) -> Table:
-        if self.target.keeps_origin:
-            return table.with_leading(fields_of(self.raw, self.origin))
-        return table
-
     def _report(self, counts: StageCounts) -> None:
-        if not log.isEnabledFor(logging.INFO):
-            return
-        clean = self.target.read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
-        log.info("run %s as of %s: %s", self.run.run_id, self.run.as_of, counts)
-        log.info("clean schema: %s", clean.schema.simpleString())
-        for row in clean.take(PREVIEW_ROWS):
-            log.info("clean row: %s", row.asDict())
+        clean = self.staged_rows(CLEAN_TABLE).select(*CLEAN_COLUMNS)
+        figures = {
+            **asdict(self.run),
+            **asdict(counts),
+            "clean_schema": dict(clean.dtypes),
+            "clean_rows": [row.asDict() for row in clean.take(PREVIEW_ROWS)],
+        }
+        report(self.raw.sparkSession, self.target.staging_folder(self.run).path, "load", figures)

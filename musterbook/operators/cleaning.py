@@ -19,7 +19,7 @@ from musterbook.functions.numbers import to_id, to_money
 from musterbook.functions.text import domain_of, fold, join_names, proper_case
 from musterbook.operators.dedup import keep_first
 from musterbook.operators.validation import REASON, accepted, judge, rejected
-from musterbook.schemas import CLEAN_COLUMNS, require_columns
+from musterbook.schemas import CLEAN_COLUMNS, ORIGIN_FIELDS, require_columns
 
 ROW_ORIGIN = ("row_seq",)
 COPIES = "_copies"
@@ -55,6 +55,15 @@ def first_with_copies(records: DataFrame, origin: Sequence[str] = ROW_ORIGIN) ->
     return keep_first(records, ["employee_id"], origin, F.count("*").alias(COPIES))
 
 
+def stored_origin(origin: Sequence[str]) -> dict[str, Column]:
+    """``ORIGIN_FIELDS`` from a source's own: its file and split, if any, and its position."""
+    *outer, position = map(F.col, origin)
+    if len(origin) > len(ORIGIN_FIELDS):
+        raise ValueError(f"an origin has at most {len(ORIGIN_FIELDS)} columns, got {origin}")
+    parts = [*outer, *[F.lit(None)] * (len(ORIGIN_FIELDS) - len(origin)), position]
+    return {field.name: part.cast(field.type) for field, part in zip(ORIGIN_FIELDS, parts)}
+
+
 def convert(records: DataFrame) -> DataFrame:
     """Replace the raw text columns by their cleaned and typed values."""
     return records.withColumns({name: read(F.col(name)) for name, read in CONVERSIONS.items()})

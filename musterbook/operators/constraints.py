@@ -9,16 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import wall_clock
-from musterbook.operators.dedup import keep_first
 from musterbook.operators.reshape import aggregate_per_column
-from musterbook.operators.skew import skew_join
+from musterbook.operators.skew import look_up, skew_join
 from musterbook.operators.validation import Rule, any_null, first_failure
 from musterbook.schemas import Table, require_columns
-from musterbook.workspace import materialise
+from musterbook.workspace import Scratch
+
+# A repeated value may be a text as long as its limit, beside the name of its file.
+_BROADCAST_REPEATS = 100_000
 
 
 def conform(rows: DataFrame, table: Table, written_at: datetime) -> DataFrame:
@@ -76,28 +78,41 @@ def length_overruns(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     )
 
 
-def violations(rows: DataFrame, table: Table, origin: Sequence[str]) -> DataFrame:
-    """The ``origin`` and first ``violation`` of the rows to leave out so that ``table`` holds.
-
-    Rows are checked on their own first, for ``null_value`` and ``too_long``. The rest compete
-    for their primary key (``repeated_id``), and the winners for each unique column in turn
-    (``repeated_<column>``). The row that is lowest in ``origin``, a unique key, wins.
-    """
+def own_violation(table: Table) -> Column:
+    """``null_value`` or ``too_long`` if ``table`` would refuse a row even when it is empty."""
     overruns = (f"length({name}) > {limit}" for name, limit in table.length_limits.items())
-    own_fault = first_failure(
+    return first_failure(
         [
             Rule("null_value", any_null([table.primary_key, *table.required_columns])),
             Rule("too_long", F.expr(" OR ".join(["false", *overruns]))),
         ]
     )
-    contests = {table.primary_key: "repeated_id"}
-    contests.update({name: f"repeated_{name}" for name in table.unique_columns})
-
-    checked = materialise(rows.select(*origin, *contests, own_fault.alias("violation")))
-    found, entrants = checked.where("violation IS NOT NULL"), checked.where("violation IS NULL")
-    for column, violation in contests.items():
-        winners = keep_first(entrants, [column], origin)
-        losers = entrants.join(winners, list(origin), "left_anti")
-        found = found.unionByName(losers.withColumn("violation", F.lit(violation)))
-        entrants = winners
-    return found.select(*origin, "violation")
+
+
+def violations(
+    checked: DataFrame, table: Table, origin: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The rows to leave out so that ``table`` holds, each with its first ``violation``.
+
+    ``checked`` has each row's ``own_violation`` in that column. The rows without one compete for
+    their primary key (``repeated_id``), and the winners for each unique column in turn
+    (``repeated_<column>``). The row that is lowest in ``origin``, a unique key, wins. Only the
+    values that do repeat are joined back.
+    """
+    rows, place = scratch.materialise(checked), F.struct(*origin)
+    for column in table.contested_columns:
+        repeated = scratch.materialise(
+            rows.where("violation IS NULL")
+            .groupBy(column)
+            .agg(F.min(place).alias("_winner"), F.count("*").alias("_rivals"))
+            .where("_rivals > 1")
+        )
+        size = {"right_rows": repeated.count(), "broadcast_rows": _BROADCAST_REPEATS}
+        name = "repeated_id" if column == table.primary_key else f"repeated_{column}"
+        lost = F.when(place > F.col("_winner"), name)
+        rows = (
+            look_up(rows, repeated, column, spread_by=place, **size)
+            .withColumn("violation", F.coalesce("violation", lost))
+            .drop("_winner", "_rivals")
+        )
+    return rows.where("violation IS NOT NULL")

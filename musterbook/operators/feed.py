@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import month_of
-from musterbook.functions.numbers import exact_mean, to_money, total_pay
-from musterbook.functions.text import match_key, proper_case
+from musterbook.functions.numbers import exact_quotient_sql, to_money, total_pay
+from musterbook.functions.text import empty_to_null, match_key, proper_case
 from musterbook.operators.dedup import keep_last
-from musterbook.operators.ordered import with_next, with_previous
+from musterbook.operators.ordered import Running, with_next, with_previous, with_running
 from musterbook.operators.skew import skew_join
-from musterbook.schemas import ACTIVE, JOB_COLUMNS
+from musterbook.schemas import ACTIVE, ID_COLUMNS, JOB_COLUMNS
 from musterbook.workspace import materialise
 
 EMPLOYEE = ("employee_id",)
@@ -159,16 +159,27 @@ def active_at_month_ends(changes: DataFrame) -> DataFrame:
     )
 
 
-def pay_by_department(jobs: DataFrame) -> DataFrame:
-    """Headcount and mean, lowest and highest salary per department."""
-    return jobs.groupBy("department").agg(
+def pay_subtotals(jobs: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per department and ``keys``, figures that ``pay_by_department`` can put together."""
+    return jobs.groupBy(*keys, "department").agg(
         F.count("*").alias("headcount"),
-        exact_mean("salary").alias("avg_salary"),
+        F.count("salary").alias("paid"),
+        total_pay("salary").alias("payroll"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
 
 
+def pay_by_department(subtotals: DataFrame) -> DataFrame:
+    """Headcount and mean, lowest and highest salary per department."""
+    return subtotals.groupBy("department").agg(
+        F.sum("headcount").alias("headcount"),
+        F.expr(exact_quotient_sql("sum(payroll)", "sum(paid)")).alias("avg_salary"),
+        F.min("min_salary").alias("min_salary"),
+        F.max("max_salary").alias("max_salary"),
+    )
+
+
 def pay_alerts(changes: DataFrame, stored: DataFrame, tolerance: Decimal) -> DataFrame:
     """Each message, once, whose salary is off the stored one by more than ``tolerance`` of it."""
     known = stored.where("salary > 0").selectExpr(*EMPLOYEE, "salary AS stored_salary")
@@ -178,3 +189,45 @@ def pay_alerts(changes: DataFrame, stored: DataFrame, tolerance: Decimal) -> Dat
         .where(gap > F.col("stored_salary") * F.lit(tolerance))
         .selectExpr("change_id", *EMPLOYEE, "changed_at", "stored_salary", "salary AS new_salary")
     )
+
+
+def audit_export(clean: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each clean row beside its employee's last message at or before ``exported_at``.
+
+    Rows and messages are laid on one timeline per employee, along which a sliced running maximum
+    carries the last message forward. No row is ever paired with all of an employee's messages.
+    """
+    texts = {name: empty_to_null(F.col(name)) for name in ("job_title", "department", "status")}
+    job = F.struct(*JOB_COLUMNS).alias("job")
+    cleaned = interpret(changes.withColumns(texts)).select("*", job)
+    messages = _each_once(cleaned, "is_delete", "job")
+    widened = {name: F.col(name).cast("bigint") for name in ID_COLUMNS}
+    exports = clean.dropna(subset=[*EMPLOYEE, "exported_at"]).withColumns(widened)
+    timeline = materialise(
+        exports.select(*EMPLOYEE, F.col("exported_at").alias("changed_at"), "row_seq", job)
+        .unionByName(messages, allowMissingColumns=True)
+        .withColumn("is_message", F.isnull("row_seq"))
+    )
+    message = F.when(F.col("is_message"), F.struct(*FEED_ORDER, "is_delete", "job"))
+    running = {"seen": Running.max(message), "sent": Running.sum(F.col("is_message").cast("int"))}
+    differing = (F.expr(f"IF(job.{n} <=> seen.job.{n}, NULL, '{n}')") for n in JOB_COLUMNS)
+    verdict = (
+        F.when(F.isnull("seen"), "no_change_yet")
+        .when(F.col("seen.is_delete"), "deleted")
+        .when(F.col("job") == F.col("seen.job"), "agrees")
+        .otherwise("differs")
+    )
+    # A null ``row_seq`` sorts first, which puts a message before a row of the same moment.
+    return (
+        with_running(timeline, EMPLOYEE, ["changed_at", "row_seq", "change_id"], **running)
+        .where("NOT is_message AND sent_overall > 0")
+        .withColumns({"verdict": verdict, "differing": F.concat_ws(",", *differing)})
+        .selectExpr(
+            "row_seq",
+            *EMPLOYEE,
+            "seen.change_id",
+            "verdict",
+            "IF(verdict = 'differs', differing, '') AS differing_columns",
+            "sent_overall - sent AS later_changes",
+        )
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.skew import BROADCAST_ROWS, look_up, skew_join
-from musterbook.workspace import materialise
+from musterbook.workspace import Scratch, materialise
 
 
 @dataclass(frozen=True)
@@ -118,13 +118,14 @@ def _handed_up(subtrees: DataFrame, jumps: _Jumps) -> DataFrame:
     the map side.
     """
     figures, reach = ["nodes", "height", "total"], 1
+    scratch = Scratch()
     while True:
-        ahead = _as_ahead(subtrees, ["next"])
+        former, ahead = subtrees, _as_ahead(subtrees, ["next"])
         walks = subtrees.withColumn("visited", F.array("node"))
         for _ in range(jumps.per_pass):
             visited = "array_append(visited, next) AS visited"
             walks = jumps.take(walks, ahead, *figures, visited, "ahead_next AS next")
-        subtrees = materialise(
+        subtrees = scratch.materialise(
             walks.selectExpr("posexplode(visited) AS (jump, node)", *figures, "next")
             .where("node IS NOT NULL")
             .groupBy("node")
@@ -138,6 +139,7 @@ def _handed_up(subtrees: DataFrame, jumps: _Jumps) -> DataFrame:
             .where("is_node")
             .drop("is_node")
         )
+        scratch.release(former)
         reach *= jumps.per_pass + 1
         if subtrees.where(f"next IS NULL AND height >= {reach}").isEmpty():
             return subtrees
@@ -151,16 +153,17 @@ def rings(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     seen the lowest of its ring.
     """
     walks = links.selectExpr("node", "node AS lowest", "parent AS next")
-    remaining = links.count()
+    remaining, scratch = links.count(), Scratch()
     while True:
         jumps = _Jumps(remaining, broadcast_rows)
-        ahead = _as_ahead(walks, ["lowest", "next"])
+        former, ahead = walks, _as_ahead(walks, ["lowest", "next"])
         reached = walks.selectExpr("next AS node").distinct()
         walks = walks.join(reached, "node", "left_semi").withColumn("before", F.col("lowest"))
         for _ in range(jumps.per_pass):
             lowest = "least(lowest, ahead_lowest) AS lowest"
             walks = jumps.take(walks, ahead, "before", lowest, "ahead_next AS next")
-        walks = materialise(walks.where("next IS NOT NULL"))
+        walks = scratch.materialise(walks.where("next IS NOT NULL"))
+        scratch.release(former)
         kept, lowered = walks.selectExpr("count(*)", "count_if(lowest < before)").first()
         if kept == 0 or (kept == remaining and lowered == 0):
             break

@@ -13,13 +13,13 @@ from musterbook.functions.text import match_key
 from musterbook.operators.cleaning import ROW_ORIGIN
 from musterbook.operators.dedup import keep_first
 from musterbook.operators.reshape import row_per_column
-from musterbook.schemas import DETAIL_COLUMNS, RAW_COLUMNS
+from musterbook.schemas import DETAIL_COLUMNS, ID_COLUMNS, RAW_COLUMNS
 
 
 def incoming_rows(clean: DataFrame, origin: Sequence[str] = ROW_ORIGIN) -> DataFrame:
     """The clean rows that the stored table can take, in its types: the first of each typed id."""
     storable = clean.dropna(subset=["employee_id", "hire_date"]).select(*origin, *RAW_COLUMNS)
-    widened = {name: F.col(name).cast("bigint") for name in ("employee_id", "manager_id")}
+    widened = {name: F.col(name).cast("bigint") for name in ID_COLUMNS}
     return keep_first(storable.withColumns(widened), ["employee_id"], origin).drop(*origin)
 
 

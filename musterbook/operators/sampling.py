@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.draws import DEFAULT_SEED, Draws
-from musterbook.operators.ordered import Running, with_running
+from musterbook.workspace import materialise
+
+_RANGE_BITS = 16
 
 
 def stratified_sample(
@@ -16,12 +18,26 @@ def stratified_sample(
 ) -> DataFrame:
     """One in ``one_in`` rows of each stratum, rounded up, with the size of the stratum.
 
-    ``sampleBy`` meets its fractions only on average and can miss a small stratum. Here each
-    stratum is shuffled by a hash of the unique ``key``, and its leading rows are taken.
+    ``sampleBy`` meets its fractions only on average and can miss a small stratum. Here each row
+    gets a ticket, a hash of the unique ``key``, and the lowest tickets of a stratum are drawn.
+    Counting the tickets by range shows which ranges that takes, and only their rows are ranked.
     """
-    shuffled = rows.withColumn("_ticket", Draws(F.col(key), seed).ticket("sample"))
+    ticketed = rows.withColumns(
+        {"_stratum": F.struct(*strata), "_ticket": Draws(F.col(key), seed).ticket("sample")}
+    ).withColumn("_range", F.shiftright("_ticket", 64 - _RANGE_BITS))
+    in_stratum = Window.partitionBy("_stratum")
+    before = F.sum("count").over(in_stratum.orderBy("_range")) - F.col("count")
+    needed = materialise(
+        ticketed.groupBy("_stratum", "_range")
+        .count()
+        .withColumns({"_before": before, "stratum_rows": F.sum("count").over(in_stratum)})
+        .where(f"_before * {one_in} < stratum_rows")
+        .drop("count")
+    )
+    in_range = Window.partitionBy("_stratum", "_range").orderBy("_ticket", key)
     return (
-        with_running(shuffled, strata, ["_ticket", key], _drawn=Running.count())
-        .where(f"(_drawn - 1) * {one_in} < _drawn_overall")
-        .select(*rows.columns, F.col("_drawn_overall").alias("stratum_rows"))
+        ticketed.join(needed, ["_stratum", "_range"])
+        .withColumn("_rank", F.row_number().over(in_range))
+        .where(f"(_before + _rank - 1) * {one_in} < stratum_rows")
+        .select(*rows.columns, "stratum_rows")
     )

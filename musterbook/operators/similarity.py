@@ -9,6 +9,7 @@ idea follows Pass-Join (Li, Deng, Wang and Feng, 2011).
 
 In a crowded block, many names may share all but two segments. Unless they are very long, texts
 there meet under what is left without any one or two characters, which only near matches share.
+Very long texts that crowd one signature are told apart in the same way, by the segments left out.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.skew import skew_join
+from musterbook.operators.skew import look_up, skew_join
 from musterbook.workspace import materialise
 
 MAX_EDITS = 2
@@ -72,27 +73,51 @@ def _without_segments(texts: DataFrame, layouts: _Layouts) -> DataFrame:
         substr(text, 1, {start_of("cut.first")}),
         substr(text, 1 + {middle_start} + cut.moved_by, {start_of("cut.second")} - {middle_start}),
         substr(text, 1 + {start_of("cut.second + 1")} + cut.longer_by))"""
+    first_start, second_start = start_of("cut.first"), f"{start_of('cut.second')} + cut.moved_by"
+    left_out = f"""concat(
+        substr(text, 1 + {first_start}, {middle_start} + cut.moved_by - {first_start}),
+        substr(text, 1 + {second_start},
+               {start_of("cut.second + 1")} + cut.longer_by - ({second_start})))"""
     cut = texts.withColumn("cut", F.explode(F.when(F.col("is_crowded"), many).otherwise(few)))
-    return cut.selectExpr("block", "text", f"{signature} AS signature")
+    return cut.selectExpr("block", "text", f"{signature} AS signature", f"{left_out} AS left_out")
 
 
-def _without_characters(texts: DataFrame) -> DataFrame:
-    """Each text with a ``signature`` per two places left out. One past the end leaves out none."""
-    before, after = "substr(text, 1, first - 1)", "substr(text, second + 1)"
-    rest = f"concat({before}, substr(text, first + 1, second - first - 1), {after})"
+def _without_characters(signed: DataFrame) -> DataFrame:
+    """Refine each ``signature`` by what is ``left_out`` of it, less any two of its characters.
+
+    A place past the end takes none away, so a row with nothing left out stays one row.
+    """
+    before, after = "substr(left_out, 1, first - 1)", "substr(left_out, second + 1)"
+    rest = f"concat({before}, substr(left_out, first + 1, second - first - 1), {after})"
     return (
-        texts.selectExpr("*", "explode(sequence(1, size + 1)) AS first")
+        signed.withColumn("size", F.length("left_out"))
+        .selectExpr("*", "explode(sequence(1, size + 1)) AS first")
         .selectExpr("*", "explode(sequence(first + 1, greatest(first, size) + 1)) AS second")
-        .selectExpr("block", "text", f"xxhash64(block, {rest}) AS signature")
+        .selectExpr("block", "text", f"xxhash64(signature, {rest}) AS signature")
     )
 
 
-def _signed(texts: DataFrame, layouts: _Layouts) -> DataFrame:
+def _overfull(sized: DataFrame) -> DataFrame:
+    """The signatures that have more long texts than refining gives each of them signatures."""
+    long = sized.where(f"is_crowded AND size >= {_LONG_TEXT}")
+    return (
+        _without_segments(long, _filing_layouts)
+        .groupBy("signature")
+        .agg(F.expr("2 * count(*) > pow(max(length(left_out)) + 2, 2) AS is_overfull"))
+        .where("is_overfull")
+    )
+
+
+def _signed(sized: DataFrame, layouts: _Layouts, overfull: DataFrame, crowds: int) -> DataFrame:
     """All signatures. A text that is only just long gets both kinds, to meet shorter ones too."""
-    sized = texts.withColumn("size", F.length("text"))
-    by_segment = sized.where(f"NOT is_crowded OR size >= {_LONG_TEXT}")
-    by_character = sized.where(f"is_crowded AND size < {_LONG_TEXT + MAX_EDITS}")
-    return _without_segments(by_segment, layouts).union(_without_characters(by_character))
+    by_segment = _without_segments(sized.where(f"NOT is_crowded OR size >= {_LONG_TEXT}"), layouts)
+    marked = look_up(by_segment, overfull, "signature", right_rows=crowds, spread_by="text")
+    whole = sized.where(f"is_crowded AND size < {_LONG_TEXT + MAX_EDITS}")
+    return _without_characters(
+        marked.selectExpr(
+            "block", "text", "signature", "IF(is_overfull, left_out, '') AS left_out"
+        ).union(whole.selectExpr("block", "text", "xxhash64(block)", "text"))
+    )
 
 
 def _close_texts(texts: DataFrame) -> DataFrame:
@@ -100,8 +125,11 @@ def _close_texts(texts: DataFrame) -> DataFrame:
 
     A signature that two blocks happen to share is harmless: rows are found by block and text.
     """
-    filed = _signed(texts, _filing_layouts).selectExpr("signature", "text AS other_text")
-    seeking = _signed(texts, _seeking_layouts)
+    sized = texts.withColumn("size", F.length("text"))
+    overfull = materialise(_overfull(sized))
+    signed = partial(_signed, sized, overfull=overfull, crowds=overfull.count())
+    filed = signed(_filing_layouts).selectExpr("signature", "text AS other_text")
+    seeking = signed(_seeking_layouts)
     return (
         _join(seeking, filed, "signature", spread_by="text")
         .where("(length(text), text) > (length(other_text), other_text)")

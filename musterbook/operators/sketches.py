@@ -53,7 +53,8 @@ def rolling_distinct(frame: DataFrame, day: str, value: str, window_days: int) -
 
     Rows are sketched once per day; only the sketches are repeated for the windows.
     """
-    daily = frame.groupBy(day).agg(_hll_of(value).alias("sketch"))
+    parts = frame.groupBy(day, _merger()).agg(_hll_of(value).alias("sketch"))
+    daily = parts.groupBy(day).agg(F.hll_union_agg("sketch").alias("sketch"))
     own_estimate = F.when(F.col("days_on") == 0, F.hll_sketch_estimate("sketch"))
     return (
         daily.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))

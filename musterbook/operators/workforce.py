@@ -13,8 +13,9 @@ from musterbook.functions.numbers import exact_quotient_sql, total_pay
 from musterbook.functions.text import join_names
 from musterbook.operators.cleaning import with_salary_band
 from musterbook.operators.quantiles import nearest_rank_percentiles
-from musterbook.operators.skew import skew_join
+from musterbook.operators.skew import look_up, skew_join
 from musterbook.schemas import ACTIVE
+from musterbook.workspace import materialise
 
 
 def is_active() -> Column:
@@ -62,16 +63,17 @@ def best_paid(roster: DataFrame, per_department: int) -> DataFrame:
 
 def pay_outliers(roster: DataFrame) -> DataFrame:
     """Salaries more than 1.5 interquartile ranges outside the quartiles of their job title."""
-    # A struct equals another even if their fields are null, so staff without a title join too.
+    # A digest has a fixed size however long the title is. Staff without one share the empty one.
     paid = roster.where("salary IS NOT NULL").selectExpr(
-        "employee_id", "struct(job_title) AS peers", "salary"
+        "employee_id", "job_title", "unhex(coalesce(sha2(job_title, 256), '')) AS peers", "salary"
     )
-    quartiles = nearest_rank_percentiles(paid, ["peers"], "salary", {"q1": 25, "q3": 75})
+    percents = {"q1": 25, "q3": 75}
+    quartiles = materialise(nearest_rank_percentiles(paid, ["peers"], "salary", percents))
     side = F.when(F.expr("salary < q1 - 1.5 * (q3 - q1)"), "low")
     side = side.when(F.expr("salary > q3 + 1.5 * (q3 - q1)"), "high")
     return (
-        skew_join(paid, quartiles, "peers", spread_by="employee_id")
-        .select("employee_id", "peers.job_title", "salary", "q1", "q3", side.alias("side"))
+        look_up(paid, quartiles, "peers", right_rows=quartiles.count(), spread_by="employee_id")
+        .select("employee_id", "job_title", "salary", "q1", "q3", side.alias("side"))
         .where("side IS NOT NULL")
     )
 

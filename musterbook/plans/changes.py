@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.loader import Load
 from musterbook.operators import cleaning, feed, merge
 from musterbook.operators.validation import readable_key_rules
+from musterbook.plans.migration import adopt_roster
 from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run
-from musterbook.schemas import CLEAN_TABLE
+from musterbook.schemas import CLEAN_TABLE, REJECT_TABLE
 from musterbook.sources.tables import read_changes, read_export, read_stored
-from musterbook.sources.versioned import SnapshotTable
+from musterbook.sources.versioned import SnapshotTable, write_attempt
 from musterbook.sources.warehouse import Warehouse
 from musterbook.workspace import new_folder
 
@@ -23,17 +24,22 @@ def upsert_roster(
     out_dir: str | None = None,
     run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
-    """Merge the export into a copy of the stored roster, and return it with each row's outcome.
+    """Merge the export into the warehouse's clean table, and return it with each row's outcome.
 
-    The merge is published as a new snapshot, so a failure leaves the last one in place. Records
-    that are invalid, or have no readable id or hire date, go to the reject log.
+    A new warehouse starts from a copy of the stored roster. Readers and views see the merged
+    table only once all of it is written, so a failure leaves the old one in place. Records that
+    are invalid, or have no readable id or hire date, go to the reject log.
     """
-    raw, warehouse = read_export(spark, data_dir), Warehouse(spark, out_dir)
-    roster = SnapshotTable(spark, f"{warehouse.location}/roster")
-    roster.write(0, read_stored(spark, data_dir))
-    Load(raw, warehouse, Run.at(run_at), more_rules=readable_key_rules()).execute()
-    incoming = merge.incoming_rows(warehouse.read(CLEAN_TABLE))
-    return roster.publish(merge.upsert(roster.read(), incoming, run_at))
+    warehouse, run = Warehouse(spark, out_dir), Run.at(run_at)
+    load = Load(read_export(spark, data_dir), warehouse, run, more_rules=readable_key_rules())
+    adopt_roster(warehouse, data_dir, run_at)
+    incoming = merge.incoming_rows(load.staged_rows(CLEAN_TABLE))
+    merged = merge.upsert(warehouse.read(CLEAN_TABLE), incoming, run_at)
+    folder = warehouse.staging_folder(run).child("merged")
+    written = write_attempt(cleaning.enrich(merged, run.as_of), folder)
+    warehouse.publish(CLEAN_TABLE, written, run)
+    load.execute(only=[REJECT_TABLE])
+    return spark.read.schema(merged.schema).parquet(written)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -71,3 +77,13 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active headcount and payroll per department at each month's end, as the feed tells it."""
     return feed.active_at_month_ends(read_changes(spark, data_dir))
+
+
+def export_feed_audit(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Check each clean row against the feed as it stood when the row was exported.
+
+    ``later_changes`` counts the edits made since then, which loading the row would overwrite.
+    """
+    raw = read_export(spark, data_dir, "exported_at")
+    clean = cleaning.clean_export(raw, as_of, origin=("row_seq", "exported_at"))
+    return feed.audit_export(clean, read_changes(spark, data_dir))

@@ -1,6 +1,14 @@
 """What the jobs of ``changes`` return, in DuckDB SQL."""
 
-from musterbook.plans.common_sql import RUN_AT, WITH_EXPORT, WITH_FEED, each, folded
+from musterbook.plans.common_sql import (
+    RUN_AT,
+    WITH_EXPORT,
+    WITH_FEED,
+    as_money,
+    each,
+    folded,
+    proper,
+)
 from musterbook.schemas import DETAIL_COLUMNS, JOB_COLUMNS
 
 _WITH_INCOMING = f"""{WITH_EXPORT},
@@ -82,3 +90,31 @@ MONTH_END_HEADCOUNT = f"""{WITH_FEED},
 SELECT month_start, department, count(*) AS headcount, sum(salary)::DECIMAL(20, 2) AS payroll
 FROM states WHERE change_kind != 'delete' AND lower(status) = 'active' GROUP BY 1, 2
 """
+
+_SENT = {name: f"nullif(m.{name}, '')" for name in ("job_title", "department")}
+_DIFFERING = ", ".join(
+    f"if(c.{name} IS DISTINCT FROM {_SENT.get(name, f'm.{name}')}, '{name}', NULL)"
+    for name in JOB_COLUMNS
+)
+
+EXPORT_FEED_AUDIT = f"""{WITH_EXPORT},
+    messages AS (
+        SELECT DISTINCT * REPLACE (
+            {as_money("salary")} AS salary, if(status = '', NULL, {proper("status")}) AS status)
+        FROM roster_changes),
+    placed AS (
+        SELECT row_seq, count(*) FILTER (changed_at > exported_at) AS later_changes,
+               last(change_id ORDER BY changed_at, change_id)
+                   FILTER (changed_at <= exported_at) AS change_id
+        FROM clean c JOIN (SELECT row_seq, exported_at FROM roster_raw) USING (row_seq)
+        JOIN messages m ON m.employee_id = c.employee_id
+        WHERE exported_at IS NOT NULL GROUP BY row_seq),
+    compared AS (
+        SELECT placed.*, c.employee_id, change_kind, concat_ws(',', {_DIFFERING}) AS differing
+        FROM placed JOIN clean c USING (row_seq) LEFT JOIN messages m USING (change_id))
+SELECT row_seq, employee_id::BIGINT AS employee_id, change_id,
+       CASE WHEN change_id IS NULL THEN 'no_change_yet' WHEN change_kind = 'delete' THEN 'deleted'
+            WHEN differing = '' THEN 'agrees' ELSE 'differs' END AS verdict,
+       if(verdict = 'differs', differing, '') AS differing_columns, later_changes
+FROM compared
+"""

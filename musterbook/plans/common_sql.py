@@ -35,12 +35,19 @@ def as_day(text: str) -> str:
 
 
 def proper(text: str) -> str:
-    words = f"string_split(lower(trim({text}, ' ')), ' ')"
-    return f"array_to_string(list_transform({words}, lambda w: upper(w[1]) || w[2:]), ' ')"
+    """DuckDB has only upper case, which differs from title case in digraphs, ß and Georgian."""
+    initial = r"""CASE WHEN regexp_matches(w[1], '[ßǆǉǌǳ\x{10D0}-\x{10FF}]')
+        THEN translate(w[1], 'ǆǉǌǳ', 'ǅǈǋǲ') ELSE upper(w[1]) END"""
+    words = f"string_split({_lowered(text)}, ' ')"
+    return f"array_to_string(list_transform({words}, lambda w: {initial} || w[2:]), ' ')"
+
+
+def _lowered(text: str) -> str:
+    return f"lower(replace(trim({text}, ' '), 'İ', 'i\N{COMBINING DOT ABOVE}'))"
 
 
 def folded(text: str) -> str:
-    return f"nullif(lower(trim({text}, ' ')), '')"
+    return f"nullif({_lowered(text)}, '')"
 
 
 def band(amount: str, junior_below: int = 50000) -> str:
@@ -122,7 +129,7 @@ WITH messages AS (
             PARTITION BY employee_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 # ``lines`` has the fields of every record of every file; record 0 is the header.
-WITH_FILES = rf"""
+_WITH_BOUND_RECORDS = rf"""
 WITH texts AS (
         SELECT file_id, list_filter(
             list_transform(
@@ -145,10 +152,19 @@ WITH texts AS (
     bound AS (
         SELECT file_id, record_no, known, is_readable,
                {each("nullif(fields[list_position(header, '@')], '') AS @", RAW_COLUMNS)}
-        FROM lines JOIN headers USING (file_id) WHERE record_no > 0),
+        FROM lines JOIN headers USING (file_id) WHERE record_no > 0)"""
+
+WITH_FILES = f"""{_WITH_BOUND_RECORDS},
     records AS (SELECT file_id, record_no, {RAW_LIST} FROM bound WHERE is_readable),
     {load_stages("file_id, record_no")}"""
 
+# The same, but a file may leave out the status.
+WITH_DEFAULTED_FILES = f"""{_WITH_BOUND_RECORDS},
+    records AS (
+        SELECT * REPLACE (if(is_readable, status, 'Active') AS status)
+        FROM bound WHERE is_readable OR known = {sorted(set(RAW_COLUMNS) - {"status"})}),
+    {load_stages("file_id, record_no")}"""
+
 DEPARTMENT_FIGURES = f"""
     department, count(*) AS headcount, {mean("salary")} AS avg_salary, min(salary) AS min_salary,
     max(salary) AS max_salary"""

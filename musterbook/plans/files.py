@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.csv_text import split_fields
 from musterbook.functions.dates import day
-from musterbook.operators.cleaning import clean_export, with_salary_band
+from musterbook.operators.cleaning import clean_export, stored_origin, with_salary_band
 from musterbook.operators.skew import skew_join
 from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run, new_run_id
-from musterbook.schemas import CLEAN_COLUMNS, STAGING_TABLE, fields_of
+from musterbook.schemas import CLEAN_COLUMNS, STAGING_TABLE
 from musterbook.sources import drops, tables
 from musterbook.sources.csv_files import read_written_csv, write_csv
 from musterbook.sources.layout import run_lookups, write_for_lookups
 from musterbook.sources.warehouse import Warehouse
-from musterbook.workspace import Folder, new_folder
+from musterbook.workspace import Folder, materialise, new_folder
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,16 +30,11 @@ def read_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dropped file: missing and extra columns, ragged records, and what it is a copy of.
 
-    Files are compared by their SHA-256, so no text is shuffled.
+    The texts are read once. Files are compared by their SHA-256, so no text is shuffled.
     """
-    files = tables.read_dropped_files(spark, data_dir).withColumn("digest", F.sha2("csv_text", 256))
-    originals = files.groupBy("digest").agg(F.min("file_id").alias("original"))
-    copies = skew_join(files.select("file_id", "digest"), originals, "digest", spread_by="file_id")
-    copies = copies.where("original < file_id").selectExpr("file_id", "original AS copy_of")
-
     ragged = F.filter("records", lambda record: F.size(split_fields(record)) != F.size("header"))
-    findings = (
-        drops.with_header(files)
+    findings = materialise(
+        drops.with_header(tables.read_dropped_files(spark, data_dir))
         .withColumn("records", drops.data_records())
         .select(
             "file_id",
@@ -47,9 +42,19 @@ def file_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             drops.extra_columns().alias("extra_columns"),
             F.size("records").cast("bigint").alias("record_count"),
             F.size(ragged).cast("bigint").alias("ragged_records"),
+            F.sha2("csv_text", 256).alias("digest"),
         )
     )
-    return findings.join(copies, "file_id", "left")
+    repeated = (
+        findings.groupBy("digest")
+        .agg(F.min("file_id").alias("copy_of"), F.count("*").alias("files"))
+        .where("files > 1")
+    )
+    return (
+        skew_join(findings, repeated, "digest", spread_by="file_id", how="left")
+        .withColumn("copy_of", F.nullif("copy_of", "file_id"))
+        .drop("digest", "files")
+    )
 
 
 def insert_with_defaults(
@@ -63,15 +68,13 @@ def insert_with_defaults(
     A file may leave out a column that has a default. An empty field is not left out: it stays
     null, as an explicit null does in SQL.
     """
-    defaults = STAGING_TABLE.defaults
-    files = drops.with_header(tables.read_dropped_files(spark, data_dir), optional=list(defaults))
-    records = drops.file_records(files, defaults)
-    table = STAGING_TABLE.with_leading(fields_of(records, drops.FILE_ORIGIN))
+    layout = drops.Layout(defaults=STAGING_TABLE.defaults)
+    files = drops.with_header(tables.read_dropped_files(spark, data_dir), layout)
+    records = drops.file_records(files, layout).withColumns(stored_origin(drops.FILE_ORIGIN))
     warehouse = Warehouse(spark, out_dir)
-    warehouse.create(table)
-    warehouse.insert(table, records, Run.at(run_at))
-    staged = warehouse.read(table)
-    return staged.select(*drops.FILE_ORIGIN, "employee_id", "status", "created_at", "updated_at")
+    warehouse.insert(STAGING_TABLE, records, Run.at(run_at))
+    shown = ("employee_id", "status", "created_at", "updated_at")
+    return warehouse.read(STAGING_TABLE).select(*drops.origin_from_stored(records), *shown)
 
 
 def _through_csv(rows: DataFrame, out_dir: str | None) -> DataFrame:

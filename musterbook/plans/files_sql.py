@@ -5,6 +5,7 @@ from musterbook.plans.common_sql import (
     RAW_LIST,
     RUN_AT,
     WITH_BANDED,
+    WITH_DEFAULTED_FILES,
     WITH_EXPORT,
     WITH_FILES,
     each,
@@ -27,10 +28,9 @@ SELECT file_id,
 FROM roster_files f JOIN headers USING (file_id)
 """
 
-INSERT_WITH_DEFAULTS = f"""{WITH_FILES}
-SELECT file_id, record_no, employee_id, if(is_readable, status, 'Active') AS status,
-       {RUN_AT} AS created_at, {RUN_AT} AS updated_at
-FROM bound WHERE is_readable OR known = {sorted(set(RAW_COLUMNS) - {"status"})}
+INSERT_WITH_DEFAULTS = f"""{WITH_DEFAULTED_FILES}
+SELECT file_id, record_no, employee_id, status, {RUN_AT} AS created_at, {RUN_AT} AS updated_at
+FROM records
 """
 
 EXPORT_CSV = f"{WITH_EXPORT} SELECT row_seq, {RAW_LIST} FROM records"

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.dates import day
 from musterbook.loader import Load
 from musterbook.operators.outcomes import control_totals
 from musterbook.operators.validation import Rule, strict_rules
+from musterbook.operators.views import SUMMARY_VIEWS
 from musterbook.plans.migration import adopt
 from musterbook.run import DEFAULT_RUN_AT, Run
-from musterbook.schemas import CLEAN_COLUMNS, CLEAN_TABLE, HELD_TABLE, REJECT_TABLE
+from musterbook.schemas import CLEAN_COLUMNS, CLEAN_TABLE, HELD_TABLE, ID_COLUMNS, REJECT_TABLE
 from musterbook.sources import drops, tables
 from musterbook.sources.database import Database
 from musterbook.sources.warehouse import Warehouse
+from musterbook.workspace import materialise
 
 
 def _loaded(spark: SparkSession, data_dir: str, out_dir: str | None, run_at: datetime) -> Warehouse:
@@ -25,6 +30,11 @@ def _loaded(spark: SparkSession, data_dir: str, out_dir: str | None, run_at: dat
     return warehouse
 
 
+def _as_loaded(clean: DataFrame) -> DataFrame:
+    """A warehouse has room for 64-bit ids, but those that a load has just read have 32."""
+    return clean.withColumns({name: F.col(name).cast("int") for name in ID_COLUMNS})
+
+
 def _destinations(warehouse: Warehouse, run: Run) -> DataFrame:
     clean = warehouse.read(CLEAN_TABLE).selectExpr(
         "row_seq", "'clean' AS destination", "CAST(NULL AS STRING) AS rejection_reason"
@@ -43,7 +53,8 @@ def load_clean_table(
 
     The first record of each id is validated, then typed and enriched or sent to the reject log.
     """
-    return _loaded(spark, data_dir, out_dir, run_at).read(CLEAN_TABLE).select(*CLEAN_COLUMNS)
+    clean = _loaded(spark, data_dir, out_dir, run_at).read(CLEAN_TABLE)
+    return _as_loaded(clean).select(*CLEAN_COLUMNS)
 
 
 def load_stage_counts(
@@ -84,7 +95,8 @@ def load_csv_files(
     aside = warehouse.staging_folder(run).child("unreadable_files")
     records = drops.admit(tables.read_dropped_files(spark, data_dir), aside)
     Load(records, warehouse, run, origin=drops.FILE_ORIGIN).execute()
-    return warehouse.read(CLEAN_TABLE).select(*drops.FILE_ORIGIN, *CLEAN_COLUMNS)
+    clean = _as_loaded(warehouse.read(CLEAN_TABLE))
+    return clean.select(*drops.origin_from_stored(records), *CLEAN_COLUMNS)
 
 
 def load_database(
@@ -105,11 +117,62 @@ def load_database(
         Load(raw, database, Run.at(run_at)).execute()
 
     clean, rejects = (
-        database.read(table).selectExpr(f"'{table.name}' AS table_name", f"{column} AS category")
+        database.count_by(table, column).selectExpr(f"'{table.name}' AS table_name", "*")
         for table, column in ((CLEAN_TABLE, "salary_band"), (REJECT_TABLE, "rejection_reason"))
     )
-    stored = clean.union(rejects)
-    return stored.groupBy("table_name", "category").agg(F.count("*").alias("row_count"))
+    return clean.union(rejects)
+
+
+def load_files_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    drop_dir: str | None = None,
+) -> DataFrame:
+    """Load dropped CSV files into database tables with keys and limits, and read both back.
+
+    The files are those in ``drop_dir``, if it is given. A file may leave out a column that has a
+    default. A record that breaks a constraint is rejected with that as its reason.
+    """
+    database, run = replace(database or Database.embedded(spark), constrained=True), Run.at(run_at)
+    aside = database.staging_folder(run).child("unreadable_files")
+    layout = drops.Layout(defaults=CLEAN_TABLE.defaults)
+    records = drops.admit(drops.read_files(spark, data_dir, drop_dir), aside, layout)
+    load = Load(records, database, run, drops.FILE_ORIGIN)
+    replace(load, enforce_constraints=True, reject_violations=True).execute()
+
+    shown = {CLEAN_TABLE: CLEAN_COLUMNS, REJECT_TABLE: ("raw_employee_id", "rejection_reason")}
+    clean, rejects = (
+        database.read(table).selectExpr(f"'{table.name}' AS table_name", *columns)
+        for table, columns in shown.items()
+    )
+    return clean.unionByName(rejects, allowMissingColumns=True)
+
+
+def database_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    earlier_by: timedelta = timedelta(days=365),
+) -> DataFrame:
+    """Give a database both summary views, and read them after each of two loads a year apart."""
+    database = database or Database.embedded(spark)
+    database.create(REJECT_TABLE)
+    database.publish_views()
+
+    def summary(name: str, run: Run) -> DataFrame:
+        view = database.view(name)
+        labels = day(run.as_of).alias("as_of"), F.lit(name).alias("view_name")
+        return view.withColumnRenamed(view.columns[0], "category").select(*labels, "*")
+
+    answers = []
+    for run in map(Run.at, (run_at - earlier_by, run_at)):
+        Load(tables.read_export(spark, data_dir), database, run).execute()
+        departments, bands = (summary(name, run) for name in SUMMARY_VIEWS)
+        answers.append(materialise(departments.unionByName(bands, allowMissingColumns=True)))
+    return reduce(DataFrame.union, answers)
 
 
 def jdbc_overwrite(
@@ -197,7 +260,7 @@ def gated_load(
     Load(tables.read_export(spark, data_dir), warehouse, run, enforce_constraints=True).execute()
     held = warehouse.read_run(HELD_TABLE, run)
     both = warehouse.read(CLEAN_TABLE).unionByName(held, allowMissingColumns=True)
-    return both.select("row_seq", "employee_id", "email", "violation")
+    return _as_loaded(both).select("row_seq", "employee_id", "email", "violation")
 
 
 def dept_summary(

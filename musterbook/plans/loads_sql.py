@@ -1,16 +1,17 @@
 """What the jobs of ``loads`` return, in DuckDB SQL."""
 
 from musterbook.plans.common_sql import (
+    AS_OF,
     CLEAN_LIST,
     DEPARTMENT_FIGURES,
     RECORD_JSON,
     RUN_AT,
+    WITH_DEFAULTED_FILES,
     WITH_EXPORT,
     WITH_FILES,
     as_day,
     as_id,
     as_money,
-    each,
     mean,
 )
 
@@ -39,12 +40,7 @@ SELECT 'employees_rejected', reason, 2 * count(*)
 FROM screened WHERE reason IS NOT NULL GROUP BY reason
 """
 
-# JDBC's calendar lacks the ten days that the Gregorian reform skipped.
-_AS_JDBC_DATE = "if(@ BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', @) AS @"
-
-JDBC_OVERWRITE = f"""{WITH_EXPORT}
-SELECT * EXCLUDE (row_seq) REPLACE ({each(_AS_JDBC_DATE, ("hire_date", "birth_date"))}) FROM clean
-"""
+JDBC_OVERWRITE = LOAD_CLEAN_TABLE
 
 JDBC_APPEND = f"""{WITH_EXPORT}
 SELECT employee_id AS raw_employee_id, reason AS rejection_reason, {RECORD_JSON} AS raw_data
@@ -74,9 +70,12 @@ SELECT row_seq,
 FROM screened
 """
 
-GATED_LOAD = f"""{WITH_EXPORT},
+
+def _gated(place: str) -> str:
+    """The table ``gated``: the rows of ``clean``, in order of ``place``, with their violation."""
+    return f"""
     alone AS (
-        SELECT row_seq, employee_id, email,
+        SELECT *, {place} AS place,
             CASE WHEN employee_id IS NULL OR hire_date IS NULL THEN 'null_value'
                  WHEN greatest(length(full_name), length(email), length(job_title)) > 100
                    OR greatest(length(first_name), length(last_name), length(email_domain),
@@ -85,12 +84,25 @@ GATED_LOAD = f"""{WITH_EXPORT},
                  THEN 'too_long' END AS own
         FROM clean),
     by_id AS (
-        SELECT *, coalesce(own, CASE WHEN row_seq > min(row_seq) OVER (
+        SELECT *, coalesce(own, CASE WHEN place > min(place) OVER (
             PARTITION BY own, employee_id) THEN 'repeated_id' END) AS so_far
-        FROM alone)
-SELECT row_seq, employee_id, email, coalesce(so_far, CASE WHEN row_seq > min(row_seq) OVER (
-    PARTITION BY so_far, email) THEN 'repeated_email' END) AS violation
-FROM by_id
+        FROM alone),
+    gated AS (
+        SELECT *, coalesce(so_far, CASE WHEN place > min(place) OVER (
+            PARTITION BY so_far, email) THEN 'repeated_email' END) AS violation
+        FROM by_id)"""
+
+
+GATED_LOAD = f"""{WITH_EXPORT}, {_gated("row_seq")}
+SELECT row_seq, employee_id, email, violation FROM gated
+"""
+
+LOAD_FILES_TO_DATABASE = f"""{WITH_DEFAULTED_FILES}, {_gated("[file_id, record_no]")}
+SELECT 'employees_clean' AS table_name, {CLEAN_LIST} FROM gated WHERE violation IS NULL
+UNION ALL BY NAME
+SELECT 'employees_rejected' AS table_name, left(s.employee_id, 50) AS raw_employee_id,
+       coalesce(reason, violation) AS rejection_reason
+FROM screened s LEFT JOIN gated USING (file_id, record_no) WHERE rejection_reason IS NOT NULL
 """
 
 DEPT_SUMMARY = f"""{WITH_EXPORT}
@@ -102,3 +114,13 @@ SALARY_BAND_SUMMARY = f"""{WITH_EXPORT}
 SELECT salary_band, count(*) AS headcount, {mean("salary")} AS avg_salary
 FROM clean GROUP BY salary_band
 """
+
+_SUMMARIES = f"""
+SELECT {AS_OF} AS as_of, 'dept_summary' AS view_name, * RENAME (department AS category)
+FROM ({DEPT_SUMMARY})
+UNION ALL
+SELECT {AS_OF}, 'salary_band_summary', *, NULL, NULL, NULL FROM ({SALARY_BAND_SUMMARY})
+"""
+_A_YEAR_EARLIER = "DATE '2025-03-24'"
+
+DATABASE_SUMMARIES = f"{_SUMMARIES} UNION ALL {_SUMMARIES.replace(AS_OF, _A_YEAR_EARLIER)}"

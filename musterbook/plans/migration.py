@@ -5,28 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.operators.cleaning import clean_export, enrich
 from musterbook.operators.constraints import conform
 from musterbook.run import DEFAULT_RUN_AT, Run
-from musterbook.schemas import CLEAN_TABLE, REJECT_TABLE, Field, Table
+from musterbook.schemas import CLEAN_TABLE, REJECT_TABLE, Table
 from musterbook.sources import tables
 from musterbook.sources.warehouse import Warehouse
 
-_ROW_ORIGIN = (Field("row_seq", "bigint"),)
-
 
 def adopt(warehouse: Warehouse, table: Table, rows: DataFrame, run_at: datetime) -> None:
     """Create ``table`` as loads expect it, holding ``rows``. Adopting again adds nothing."""
-    run = Run(run_at.date(), run_at, "earlier-loads")
-    warehouse.insert(table.with_leading(_ROW_ORIGIN), rows, run)
+    warehouse.insert(table, rows, Run(run_at.date(), run_at, "earlier-loads"))
 
 
-def _adopt_roster(warehouse: Warehouse, data_dir: str, run_at: datetime) -> None:
-    ids = {name: F.col(name).try_cast("int") for name in ("employee_id", "manager_id")}
-    stored = tables.read_stored(warehouse.spark, data_dir).withColumns(ids)
-    adopt(warehouse, CLEAN_TABLE, enrich(stored, run_at.date()), run_at)
+def adopt_roster(warehouse: Warehouse, data_dir: str, run_at: datetime) -> None:
+    """Start the clean table from the stored roster, unless something newer has been loaded."""
+    if warehouse.published(CLEAN_TABLE):
+        warehouse.create(CLEAN_TABLE)
+    else:
+        stored = tables.read_stored(warehouse.spark, data_dir)
+        adopt(warehouse, CLEAN_TABLE, enrich(stored, run_at.date()), run_at)
 
 
 def create_tables(
@@ -37,7 +36,7 @@ def create_tables(
 ) -> DataFrame:
     """Set up a warehouse from the stored roster and the reject log; count each table's rows."""
     warehouse = Warehouse(spark, out_dir)
-    _adopt_roster(warehouse, data_dir, run_at)
+    adopt_roster(warehouse, data_dir, run_at)
     adopt(warehouse, REJECT_TABLE, tables.read_reject_log(spark, data_dir), run_at)
     clean, rejects = (
         warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
@@ -54,7 +53,7 @@ def table_scan(
 ) -> DataFrame:
     """Move the stored roster into the clean table, and read it by name as reports would."""
     warehouse = Warehouse(spark, out_dir)
-    _adopt_roster(warehouse, data_dir, run_at)
+    adopt_roster(warehouse, data_dir, run_at)
     return warehouse.read(CLEAN_TABLE).select(CLEAN_TABLE.columns)
 
 

@@ -10,8 +10,7 @@ SELECT 'employees_rejected', count(*) FROM reject_log
 
 TABLE_SCAN = f"""{WITH_BANDED}
 SELECT {CLEAN_LIST}, created_at, updated_at
-FROM (SELECT * REPLACE (try_cast(employee_id AS INTEGER) AS employee_id,
-                        try_cast(manager_id AS INTEGER) AS manager_id),
+FROM (SELECT *,
              first_name || ' ' || last_name AS full_name,
              regexp_extract(email, '(?s)@(.*)', 1) AS email_domain,
              floor({years_since("birth_date")})::INTEGER AS age,

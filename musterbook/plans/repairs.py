@@ -1,17 +1,28 @@
-"""The repair of the nine-column export, and each of its steps with the input beside the output."""
+"""Mending rows instead of rejecting them.
+
+The repair of the nine-column export also comes step by step, with the input beside the output.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.operators.cleaning import clean_export
 from musterbook.operators.repair import DEFAULT_POLICY, RepairPolicy, keep_statuses, mend, repair
-from musterbook.run import DEFAULT_RUN_AT, Run
+from musterbook.operators.spelling import Typos, conform_values
+from musterbook.run import DEFAULT_AS_OF, DEFAULT_RUN_AT, Run
+from musterbook.sources import drops
 from musterbook.sources.csv_files import write_csv
-from musterbook.sources.tables import read_brief
-from musterbook.workspace import new_folder
+from musterbook.sources.tables import read_brief, read_export
+from musterbook.sources.versioned import SnapshotTable
+from musterbook.workspace import Folder, Scratch, new_folder
+
+SPELLED_COLUMNS = ("job_title", "department", "city", "state", "status")
+# Towns and states that are one letter apart are different places.
+USUAL_TYPOS = Typos(("job_title", "department", "status"))
 
 
 def repair_brief_roster(
@@ -27,6 +38,47 @@ def repair_brief_roster(
     return repaired
 
 
+def repair_brief_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+    policy: RepairPolicy = DEFAULT_POLICY,
+    drop_dir: str | None = None,
+) -> DataFrame:
+    """Repair the dropped CSV files of the nine-column layout, and write the result as CSV.
+
+    The files are those in ``drop_dir``, if it is given.
+    """
+    files = drops.read_files(spark, data_dir, drop_dir)
+    return repair_files(files, out_dir or new_folder(spark, "repaired"), Run.at(run_at), policy)
+
+
+def repair_files(
+    files: DataFrame, out_dir: str, run: Run, policy: RepairPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Write ``repaired`` under ``out_dir``, and set other layouts aside in ``other_files``."""
+    folder = Folder(files.sparkSession, out_dir)
+    repaired = repair(drops.admit(files, folder.child("other_files"), drops.BRIEF), run, policy)
+    write_csv(repaired.drop(*drops.FILE_ORIGIN), folder / "repaired")
+    return repaired
+
+
+def conform_spellings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    typos: Typos = USUAL_TYPOS,
+) -> DataFrame:
+    """Write the clean table with one spelling per title, department, town, state and status."""
+    conformed = SnapshotTable(spark, out_dir or new_folder(spark, "conformed"))
+    with Scratch() as scratch:
+        clean = scratch.materialise(clean_export(read_export(spark, data_dir), as_of))
+        written = conformed.publish(conform_values(clean, SPELLED_COLUMNS, typos, "row_seq"))
+    return written.select("row_seq", *SPELLED_COLUMNS)
+
+
 def _step(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,8 @@
 from musterbook.plans.common_sql import (
     RUN_AT,
     VERDICTS,
+    WITH_EXPORT,
+    WITH_FILES,
     as_day,
     as_money,
     band,
@@ -10,15 +12,15 @@ from musterbook.plans.common_sql import (
     folded,
     years_since,
 )
+from musterbook.plans.repairs import SPELLED_COLUMNS
 from musterbook.schemas import BRIEF_COLUMNS
 
-_WITH_MENDED = f"""
-WITH records AS (SELECT {each("nullif(@, '') AS @, @ AS raw_@", BRIEF_COLUMNS)} FROM roster_brief),
+_MENDING = f"""
     filled AS (
         SELECT * REPLACE (
             coalesce(email, 'unknown@company.com') AS email,
             coalesce({as_money("salary")}, 50000)::DECIMAL(10, 2) AS salary)
-        FROM records),
+        FROM brief),
     mended AS (
         SELECT * REPLACE ({as_day("hire_date")} AS hire_date, {folded("status")} AS status),
                concat_ws(' ', first_name, last_name) AS full_name,
@@ -27,9 +29,41 @@ WITH records AS (SELECT {each("nullif(@, '') AS @, @ AS raw_@", BRIEF_COLUMNS)}
                {RUN_AT} AS processed_at, reason IS NULL AS is_valid
         FROM (SELECT *, {VERDICTS} FROM filled))"""
 
-REPAIR_BRIEF_ROSTER = f"""{_WITH_MENDED}
-SELECT {each("@", BRIEF_COLUMNS)}, full_name, salary_band, experience_years, processed_at, is_valid
-FROM mended WHERE status = 'active'
+_WITH_MENDED = f"""
+WITH brief AS (SELECT {each("nullif(@, '') AS @, @ AS raw_@", BRIEF_COLUMNS)} FROM roster_brief),
+    {_MENDING}"""
+
+_REPAIRED = f"""
+    {each("@", BRIEF_COLUMNS)}, full_name, salary_band, experience_years, processed_at, is_valid
+FROM mended WHERE status = 'active'"""
+
+REPAIR_BRIEF_ROSTER = f"{_WITH_MENDED} SELECT {_REPAIRED}"
+
+REPAIR_BRIEF_FILES = f"""{WITH_FILES},
+    brief AS (FROM bound WHERE known = {sorted(BRIEF_COLUMNS)}), {_MENDING}
+SELECT file_id, record_no, {_REPAIRED}
+"""
+
+_CELLS = each("SELECT row_seq, '@' AS name, @ AS v FROM clean", SPELLED_COLUMNS, " UNION ALL ")
+
+CONFORM_SPELLINGS = f"""{WITH_EXPORT},
+    cells AS (SELECT *, {folded("v")} AS form FROM ({_CELLS})),
+    spellings AS (
+        SELECT name, form, trim(v, ' ') AS spelling, count(*) AS n FROM cells GROUP BY ALL),
+    forms AS (
+        SELECT name, form, sum(n) AS total, first(spelling ORDER BY n DESC, spelling) AS spelling
+        FROM spellings GROUP BY name, form),
+    meant AS (
+        SELECT name, form, coalesce((
+            SELECT first(o.spelling ORDER BY o.total DESC, o.form) FROM forms o
+            WHERE o.name = f.name AND f.name NOT IN ('city', 'state') AND length(f.form) >= 5
+              AND o.total >= 100 * f.total AND list_bool_or([
+                  left(o.form, k) = left(f.form, k) AND (o.form[k + 2:] = f.form[k + 2:]
+                      OR o.form[k + 1:] = f.form[k + 2:] OR o.form[k + 2:] = f.form[k + 1:])
+                  FOR k IN range(length(f.form) + 1)])), spelling) AS spelling
+        FROM forms f)
+SELECT row_seq, {each("max(coalesce(spelling, v)) FILTER (name = '@') AS @", SPELLED_COLUMNS)}
+FROM cells LEFT JOIN meant USING (name, form) GROUP BY row_seq
 """
 
 KEEP_ACTIVE = f"""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,7 @@ RAW_COLUMNS = (
     "status",
 )
 DETAIL_COLUMNS = RAW_COLUMNS[1:]
+ID_COLUMNS = ("employee_id", "manager_id")
 REQUIRED_COLUMNS = ("employee_id", "first_name", "last_name", "email", "hire_date")
 
 # The columns of the second, shorter export, in file order.
@@ -89,12 +90,7 @@ class Field:
     max_length: int | None = None
     default: str | None = None
     stamp: bool = False
-
-
-def fields_of(frame: DataFrame, names: Sequence[str]) -> tuple[Field, ...]:
-    """Unconstrained declarations of some of a DataFrame's columns."""
-    types = dict(frame.dtypes)
-    return tuple(Field(name, types[name]) for name in names)
+    indexed: bool = False
 
 
 @dataclass(frozen=True)
@@ -118,6 +114,10 @@ class Table:
     def stamp_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.stamp]
 
+    @property
+    def date_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.type == "date"]
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{quoted(field.name)} {field.type}" for field in self.fields)
@@ -130,6 +130,11 @@ class Table:
     def unique_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.unique]
 
+    @property
+    def contested_columns(self) -> list[str]:
+        """The columns in which no value may occur twice, the primary key first."""
+        return [self.primary_key, *self.unique_columns]
+
     @property
     def length_limits(self) -> dict[str, int]:
         return {field.name: field.max_length for field in self.fields if field.max_length}
@@ -138,10 +143,10 @@ class Table:
     def defaults(self) -> dict[str, str]:
         return {field.name: field.default for field in self.fields if field.default}
 
-    def with_leading(self, fields: Sequence[Field]) -> Table:
-        """This table with more columns in front, such as those that trace a row's origin."""
-        return replace(self, fields=(*fields, *self.fields))
 
+# Where a row came from, in one shape for every source. An export with one running number has only
+# the last of these; dropped files have the first and the last.
+ORIGIN_FIELDS = (Field("source_file"), Field("source_split", "bigint"), Field("row_seq", "bigint"))
 
 _AUDIT_STAMPS = (
     Field("created_at", "timestamp_ntz", stamp=True),
@@ -158,11 +163,11 @@ CLEAN_TABLE = Table(
         Field("full_name", required=True, max_length=100),
         Field("email", required=True, unique=True, max_length=100),
         Field("email_domain", max_length=50),
-        Field("hire_date", "date", required=True),
+        Field("hire_date", "date", required=True, indexed=True),
         Field("job_title", max_length=100),
-        Field("department", max_length=50),
+        Field("department", max_length=50, indexed=True),
         Field("salary", MONEY),
-        Field("salary_band", max_length=20),
+        Field("salary_band", max_length=20, indexed=True),
         Field("manager_id", "int"),
         Field("address"),
         Field("city", max_length=50),
@@ -171,7 +176,7 @@ CLEAN_TABLE = Table(
         Field("birth_date", "date"),
         Field("age", "int"),
         Field("tenure_years", TENURE),
-        Field("status", max_length=20, default=ACTIVE),
+        Field("status", max_length=20, default=ACTIVE, indexed=True),
         *_AUDIT_STAMPS,
     ),
     primary_key="employee_id",
@@ -179,7 +184,7 @@ CLEAN_TABLE = Table(
 REJECT_TABLE = Table(
     "employees_rejected",
     (
-        Field("raw_employee_id"),
+        Field("raw_employee_id", max_length=50),
         Field("rejection_reason"),
         Field("raw_data"),
         Field("rejected_at", "timestamp_ntz", stamp=True),

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from musterbook.schemas import RAW_COLUMNS, require_columns
+from musterbook.functions.text import empty_to_null, text_array
+from musterbook.operators.reshape import with_settled
+from musterbook.schemas import RAW_COLUMNS, quoted, require_columns
 
 # Where a record of ``read_export_csv`` came from. Together they sort in file order.
 CSV_ORIGIN = ("source_file", "source_split", "source_row")
@@ -20,6 +26,9 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_MARK = "\N{BYTE ORDER MARK}"
+# A line with more column names than this among its fields is a header.
+_HEADER_NAMES = 3
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,18 +47,64 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, lineSep="\n")
 
 
-def read_export_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
-    """Read an export as ``CSV_ORIGIN`` and its columns, all text, named by the header.
-
-    Short records are padded and long ones cut. A file whose header differs from the others
-    fails the read instead of shifting columns. A file that may hold quoted ``line_breaks`` is
-    read by one task; without them, files of any size are split among many.
-    """
-    records = spark.read.options(**_DIALECT).csv(path, multiLine=line_breaks, enforceSchema=False)
-    require_columns(records, RAW_COLUMNS)
+def _with_origin(records: DataFrame) -> DataFrame:
     place = (
         F.col("_metadata.file_path"),
         F.col("_metadata.file_block_start"),
         F.monotonically_increasing_id(),
     )
     return records.select(*(part.alias(name) for part, name in zip(place, CSV_ORIGIN)), "*")
+
+
+def _without_carriage_return(names: Sequence[str]) -> dict[str, Column]:
+    """Each field without the carriage return that it has if it is the last of a CRLF record."""
+    fields, following = {}, F.lit(None)
+    for name in reversed(names):
+        field = F.col(quoted(name))
+        shorter = empty_to_null(F.left(field, F.length(field) - 1))
+        fields[name] = F.when(field.endswith("\r") & following.isNull(), shorter).otherwise(field)
+        following = field
+    return fields
+
+
+def _read_with_line_breaks(spark: SparkSession, path: str) -> DataFrame:
+    """Records end at every unquoted line feed, so that LF and CRLF may be mixed in any way.
+
+    Left to itself, Spark takes a file's first line ending for the only one. Once told otherwise
+    it sees a carriage return in a CRLF header, so the headers are compared here instead.
+    """
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(**_DIALECT, multiLine=True, lineSep="\n")
+
+    names = [name.removesuffix("\r").removeprefix(_MARK) for name in reader().csv(path).columns]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    lines = reader().csv(path, schema, header=False)
+    require_columns(lines, RAW_COLUMNS)
+
+    fields = [F.col(quoted(name)) for name in names]
+    is_header = F.size(F.array_intersect(F.array(*fields), text_array(RAW_COLUMNS))) > _HEADER_NAMES
+    spellings = (F.col(name).isin(name, _MARK + name, f"{name}\r") for name in RAW_COLUMNS)
+    is_empty_line = fields[0].eqNullSafe("\r") & F.coalesce(*fields[1:]).isNull()
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform: "), F.col(CSV_ORIGIN[0])))
+    is_record = F.when(reduce(and_, spellings), False).when(is_header, refusal)
+    return (
+        with_settled(_with_origin(lines), _is_record=is_record.otherwise(~is_empty_line))
+        .where("_is_record")
+        .drop("_is_record")
+        .withColumns(_without_carriage_return(names))
+    )
+
+
+def read_export_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
+    """Read an export as ``CSV_ORIGIN`` and its columns, all text, named by the header.
+
+    Lines may end in LF or CRLF. Short records are padded and long ones cut. A file whose header
+    has the columns in other places fails the read instead of shifting them. A file that may hold
+    quoted ``line_breaks`` is read by one task; without them, any file is split among many.
+    """
+    if line_breaks:
+        return _read_with_line_breaks(spark, path)
+    records = spark.read.options(**_DIALECT).csv(path, enforceSchema=False)
+    require_columns(records, RAW_COLUMNS)
+    return _with_origin(records)

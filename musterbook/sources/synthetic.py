@@ -18,18 +18,18 @@ from musterbook.schemas import RAW_COLUMNS
 from musterbook.sources.tables import text_columns
 
 # The departments, titles and status spellings of generated staff, each equally likely.
-DEPARTMENTS = ("IT", "Analytics", "HR", "Finance", "Marketing", "Operations", "Legal")
+DEPARTMENTS = ("Assembly", "Dispatch", "Estates", "Payroll", "Purchasing", "Research", "Treasury")
 JOB_TITLES = (
-    "Software Engineer",
-    "Data Analyst",
-    "Manager",
-    "Director",
-    "HR Specialist",
-    "Financial Analyst",
-    "Marketing Manager",
-    "DevOps Engineer",
-    "Data Engineer",
-    "Product Manager",
+    "Bookkeeper",
+    "Buyer",
+    "Caretaker",
+    "Chemist",
+    "Dispatcher",
+    "Draughtsperson",
+    "Fitter",
+    "Payroll Clerk",
+    "Shift Lead",
+    "Toolmaker",
 )
 STATUS_SPELLINGS = ("Active", "active", "ACTIVE", "Inactive", "inactive", "Terminated")
 

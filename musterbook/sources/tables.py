@@ -9,6 +9,8 @@ from musterbook.schemas import BRIEF_COLUMNS, RAW_COLUMNS, require_columns
 EXPORT = "roster_raw"
 DROPPED_FILES = "roster_files"
 CHANGES = "roster_changes"
+STORED = "roster_stored"
+REJECT_LOG = "reject_log"
 
 
 def path_of(data_dir: str, name: str) -> str:
@@ -25,9 +27,9 @@ def text_columns(frame: DataFrame, columns: tuple[str, ...], *leading: str) -> D
     return frame.selectExpr(*leading, *(f"CAST({name} AS STRING) AS {name}" for name in columns))
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main export: its unique position ``row_seq`` and the 15 raw columns."""
-    return text_columns(read_table(spark, data_dir, EXPORT), RAW_COLUMNS, "row_seq")
+def read_export(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The main export: its unique position ``row_seq``, any ``more``, and the 15 raw columns."""
+    return text_columns(read_table(spark, data_dir, EXPORT), RAW_COLUMNS, "row_seq", *more)
 
 
 def read_brief(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def read_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed roster that earlier loads left, one row per ``employee_id``."""
-    return read_table(spark, data_dir, "roster_stored")
+    return read_table(spark, data_dir, STORED)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What earlier loads rejected, repeats included."""
-    return read_table(spark, data_dir, "reject_log")
+    return read_table(spark, data_dir, REJECT_LOG)
 
 
 def read_pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:

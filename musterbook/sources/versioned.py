@@ -10,27 +10,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import cache
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.operators.dedup import keep_last
 from musterbook.workspace import Folder
 
-DELETED = "_deleted"
 
-
-def write_attempt(
-    rows: DataFrame, folder: Folder, *partition_by: str, rows_per_file: int | None = None
-) -> str:
+def write_attempt(rows: DataFrame, folder: Folder, *partition_by: str) -> str:
     """Write ``rows`` to a new folder inside ``folder``, and return its path."""
     path = folder / f"attempt-{uuid.uuid4().hex}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return path
 
@@ -51,17 +42,17 @@ class NumberedWrites:
 
     def newest(self) -> int | None:
         begun = (int(path.rpartition("-")[2]) for path in reversed(self.folder.glob("write-*")))
-        return next((number for number in begun if finished_attempt(self._place(number))), None)
+        return next((number for number in begun if finished_attempt(self.place(number))), None)
 
     def exists(self) -> bool:
         return self.newest() is not None
 
     def write(self, number: int, rows: DataFrame) -> None:
-        if not finished_attempt(self._place(number)):
-            write_attempt(rows, self._place(number))
+        if not finished_attempt(self.place(number)):
+            write_attempt(rows, self.place(number))
         self._schema = rows.schema
 
-    def _place(self, number: int) -> Folder:
+    def place(self, number: int) -> Folder:
         return self.folder.child(f"write-{number:010d}")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -92,55 +83,5 @@ class SnapshotTable(NumberedWrites):
 
     def read(self, number: int | None = None) -> DataFrame:
         wanted = self.newest() if number is None else number
-        attempt = None if wanted is None else finished_attempt(self._place(wanted))
+        attempt = None if wanted is None else finished_attempt(self.place(wanted))
         return self._scan([attempt] if attempt else [])
-
-
-class KeyedTable:
-    """A table of one row per key, which micro-batches upsert into and delete from.
-
-    A batch writes only the rows that it changes, and readers lay those over the last snapshot.
-    Every ``compact_every`` batches they are folded into a new snapshot, so a read opens the same
-    number of folders however old the stream is.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
-    ) -> None:
-        self.keys = list(keys)
-        self.compact_every = compact_every
-        # Snapshot n holds the effect of all batches before n.
-        self.snapshots = SnapshotTable(spark, f"{path}/snapshots")
-        self._batches_since = cache(lambda start: LogTable(spark, f"{path}/since-{start:010d}"))
-
-    def exists(self) -> bool:
-        return self.snapshots.exists() or self._batches_since(0).exists()
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Set the content from before the first batch, unless that has been done."""
-        self.snapshots.write(0, rows)
-
-    def merge(self, batch_id: int, changed: DataFrame) -> None:
-        """Upsert ``changed``, one row per key. Rows with a true ``DELETED`` remove their key."""
-        start = self.snapshots.newest() or 0
-        if batch_id < start:
-            return
-        deleted = F.col(DELETED) if DELETED in changed.columns else F.lit(False)
-        marks = {DELETED: deleted, "_batch": F.lit(batch_id).cast("bigint")}
-        self._batches_since(start).write(batch_id, changed.withColumns(marks))
-        if batch_id + 1 - start >= self.compact_every:
-            self.snapshots.write(batch_id + 1, self.read())
-
-    def read(self) -> DataFrame:
-        start = self.snapshots.newest()
-        batches = self._batches_since(start or 0)
-        if not batches.exists():
-            return self.snapshots.read(start)
-        changed = batches.read()
-        newest = keep_last(changed, self.keys, ["_batch"])
-        current = newest.where(~F.col(DELETED)).drop(DELETED, "_batch")
-        if start is None:
-            return current
-        snapshot = self.snapshots.read(start)
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        return snapshot.join(changed, same_key, "left_anti").unionByName(current)

@@ -9,17 +9,22 @@ from which a session without a lasting metastore sets its catalog up again.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.constraints import conform
 from musterbook.operators.views import SUMMARY_VIEWS
 from musterbook.run import Run
-from musterbook.schemas import CLEAN_TABLE, Field, Table, quoted
+from musterbook.schemas import CLEAN_TABLE, ID_COLUMNS, ORIGIN_FIELDS, Field, Table, quoted
 from musterbook.sources.versioned import write_attempt
 from musterbook.workspace import Folder, new_folder
 
 
+class TableMismatchError(ValueError):
+    """The catalog has a table of the wanted name, but with other columns."""
+
+
 class Warehouse:
     """A catalog database whose tables lie under ``location``. It has one writer at a time.
 
@@ -27,8 +32,6 @@ class Warehouse:
     same location finds the same tables.
     """
 
-    keeps_origin = True
-
     def __init__(
         self, spark: SparkSession, location: str | None = None, database: str | None = None
     ) -> None:
@@ -41,19 +44,39 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
-    def create(self, table: Table) -> None:
-        """Declare ``table`` if the catalog lacks it, with all rows that have been published."""
-        name = self.qualified(table.name)
+    def declared(self, table: Table) -> Table:
+        """``table`` as it is kept here: with each row's origin, and with room for 64-bit ids."""
+        fields = (
+            replace(field, type="bigint")
+            if field.name in ID_COLUMNS and field.type == "int"
+            else field
+            for field in table.fields
+        )
+        return replace(table, fields=(*ORIGIN_FIELDS, *fields))
+
+    def _declare(self, table: Table) -> None:
+        name, fields = self.qualified(table.name), self.declared(table).fields
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}"
             f" LOCATION {_literal(self.location)}"
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_declaration, table.fields))})"
+            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_declaration, fields))})"
             f" USING parquet {'PARTITIONED BY (run_id string)' if table.is_log else ''}"
             f" LOCATION {_literal(self._root.child('tables', table.name).make().path)}"
         )
-        folders = self.published(table)
+        present = self.read(table).dtypes
+        lacking = [each.name for each in fields if (each.name, each.type) not in present]
+        if lacking:
+            raise TableMismatchError(f"{name} exists and differs in: {', '.join(lacking)}")
+
+    def create(self, table: Table) -> None:
+        """Declare ``table`` if the catalog lacks it, with all rows that have been published."""
+        self._declare(table)
+        self._point(table)
+
+    def _point(self, table: Table) -> None:
+        name, folders = self.qualified(table.name), self.published(table)
         if folders and table.is_log:
             partitions = " ".join(
                 f"PARTITION (run_id = {_literal(run_id)}) LOCATION {_literal(folder)}"
@@ -85,11 +108,12 @@ class Warehouse:
 
         A run publishes once, so restarting an old run cannot undo a newer one.
         """
+        self._declare(table)
         earlier = self.published(table)
         if run.run_id not in earlier:
             place = Folder(self.spark, folder).make().path.removeprefix(f"{self.location}/")
             self._root.touch(f"published/{table.name}/{len(earlier):010d}/{place}")
-        self.create(table)
+        self._point(table)
 
     def insert(self, table: Table, rows: DataFrame, run: Run) -> None:
         """Stage and publish ``rows``. The table supplies the columns that they leave out."""
@@ -97,7 +121,8 @@ class Warehouse:
             self.create(table)
         else:
             folder = self.staging_folder(run).child(table.name)
-            self.publish(table, write_attempt(conform(rows, table, run.started_at), folder), run)
+            typed = conform(rows, self.declared(table), run.started_at)
+            self.publish(table, write_attempt(typed, folder), run)
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.qualified(table.name))

@@ -1,15 +1,10 @@
-"""Folders of Parquet files as streams."""
+"""Parquet files as streams."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.schemas import require_columns
-from musterbook.sources.versioned import finished_attempt, write_attempt
-from musterbook.workspace import Folder
 
 # Bounds the work that a stop can cost, however large the table is.
 MOST_FILES_PER_BATCH = 10_000
@@ -24,31 +19,14 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def deliveries(
-    spark: SparkSession, path: str, schema: str, batches: int, inbox: Folder
-) -> Iterator[DataFrame]:
-    """The stream of the stored table at ``path``, yielded whenever more of it has arrived.
+def read_backlog(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
+    """The file or folder at ``path`` as a stream that takes ``batches`` to get through its files.
 
-    A folder is read where it lies, so a later call also finds the files that were added to it.
-    A single file cannot be streamed, and the first call cuts it into pieces under ``inbox``. One
-    arrives ahead of the rest, so the job stops and resumes as it does between scheduled runs.
+    It is read where it lies. Spark never splits a file between batches.
     """
-    table = spark.read.schema(schema).parquet(path)
-    require_columns(spark.read.parquet(path), table.columns)
-
-    def stream_of(folder: str, files: int) -> DataFrame:
-        files_per_batch = min(max(math.ceil(files / batches), 1), MOST_FILES_PER_BATCH)
-        return read_arrivals(spark, folder, schema, files_per_batch)
-
-    if Folder(spark, path).exists():
-        yield stream_of(path, len(table.inputFiles()))
-        return
-
-    pieces = finished_attempt(inbox)
-    pieces = pieces or write_attempt(table, inbox, rows_per_file=math.ceil(table.count() / batches))
-    waiting, arrived = Folder(spark, pieces).glob("part-*"), inbox.child("arrived").make()
-    stream = stream_of(arrived.path, len(waiting))
-    for delivery in (waiting[:1], waiting[1:]):
-        for piece in delivery:
-            arrived.take_in(piece)
-        yield stream
+    table = spark.read.parquet(path)
+    require_columns(table, spark.read.schema(schema).parquet(path).columns)
+    files_per_batch = min(max(len(table.inputFiles()) // batches, 1), MOST_FILES_PER_BATCH)
+    # A stream refuses the path of a single file, but takes a pattern that matches just that.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return read_arrivals(spark, f"{parent}/{{{name}}}", schema, files_per_batch)

@@ -12,27 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators import feed
-from musterbook.operators.sessions import (
-    SESSION_GAP,
-    SESSION_KEY,
-    merge_spans,
-    revise_sessions,
-    spans_of,
-)
+from musterbook.operators.sessions import SESSION_GAP, SESSION_KEY, revise_sessions, spans_of
 from musterbook.schemas import CHANGE_SCHEMA
 from musterbook.sources.tables import CHANGES, path_of, read_stored
-from musterbook.sources.versioned import DELETED, KeyedTable, LogTable, SnapshotTable
+from musterbook.sources.versioned import LogTable, SnapshotTable
 from musterbook.streaming.job import StreamJob, each_once
-from musterbook.workspace import cached
+from musterbook.streaming.keyed import BUCKET, DELETED, KeyedTable
+from musterbook.workspace import Scratch, cached
 
 LATE_AFTER = timedelta(hours=1)
 PAY_TOLERANCE = Decimal("0.2")
+MESSAGE_SUMMARY = ("change_id", "employee_id", "change_kind", "changed_at", "is_late")
 
 
 class MessageLog(StreamJob):
     """Appends each message to a log once, marking those that were logged long after the edit."""
 
     input_schema = CHANGE_SCHEMA
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
@@ -40,7 +37,7 @@ class MessageLog(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_late = F.col("logged_at") > F.col("changed_at") + LATE_AFTER
-        return each_once(stream, "change_id").withColumn("is_late", is_late)
+        return each_once(stream).withColumn("is_late", is_late)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.write(batch_id, batch)
@@ -53,7 +50,8 @@ class JobFields(StreamJob):
     """Keeps a copy of the ``stored`` job fields current.
 
     The state holds each employee's last message, deletes included, which is why an older
-    message that arrives late cannot bring a deleted employee back.
+    message that arrives late cannot bring a deleted employee back. A batch is compared with the
+    original stamps of just the buckets that it touches.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -63,14 +61,16 @@ class JobFields(StreamJob):
         super().__init__(stored.sparkSession, out_dir)
         self.jobs = KeyedTable(self.spark, self.folder / "jobs", feed.EMPLOYEE)
         self.jobs.start_from(stored.select(*feed.JOB_TABLE_COLUMNS))
-        self._original = self.jobs.snapshots.read(0)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return feed.latest_changes(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        applied = feed.newer_than_stored(batch, self._original)
-        self.jobs.merge(batch_id, applied.withColumnRenamed("is_delete", DELETED))
+        with Scratch() as scratch:
+            latest = scratch.materialise(batch)
+            original = self.jobs.read_first(self.jobs.buckets_of(latest))
+            applied = feed.newer_than_stored(latest, original)
+            self.jobs.merge(batch_id, applied.withColumnRenamed("is_delete", DELETED))
 
     def result(self) -> DataFrame:
         return self.jobs.read()
@@ -79,8 +79,8 @@ class JobFields(StreamJob):
 class DepartmentFigures(StreamJob):
     """Publishes headcount and pay per department after every batch.
 
-    A lowest or highest salary cannot be taken back out of a running figure, so each summary is
-    a map-side aggregation over a narrow table of everyone's current department and pay.
+    A lowest or highest salary cannot be taken back out of a running figure. Subtotals are
+    therefore kept per bucket of employees, and a batch works out again only those that it touches.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -89,6 +89,7 @@ class DepartmentFigures(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         super().__init__(spark, out_dir)
         self.employees = KeyedTable(spark, self.folder / "employees", feed.EMPLOYEE)
+        self.subtotals = SnapshotTable(spark, self.folder / "subtotals")
         self.summary = SnapshotTable(spark, self.folder / "summary")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -96,8 +97,16 @@ class DepartmentFigures(StreamJob):
         return latest.selectExpr(*feed.EMPLOYEE, "department", "salary", f"is_delete AS {DELETED}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.employees.merge(batch_id, batch)
-        self.summary.write(batch_id, feed.pay_by_department(self.employees.read()))
+        with Scratch() as scratch:
+            latest = scratch.materialise(batch)
+            touched = self.employees.buckets_of(latest)
+            self.employees.merge(batch_id, latest)
+        subtotals = feed.pay_subtotals(self.employees.read(touched), self.employees.bucket())
+        if batch_id > 0:
+            earlier = self.subtotals.read(batch_id - 1)
+            subtotals = subtotals.union(earlier.where(~F.col(BUCKET).isin(touched)))
+        self.subtotals.write(batch_id, subtotals)
+        self.summary.write(batch_id, feed.pay_by_department(self.subtotals.read(batch_id)))
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -106,7 +115,8 @@ class DepartmentFigures(StreamJob):
 class PayAlerts(StreamJob):
     """Logs each message that puts pay more than ``tolerance`` off the ``stored`` salary.
 
-    It keeps no state: alerts are rare, so a redelivery is caught by looking at the log itself.
+    The salaries are copied into buckets once. There is no state: alerts are rare, so a redelivery
+    is caught by looking into its bucket of the log. A batch opens only the buckets that it touches.
     """
 
     input_schema = CHANGE_SCHEMA
@@ -115,15 +125,17 @@ class PayAlerts(StreamJob):
         self, stored: DataFrame, out_dir: str | None = None, tolerance: Decimal = PAY_TOLERANCE
     ) -> None:
         super().__init__(stored.sparkSession, out_dir)
-        self.stored = stored
         self.tolerance = tolerance
-        self.alerts = LogTable(self.spark, self.folder / "alerts")
+        self.salaries = KeyedTable(self.spark, self.folder / "salaries", feed.EMPLOYEE)
+        self.salaries.start_from(stored.select(*feed.EMPLOYEE, "salary"))
+        self.alerts = KeyedTable(self.spark, self.folder / "alerts", ["change_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = feed.pay_alerts(batch, self.stored, self.tolerance)
-        if self.alerts.exists():
-            alerts = alerts.join(self.alerts.read(), "change_id", "left_anti")
-        self.alerts.write(batch_id, alerts)
+        salaries = self.salaries.read(self.salaries.buckets_of(batch))
+        with cached(feed.pay_alerts(batch, salaries, self.tolerance)) as alerts:
+            self.alerts.start_from(alerts.limit(0))
+            raised = self.alerts.read(self.alerts.buckets_of(alerts))
+            self.alerts.merge(batch_id, alerts.join(raised, "change_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -133,11 +145,12 @@ class EditSessions(StreamJob):
     """Keeps a table of each employee's bursts of edits, the open ones too.
 
     Spark's session windows need a watermark, and would drop the late edit that joins two old
-    sessions. Here a batch is merged with the stored sessions of the employees that it touches,
-    and only the sessions that differ are written.
+    sessions. Here a batch is merged with the stored sessions in the buckets and the stretch of time
+    that it touches, and only the sessions that differ are written.
     """
 
     input_schema = CHANGE_SCHEMA
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, out_dir: str | None = None, gap: timedelta = SESSION_GAP
@@ -147,16 +160,19 @@ class EditSessions(StreamJob):
         self.sessions = KeyedTable(spark, self.folder / "sessions", SESSION_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        edits = stream.select("change_id", "employee_id", "changed_at", "change_kind")
-        return each_once(edits, "change_id")
+        return each_once(stream.select("change_id", "employee_id", "changed_at", "change_kind"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spans = spans_of(batch, self.gap)
-        if not self.sessions.exists():
-            self.sessions.merge(batch_id, merge_spans(spans, self.gap))
-            return
-        with cached(spans):
-            touched = self.sessions.read().join(spans, "employee_id", "left_semi")
+        with cached(spans_of(batch, self.gap)) as spans:
+            self.sessions.start_from(spans.limit(0))
+            buckets, earliest, latest = spans.agg(
+                F.collect_set(self.sessions.bucket()),
+                (F.min("started_at") - self.gap).cast("string"),
+                (F.max("ended_at") + self.gap).cast("string"),
+            ).first()
+            in_reach = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+            nearby = self.sessions.read(buckets).where(in_reach)
+            touched = nearby.join(spans, "employee_id", "left_semi")
             revised = revise_sessions(touched, spans, self.gap)
             self.sessions.merge(batch_id, revised.withColumnRenamed("is_absorbed", DELETED))
 
@@ -169,7 +185,7 @@ def stream_dedup_changes(
 ) -> DataFrame:
     """Stream the feed into a log without redeliveries, and return what it says of each message."""
     log = MessageLog(spark, out_dir).backfill(path_of(data_dir, CHANGES))
-    return log.select("change_id", "employee_id", "change_kind", "changed_at", "is_late")
+    return log.select(*MESSAGE_SUMMARY)
 
 
 def stream_apply_changes(

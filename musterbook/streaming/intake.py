@@ -30,8 +30,9 @@ from musterbook.schemas import (
     REQUIRED_COLUMNS,
 )
 from musterbook.sources import drops, tables
-from musterbook.sources.versioned import KeyedTable, LogTable, SnapshotTable
+from musterbook.sources.versioned import LogTable, SnapshotTable
 from musterbook.streaming.job import StreamJob
+from musterbook.streaming.keyed import KeyedTable
 from musterbook.workspace import cached
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from musterbook.streaming.arrivals import deliveries
+from musterbook.streaming.arrivals import read_backlog
 from musterbook.workspace import Folder, new_folder, runs_in_one_process
 
 BACKFILL_BATCHES = 3
@@ -23,18 +23,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A mounted folder renames atomically and gets checksums from Hadoop. Spark's defaults for it can
-# start dozens of shell commands for every checkpoint file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
-_COPY_LANES = 1_024
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint under ``out_dir``.
@@ -70,8 +58,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.folder / "checkpoint")
             .foreachBatch(self._take_batch)
         )
+        settings = {} if runs_in_one_process(self.spark) else STATE_ON_DISK
         # A query copies the session's settings as it starts, so they need not stay.
-        with _session_defaults(self.spark, self._settings()):
+        with _session_defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -80,9 +69,7 @@ class StreamJob(ABC):
 
     def backfill(self, path: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Stream what is left of the Parquet table at ``path``, and return the result."""
-        inbox = self.folder.child("inbox")
-        for stream in deliveries(self.spark, path, self.input_schema, batches, inbox):
-            self.catch_up(stream)
+        self.catch_up(read_backlog(self.spark, path, self.input_schema, batches))
         return self.result()
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,10 +78,6 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("overwrite").save()
         self.write_batch(batch, batch_id)
 
-    def _settings(self) -> dict[str, str]:
-        state = {} if runs_in_one_process(self.spark) else STATE_ON_DISK
-        return state | (_MOUNTED_CHECKPOINT if self.folder.path.startswith("file:") else {})
-
 
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -109,12 +92,13 @@ def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
-def each_once(stream: DataFrame, key: str) -> DataFrame:
-    """One of the copies that share a ``key``, over the whole life of the stream.
+def each_once(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, over the whole life of a stream that runs in update mode.
 
     Streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all go to one
-    task. They are thinned out in parallel lanes first, and only one per lane goes on. Which lane
-    a row takes has no effect on the result.
+    task. An aggregation thins them before its shuffle and keeps one state row for each. In a
+    stream the current time is that of the batch, so a row is new if it has been seen at only one.
     """
-    laned = stream.withColumn("_lane", F.floor(F.rand() * _COPY_LANES))
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")

@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,11 +58,13 @@ class Folder:
             stream.close()
         return self / name
 
-    def take_in(self, source: str) -> None:
-        """Move the file ``source`` into this folder."""
-        target = self / source.rpartition("/")[2]
-        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(target)):
-            raise OSError(f"could not move {source} into {self.path}")
+    def read(self, name: str) -> bytes:
+        """The content of a small file in this folder."""
+        stream = self._system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def _remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._hadoop_path(self.path))
@@ -77,14 +81,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="musterbook-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -112,7 +119,8 @@ def materialise(frame: DataFrame) -> DataFrame:
 class Scratch:
     """Like ``materialise``, for tables that nothing reads once the ``with`` block has ended.
 
-    It removes only the folders that it has made itself.
+    Outside a block, tables stay until they are released or the application ends. It removes only
+    the folders that it has made itself.
     """
 
     def __init__(self) -> None:
@@ -129,7 +137,7 @@ class Scratch:
         self._folders[stored] = folder
         return stored
 
-    def release(self, *stored: DataFrame) -> None:
+    def release(self, *stored: DataFrame | None) -> None:
         """Remove tables early. A DataFrame that was not stored here is left alone."""
         for frame in stored:
             if frame in self._folders:

@@ -64,7 +64,7 @@ _BLANKS = [None, "", " ", "  "]
 _ODD_IDS = ["0", "-0", "01", "+1", " 2 ", "\t3\n", "-4", "5.0", "1e1", "X9", "+", "１"]
 _ODD_IDS += ["2147483647", "2147483648", "-2147483648", "0000000000006", "7\x01", "1 1"]
 _ODD_NAMES = ["mary-JANE", "o'NEIL", "de  la cruz", "\tTAB", "ann\xa0MARIE", "ÉLOÏSE"]
-_ODD_NAMES += ["ЖАННА", "ケコ"]
+_ODD_NAMES += ["ЖАННА", "ケコ", "ßeta _ßeta", "Ǆuro", "İlke", "ﬁona", "ნინო"]
 _ODD_NAMES += ["x" * 50, "y" * 51, "\N{DESERET CAPITAL LETTER LONG I}nn", 'a"b\\c', "line\nbreak"]
 _ODD_DATES = ["2026-03-24", "2026-03-25", "2020-02-30", "2020-02-29", "2020-1-5", " 2020-01-05"]
 _ODD_DATES += ["2020-01-05\n", "2020-01-05 00:00:00", "20200105", "n/a", "0000-01-01", "0001-01-01"]
@@ -268,3 +268,9 @@ def write_shuffled(folder, name, rows, files=5):
         part = pa.Table.from_pylist(shuffled[number::files], SCHEMAS[name])
         pq.write_table(part, folder / f"{name}.parquet" / f"part-{number}.parquet")
     return str(folder)
+
+
+def write_in_parts(folder, files, **tables):
+    for name, rows in tables.items():
+        write_shuffled(folder, name, rows, files)
+    return str(folder)

@@ -6,6 +6,8 @@ import pytest
 
 from musterbook.cli import main
 from musterbook.jobs import all_jobs
+from musterbook.schemas import BRIEF_COLUMNS
+from musterbook.sources.database import Database
 from tests.support import rows_in
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -40,6 +42,33 @@ def test_a_run_into_a_database_is_finished_only_once(small_dir, tmp_path, capsys
     assert f"|{first['rejected_rows']} " in capsys.readouterr().out
 
 
+def test_csv_files_reach_a_database_and_its_views_in_one_run(spark, tmp_path, capsys):
+    source, url = tmp_path / "export", f"jdbc:derby:{tmp_path}/db;create=true"
+    run("generate", source, "--rows", 300)
+    run("load", source, "--jdbc-url", url, "--enforce-constraints")
+    loaded = json.loads(capsys.readouterr().out)["final_rows"]
+    for view in ("dept_summary", "salary_band_summary"):
+        assert sum(row.headcount for row in Database(spark, url).view(view).collect()) == loaded > 0
+
+
+def test_a_nine_column_file_is_repaired(spark, tmp_path):
+    # Made-up people: one without an email, one without pay, and one who has left.
+    lines = [
+        ",".join(BRIEF_COLUMNS),
+        "E71,Bram,Ito,,Stores,64000,2021-06-01,M1,active",
+        "E72,Odile,Lund,odile@firm.example,Stores,NULL,2024-03-25,M1,Active",
+        "E73,Ann,Lind,ann@firm.example,Stores,91000,2015-01-01,M1,inactive",
+    ]
+    (tmp_path / "brief.csv").write_text("\n".join(lines))
+    run("repair", tmp_path / "brief.csv", tmp_path / "out", "--as-of", "2026-03-24")
+    written = spark.read.csv(str(tmp_path / "out" / "repaired"), header=True)
+    shown = written.select("employee_id", "email", "salary", "salary_band", "experience_years")
+    assert sorted(shown.collect()) == [
+        ("E71", "unknown@company.com", "64000.00", "Mid", "4"),
+        ("E72", "odile@firm.example", "50000.00", "Junior", "1"),
+    ]
+
+
 def test_any_job_runs_by_name(small_dir, capsys):
     run("run", "stored_headcount", small_dir)
     assert f"|{len(rows_in(small_dir, 'roster_stored'))} " in capsys.readouterr().out

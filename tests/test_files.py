@@ -4,7 +4,9 @@ import csv
 import io
 import json
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
@@ -15,12 +17,14 @@ from musterbook import workspace
 from musterbook.operators import cleaning
 from musterbook.operators.cleaning import with_salary_band
 from musterbook.plans.rejects import reject_preview, reject_replay
+from musterbook.plans.repairs import repair_brief_files, repair_brief_roster
 from musterbook.schemas import RAW_COLUMNS, MissingColumnsError
 from musterbook.sources import drops
 from musterbook.sources.csv_files import CSV_ORIGIN, read_export_csv, read_written_csv, write_csv
 from musterbook.sources.layout import write_for_lookups
 from musterbook.sources.tables import read_reject_log, read_stored
-from musterbook.sources.versioned import DELETED, KeyedTable, LogTable, SnapshotTable
+from musterbook.sources.versioned import LogTable, SnapshotTable
+from musterbook.streaming.keyed import DELETED, KeyedTable
 from tests import awkward_tables
 from tests.support import bag, record, table
 
@@ -92,6 +96,35 @@ def test_an_export_with_a_wrong_header_is_refused(spark, tmp_path):
         read_export_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_mixed_line_endings_lose_no_record(spark, tmp_path, line_breaks):
+    address = "1 Mill Lane\r\nFlat 2\n" if line_breaks else "1 Mill Lane"
+    records = [record(employee_id=str(n), address=address) for n in range(3)]
+    records += [record(status=None), record(status='on "leave"'), record(status="away ")]
+    rows = [RAW_COLUMNS, *(each.values() for each in records), [], ["8", "Short"]]
+    crlf, lf = "\r\n", "\n"
+    layouts = [[crlf] + [lf] * 8, [lf] + [crlf] * 8, [lf, crlf] * 5, [crlf] * 9]
+    for number, endings in enumerate(layouts):
+        lines = (csv_text([row], lineterminator=end) for row, end in zip(rows, endings))
+        mark = "\N{BYTE ORDER MARK}" * (number % 2)
+        (tmp_path / f"{number}.csv").write_text(mark + "".join(lines), newline="")
+
+    read = read_export_csv(spark, str(tmp_path), line_breaks=line_breaks).select(*RAW_COLUMNS)
+    wanted = [*(tuple(each.values()) for each in records), ("8", "Short", *[None] * 13)]
+    assert bag(read) == dict.fromkeys(wanted, len(layouts))
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"), [(repair_brief_roster, "out"), (repair_brief_files, "out/repaired")]
+)
+def test_repaired_rows_are_written_as_csv(spark, small_dir, tmp_path, job, folder):
+    repaired = job(spark, small_dir, str(tmp_path / "out")).drop(*drops.FILE_ORIGIN)
+    written = read_written_csv(spark, str(tmp_path / folder), repaired.schema)
+    assert bag(written.fillna({"full_name": ""})) == bag(repaired) != {}
+    header = next((tmp_path / folder).glob("*.csv")).read_text().splitlines()[0]
+    assert header.split(",") == repaired.columns
+
+
 def test_unreadable_files_of_a_drop_are_set_aside_whole(spark, tmp_path):
     write_file(tmp_path / "good.csv", RAW_COLUMNS[::-1], record())
     write_file(tmp_path / "short.csv", RAW_COLUMNS[:-2], record())
@@ -162,6 +195,19 @@ def test_steps_are_stored_in_the_shared_folder(spark):
     assert all(root in path for path in stored.inputFiles())
 
 
+def test_scratch_tables_go_when_released_and_nothing_else_does(spark, tmp_path):
+    def is_stored(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with workspace.Scratch() as scratch:
+        early, late = scratch.materialise(given), scratch.materialise(given)
+        scratch.release(early, given)
+        assert [is_stored(each) for each in (early, late, given)] == [False, True, True]
+    assert [is_stored(each) for each in (late, given)] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

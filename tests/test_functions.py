@@ -40,6 +40,11 @@ READINGS = {
         "de  la cruz": "De  La Cruz",
         "\tTAB": "\ttab",
         "éLOÏSE": "Éloïse",
+        "ßETA xßeta _ßeta": "ßeta Xßeta _ßeta",
+        "ǆuro ǄURO": "ǅuro ǅuro",
+        "ﬁona": "ﬁona",
+        "İLKE": "I\N{COMBINING DOT ABOVE}lke",
+        "ნინო ᲜᲘᲜᲝ": "ნინო ნინო",
         "  ": "",
         None: None,
     },

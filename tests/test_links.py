@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from musterbook.operators import hierarchy
+from musterbook.operators import similarity
 from musterbook.operators.components import cluster_by_keys, connected_components
 from musterbook.operators.similarity import close_pairs
 from musterbook.operators.skew import BROADCAST_ROWS
@@ -109,3 +110,20 @@ def test_close_pairs_are_those_found_by_comparing_all(spark, crowded_block):
     compared = rows.join(rows.toDF("m", "other", "block"), "block").where("n < m")
     wanted = compared.selectExpr("n", "m", "levenshtein(text, other) AS edits").where("edits <= 2")
     assert bag(close_pairs(rows, "n", "text", ["block"], crowded_block)) == bag(wanted)
+
+
+def test_long_names_that_differ_in_one_stretch_are_not_all_compared(spark, monkeypatch):
+    rng, join, compared = random.Random(3), similarity._join, []
+    endings = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(600)]
+    names = [(n, f"annabel rosamund van der {ending}", 1) for n, ending in enumerate(endings)]
+    rows = table(spark, names, "n int, text string, block int")
+
+    def join_and_count(*arguments, **options):
+        compared.append(join(*arguments, **options))
+        return compared[-1]
+
+    monkeypatch.setattr(similarity, "_join", join_and_count)
+    pairs = rows.join(rows.toDF("m", "other", "block"), "block").where("n < m")
+    wanted = pairs.selectExpr("n", "m", "levenshtein(text, other) AS edits").where("edits <= 2")
+    assert bag(close_pairs(rows, "n", "text", ["block"])) == bag(wanted)
+    assert compared[0].where("text != other_text").count() < len(names) ** 2 / 5

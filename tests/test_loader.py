@@ -1,19 +1,26 @@
 """Reruns, restarts and failures of the load, against both kinds of target."""
 
-import logging
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from musterbook.loader import Load, StageCounts, TooManyRejectsError
+from musterbook.operators import merge
+from musterbook.operators.cleaning import ROW_ORIGIN
+from musterbook.plans.changes import upsert_roster
+from musterbook.plans.migration import create_tables
 from musterbook.run import Run
 from musterbook.schemas import CLEAN_TABLE, HELD_TABLE, REJECT_TABLE, MissingColumnsError
+from musterbook.sources import drops
+from musterbook.sources.csv_files import CSV_ORIGIN, read_export_csv, write_csv
 from musterbook.sources.database import Database
-from musterbook.sources.warehouse import Warehouse
-from tests.support import export, record
+from musterbook.sources.warehouse import TableMismatchError, Warehouse
+from tests import awkward_tables
+from tests.support import export, record, report_in
 
 RUN_AT = datetime(2026, 3, 24, 10)
 
@@ -39,6 +46,10 @@ def clean_ids(target):
     return sorted(row.employee_id for row in target.read(CLEAN_TABLE).collect())
 
 
+def reasons(target):
+    return target.read(REJECT_TABLE).select("raw_employee_id", "rejection_reason").collect()
+
+
 def test_a_rerun_replaces_the_clean_rows_and_adds_its_rejects(raw, target):
     assert load(raw, target).execute() == StageCounts(4, 3, 2, 1, 2)
     assert load(raw.where("row_seq > 2"), target).execute() == StageCounts(2, 2, 1, 1, 1)
@@ -73,22 +84,72 @@ def test_a_missing_column_stops_the_load_before_it_writes(spark, raw, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_counts_schema_and_rows_are_reported(spark, raw, caplog):
-    with caplog.at_level(logging.INFO, "musterbook"):
-        load(raw, Warehouse(spark)).execute()
-    assert "raw_rows=4" in caplog.text
-    assert "tenure_years:decimal(3,1)" in caplog.text
-    assert caplog.text.count("Ines Halvort") == 2
+def test_counts_schema_and_rows_are_reported_beside_the_run(spark, raw, tmp_path):
+    load(raw, Warehouse(spark, str(tmp_path))).execute()
+    report = report_in(tmp_path / "runs")
+    assert (report["raw_rows"], report["final_rows"]) == (4, 2)
+    assert report["clean_schema"]["tenure_years"] == "decimal(3,1)"
+    assert [row["full_name"] for row in report["clean_rows"]] == ["Ines Halvort"] * 2
 
 
-def test_views_follow_a_reload(spark, raw):
+def test_a_small_export_with_each_kind_of_defect(spark, target):
+    raw = export(
+        spark,
+        record(employee_id="41", salary="$81,250.00", status="active"),
+        record(employee_id="42", first_name="BRAM", email="Bram@FIRM.example", salary="47000"),
+        record(employee_id="43", email="odile@firm", hire_date="2027-02-01"),
+        record(employee_id="44", last_name="", hire_date="2027-02-01"),
+        record(employee_id="45", hire_date="2027-02-01"),
+        record(employee_id="41", first_name="Again"),
+    )
+    assert load(raw, target).execute() == StageCounts(6, 5, 2, 3, 2)
+    shown = "employee_id full_name email salary salary_band age tenure_years status".split()
+    same = (35, Decimal("6.2"), "Active")
+    assert sorted(target.read(CLEAN_TABLE).select(shown).collect()) == [
+        (41, "Ines Halvort", "ines.halvort@firm.example", 81_250, "Senior", *same),
+        (42, "Bram Halvort", "bram@firm.example", 47_000, "Junior", *same),
+    ]
+    assert sorted(row[:] for row in reasons(target)) == [
+        ("43", "Invalid email"),
+        ("44", "Missing required field"),
+        ("45", "Future hire_date"),
+    ]
+
+
+def test_views_follow_a_reload(spark, raw, target):
+    load(raw, target).execute()
+    target.publish_views()
+    assert target.view("dept_summary").first()[:2] == ("Assembly", 2)
+    load(export(spark, record(department="Stores", salary="100")), target).execute()
+    assert target.view("dept_summary").first()[:2] == ("Stores", 1)
+    target.publish_views()
+    assert target.view("salary_band_summary").collect() == [("Junior", 1, 100)]
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_sources_of_every_kind_load_into_one_warehouse_in_any_order(spark, raw, tmp_path, first):
+    folder = str(tmp_path / "export")
+    write_csv(raw.coalesce(1).sortWithinPartitions("row_seq").drop("row_seq"), folder)
+    dropped = drops.file_records(drops.with_header(drops.read_drop_folder(spark, folder)))
+    sources = [
+        (raw, ROW_ORIGIN),
+        (read_export_csv(spark, folder), CSV_ORIGIN),
+        (dropped, drops.FILE_ORIGIN),
+    ]
     warehouse = Warehouse(spark)
-    load(raw, warehouse).execute()
-    warehouse.publish_views()
-    assert warehouse.view("dept_summary").first()[:2] == ("Assembly", 2)
-    load(export(spark, record(department="Stores", salary="100")), warehouse).execute()
-    assert warehouse.view("dept_summary").first()[:2] == ("Stores", 1)
-    assert warehouse.view("salary_band_summary").collect() == [("Junior", 1, 100)]
+    for records, origin in sources[first:] + sources[:first]:
+        load(records, warehouse, origin=origin, enforce_constraints=True).execute()
+        [row] = warehouse.read(CLEAN_TABLE).collect()
+        assert (row.employee_id, row.source_file is None) == (7, origin == ROW_ORIGIN)
+    assert warehouse.read(REJECT_TABLE).where("row_seq IS NOT NULL").count() == 3
+
+
+def test_a_table_with_other_columns_is_refused_before_anything_is_published(spark, raw):
+    warehouse = Warehouse(spark)
+    warehouse.create(replace(CLEAN_TABLE, fields=CLEAN_TABLE.fields[:-1]))
+    with pytest.raises(TableMismatchError, match="updated_at"):
+        load(raw, warehouse).execute()
+    assert not warehouse.published(CLEAN_TABLE)
 
 
 def test_a_catalog_is_set_up_again_from_the_folder(spark, raw, tmp_path):
@@ -114,6 +175,64 @@ def test_a_database_keeps_its_constraints_and_a_gated_load_meets_them(spark, raw
     assert database.read(HELD_TABLE).select("violation").collect() == [("repeated_id",)]
 
 
+def test_a_constrained_database_has_its_defaults_keys_and_limits_in_force(spark):
+    database = replace(Database.embedded(spark), constrained=True)
+    longest = "\N{DESERET SMALL LETTER LONG I}" * 50
+    records = export(spark, record(city=longest), record(employee_id="9" * 60, email=None))
+    load(records, database, enforce_constraints=True).execute()
+    assert database.read(CLEAN_TABLE).first().city == longest
+    assert reasons(database) == [("9" * 50, "Missing required field")]
+
+    def insert(**changes):
+        names = dict.fromkeys(["first_name", "last_name", "full_name", "email"], "'x'")
+        values = {"employee_id": "8", "hire_date": "'2020-01-01'", **names, **changes}
+        columns = ", ".join(f'"{name}"' for name in values)
+        row = ", ".join(values.values())
+        database.transact(f"INSERT INTO employees_clean ({columns}) VALUES ({row})")
+
+    for refusal, changes in [
+        ("duplicate key", {"employee_id": "7"}),
+        ("duplicate key", {"email": "'ines.halvort@firm.example'"}),
+        ("NULL value", {"hire_date": "NULL"}),
+        ("check constraint", {"state": "'XNX'"}),
+    ]:
+        with pytest.raises(Py4JJavaError, match=refusal):
+            insert(**changes)
+    insert()
+    added = database.read(CLEAN_TABLE).where("employee_id = 8").first()
+    assert (added.status, added.created_at is None) == ("Active", False)
+
+
+def test_an_upsert_is_what_readers_see_unless_it_fails(spark, tmp_path, monkeypatch):
+    long_ago, wide_id = datetime(2025, 3, 25), 2**40
+    typed = {"hire_date": date(2020, 1, 15), "birth_date": None, "salary": Decimal(100)}
+    stamps = {"created_at": long_ago, "updated_at": long_ago, "manager_id": wide_id}
+    stored = [record(employee_id=each, **typed, **stamps) for each in (7, wide_id)]
+    raw = [record(row_seq=n, employee_id=each) for n, each in enumerate(["7", "8", "x"])]
+    data_dir = awkward_tables.write(tmp_path, roster_stored=stored, roster_raw=raw)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    create_tables(spark, data_dir, warehouse.location)
+    warehouse.publish_views()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="bad disk"):
+        broken = F.raise_error("bad disk").cast("string")
+        patch.setattr(merge, "upsert", lambda rows, *_: rows.withColumn("city", broken))
+        upsert_roster(spark, data_dir, warehouse.location)
+    assert (clean_ids(warehouse), reasons(warehouse)) == ([7, wide_id], [])
+
+    upsert_roster(spark, data_dir, warehouse.location)
+    merged = warehouse.read(CLEAN_TABLE).select("employee_id", "salary", "created_at", "updated_at")
+    assert sorted(merged.collect()) == [
+        (7, 75_000, long_ago, RUN_AT),
+        (8, 75_000, RUN_AT, RUN_AT),
+        (wide_id, 100, long_ago, long_ago),
+    ]
+    assert warehouse.view("dept_summary").first().headcount == 3
+    assert reasons(warehouse) == [("x", "Unreadable id")]
+    again = upsert_roster(spark, data_dir, warehouse.location)
+    assert sorted(row.outcome for row in again.collect()) == ["absent", "unchanged", "unchanged"]
+
+
 def test_rows_that_a_retried_task_inserted_twice_are_not_published(spark, raw, monkeypatch):
     write, doubled = Database._write, set()
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from musterbook.operators.similarity import _close_texts
@@ -12,6 +13,8 @@ from musterbook.plans import (
     dirty_data,
     estimates,
     files,
+    identities,
+    loads,
     organisation,
     quality,
     reports,
@@ -30,6 +33,33 @@ def test_cleaning_scans_once_and_thins_repeats_before_its_one_shuffle(spark, sma
     assert re.search("WindowGroupLimit.*Partial", plan.partition("Exchange ")[2])
 
 
+@pytest.mark.parametrize(
+    ("job", "scans", "most_shuffles"),
+    [
+        (loads.load_clean_table, 1, 1),
+        (loads.gated_load, 2, 5),
+        (files.file_header_audit, 1, 5),
+        (estimates.audit_sample, 2, 4),
+        (reports.salary_outliers, 3, 7),
+        (identities.similar_people, 1, 24),
+    ],
+)
+def test_passes_over_the_input_and_shuffles_of_all_steps_together(
+    spark, small_dir, monkeypatch, job, scans, most_shuffles
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(self, *arguments, **options):
+        plans.append(plan_of(self._df))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan_of(job(spark, small_dir)))
+    assert sum(plan.count(small_dir) for plan in plans) == scans
+    assert sum(map(shuffles, plans)) <= most_shuffles
+
+
 def test_a_check_reads_only_the_columns_that_it_needs(spark, small_dir):
     scan = plan_of(checks.check_primary_key(spark, small_dir)).partition("FileScan")[2]
     assert "email" in scan

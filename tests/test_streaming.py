@@ -1,16 +1,21 @@
 """Streams give the same result after a crash, a restart, or other batch boundaries."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from musterbook.operators.feed import interpret
 from musterbook.operators.sessions import merge_spans, revise_sessions, spans_of
-from musterbook.schemas import CHANGE_SCHEMA, MissingColumnsError
+from musterbook.schemas import CHANGE_SCHEMA, DROPPED_FILE_SCHEMA, RAW_COLUMNS, MissingColumnsError
 from musterbook.streaming import feed, feed_sql, intake, intake_sql
 from musterbook.streaming.arrivals import read_arrivals
 from musterbook.streaming.job import STATE_ON_DISK
+from musterbook.streaming.keyed import KeyedTable
 from tests import awkward_tables
 from tests.support import assert_matches_sql, export, record, rows_in, settings, table
 
@@ -35,9 +40,10 @@ def deliver(job, rows, folder):
 
 @pytest.mark.parametrize(("kind", "job", "sql"), JOBS, ids=[job.__name__ for _, job, _ in JOBS])
 def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, kind, job, sql
+    spark, tmp_path, monkeypatch, kind, job, sql
 ):
     write_batch, written = kind.write_batch, []
+    data_dir = awkward_tables.write_in_parts(tmp_path, files=3, **awkward_tables.build())
 
     def write_and_crash_once(self, batch, batch_id):
         write_batch(self, batch, batch_id)
@@ -47,9 +53,9 @@ def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(
 
     monkeypatch.setattr(kind, "write_batch", write_and_crash_once)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        job(spark, awkward_dir, str(tmp_path))
-    job(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), sql, awkward_dir)
+        job(spark, data_dir, str(tmp_path))
+    job(spark, data_dir, str(tmp_path))
+    assert_matches_sql(job(spark, data_dir, str(tmp_path)), sql, data_dir)
     assert written == [0, 1, 1, 2]
 
 
@@ -62,7 +68,65 @@ def test_a_folder_is_streamed_in_place_with_the_state_store_of_a_cluster(
         summary = feed.stream_dept_summary(spark, data_dir, str(out_dir))
     assert_matches_sql(summary, feed_sql.STREAM_DEPT_SUMMARY, data_dir)
     assert list(out_dir.glob("checkpoint/state/**/*.changelog"))
-    assert not (out_dir / "inbox").exists()
+
+
+def messages(spark, ids, at, salary):
+    rows = [(n, n % 1000, "upsert", at, at, "Clerk", f"D{n % 3}", salary) for n in ids]
+    return table(spark, rows, CHANGE_SCHEMA)
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows"),
+    [
+        (feed.JobFields, 1000),
+        (feed.PayAlerts, 1010),
+        (feed.DepartmentFigures, 3),
+        (feed.EditSessions, 1010),
+    ],
+)
+def test_a_small_batch_opens_and_rewrites_only_the_buckets_that_it_touches(
+    spark, tmp_path, monkeypatch, kind, rows
+):
+    monkeypatch.setattr(feed, "KeyedTable", partial(KeyedTable, buckets=64, compact_every=1))
+    stored = interpret(messages(spark, range(1000), NOON - timedelta(days=1), "100"))
+    source = stored.withColumnRenamed("changed_at", "updated_at")
+    job = kind(source if kind in (feed.JobFields, feed.PayAlerts) else spark, str(tmp_path / "out"))
+    deliver(job, messages(spark, range(1000), NOON, "200"), tmp_path / "arrivals")
+
+    opened, read = set(), DataFrameReader.parquet
+
+    def read_and_note(self, *paths):
+        opened.update(path for path in paths if "/snapshots/" in path)
+        return read(self, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_note)
+    later = NOON + timedelta(hours=2)
+    deliver(job, messages(spark, range(1000, 1010), later, "300"), tmp_path / "arrivals")
+    assert all("/bucket=" in path for path in opened)
+    assert 0 < max(Counter(map(os.path.dirname, opened)).values()) <= 10
+    assert 0 < len(list(tmp_path.glob("out/*/snapshots/write-*2/*/bucket=*"))) <= 10
+    assert job.result().count() == rows
+
+
+def test_a_flood_of_redeliveries_leaves_one_state_row_per_message(spark, tmp_path):
+    job = feed.MessageLog(spark)
+    for ids in ([1, 2, *[3] * 500], [*[3] * 500, 4]):
+        messages(spark, ids, NOON, "100").write.parquet(str(tmp_path), mode="append")
+        query = job.start(read_arrivals(spark, str(tmp_path), CHANGE_SCHEMA), availableNow=True)
+        query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [4]
+    assert sorted(row.change_id for row in job.result().collect()) == [1, 2, 3, 4]
+
+
+def test_arriving_files_end_up_staged_quarantined_or_set_aside(spark, tmp_path):
+    lines = [RAW_COLUMNS, ["1", "Ann", "Lind", "ann@firm.example", "2020-01-01"], ["2", "Bo"]]
+    files = [(1, "a.csv", NOON, "\n".join(map(",".join, lines))), (2, "b.csv", NOON, "badge\n7")]
+    job = intake.FileIntake(spark, NOON.date())
+    deliver(job, table(spark, files, DROPPED_FILE_SCHEMA), tmp_path)
+    assert [row[:4] for row in job.staged.read().collect()] == [(1, 1, "1", "Ann")]
+    [entry] = job.quarantined.read().collect()
+    assert entry[:4] == (1, 2, "2", "Missing required field")
+    assert job.unreadable.read().select("file_id", "csv_text").collect() == [(2, "badge\n7")]
 
 
 def test_an_earlier_row_that_arrives_late_moves_its_id_to_the_rejects(spark, tmp_path):
