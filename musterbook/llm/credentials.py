@@ -46,12 +46,13 @@ PATTERNS = (
     ),
     Pattern("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong_if=""),
     Pattern("hex", SECRET, "[0-9a-f]{24,}", strong_if=""),
-    Pattern("passphrase", SECRET, f"{_NAME_START}(?:pwd|pass|passphrase|pin|auth){_IS}{_BARE}{{4,}}"),
+    Pattern("passphrase", SECRET, f"{_NAME_START}(?:pwd|pass(?:phrase)?|pin){_IS}{_BARE}{{4,}}"),
+    # Twenty or more characters that mix digits and both cases, unless they are part of a URL.
     Pattern(
         "opaque",
         SECRET,
-        f"(?<!{_OPAQUE})(?={_OPAQUE}{{20}})"
-        f"(?={_OPAQUE}*[0-9])(?={_OPAQUE}*[a-z])(?={_OPAQUE}*[A-Z])(?<![.:]){_OPAQUE}+=?=?",
+        rf"(?<!{_OPAQUE})(?={_OPAQUE}{{20}})(?!//)(?<!://\S{{0,300}})"
+        f"(?={_OPAQUE}*[0-9])(?={_OPAQUE}*[a-z])(?={_OPAQUE}*[A-Z]){_OPAQUE}+=?=?",
     ),
     Pattern("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"),
     Pattern(
@@ -90,13 +91,13 @@ def _matches(pattern: Pattern, found: Column) -> Column:
 
 def _parts(docs: DataFrame) -> DataFrame:
     """Every match of every pattern, with its place and the number of its ``scope``."""
-    found = (F.regexp_extract_all("text", F.lit(each.regex), 0).alias(each.kind) for each in PATTERNS)
+    found = {each.kind: F.regexp_extract_all("text", F.lit(each.regex), 0) for each in PATTERNS}
     matches = F.concat(*(_matches(each, F.col(each.kind)) for each in PATTERNS))
     so_far = Window.partitionBy("doc_id", "pattern").orderBy("number")
     in_text = Window.partitionBy("doc_id").orderBy("start")
     return (
         docs.where(F.col("text").rlike(_WORTH_A_LOOK))
-        .select("doc_id", "text", *found)
+        .withColumns(found)
         .select("doc_id", F.posexplode(matches).alias("number", "match"))
         .select("doc_id", "number", "match.*")
         .repartition("doc_id")

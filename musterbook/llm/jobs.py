@@ -68,6 +68,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence of each document, from its most certain notice, and where its notices are."""
     docs = read_table(spark, data_dir, "documents")
     ranked = f"struct(n.family != '{UNKNOWN}', n.probability, -n.start, n AS notice)"
+    spans = "transform(notices, n -> concat_ws(':', n.family, n.start, n.end))"
     return (
         find_licences(docs, train_licence_model(docs))
         .withColumn("best", F.expr(f"array_max(transform(notices, n -> {ranked})).notice"))
@@ -78,7 +79,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
             "best.probability",
             "best.similarity",
             "bigint(size(notices)) AS n_notices",
-            "concat_ws(',', transform(notices, n -> concat_ws(':', n.family, n.start, n.end))) spans",
+            f"array_join({spans}, ',') AS spans",
         )
     )
 

@@ -12,7 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ _UNKNOWN_SHIFTS = np.linspace(-3, 3, 25)
 # Short lines that stop in mid-sentence were wrapped, and belong with the line that follows.
 _PARAGRAPH = re.compile(r"(?:[^\n]{1,100}+(?:(?<=[\w,;])|(?<=[\w,;]\r))\n)*[^\n]+")
 # Corpus paragraphs with such words may be notices, so they are not learned as prose.
-_LEGAL_WORDS = re.compile(r"(?i)licen[cs]|copyright|©|under (the )?[A-Z]{2}")
+_LEGAL_WORDS = re.compile(r"(?i:licen[cs]|copyright)|©|under (the )?[A-Z]{2}")
 
 
 def _ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -126,6 +126,16 @@ def _variants(licences: Sequence[Licence], chance: random.Random) -> Iterator[tu
             yield family, damaged(chance.choice(frames)).replace("{}", name)
 
 
+def _stray_phrases(licences: Sequence[Licence], chance: random.Random) -> Iterator[tuple[str, str]]:
+    """Texts with a word of a name here and two of a frame there, which make no notice."""
+    names = [word for each in licences for name in each.names for word in name.split()]
+    pairs = [" ".join(pair) for frame in FRAMES for pair in pairwise(frame.split())]
+    for _ in range(3 * _VARIANTS_PER_CLASS):
+        text = f"the {chance.choice(names)} something {chance.choice(pairs)}"
+        if not _LEGAL_WORDS.search(text):
+            yield NONE, text
+
+
 def train_licence_model(
     docs: DataFrame, licences: Sequence[Licence] = LICENCES, *, max_paragraphs: int = 2_000
 ) -> LicenceModel:
@@ -138,7 +148,7 @@ def train_licence_model(
     classes = (NONE, UNKNOWN, *dict.fromkeys(each.family for each in licences))
     nothing = [np.array([], np.int32)] * _VARIANTS_PER_CLASS
     prose = _prose(documents(docs), templates, max_paragraphs) + nothing
-    families, texts = zip(*_variants(licences, chance))
+    families, texts = zip(*_variants(licences, chance), *_stray_phrases(licences, chance))
     notices = [
         np.union1d(features, chance.choice(prose)) if chance.random() < 0.5 else features
         for features, _ in templates.features(texts).examples()

@@ -167,7 +167,8 @@ def _term_spans(text: str, masked: list[Span], revealing: list[dict], keep: int)
     spans = []
     for start, end, term in zip(*(each[found].tolist() for each in (starts, ends, words.hashes))):
         shortens = term not in unsafe and end - start > keep
-        spans.append(Span(start, end, TERM, f"{text[start : start + keep]}*" if shortens else REMOVED))
+        replacement = f"{text[start : start + keep]}*" if shortens else REMOVED
+        spans.append(Span(start, end, TERM, replacement))
     return spans
 
 

@@ -139,9 +139,8 @@ def _propose(design: DataFrame, cost: float) -> DataFrame:
 def _certify(holdout: DataFrame, proposals: DataFrame, strata: int, risk: Risk) -> DataFrame:
     """Per stratum, the ``steps`` of its most useful certified rung and that rung's ``p_value``."""
     shifts = F.transform_values("proposed", lambda rule, step: F.col("first_steps")[rule] - step)
-    rungs = look_up(holdout, proposals, "stratum", right_rows=strata, spread_by="doc_id").withColumn(
-        "rung", F.array_min(F.map_values(shifts))
-    )
+    placed = look_up(holdout, proposals, "stratum", right_rows=strata, spread_by="doc_id")
+    rungs = placed.withColumn("rung", F.array_min(F.map_values(shifts)))
     moved = F.transform_values(
         "proposed", lambda _, step: F.least(step + F.col("best.rung"), F.lit(STEPS))
     )

@@ -93,12 +93,13 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 
 
 def _entries(examples: DataFrame) -> DataFrame:
-    """One row for each distinct word or stem of each example."""
+    """Two rows for each distinct word of each example: the word and its stem."""
 
     def read(batch: pa.RecordBatch) -> Columns:
         words = Words(texts_of(batch), LETTERS)
         both = np.column_stack([words.hashes, words.stems(STEM_LENGTH)])
-        entries = [distinct(both[words.of(row)].ravel()) for row in range(batch.num_rows)]
+        each = (both[words.of(row)] for row in range(batch.num_rows))
+        entries = [own[np.unique(own[:, 0], return_index=True)[1]].ravel() for own in each]
         return {"doc_id": batch["doc_id"], "label": batch["label"], "entries": entries}
 
     listed = map_slices(examples, read, "doc_id long, label int, entries array<long>")
@@ -135,7 +136,7 @@ def _learn_insults(examples: DataFrame, scratch: Scratch) -> dict[int, float]:
     nominated = (
         look_up(in_toxic, likely, "entry", right_rows=likely.count(), spread_by="doc_id")
         .dropna(subset="strength")
-        .withColumn("rank", F.row_number().over(best_first))
+        .withColumn("rank", F.dense_rank().over(best_first))
         .where(F.col("rank") <= _NOMINATIONS)
     )
     return dict(nominated.select("entry", "strength").distinct().collect())
@@ -193,5 +194,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = _probability((findings * shared.value.coefficients).sum(axis=1))
         return {"doc_id": batch["doc_id"], "score": scores, "clauses": clauses}
 
-    clause = "struct<start: long, end: long, weight: double>"
-    return map_slices(documents(docs), predict, f"doc_id long, score double, clauses array<{clause}>")
+    clauses = "clauses array<struct<start: long, end: long, weight: double>>"
+    return map_slices(documents(docs), predict, f"doc_id long, score double, {clauses}")
