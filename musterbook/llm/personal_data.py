@@ -10,6 +10,7 @@ stem if the stem cannot, and is removed otherwise.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,16 @@ from pyspark.sql import functions as F
 from musterbook.llm.corpus import documents, one_row_per_id, only, without
 from musterbook.llm.identifiers import ANY_CANDIDATE, Span, find_identifiers, rewrite
 from musterbook.llm.lookup import broadcast_sieve
-from musterbook.llm.tasks import Columns, map_slices, run_bounds, texts_of
+from musterbook.llm.tasks import (
+    Batches,
+    Columns,
+    in_lots,
+    map_partitions,
+    map_slices,
+    run_bounds,
+    slices,
+    texts_of,
+)
 from musterbook.llm.words import Words
 from musterbook.operators.skew import skew_join
 from musterbook.workspace import Scratch, materialise
@@ -107,23 +117,42 @@ def _co_occurrences(contexts: DataFrame, min_texts: int) -> DataFrame:
 
 
 def _document_counts(docs: DataFrame, pairs: DataFrame, stem_length: int) -> DataFrame:
-    """In how many ``docs`` of the whole corpus each term or stem of the pairs occurs."""
+    """In how many of ``docs`` each term or stem of the pairs occurs."""
     sieve = broadcast_sieve(pairs.select(F.explode(F.array("term", "stem"))))
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def once_per_document(batch: pa.RecordBatch) -> np.ndarray:
         words = Words(texts_of(batch))
         hashes = np.concatenate([words.hashes, words.stems(stem_length)])
         passed = sieve.value.passing(hashes)
         hashes, rows = hashes[passed], np.tile(words.rows, 2)[passed]
         in_document = hashes + rows
         order = np.argsort(in_document)
-        once_each = hashes[order[run_bounds(in_document[order])[:-1]]]
-        return dict(zip(("hash", "docs"), np.unique(once_each, return_counts=True)))
+        return hashes[order[run_bounds(in_document[order])[:-1]]]
 
-    counted = map_slices(docs.select("text"), count, "hash long, docs long")
+    def count(batches: Batches) -> Iterator[Columns]:
+        for found in map(np.concatenate, in_lots(map(once_per_document, slices(batches)))):
+            yield dict(zip(("hash", "docs"), np.unique(found, return_counts=True)))
+
+    counted = map_partitions(docs.select("text"), count, "hash long, docs long")
     return counted.groupBy("hash").agg(F.sum("docs").alias("docs"))
 
 
+def _risky(pairs: DataFrame, counts: DataFrame, total: int, max_share: float) -> DataFrame:
+    """The pairs whose term discloses too much at these ``counts``, and if its ``stem_is_safe``."""
+    for key in ("term", "stem"):
+        spread = F.xxhash64("entity", "term")
+        pairs = skew_join(pairs, counts.toDF(key, f"{key}_docs"), key, spread_by=spread)
+    limit = max_share * F.log(total / F.col("entity_docs"))
+    disclosed = F.log(total / F.col("entity_docs") * (F.col("joint_docs") / F.col("term_docs")))
+    # The most that the stem could disclose: if it were near the entity wherever it can be.
+    by_stem = F.log(total / F.greatest("entity_docs", "stem_docs"))
+    return (
+        pairs.where((disclosed >= limit) & (limit > 0))
+        .withColumn("stem_is_safe", by_stem < limit)
+        .drop("term_docs", "stem_docs")
+    )
+
+
 def _revealing_terms(
     docs: DataFrame, holders: DataFrame, disclosure: Disclosure, scratch: Scratch
 ) -> DataFrame:
@@ -135,20 +164,17 @@ def _revealing_terms(
         .where(F.col("entity_docs") >= disclosure.min_texts)
     )
     contexts = scratch.materialise(skew_join(mentions, recurring, "entity", spread_by="doc_id"))
-    pairs = scratch.materialise(_co_occurrences(contexts, disclosure.min_texts))
-    counts = scratch.materialise(_document_counts(docs, pairs, disclosure.stem_length))
-    for key in ("term", "stem"):
-        spread = F.xxhash64("entity", "term")
-        pairs = skew_join(pairs, counts.toDF(key, f"{key}_docs"), key, spread_by=spread)
+    risky = scratch.materialise(_co_occurrences(contexts, disclosure.min_texts))
+    total = docs.count()
+    # The more documents have a term, the less it discloses. Most terms are thus cleared by the
+    # holders alone, and only the rest need to be counted in the whole corpus.
+    for counted in (holders, docs):
+        if risky.isEmpty():
+            risky = risky.withColumn("stem_is_safe", F.lit(True))
+            break
+        counts = scratch.materialise(_document_counts(counted, risky, disclosure.stem_length))
+        risky = scratch.materialise(_risky(risky, counts, total, disclosure.max_share))
 
-    total = F.lit(float(docs.count()))
-    limit = disclosure.max_share * F.log(total / F.col("entity_docs"))
-    disclosed = F.log(total / F.col("entity_docs") * (F.col("joint_docs") / F.col("term_docs")))
-    # The most that the stem could disclose: if it were near the entity wherever it can be.
-    by_stem = F.log(total / F.greatest("entity_docs", "stem_docs"))
-    risky = pairs.where((disclosed >= limit) & (limit > 0)).select(
-        "entity", "term", (by_stem < limit).alias("stem_is_safe")
-    )
     near = contexts.select("doc_id", "entity", F.explode("terms").alias("term"))
     return (
         skew_join(near, risky, ["entity", "term"], spread_by="doc_id", may_broadcast=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -86,6 +86,11 @@ def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch
             yield batch.slice(start, end - start)
 
 
+def in_lots(results: Iterator[np.ndarray], size: int = 128) -> Iterator[list[np.ndarray]]:
+    """The results of ``size`` slices at a time, to be combined before they leave the task."""
+    return iter(lambda: list(islice(results, size)), [])
+
+
 def groups(batches: Batches, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """The groups of a partition that is sorted by the integer columns ``keys``, one at a time."""
 
