@@ -4,13 +4,15 @@ Rare word n-grams of the items are the seeds. A join on them names the passages
 closer look, and Smith-Waterman alignment scores each of those against its item.
 
 A seed is rare if its words, at their frequencies in the whole corpus, would seldom line up by
-chance. Counting the n-gram itself would hide the worst leaks, those that were copied most often.
+chance, and if few other items have it. Counting the n-gram itself in the corpus would hide the
+worst leaks, those that were copied most often.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,9 +93,11 @@ def _seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame
     surprise = F.log2(F.lit(total + 1) / (F.coalesce("uses", F.lit(0)) + 1))
     in_seed = in_item.orderBy("place").rowsBetween(0, matching.seed_words - 1)
     spread = F.xxhash64("item", "place")
+    add = partial(skew_join, spread_by=spread, how="left", may_broadcast=False)
+    sharing = items.select(F.explode(F.array_distinct("ngrams")).alias("seed")).groupBy("seed")
     return (
-        skew_join(words, counts, "word", spread_by=spread, how="left", may_broadcast=False)
-        .withColumn("bits", F.sum(surprise).over(in_seed))
+        add(add(words, counts, "word"), sharing.agg(F.count("*").alias("sharers")), "seed")
+        .withColumn("bits", F.sum(surprise).over(in_seed) - F.log2("sharers"))
         .dropna(subset="seed")
         .withColumn("rarer", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
         .where((F.col("bits") >= matching.seed_bits) | (F.col("rarer") <= 0.5))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # A sieve has between 8 KB and 32 MB, whatever it holds.
 _FEWEST_CELLS, _MOST_CELLS = 1 << 10, 1 << 22
-_FIELDS = (46, 52, 58)
+_CELLS_PER_HASH = 8
+_FIELDS = (34, 40, 46, 52, 58)
 _SCREEN_BITS = 18
 
 
@@ -35,7 +36,8 @@ class Sieve:
 
 def broadcast_sieve(hashes: DataFrame) -> Broadcast[Sieve]:
     """Build a sieve from a table of one column of hashes, which is read twice."""
-    size = min(max(1 << hashes.count().bit_length(), _FEWEST_CELLS), _MOST_CELLS)
+    wanted = 1 << (_CELLS_PER_HASH * hashes.count()).bit_length()
+    size = min(max(wanted, _FEWEST_CELLS), _MOST_CELLS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {field}) & 63))" for field in _FIELDS)
     filled = (
         hashes.toDF("hash")

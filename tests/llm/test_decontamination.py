@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from musterbook.llm.alignment import GAP, MATCH, MISMATCH, align
-from musterbook.llm.decontamination import contamination
+from musterbook.llm.decontamination import aligned_passages, contamination
 from tests.llm.support import corpus, prose, words
 from tests.support import by_key, table
 
@@ -73,3 +73,11 @@ def test_copies_excerpts_and_stock_phrases(spark):
     assert texts[0][rows[0].start : rows[0].end] == shouted
     assert [(rows[n].item_id, rows[n].n_items) for n in range(3)] == [(0, 1), (2, 1), (0, 2)]
     assert [rows[n].contaminated for n in range(3, len(texts))] == [False] * 30 + [True] * 60
+
+
+def test_a_template_that_many_items_share_is_no_seed(spark):
+    template = words(5, 0)
+    items = [template + words(20, n) for n in range(1, 200)]
+    docs = corpus(spark, [f"{prose(2_000, -1_000)} {' '.join(template)}", " ".join(items[7])])
+    found = aligned_passages(docs, benchmark(spark, items))
+    assert [(row.doc_id, row.item_id, row.score) for row in found.collect()] == [(1, 7, 1)]
