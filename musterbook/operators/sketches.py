@@ -17,8 +17,8 @@ from musterbook.schemas import MONEY
 _HLL_BITS = 14
 # With this many counters a frequent-items sketch is off by less than 1/4,000 of the rows.
 _TRACKED_VALUES = 10_000
-# Quantiles are within 1/1,000 of their rank.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size gives quantiles within about 1/1,000 of their rank.
+_QUANTILE_SIZE = 3_000
 _MERGERS = 256
 
 
@@ -68,13 +68,20 @@ def rolling_distinct(frame: DataFrame, day: str, value: str, window_days: int) -
 
 
 def money_quantiles(frame: DataFrame, key: str, amount: str, percents: Sequence[int]) -> DataFrame:
-    """Per ``key`` and ``pct``: the exact ``value_count`` and an amount that is near that rank."""
+    """Per ``key`` and ``pct``: the exact ``value_count`` and an amount that is near that rank.
+
+    The sketch makes random choices, so estimates for large groups vary a little between runs.
+    """
     cents = (F.col(amount) * 100).cast("bigint")
-    estimates = F.percentile_approx(cents, [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint(cents, _QUANTILE_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit([pct / 100 for pct in percents]))
     return (
-        frame.groupBy(key)
-        .agg(F.count(amount).alias("value_count"), estimates.alias("cents"))
-        .where("value_count > 0")
+        frame.where(F.isnotnull(amount))
+        .groupBy(key, _merger())
+        .agg(F.count("*").alias("value_count"), sketch.alias("sketch"))
+        .groupBy(key)
+        .agg(F.sum("value_count").alias("value_count"), estimates.alias("cents"))
         .withColumn("pct", F.lit(list(percents)))
         .select(key, "value_count", F.inline(F.arrays_zip("pct", "cents")))
         .withColumn("estimate", (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY))
