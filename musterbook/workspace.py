@@ -99,6 +99,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/musterbook/{purpose}-{uuid.uuid4().hex}"
 
 
+def shared_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a small file on shared storage until the application ends, and return its URI."""
+    folder = Folder(spark, new_folder(spark, "file"))
+    path = folder.write(name, content)
+    folder._remove_at_exit()
+    return folder._hadoop_path(path).toUri().toString()
+
+
 def _store(frame: DataFrame) -> tuple[DataFrame, Folder]:
     spark = frame.sparkSession
     folder = Folder(spark, new_folder(spark, "step"))
