@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.llm import credentials, identifiers
 from musterbook.llm.decontamination import contamination
 from musterbook.llm.language import identify_languages, train_language_model
+from musterbook.llm.licence_templates import PROPRIETARY
 from musterbook.llm.licences import NONE, UNKNOWN, find_licences, train_licence_model
 from musterbook.llm.near_copies import near_copy_classes
 from musterbook.llm.packing import pack_documents
@@ -65,9 +66,14 @@ def _span_report(docs: DataFrame, found: DataFrame, kinds: Sequence[str]) -> Dat
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence of each document, from its most certain notice, and where its notices are."""
+    """The licence of each document, and where its notices are.
+
+    A known family goes before an unknown one, and a licence before a bare reservation of rights,
+    which many licensed works carry too. Then the most certain notice counts, and then the first.
+    """
     docs = read_table(spark, data_dir, "documents")
-    ranked = f"struct(n.family != '{UNKNOWN}', n.probability, -n.start, n AS notice)"
+    is_telling = f"n.family != '{UNKNOWN}', n.family != '{PROPRIETARY}'"
+    ranked = f"struct({is_telling}, n.probability, -n.start, n AS notice)"
     spans = "transform(notices, n -> concat_ws(':', n.family, n.start, n.end))"
     return (
         find_licences(docs, train_licence_model(docs))

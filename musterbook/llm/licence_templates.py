@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+PROPRIETARY = "proprietary"
+
 
 class Licence(NamedTuple):
     """``names`` are what a notice calls the licence; ``passages`` are its own standard wording."""
@@ -23,7 +25,8 @@ def _gnu(family: str, title: str, *versions: str) -> list[Licence]:
     licences = [Licence(family, None, (name, f"GNU {family}", family), (grant,))]
     for version in versions:
         short = version.removesuffix(".0")
-        names = (f"{name}, version {short}", f"{name} v{short}", f"{family}v{short}")
+        names = (f"{name}, version {short}", f"{name} v{short}")
+        names += (f"{family}v{short}", f"{family}-{short}")
         passage = f"{grant}, either version {short} of the License"
         identifier = f"{family}-{version}"
         licences.append(Licence(family, identifier, (*names, identifier), (passage,)))
@@ -104,9 +107,9 @@ LICENCES = (
         ("Unlicense",),
         ("This is free and unencumbered software released into the public domain",),
     ),
-    Licence("public-domain", None, (), ("This work is dedicated to the public domain",)),
+    Licence("public-domain", None, ("public domain",), ("is dedicated to the public domain",)),
     Licence(
-        "proprietary",
+        PROPRIETARY,
         None,
         (),
         (

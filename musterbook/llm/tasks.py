@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, islice, pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from musterbook.workspace import Folder, new_folder
+from musterbook.workspace import shared_file
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
@@ -40,8 +41,8 @@ def _supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, new_folder(spark, "code"))
-        spark.sparkContext.addPyFile(folder.write("musterbook-tasks.zip", content.getvalue()))
+        name = f"musterbook-{uuid.uuid4().hex}.zip"
+        spark.sparkContext.addPyFile(shared_file(spark, name, content.getvalue()))
     _supplied.add(spark.sparkContext)
 
 
