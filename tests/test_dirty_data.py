@@ -88,7 +88,10 @@ def test_one_hire_date_in_twenty_moves_ahead(beside_input):
 
 
 def test_each_name_gets_its_own_casing(beside_input):
-    forms = {"lower": str.lower, "upper": str.upper, "proper": str.capitalize, "same": str}
+    def proper(name):
+        return name[:1].upper() + name[1:].lower()
+
+    forms = {"lower": str.lower, "upper": str.upper, "proper": proper, "same": str}
     pairs = beside_input(dirty_data.noise_case)
     for stored, made in pairs:
         assert made.noisy_first_name == forms[made.first_form](stored["first_name"])
