@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.bin_plan import Filling, plan_bins
 from musterbook.llm.corpus import documents
-from musterbook.llm.tasks import Columns, map_slices, texts_of
-from musterbook.llm.tokens import ID_TYPE, encoder_for
+from musterbook.llm.tasks import Batches, Columns, map_partitions, slices, texts_of
+from musterbook.llm.tokens import ID_TYPE, Encoder
 from musterbook.workspace import materialise
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -50,21 +50,22 @@ def _pieces(docs: DataFrame, tokenisation: Tokenisation, with_ids: bool) -> Data
     definition = docs.sparkSession.sparkContext.broadcast(tokenisation.definition())
     capacity, ending = tokenisation.capacity, np.array([tokenisation.end_id], ID_TYPE)
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = encoder_for(definition.value).encode(texts_of(batch))
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
+    def pieces(batch: pa.RecordBatch, encoder: Encoder) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts_of(batch))):
             ids = np.concatenate([text_ids, ending])
             ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
             for piece, (start, end) in enumerate(pairwise([0, *ends])):
                 yield doc_id, piece, start, end - start, zlib.crc32(ids[start:end]), ids[start:end]
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
-        columns = dict(zip(names, zip(*pieces(batch))))
-        return columns | {"ids": [ids.view(np.int32) for ids in columns["ids"]]}
+    def cut(batches: Batches) -> Iterator[Columns]:
+        names, encoder = ("doc_id", "piece", "start", "length", "ids_crc32", "ids"), None
+        for batch in slices(batches):
+            encoder = encoder or Encoder(definition.value)
+            columns = dict(zip(names, zip(*pieces(batch, encoder))))
+            yield columns | {"ids": [ids.view(np.int32) for ids in columns["ids"]]}
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return map_slices(docs, cut, f"{schema}, ids array<int>" if with_ids else schema)
+    return map_partitions(docs, cut, f"{schema}, ids array<int>" if with_ids else schema)
 
 
 def _small_table(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:

@@ -59,6 +59,8 @@ def map_partitions(
             batch = pa.RecordBatch.from_pydict(columns, arrow_fields)
             if batch.num_rows:
                 yield batch
+        # Spark reuses the worker for other stages, and Arrow would hold on to its freed memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(as_batches, fields)
 

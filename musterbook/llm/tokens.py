@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +11,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 # About how much memory the words that an encoder remembers may take, and a word's overhead.
-_MEMORY_BYTES, _BYTES_PER_WORD = 96 << 20, 130
+_MEMORY_BYTES, _BYTES_PER_WORD = 48 << 20, 130
 _WORDS_PER_CALL = 512
 
 
@@ -62,9 +61,15 @@ class Encoder:
         self._known.update(zip(words, (ids[a:b] for a, b in pairwise(bounds.tolist()))))
         self._known_bytes += len(ids) + sum(map(len, words)) + _BYTES_PER_WORD * len(words)
 
+    def _make_room(self) -> None:
+        """Common words turn up early, so it is the newest that are forgotten."""
+        while self._known_bytes > _MEMORY_BYTES * 3 // 4:
+            word, ids = self._known.popitem()
+            self._known_bytes -= len(ids) + len(word) + _BYTES_PER_WORD
+
     def _ids_of(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
+            self._make_room()
         new = [word for word in words if word not in self._known]
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
@@ -85,9 +90,3 @@ class Encoder:
         _, offsets, ids = self._ids_of(distinct).take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
         return [np.frombuffer(ids[a:b], ID_TYPE) for a, b in pairwise(bounds.tolist())]
-
-
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """One encoder per worker process, so that later tasks profit from the words it has seen."""
-    return Encoder(definition)

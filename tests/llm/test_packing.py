@@ -35,6 +35,11 @@ def tokenizer(name="byte_bpe_50k.json"):
     return Tokenizer.from_str(definition(name))
 
 
+@cache
+def encoder_for(name):
+    return tokens.Encoder(definition(name))
+
+
 def ids_of(text):
     return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -57,7 +62,7 @@ def loads_of(plan):
 @thorough
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
-    encoded = tokens.encoder_for(definition(name)).encode(texts)
+    encoded = encoder_for(name).encode(texts)
     wanted = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in encoded] == wanted
 
