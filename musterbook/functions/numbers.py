@@ -32,11 +32,6 @@ def has_more_than_an_amount(text: Column) -> Column:
     return text.rlike(r"[^0-9.,$ ]")
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """``value`` moved into the range from ``low`` through ``high``; ``low`` for null."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def total_pay(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts, null if there are none."""
     return F.sum(amount).cast(PAYROLL)

@@ -48,11 +48,6 @@ def _per_session(placed: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions that ``spans`` form. They may overlap or contain one another."""
-    return _per_session(_with_session_start(spans, gap))
-
-
 def revise_sessions(
     sessions: DataFrame, spans: DataFrame, gap: timedelta = SESSION_GAP
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from musterbook.operators.feed import interpret
-from musterbook.operators.sessions import merge_spans, revise_sessions, spans_of
+from musterbook.operators.sessions import revise_sessions, spans_of
 from musterbook.schemas import CHANGE_SCHEMA, DROPPED_FILE_SCHEMA, RAW_COLUMNS, MissingColumnsError
 from musterbook.streaming import feed, feed_sql, intake, intake_sql
 from musterbook.streaming.arrivals import read_arrivals
@@ -166,7 +166,7 @@ def test_a_late_edit_joins_two_sessions_and_leaves_a_third_alone(spark):
     def spans(*minutes):
         return spans_of(table(spark, [(n, 7, "upsert", at(n)) for n in minutes], CHANGE_SCHEMA))
 
-    assert sorted(revise_sessions(merge_spans(spans(0, 60, 91)), spans(30)).collect()) == [
+    assert sorted(revise_sessions(spans(0, 60, 91), spans(30)).collect()) == [
         (7, at(0), at(60), 3, 0, False),
         (7, at(60), at(60), 1, 0, True),
     ]
