@@ -6,6 +6,10 @@
    prefixes until the links that it has verified show that the target recall is met.
 4. Candidates are compared exactly, in tiles of bounded size. A tile returns a count of links and
    one edge per text, so the pairs of a large group of near copies never become rows.
+
+Counting links takes every tile. Classes alone take far fewer: in a crowded node each block meets
+only the blocks beside it, which joins most of the crowd into one *core*. Only the texts that stay
+outside the core are then compared with all others.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +53,9 @@ _BANDS = 20
 # Links at the very threshold that are assumed on top of those seen (the rule of three).
 _ASSUMED_LINKS = 3
 _TILE = ("anchor", "low", "high")
+_EVERY_BLOCK = "sequence(0, blocks - 1)"
+_ADJACENT_BLOCKS = "array_distinct(array(pmod(block - 1, blocks), block, pmod(block + 1, blocks)))"
+_EVERY_TREE = -1
 
 
 @dataclass(frozen=True)
@@ -146,17 +154,30 @@ def _neighbourhoods(tries: DataFrame, depth: int, searched: int | None) -> DataF
     )
 
 
-def _tiles(members: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Deal each neighbourhood into blocks. A tile holds one block, or two to be compared."""
-    fill = F.greatest(F.count("*") / forest.block_texts, F.sum("size") / forest.block_shingles)
-    needed = F.least(F.ceil(fill), F.count("*")).alias("blocks")
+def _blocks_for(texts: Column, shingles: Column, forest: Forest) -> Column:
+    fill = F.greatest(texts / forest.block_texts, shingles / forest.block_shingles)
+    return F.least(F.ceil(fill), texts)
+
+
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "anchor"), blocks)
+
+
+def _in_blocks(members: DataFrame, forest: Forest) -> DataFrame:
+    """Deal each text into a ``block``, of as many ``blocks`` as its neighbourhood needs."""
+    needed = _blocks_for(F.count("*"), F.sum("size"), forest).alias("blocks")
     crowded = members.groupBy("anchor").agg(needed).where("blocks > 1")
     return (
         skew_join(members, crowded, "anchor", spread_by="doc_id", how="left")
         .fillna({"blocks": 1})
-        .join(candidates, "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "anchor"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", _one_of("blocks"))
+    )
+
+
+def _tiles(dealt: DataFrame, meets: str) -> DataFrame:
+    """Send each text to the blocks that it ``meets``. A tile holds one block, or two to compare."""
+    return (
+        dealt.withColumn("other", F.explode(F.expr(meets)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "doc_id", "copies", "trees", "labels", "text")
         .repartition(*_TILE)
@@ -164,6 +185,41 @@ def _tiles(members: DataFrame, candidates: DataFrame, forest: Forest) -> DataFra
     )
 
 
+def _tiles_outside_cores(placed: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
+    """Tiles for all pairs of each crowd but those within its largest ``component``.
+
+    The texts outside that core take the first blocks, and the core meets only those. A text goes
+    by the name of its component, so the links that these tiles give are links between components.
+    """
+    texts, shingles = F.col("core.texts"), F.col("core.shingles")
+    layouts = (
+        placed.groupBy("anchor", "component")
+        .agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"))
+        .groupBy("anchor")
+        .agg(
+            F.max(F.struct("texts", "shingles", "component")).alias("core"),
+            F.sum("texts").alias("texts"),
+            F.sum("shingles").alias("shingles"),
+        )
+        .select(
+            "anchor",
+            F.col("core.component").alias("core"),
+            _blocks_for(texts, shingles, forest).alias("inside"),
+            _blocks_for(F.col("texts") - texts, F.col("shingles") - shingles, forest).alias("rest"),
+        )
+        .where("rest > 0")
+    )
+    in_core, rest = F.col("component") == F.col("core"), F.col("rest")
+    dealt = skew_join(placed, layouts, "anchor", spread_by="doc_id").join(candidates, "doc_id")
+    roles = {
+        "block": F.when(in_core, rest + _one_of("inside")).otherwise(_one_of("rest")),
+        "blocks": F.when(in_core, rest).otherwise(rest + F.col("inside")),
+        "doc_id": F.col("component"),
+        "trees": F.lit(_EVERY_TREE).cast("long"),
+    }
+    return _tiles(dealt.withColumns(roles), _EVERY_BLOCK)
+
+
 def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the lowest node that the edges connect it with."""
     roots = np.arange(count)
@@ -225,26 +281,77 @@ def _new_links(tiles: DataFrame, forest: Forest, depth: int, searched: int | Non
     return map_partitions(tiles, verify, "doc_id long, root long, links long, tally array<long>")
 
 
-def _search(docs: DataFrame, texts: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Rows of a text's ``doc_id``, some of its ``links``, and a ``root`` that they lead to."""
+def _search(
+    tries: DataFrame, candidates: DataFrame, meets: str, forest: Forest, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The links found, and the members of the crowds in which not all blocks have met.
+
+    A row of the first has a text's ``doc_id``, some of its ``links``, and a ``root`` they lead to.
+    """
     tally: Counter[int] = Counter()
-    tries = scratch.materialise(_tries(texts, forest.depth_needed(tally, DIGITS)))
-    wanted = only(docs, tries.select("doc_id").distinct())
-    candidates = scratch.materialise(wanted.join(texts.drop("digest", "size"), "doc_id"))
-    found, depth, searched = None, DIGITS, None
+    found, crowds, depth, searched = [], [], DIGITS, None
     while depth != searched:
-        members = scratch.materialise(_neighbourhoods(tries, depth, searched))
-        tiles = _tiles(members, candidates, forest)
+        members = _in_blocks(scratch.materialise(_neighbourhoods(tries, depth, searched)), forest)
+        tiles = _tiles(members.join(candidates, "doc_id"), meets)
         new = scratch.materialise(_new_links(tiles, forest, depth, searched))
         tally.update(dict(new.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()))
-        found = new if found is None else found.union(new)
+        found.append(new)
+        crowds.append(members.where(f"size({meets}) < blocks").select("anchor", "doc_id", "size"))
         depth, searched = forest.depth_needed(tally, depth), depth
-    scratch.release(tries, candidates)
-    return found
+    return reduce(DataFrame.union, found), reduce(DataFrame.union, crowds).distinct()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("doc_id AS a", "root AS b")
+    return connected_components(edges).withColumnRenamed("node", "doc_id")
+
+
+def _completed(
+    parts: DataFrame, crowds: DataFrame, candidates: DataFrame, forest: Forest, scratch: Scratch
+) -> DataFrame:
+    """The components ``parts``, merged by the links that the search passed over in ``crowds``."""
+    component = F.coalesce("component", "doc_id")
+    placed = crowds.join(parts, "doc_id", "left").withColumn("component", component)
+    placed = scratch.materialise(placed)
+    if placed.isEmpty():
+        return parts
+    tiles = _tiles_outside_cores(placed, candidates, forest)
+    merges = _components(_new_links(tiles, forest, DIGITS, None))
+    names = merges.selectExpr("doc_id AS component", "component AS merged")
+    return (
+        skew_join(parts, names, "component", spread_by="doc_id", how="left")
+        .selectExpr("doc_id", "coalesce(merged, component) AS component")
+        .unionByName(merges)
+        .distinct()
+    )
+
+
+def _per_document(
+    signed: DataFrame, texts: DataFrame, parts: DataFrame, found: DataFrame
+) -> DataFrame:
+    """Hand the class and the links of each text on to all documents that have the text."""
+    degrees = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    lowest = parts.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    shared = (
+        texts.join(degrees, "doc_id", "left")
+        .join(skew_join(parts, lowest, "component", spread_by="doc_id"), "doc_id", "left")
+        .where("copies > 1 OR class_id IS NOT NULL")
+        .selectExpr(
+            "digest",
+            "coalesce(class_id, doc_id) AS class_id",
+            "copies - 1 + coalesce(links, 0) AS n_links",
+        )
+    )
+    each = signed.select("doc_id", "digest")
+    return skew_join(each, shared, "digest", spread_by="doc_id", how="left").selectExpr(
+        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
+    )
 
 
-def near_copy_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Per document: ``doc_id``, ``class_id`` and ``n_links``.
+def near_copy_classes(
+    docs: DataFrame, forest: Forest = Forest(), count_links: bool = True
+) -> DataFrame:
+    """Per document: ``doc_id``, ``class_id`` and, with ``count_links``, ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their shingles reaches the threshold.
     ``n_links`` counts a document's partners, exact copies included. A class is all that chains of
@@ -260,32 +367,22 @@ def near_copy_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
             .groupBy("digest", "size", "labels")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        found = _search(docs, texts, forest, scratch)
-        parts = connected_components(found.selectExpr("doc_id AS a", "root AS b"))
-        degrees = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
-        lowest = parts.groupBy("component").agg(F.min("node").alias("class_id"))
-        classes = skew_join(parts, lowest, "component", spread_by="node")
-        shared = (
-            texts.join(degrees, "doc_id", "left")
-            .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .selectExpr(
-                "digest",
-                "coalesce(class_id, doc_id) AS class_id",
-                "copies - 1 + coalesce(links, 0) AS n_links",
-            )
-            .where("n_links > 0")
-        )
-        each = signed.select("doc_id", "digest")
-        return materialise(
-            skew_join(each, shared, "digest", spread_by="doc_id", how="left").selectExpr(
-                "doc_id",
-                "coalesce(class_id, doc_id) AS class_id",
-                "coalesce(n_links, 0) AS n_links",
-            )
-        )
+        tries = scratch.materialise(_tries(texts, forest.depth_needed(Counter(), DIGITS)))
+        wanted = only(docs, tries.select("doc_id").distinct())
+        candidates = scratch.materialise(wanted.join(texts.drop("digest", "size"), "doc_id"))
+        meets = _EVERY_BLOCK if count_links else _ADJACENT_BLOCKS
+        found, crowds = _search(tries, candidates, meets, forest, scratch)
+        parts = _components(found)
+        if not count_links:
+            parts = _completed(parts, crowds, candidates, forest, scratch)
+        scratch.release(tries, candidates)
+
+        classes = _per_document(signed, texts, parts, found)
+        return materialise(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_copies(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """All columns of the document with the lowest id in each class of near copies."""
     docs = one_row_per_id(docs)
-    return without(docs, near_copy_classes(docs, forest).where("doc_id != class_id"))
+    classes = near_copy_classes(docs, forest, count_links=False)
+    return without(docs, classes.where("doc_id != class_id"))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from musterbook.llm import jobs, jobs_sql
+from musterbook.llm import jobs, jobs_sql, near_copies
 from musterbook.llm.near_copies import Forest, near_copy_classes
 from musterbook.llm.shingles import DIGITS, prefixes, tree_labels
 from musterbook.llm.words import mix
@@ -48,6 +48,29 @@ def test_classes_and_links_are_those_of_all_pairs(spark, forest):
     assert sorted(found.collect()) == by_comparing_all(texts)
 
 
+def test_classes_alone_include_links_between_blocks_that_are_not_adjacent(spark):
+    rng, template = random.Random(2), words(150, 4)
+    core = [edited(template, 1, rng) for _ in range(60)]
+    # Near enough to the core to share its nodes, but linked only to a twin, or to few of the core.
+    apart = [edited(template, rng.randint(3, 4), rng) for _ in range(60)]
+    texts = [*core, *apart, *(f"{text} twin" for text in apart[:40]), *apart[:5], ""]
+    rng.shuffle(texts)
+    found = near_copy_classes(corpus(spark, texts), Forest(block_texts=4), count_links=False)
+    assert sorted(found.collect()) == [row[:2] for row in by_comparing_all(texts)]
+
+
+def test_a_core_travels_only_to_the_texts_outside_it(spark):
+    def rows_sent(outside):
+        texts = spark.range(1_000).selectExpr("id AS doc_id")
+        component = f"IF(doc_id < {outside}, doc_id, 999) AS component"
+        placed = texts.selectExpr("doc_id", "0L AS anchor", "1L AS size", component)
+        candidates = texts.selectExpr("doc_id", "1L AS copies", "array(0L) AS labels", "'' AS text")
+        return near_copies._tiles_outside_cores(placed, candidates, Forest(block_texts=10)).count()
+
+    assert rows_sent(outside=0) == 0
+    assert rows_sent(outside=10) == 990 + 10 * 100
+
+
 def test_the_job_returns_what_its_sql_states(spark, typical_dir):
     assert_matches_sql(jobs.jaccard_join(spark, typical_dir), jobs_sql.JACCARD_JOIN, typical_dir)
 
