@@ -27,6 +27,9 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays made from a slice of this size stay in the processor's cache.
 SLICE_BYTES = 256 << 10
 SLICE_ROWS = 4_096
+# A batch is held several times over, outside the heap, on its way from Spark to Python.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -49,8 +52,14 @@ def _supply_library(spark: SparkSession) -> None:
 def map_partitions(
     frame: DataFrame, transform: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields columns by name, as arrays or lists."""
-    _supply_library(frame.sparkSession)
+    """``mapInArrow`` for a function that yields columns by name, as arrays or lists.
+
+    A session that has not chosen a size for its Arrow batches is given ``BATCH_BYTES``.
+    """
+    spark = frame.sparkSession
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 
@@ -59,8 +68,9 @@ def map_partitions(
             batch = pa.RecordBatch.from_pydict(columns, arrow_fields)
             if batch.num_rows:
                 yield batch
-        # Spark reuses the worker for other stages, and Arrow would hold on to its freed memory.
+        # Spark reuses the worker for other stages, and both allocators hold on to freed memory.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return frame.mapInArrow(as_batches, fields)
 
