@@ -7,6 +7,9 @@
 4. Candidates are compared exactly, in tiles of bounded size. A tile returns a count of links and
    one edge per text, so the pairs of a large group of near copies never become rows.
 
+A node that would fill many tiles is first broken up by the exact bounds of ``crowds``: each clan
+gets a branch of its own, and the texts of a clique are not compared with each other.
+
 Counting links takes every tile. Classes alone take far fewer: in a crowded node each block meets
 only the blocks beside it, which joins most of the crowd into one *core*. Only the texts that stay
 outside the core are then compared with all others.
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.corpus import documents, one_row_per_id, only, without
+from musterbook.llm.crowds import find_clans, find_cliques, shingled
 from musterbook.llm.shingles import (
     DIGIT_BITS,
     DIGITS,
@@ -63,7 +67,8 @@ class Forest:
     """What counts as a link, and how hard to look for one.
 
     ``recall`` is the share of the links between different texts that must be expected to be
-    found. ``block_texts`` and ``block_shingles`` bound one side of a tile and change no result.
+    found. ``block_texts`` and ``block_shingles`` bound one side of a tile, and a node of more than
+    ``crowd_blocks`` blocks is broken up first. These three divide the work and lose no link.
     """
 
     shingle_words: int = 5
@@ -72,6 +77,7 @@ class Forest:
     trees: int = 32
     block_texts: int = 1_000
     block_shingles: int = 250_000
+    crowd_blocks: int = 16
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.trees < 64):
@@ -99,6 +105,10 @@ class Forest:
                 return shorter
         return 1
 
+    def least_depth(self) -> int:
+        """The shortest prefix that a search can come to, whatever links it finds."""
+        return self.depth_needed(Counter(), DIGITS)
+
 
 def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> Columns:
@@ -159,18 +169,67 @@ def _blocks_for(texts: Column, shingles: Column, forest: Forest) -> Column:
     return F.least(F.ceil(fill), texts)
 
 
+def _break_up_crowds(
+    tries: DataFrame, candidates: DataFrame, forest: Forest, count_links: bool, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The trees with a branch for each clan of their largest nodes, and those clans' cliques.
+
+    A text without a clan leaves such a node. Cliques are needed only to count links.
+    """
+    cliques = candidates.selectExpr("doc_id", "doc_id AS root", "0L AS links").limit(0)
+    entries, node = tries.withColumn("node", _prefix(forest.least_depth())), ["tree", "node"]
+    too_large = _blocks_for(F.count("*"), F.sum("size"), forest) > forest.crowd_blocks
+    large = entries.groupBy(node).agg(too_large.alias("crowded")).where("crowded")
+    large = scratch.materialise(large)
+    if large.isEmpty():
+        return tries, cliques
+
+    entries = scratch.materialise(skew_join(entries, large, node, spread_by="doc_id", how="left"))
+    texts = only(candidates, entries.where("crowded").select("doc_id").distinct())
+    sets = scratch.materialise(shingled(texts, forest.shingle_words))
+    clans = find_clans(sets, forest.threshold)
+    if count_links:
+        cliques = find_cliques(sets, clans, forest.threshold, scratch)
+    # Flipping the same bits in all labels of a clan keeps the prefixes that they share.
+    label = "IF(crowded, label ^ xxhash64(clan), label) AS label"
+    apart = scratch.materialise(
+        entries.join(clans, "doc_id", "left")
+        .where("crowded IS NULL OR clan IS NOT NULL")
+        .selectExpr("doc_id", "size", "tree", label)
+    )
+    scratch.release(tries, entries, sets)
+    return apart, cliques
+
+
 def _one_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "anchor"), blocks)
 
 
 def _in_blocks(members: DataFrame, forest: Forest) -> DataFrame:
-    """Deal each text into a ``block``, of as many ``blocks`` as its neighbourhood needs."""
-    needed = _blocks_for(F.count("*"), F.sum("size"), forest).alias("blocks")
-    crowded = members.groupBy("anchor").agg(needed).where("blocks > 1")
+    """Deal each text into a ``block`` of its neighbourhood. It must meet the first ``blocks``.
+
+    Texts that are ``in_core`` need not meet each other. They take the last blocks, and are left
+    out where there are no others.
+    """
+
+    def blocks_of(chosen: Column) -> Column:
+        return _blocks_for(F.count_if(chosen), F.sum(F.col("size") * chosen.cast("int")), forest)
+
+    in_core, rest = F.col("in_core"), F.col("rest")
+    layouts = (
+        members.groupBy("anchor")
+        .agg(blocks_of(in_core).alias("inside"), blocks_of(~in_core).alias("rest"))
+        .where("inside > 0 OR rest > 1")
+    )
+    roles = {
+        "block": F.when(in_core, rest + _one_of("inside")).otherwise(_one_of("rest")),
+        "blocks": F.when(in_core, rest).otherwise(rest + F.col("inside")),
+    }
     return (
-        skew_join(members, crowded, "anchor", spread_by="doc_id", how="left")
-        .fillna({"blocks": 1})
-        .withColumn("block", _one_of("blocks"))
+        skew_join(members, layouts, "anchor", spread_by="doc_id", how="left")
+        .fillna({"inside": 0, "rest": 1})
+        .where(rest > 0)
+        .withColumns(roles)
     )
 
 
@@ -191,33 +250,16 @@ def _tiles_outside_cores(placed: DataFrame, candidates: DataFrame, forest: Fores
     The texts outside that core take the first blocks, and the core meets only those. A text goes
     by the name of its component, so the links that these tiles give are links between components.
     """
-    texts, shingles = F.col("core.texts"), F.col("core.shingles")
-    layouts = (
+    cores = (
         placed.groupBy("anchor", "component")
-        .agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"))
+        .count()
         .groupBy("anchor")
-        .agg(
-            F.max(F.struct("texts", "shingles", "component")).alias("core"),
-            F.sum("texts").alias("texts"),
-            F.sum("shingles").alias("shingles"),
-        )
-        .select(
-            "anchor",
-            F.col("core.component").alias("core"),
-            _blocks_for(texts, shingles, forest).alias("inside"),
-            _blocks_for(F.col("texts") - texts, F.col("shingles") - shingles, forest).alias("rest"),
-        )
-        .where("rest > 0")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("core"))
     )
-    in_core, rest = F.col("component") == F.col("core"), F.col("rest")
-    dealt = skew_join(placed, layouts, "anchor", spread_by="doc_id").join(candidates, "doc_id")
-    roles = {
-        "block": F.when(in_core, rest + _one_of("inside")).otherwise(_one_of("rest")),
-        "blocks": F.when(in_core, rest).otherwise(rest + F.col("inside")),
-        "doc_id": F.col("component"),
-        "trees": F.lit(_EVERY_TREE).cast("long"),
-    }
-    return _tiles(dealt.withColumns(roles), _EVERY_BLOCK)
+    members = skew_join(placed, cores, "anchor", spread_by="doc_id")
+    dealt = _in_blocks(members.withColumn("in_core", F.expr("component = core")), forest)
+    names = {"doc_id": F.col("component"), "trees": F.lit(_EVERY_TREE).cast("long")}
+    return _tiles(dealt.join(candidates, "doc_id").withColumns(names), _EVERY_BLOCK)
 
 
 def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -282,20 +324,27 @@ def _new_links(tiles: DataFrame, forest: Forest, depth: int, searched: int | Non
 
 
 def _search(
-    tries: DataFrame, candidates: DataFrame, meets: str, forest: Forest, scratch: Scratch
+    tries: DataFrame,
+    cliques: DataFrame,
+    candidates: DataFrame,
+    meets: str,
+    forest: Forest,
+    scratch: Scratch,
 ) -> tuple[DataFrame, DataFrame]:
     """The links found, and the members of the crowds in which not all blocks have met.
 
     A row of the first has a text's ``doc_id``, some of its ``links``, and a ``root`` they lead to.
     """
     tally: Counter[int] = Counter()
-    found, crowds, depth, searched = [], [], DIGITS, None
+    found, crowds, depth, searched = [cliques], [], DIGITS, None
+    settled = cliques.selectExpr("doc_id", "true AS in_core")
     while depth != searched:
-        members = _in_blocks(scratch.materialise(_neighbourhoods(tries, depth, searched)), forest)
+        members = _neighbourhoods(tries, depth, searched).join(settled, "doc_id", "left")
+        members = _in_blocks(scratch.materialise(members.fillna({"in_core": False})), forest)
         tiles = _tiles(members.join(candidates, "doc_id"), meets)
         new = scratch.materialise(_new_links(tiles, forest, depth, searched))
         tally.update(dict(new.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()))
-        found.append(new)
+        found.append(new.select(cliques.columns))
         crowds.append(members.where(f"size({meets}) < blocks").select("anchor", "doc_id", "size"))
         depth, searched = forest.depth_needed(tally, depth), depth
     return reduce(DataFrame.union, found), reduce(DataFrame.union, crowds).distinct()
@@ -367,11 +416,12 @@ def near_copy_classes(
             .groupBy("digest", "size", "labels")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        tries = scratch.materialise(_tries(texts, forest.depth_needed(Counter(), DIGITS)))
+        tries = scratch.materialise(_tries(texts, forest.least_depth()))
         wanted = only(docs, tries.select("doc_id").distinct())
         candidates = scratch.materialise(wanted.join(texts.drop("digest", "size"), "doc_id"))
+        tries, cliques = _break_up_crowds(tries, candidates, forest, count_links, scratch)
         meets = _EVERY_BLOCK if count_links else _ADJACENT_BLOCKS
-        found, crowds = _search(tries, candidates, meets, forest, scratch)
+        found, crowds = _search(tries, cliques, candidates, meets, forest, scratch)
         parts = _components(found)
         if not count_links:
             parts = _completed(parts, crowds, candidates, forest, scratch)

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from musterbook.llm import jobs, jobs_sql, near_copies
+from musterbook.llm.crowds import find_clans, find_cliques, shingled
 from musterbook.llm.near_copies import Forest, near_copy_classes
 from musterbook.llm.shingles import DIGITS, prefixes, tree_labels
 from musterbook.llm.words import mix
+from musterbook.workspace import Scratch
 from tests.llm.support import corpus, words
 from tests.support import assert_matches_sql
 
@@ -71,6 +73,35 @@ def test_a_core_travels_only_to_the_texts_outside_it(spark):
     assert rows_sent(outside=10) == 990 + 10 * 100
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_breaking_up_crowds_loses_no_link_and_counts_none_twice(spark, count_links):
+    rng, template, exact = random.Random(3), words(150, 5), words(104, 6)
+    pages = [" ".join(template + words(rng.randint(5, 60), n)) for n in range(100, 220)]
+    copies = [edited(words(200, 7 + n % 2), rng.randint(0, 5), rng) for n in range(200)]
+    at_the_threshold = [" ".join(exact[:length]) for length in range(60, 105)]
+    texts = [*pages, *(f"{page} twin" for page in pages[:30]), *copies, *copies[:20]]
+    texts += [*at_the_threshold, "Two words", "two words", ""]
+    rng.shuffle(texts)
+    forest = Forest(block_texts=8, crowd_blocks=1)
+    found = near_copy_classes(corpus(spark, texts), forest, count_links)
+    assert sorted(found.collect()) == [row[: 2 + count_links] for row in by_comparing_all(texts)]
+
+
+def test_a_template_joins_no_pages_and_stamped_copies_are_linked_by_counting(spark):
+    pages = [" ".join(words(140, 1) + words(60, n)) for n in range(100, 150)]
+    stamped = [" ".join([*words(200, 2), f"visit{n}"]) for n in range(40)]
+    texts = corpus(spark, [*pages, *stamped, f"{pages[7]} twin"]).selectExpr("*", "2L AS copies")
+    with Scratch() as scratch:
+        sets = scratch.materialise(shingled(texts, 5))
+        clans = find_clans(sets, 0.8)
+        assert sorted(row.doc_id for row in clans.collect()) == [7, *range(50, 91)]
+        assert sorted(find_cliques(sets, clans, 0.8, scratch).collect()) == [
+            (7, 7, 2),
+            *((doc_id, 50, 78) for doc_id in range(50, 90)),
+            (90, 7, 2),
+        ]
+
+
 def test_the_job_returns_what_its_sql_states(spark, typical_dir):
     assert_matches_sql(jobs.jaccard_join(spark, typical_dir), jobs_sql.JACCARD_JOIN, typical_dir)
 
