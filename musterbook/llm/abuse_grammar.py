@@ -15,31 +15,49 @@ from typing import Any
 
 
 class Cue(IntEnum):
+    """A ``SLIGHT`` insults only if it is said of the listener, directly or through a ``LINK``.
+
+    The listener is a ``TARGET``, an ``OBJECT`` if the pronoun cannot be a subject, or an ``OWNER``.
+    """
+
     OTHER = 0
     INSULT = 1
-    VIOLENCE = 2
-    INTENSIFIER = 3
-    INTENT = 4
-    TARGET = 5
-    NEGATION = 6
-    REPORT = 7
-    ATTACK = 8
-    QUOTE = 9
-    COMMA = 10
-    CLAUSE_END = 11
-    LINE_END = 12
+    SLIGHT = 2
+    VIOLENCE = 3
+    INTENSIFIER = 4
+    LINK = 5
+    INTENT = 6
+    TARGET = 7
+    OBJECT = 8
+    OWNER = 9
+    SPEAKER = 10
+    NEGATION = 11
+    REPORT = 12
+    ATTACK = 13
+    QUOTE = 14
+    COMMA = 15
+    CLAUSE_END = 16
+    LINE_END = 17
 
 
 # Cue words of English, German, French and Spanish. Words are cut at apostrophes, so "t" stands for
-# "n't" and "ll" for "will". Further insults are learned from labelled documents.
+# "n't", "re" for "are" and "ll" for "will". Further insults are learned from labelled documents.
 CUE_WORDS = {
     Cue.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag "
     "arschloch dummkopf trottel abruti connard crétin imbécile gilipollas idiota imbécil",
+    Cue.SLIGHT: "clown disgusting dumb fool garbage loser losers pathetic pig scum stupid trash "
+    "ugly useless worthless dumm hässlich schwein versager wertlos minable moche stupide "
+    "basura cerdo estúpido inútil",
     Cue.VIOLENCE: "hurt kill murder punch rape shoot stab strangle torture "
     "erschießen töten umbringen frapper tuer golpear matar",
     Cue.INTENSIFIER: "absolute complete damn fucking total utter verdammter sale maldito",
+    Cue.LINK: "a an are just look re really so sound such bist ein eine seid es êtes un une "
+    "muy tan una",
     Cue.INTENT: "gonna going ll shall should will werde werden allons vais vamos voy",
-    Cue.TARGET: "you your yourself yourselves dich dir du euch te toi tu vous eres tú usted",
+    Cue.TARGET: "you yourself yourselves dir du toi tu vous eres tú usted",
+    Cue.OBJECT: "dich euch te",
+    Cue.OWNER: "your dein deine",
+    Cue.SPEAKER: "i we ich wir je nous yo",
     Cue.NEGATION: "hardly never no nobody nor not t kein keine nicht nie jamais pas ni nunca",
     Cue.REPORT: "alleged called claimed quoted reported said says shouted told wrote "
     "nannte sagte schrieb dit écrit traité dijo escribió llamó",
@@ -54,6 +72,7 @@ CUE_MARKS = {
 ANNOUNCED_THREAT, BARE_THREAT, INTENSIFIED, AIMED, NEGATED, REPORTED = 4.0, 2.0, 1.5, 2.0, 0.1, 0.1
 # How many words may follow a violent verb before its object, or a negation before an attack.
 _OBJECT_REACH, _NEGATION_REACH = 2, 3
+_LISTENER = (Cue.TARGET, Cue.OBJECT, Cue.OWNER)
 
 Arc = tuple[int, int, float]
 Step = Callable[[Any, int], tuple[Hashable, int, float]]
@@ -112,51 +131,56 @@ def _threat(state: tuple[bool, bool, int], cue: int) -> tuple[Hashable, int, flo
     intent, named, reach = state
     if cue >= Cue.COMMA:
         return (False, False, 0), cue, 1.0
-    if (cue == Cue.TARGET and reach) or (cue == Cue.VIOLENCE and intent and named):
+    if (cue in _LISTENER and reach) or (cue == Cue.VIOLENCE and intent and named):
         return (intent, False, 0), Cue.ATTACK, ANNOUNCED_THREAT if intent else BARE_THREAT
     reach = _OBJECT_REACH if cue == Cue.VIOLENCE else max(reach - 1, 0)
-    return (intent or cue == Cue.INTENT, named or (intent and cue == Cue.TARGET), reach), cue, 1.0
+    named = named or cue == Cue.OBJECT or (intent and cue == Cue.TARGET)
+    return (intent or cue == Cue.INTENT, named, reach), cue, 1.0
 
 
-def _insult(heated: bool, cue: int) -> tuple[Hashable, int, float]:
-    """An insulting word, which weighs more after an intensifier or another insult."""
-    if cue == Cue.INSULT:
-        return True, Cue.ATTACK, INTENSIFIED if heated else 1.0
-    return cue == Cue.INTENSIFIER, cue, 1.0
+def _insult(state: tuple[bool, bool], cue: int) -> tuple[Hashable, int, float]:
+    """An insult, or a slight on the listener. Either weighs more after an intensifier or insult."""
+    heated, describing = state
+    if cue == Cue.INSULT or (cue == Cue.SLIGHT and describing):
+        return (True, describing), Cue.ATTACK, INTENSIFIED if heated else 1.0
+    goes_on = describing and cue in (Cue.LINK, Cue.INTENSIFIER, Cue.NEGATION)
+    written = Cue.OTHER if cue in (Cue.SLIGHT, Cue.LINK) else cue
+    return (cue == Cue.INTENSIFIER, cue == Cue.TARGET or goes_on), written, 1.0
 
 
 def _target(addressed: bool, cue: int) -> tuple[Hashable, int, float]:
     """An attack weighs more once the clause has addressed someone."""
     weight = AIMED if addressed and cue == Cue.ATTACK else 1.0
-    return cue == Cue.TARGET or (addressed and cue < Cue.CLAUSE_END), cue, weight
+    return cue in _LISTENER or (addressed and cue < Cue.CLAUSE_END), cue, weight
 
 
 def _negation(reach: int, cue: int) -> tuple[Hashable, int, float]:
     """An attack shortly after a negation weighs little. Only plain words use up the reach."""
     if cue == Cue.NEGATION:
         return _NEGATION_REACH, cue, 1.0
-    left = 0 if cue >= Cue.COMMA else max(reach - (cue == Cue.OTHER), 0)
+    left = 0 if cue >= Cue.COMMA else max(reach - (cue in (Cue.OTHER, Cue.SPEAKER)), 0)
     return left, cue, NEGATED if reach and cue == Cue.ATTACK else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], cue: int) -> tuple[Hashable, int, float]:
-    """An attack after a verb of saying weighs little, to the end of the clause or quotation."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], cue: int) -> tuple[Hashable, int, float]:
+    """An attack that someone else said weighs little, to the end of the clause or quotation."""
+    reported, quoted, after_speaker = state
     if cue == Cue.LINE_END or (cue == Cue.CLAUSE_END and not quoted):
-        return (False, False), cue, 1.0
+        return (False, False, False), cue, 1.0
     if cue == Cue.QUOTE:
-        return (reported and not quoted, not quoted), cue, 1.0
+        return (reported and not quoted, not quoted, False), cue, 1.0
     weight = REPORTED if reported and cue == Cue.ATTACK else 1.0
-    return (reported or cue == Cue.REPORT, quoted), cue, weight
+    reported = reported or (cue == Cue.REPORT and not after_speaker)
+    return (reported, quoted, cue == Cue.SPEAKER), cue, weight
 
 
 def cascade() -> list[Transducer]:
     return [
         Transducer.of((False, False, 0), _threat),
-        Transducer.of(False, _insult),
+        Transducer.of((False, False), _insult),
         Transducer.of(False, _target),
         Transducer.of(0, _negation),
-        Transducer.of((False, False), _reported_speech),
+        Transducer.of((False, False, False), _reported_speech),
     ]
 
 

@@ -44,12 +44,16 @@ def _tokens(texts: Sequence[str]) -> Words:
 
 
 class Lexicon:
-    """The cue and the strength of each known word or stem. Built-in cue words come first."""
+    """The cue and the strength of each known word or stem.
+
+    Built-in cue words keep their cue, except that a slight can be learned as an outright insult.
+    """
 
     def __init__(self, insults: Mapping[int, float] | None = None) -> None:
         entries = {entry: (Cue.INSULT, strength) for entry, strength in (insults or {}).items()}
         for cue, words in (CUE_WORDS | CUE_MARKS).items():
-            entries.update(dict.fromkeys(_tokens([words]).hashes.tolist(), (cue, 1.0)))
+            built_in = dict.fromkeys(_tokens([words]).hashes.tolist(), (cue, 1.0))
+            entries = built_in | entries if cue == Cue.SLIGHT else entries | built_in
         self._vocabulary = Vocabulary(np.array(list(entries)))
         cues, strengths = zip(*(entries[entry] for entry in self._vocabulary.hashes.tolist()))
         self._cues, self._strengths = np.array(cues), np.array(strengths)
@@ -78,7 +82,7 @@ def _parse(texts: Sequence[str], lexicon: Lexicon) -> tuple[list[list[Clause]],
     cues, strengths = lexicon.read(words)
     starts, ends = words.spans()
     clauses: list[list[Clause]] = [[] for _ in texts]
-    for row in distinct(words.rows[(cues == Cue.INSULT) | (cues == Cue.VIOLENCE)]):
+    for row in distinct(words.rows[np.isin(cues, (Cue.INSULT, Cue.SLIGHT, Cue.VIOLENCE))]):
         own = words.of(row)
         for first, last, weight in grammar().clauses(cues[own].tolist(), strengths[own]):
             clauses[row].append((starts[own][first], ends[own][last], weight))

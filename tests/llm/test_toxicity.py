@@ -75,3 +75,22 @@ def test_insults_are_learned_with_their_inflections_and_bystanders_are_not(spark
 def test_without_labels_the_model_is_the_built_in_one(spark):
     model = train_toxicity_model(corpus(spark, TOXIC), labelled(spark, "toxic", [None]))
     assert model.coefficients == pytest.approx(ToxicityModel().coefficients)
+
+
+def test_what_a_word_weighs_depends_on_who_says_it_of_whom(spark):
+    # The abuse is made up for this test.
+    weights = {
+        "That was a stupid mistake.": 0,
+        "You can delete your useless files.": 0,
+        "You're so stupid.": 2,
+        "You are a worthless loser.": 5,
+        "You are not stupid.": 0.2,
+        "Du bist ein Versager.": 2,
+        "Te voy a matar.": 8,
+        "Your boss will kill the project.": 0,
+        "They said you are an idiot.": 0.2,
+        "I said you are an idiot.": 2,
+    }
+    rows = sorted(score_toxicity(corpus(spark, list(weights)), ToxicityModel()).collect())
+    found = [sum(clause.weight for clause in row.clauses) for row in rows]
+    assert dict(zip(weights, found)) == pytest.approx(weights)
