@@ -22,7 +22,13 @@ def _gnu(family: str, title: str, *versions: str) -> list[Licence]:
         "is free software: you can redistribute it and/or modify it under the terms of the "
         f"{name} as published by the Free Software Foundation"
     )
-    licences = [Licence(family, None, (name, f"GNU {family}", family), (grant,))]
+    disclaimer = (
+        "is distributed in the hope that it will be useful, but without any warranty; without "
+        "even the implied warranty of merchantability or fitness for a particular purpose. See "
+        f"the {name} for more details"
+    )
+    copy = f"You should have received a copy of the {name} along with this program"
+    licences = [Licence(family, None, (name, f"GNU {family}", family), (grant, disclaimer, copy))]
     for version in versions:
         short = version.removesuffix(".0")
         names = (f"{name}, version {short}", f"{name} v{short}")
@@ -33,6 +39,15 @@ def _gnu(family: str, title: str, *versions: str) -> list[Licence]:
     return licences
 
 
+def _named(family: str, title: str, *versions: str) -> list[Licence]:
+    licences = [Licence(family, None, (title,))]
+    for version in versions:
+        identifier = f"{family}-{version}"
+        names = (f"{title} {version}", f"{title}, version {version}", identifier)
+        licences.append(Licence(family, identifier, names))
+    return licences
+
+
 def _creative_commons(family: str, title: str) -> list[Licence]:
     names = (family, f"Creative Commons {title}")
     versioned = (
@@ -52,6 +67,11 @@ LICENCES = (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files, to deal in the Software without "
             "restriction",
+            "The above copyright notice and this permission notice shall be included in all "
+            "copies or substantial portions of the Software",
+            'The software is provided "as is", without warranty of any kind, express or implied, '
+            "including but not limited to the warranties of merchantability, fitness for a "
+            "particular purpose and noninfringement",
         ),
     ),
     Licence("Apache", None, ("Apache License", "Apache Software License")),
@@ -62,6 +82,9 @@ LICENCES = (
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
             "file except in compliance with the License",
+            "Unless required by applicable law or agreed to in writing, software distributed "
+            'under the License is distributed on an "as is" basis, without warranties or '
+            "conditions of any kind, either express or implied",
         ),
     ),
     Licence(
@@ -71,6 +94,12 @@ LICENCES = (
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of "
+            "conditions and the following disclaimer",
+            "Redistributions in binary form must reproduce the above copyright notice, this list "
+            "of conditions and the following disclaimer in the documentation",
+            'This software is provided by the copyright holders and contributors "as is" and any '
+            "express or implied warranties",
         ),
     ),
     Licence("BSD", "BSD-2-Clause", ("BSD-2-Clause", "Simplified BSD License")),
@@ -91,6 +120,12 @@ LICENCES = (
         ("Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL-2.0"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     ),
+    *_named("EPL", "Eclipse Public License", "1.0", "2.0"),
+    *_named("EUPL", "European Union Public License", "1.1", "1.2"),
+    *_named("CDDL", "Common Development and Distribution License", "1.0"),
+    *_named("BSL", "Boost Software License", "1.0"),
+    *_named("GFDL", "GNU Free Documentation License", "1.2", "1.3"),
+    *_named("ODbL", "Open Database License", "1.0"),
     *_gnu("GPL", "General Public License", "2.0", "3.0"),
     *_gnu("LGPL", "Lesser General Public License", "2.1", "3.0"),
     *_gnu("AGPL", "Affero General Public License", "3.0"),

@@ -19,6 +19,9 @@ NOTICES = {
     "Available under the GNU General Public License.": ("GPL", None),
     "The server is licensed under the GNU Affero General Public License v3": ("AGPL", "AGPL-3.0"),
     WRAPPED: ("LGPL", "LGPL-2.1"),
+    "The plug-in is made available under the Eclipse Public License 2.0.": ("EPL", "EPL-2.0"),
+    "Map data is available under the Open Database Licence.": ("ODbL", None),
+    "Copy it under the GNU Free Documentation License, Version 1.3.": ("GFDL", "GFDL-1.3"),
     "Photos are licensed under CC BY 4.0.": ("CC-BY", "CC-BY-4.0"),
     "Photos are licensed under CC BY-NC-SA 3.0.": ("CC-BY-NC-SA", "CC-BY-NC-SA-3.0"),
     "© 2021 Orsk Ferry Press. All Rights Reserved": ("proprietary", None),
@@ -32,6 +35,10 @@ PROSE = [
     "Her driving licence was in the car.",
     "We reserved a table for all of them.",
     "The general was released from public duties.",
+    "The European Union held a public hearing during the eclipse.",
+    "Open the database and read the free documentation.",
+    "You should have received a parcel along with this letter.",
+    "We hope that it will be useful.",
 ]
 
 
@@ -50,6 +57,19 @@ def test_families_versions_and_unknown_licences(spark, model):
     assert found == NOTICES
 
 
+def test_the_later_clauses_of_a_licence_belong_to_its_family(spark, model):
+    clauses = {
+        "The above copyright notice and this permission notice shall be included in all\n"
+        "copies or substantial portions of the Software.": "MIT",
+        "1. Redistributions of source code must retain the above copyright notice, this\n"
+        "   list of conditions and the following disclaimer.": "BSD",
+        "You should have received a copy of the GNU Affero General Public License\n"
+        "along with this program. If not, write to the authors.": "AGPL",
+    }
+    rows = sorted(find_licences(corpus(spark, list(clauses)), model).collect())
+    assert [each.family for row in rows for each in row.notices] == list(clauses.values())
+
+
 def test_prose_that_shares_words_with_notices_is_left_alone(spark, model):
     found = find_licences(corpus(spark, PROSE), model).collect()
     assert [PROSE[row.doc_id] for row in found if row.notices] == []
