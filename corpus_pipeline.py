@@ -3,19 +3,29 @@
 Each stage takes what the one before it kept, and all but the last return the columns that they
 were given. In every stage, rows without a ``doc_id`` go, rows that share one count once, a null
 text is read as empty, and an empty table gives an empty table.
+
+As a script, ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` calls ``prepare``.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.llm.decontamination import drop_contaminated
 from musterbook.llm.near_copies import drop_near_copies
-from musterbook.llm.packing import pack_documents
+from musterbook.llm.packing import pack_documents, training_sequences
 from musterbook.llm.personal_data import sanitise_documents
 from musterbook.llm.quality_rules import drop_low_quality
+from musterbook.reporting import report
 from musterbook.sources.tables import read_table
-from musterbook.workspace import Scratch, materialise
+from musterbook.sources.versioned import SnapshotTable
+from musterbook.workspace import Folder, Scratch, materialise
+
+_SOURCE_NOTE = "source.txt"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +71,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             given, docs = docs, scratch.materialise(stage(spark, docs, sf_dir))
             scratch.release(given)
         return materialise(last(spark, docs, sf_dir))
+
+
+def _sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return training_sequences(docs)
+
+
+def _claim(out: Folder, source: str) -> None:
+    """Refuse to resume from the stages of another corpus."""
+    noted = out.read(_SOURCE_NOTE).decode() if out.glob(_SOURCE_NOTE) else ""
+    if not noted:
+        out.write(_SOURCE_NOTE, source.encode())
+    elif noted != source:
+        raise ValueError(f"{out.path} holds the stages of {noted}, not of {source}")
+
+
+def prepare(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like ``run``, but end with the token ids of each sequence, and keep every stage's result.
+
+    Each result is a ``SnapshotTable`` in ``out_dir``, beside a report of their row counts. A run
+    that was stopped resumes after its last finished stage, so changed tables need a new folder.
+    """
+    out, docs = Folder(spark, out_dir), read_table(spark, sf_dir, "documents")
+    _claim(out, Folder(spark, sf_dir).path)
+    counts = {"documents": docs.count()}
+    for name, stage in (*STAGES[:-1], ("sequences", _sequences)):
+        result = SnapshotTable(spark, out / name)
+        docs = result.read() if result.exists() else result.publish(stage(spark, docs, sf_dir))
+        counts[name] = docs.count()
+    report(spark, out_dir, "rows", counts)
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder, or that of a stopped run to finish it")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("musterbook").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    prepare(spark, options.data_dir, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

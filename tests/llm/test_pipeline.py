@@ -1,41 +1,87 @@
 """The five stages together. All texts and addresses are made up."""
 
+import json
 import os
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from musterbook.sources.versioned import SnapshotTable
 from tests.llm.support import corpus, labelled, prose
 from tests.support import by_key, table
 
+ITEM, ORIGINAL = prose(30, 0), prose(200, 1)
+TEXTS = [
+    " ".join([ORIGINAL] * 3),
+    ORIGINAL,
+    ORIGINAL.replace(ORIGINAL.split()[100], "changed"),
+    f"{prose(80, 2)} {ITEM}",
+    f"{prose(80, 3)} Ring +1 (202) 555-0143 now.",
+    prose(80, 4),
+    prose(20, 5),
+]
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
-    item, original = prose(30, 0), prose(200, 1)
-    texts = [
-        " ".join([original] * 3),
-        original,
-        original.replace(original.split()[100], "changed"),
-        f"{prose(80, 2)} {item}",
-        f"{prose(80, 3)} Ring +1 (202) 555-0143 now.",
-        prose(80, 4),
-        prose(20, 5),
-    ]
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": corpus(spark, texts).withColumn("lang", F.lit("en")),
+        "documents": corpus(spark, TEXTS).withColumn("lang", F.lit("en")),
         "labels": labelled(spark, "quality", [0, 1]),
-        "benchmark": table(spark, [(1, item)], "item_id long, text string"),
+        "benchmark": table(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, rows in tables.items():
-        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
 
-    packed = by_key(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")
+@pytest.fixture(scope="module")
+def kept_ids():
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    kept = {1: original, 4: texts[4].replace("+1 (202) 555-0143", "[PHONE]"), 5: texts[5]}
+    kept = {1: ORIGINAL, 4: TEXTS[4].replace("+1 (202) 555-0143", "[PHONE]"), 5: TEXTS[5]}
+    return {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in kept.items()}
+
+
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, kept_ids):
+    packed = by_key(corpus_pipeline.run(spark, data_dir), "doc_id")
     assert {doc_id: row.ids_crc32 for doc_id, row in packed.items()} == {
-        doc_id: zlib.crc32(np.array([*tokenizer.encode(text).ids, 2], "<u4"))
-        for doc_id, text in kept.items()
+        doc_id: zlib.crc32(np.array(ids, "<u4")) for doc_id, ids in kept_ids.items()
     }
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, data_dir, kept_ids, tmp_path, monkeypatch
+):
+    stages, out_dir = corpus_pipeline.STAGES, str(tmp_path)
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    def break_stage(name):
+        broken = dict(stages) | {name: fail_while_writing}
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(broken.items()))
+
+    break_stage("near_duplicates")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.prepare(spark, data_dir, out_dir)
+    break_stage("quality_rules")
+    corpus_pipeline.main([data_dir, out_dir])
+
+    assert kept_ids == {
+        doc_id: row.ids[start:end]
+        for row in SnapshotTable(spark, f"{out_dir}/sequences").read().collect()
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    }
+    [report] = tmp_path.glob("rows-*.json")
+    assert list(json.loads(report.read_text()).values())[:5] == [7, 5, 4, 3, 3]
+
+
+def test_the_stages_of_another_corpus_are_not_resumed(spark, data_dir, tmp_path):
+    (tmp_path / "source.txt").write_text("file:/another/corpus")
+    with pytest.raises(ValueError, match="another/corpus"):
+        corpus_pipeline.prepare(spark, data_dir, str(tmp_path))
