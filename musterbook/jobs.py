@@ -18,11 +18,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming, learning):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name)).items()
-            jobs.update((name, member) for name, member in members if _is_job(member, found.name))
+            jobs |= jobs_in(found.name)
     return jobs
 
 
+def jobs_in(module: str) -> dict[str, Job]:
+    members = vars(importlib.import_module(module)).items()
+    return {name: member for name, member in members if _is_job(member, module)}
+
+
 def _is_job(member: object, module: str) -> bool:
     return (
         inspect.isfunction(member)
