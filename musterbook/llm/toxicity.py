@@ -12,15 +12,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.abuse_grammar import CUE_MARKS, CUE_WORDS, Cue, grammar
 from musterbook.llm.corpus import binary_labels, documents, sample
 from musterbook.llm.lookup import Vocabulary
+from musterbook.llm.near_copies import near_copy_classes
 from musterbook.llm.tasks import Columns, map_slices, matrix_rows, texts_of
 from musterbook.llm.words import LETTERS, Words, distinct, with_marks
-from musterbook.operators.skew import look_up
 from musterbook.workspace import Scratch
 
 STEM_LENGTH = 5
@@ -30,7 +30,6 @@ PRIOR_COEFFICIENTS = (-3.0, 2.0, 1.5)
 _TOKENS = with_marks(LETTERS, "".join(CUE_MARKS.values()).replace("\n", "\u2029"))
 # The share of all words that are insults, and of the texts with an insult that are toxic.
 _INSULT_PRIOR, _INSULT_PRECISION = 0.002, 0.95
-_NOMINATIONS = 4
 _PRIOR_STRENGTH = 0.2
 # Added to a text's length, so that one word cannot make a very short text dense.
 _PADDING_WORDS = 50
@@ -97,25 +96,29 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 
 
 def _entries(examples: DataFrame) -> DataFrame:
-    """Two rows for each distinct word of each example: the word and its stem."""
+    """Each word and stem of the examples, once per ``label`` and class of near copies."""
 
     def read(batch: pa.RecordBatch) -> Columns:
         words = Words(texts_of(batch), LETTERS)
         both = np.column_stack([words.hashes, words.stems(STEM_LENGTH)])
-        each = (both[words.of(row)] for row in range(batch.num_rows))
-        entries = [own[np.unique(own[:, 0], return_index=True)[1]].ravel() for own in each]
+        entries = [distinct(both[words.of(row)].ravel()) for row in range(batch.num_rows)]
         return {"doc_id": batch["doc_id"], "label": batch["label"], "entries": entries}
 
-    listed = map_slices(examples, read, "doc_id long, label int, entries array<long>")
-    return listed.select("doc_id", "label", F.explode("entries").alias("entry"))
+    return (
+        map_slices(examples, read, "doc_id long, label int, entries array<long>")
+        .join(near_copy_classes(examples, count_links=False), "doc_id")
+        .select("class_id", "label", F.explode("entries").alias("entry"))
+        .distinct()
+    )
 
 
 def _learn_insults(examples: DataFrame, scratch: Scratch) -> dict[int, float]:
     """Words and stems that explain the toxic examples, with the probability that each is abuse.
 
     The odds compare two stories: that an entry is an insult, and that it falls on toxic texts by
-    chance. Each toxic text nominates only its likeliest few. That keeps the bystanders in a much
-    copied text out of the lexicon, and bounds its size by the number of examples.
+    chance. Every entry that they favour is kept. Only independent texts are evidence: near copies
+    count once, which keeps the bystanders in a much copied text out of the lexicon, and so do the
+    words of one text that share a stem.
     """
     counts = scratch.materialise(
         _entries(examples)
@@ -135,15 +138,7 @@ def _learn_insults(examples: DataFrame, scratch: Scratch) -> dict[int, float]:
     )
     purity = F.expr("(toxic + 1) / (toxic + clean + 2)")
     likely = counts.where(odds > 0).select("entry", (purity / (1 + F.exp(-odds))).alias("strength"))
-    in_toxic = _entries(examples.where("label = 1"))
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("strength"), "entry")
-    nominated = (
-        look_up(in_toxic, likely, "entry", right_rows=likely.count(), spread_by="doc_id")
-        .dropna(subset="strength")
-        .withColumn("rank", F.dense_rank().over(best_first))
-        .where(F.col("rank") <= _NOMINATIONS)
-    )
-    return dict(nominated.select("entry", "strength").distinct().collect())
+    return dict(likely.collect())
 
 
 def _calibrate(examples: DataFrame, lexicon: Lexicon) -> tuple[float, ...]:

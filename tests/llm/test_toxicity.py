@@ -72,6 +72,27 @@ def test_insults_are_learned_with_their_inflections_and_bystanders_are_not(spark
     assert [row.score >= 0.5 for row in scored(spark, probes, model)] == [True, True, False, False]
 
 
+def test_an_insult_that_always_stands_beside_stronger_ones_is_learned(spark):
+    strong = "glorpface snivwit quabbler wexhead"
+    texts = [f"{prose(30, n)} {strong}{' chumwad stupid' * (n < 10)}." for n in range(40)]
+    texts += [prose(30, n) for n in range(40, 300)]
+    labels = labelled(spark, "toxic", [1] * 40 + [0] * 260)
+    model = train_toxicity_model(corpus(spark, texts), labels)
+    rows = scored(spark, ["Chumwad", "Stupid", prose(30, 0)], model)
+    assert [len(row.clauses) for row in rows] == [1, 1, 0]
+
+
+def test_near_copies_and_the_inflections_in_one_text_are_evidence_only_once(spark):
+    texts = [f"{prose(30, n)} Snivwit." for n in range(20)]
+    texts += [f"Marigold {prose(60, 20)} Snivwit, visit {n}" for n in range(19)]
+    texts += ["Snivwit: garden gardens gardener gardeners gardened gardening gardenia gardenias."]
+    texts += [prose(30, n) for n in range(40, 300)]
+    labels = labelled(spark, "toxic", [1] * 40 + [0] * 260)
+    model = train_toxicity_model(corpus(spark, texts), labels)
+    rows = scored(spark, ["Snivwit", f"Marigold {prose(60, 20)}", "Garden"], model)
+    assert [len(row.clauses) for row in rows] == [1, 0, 0]
+
+
 def test_without_labels_the_model_is_the_built_in_one(spark):
     model = train_toxicity_model(corpus(spark, TOXIC), labelled(spark, "toxic", [None]))
     assert model.coefficients == pytest.approx(ToxicityModel().coefficients)
