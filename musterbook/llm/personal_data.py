@@ -1,7 +1,7 @@
 """Sanitising personal data, and the words that give it away (after Sánchez and Batet, 2016).
 
 The protected entities are the values of direct identifiers. Masking one is not enough if a word
-beside it, say a surname, goes with that entity throughout the corpus. With probabilities taken
+of its text, say a surname, goes with that entity throughout the corpus. With probabilities taken
 from counts of documents, an entity ``e`` holds ``-log p(e)`` of information, and a term ``t``
 discloses ``log p(e, t) / (p(e) p(t))`` of that. A term that discloses too much is cut down to its
 stem if the stem cannot, and is removed otherwise.
@@ -9,7 +9,6 @@ stem if the stem cannot, and is removed otherwise.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.corpus import documents, one_row_per_id, only, without
@@ -46,15 +45,13 @@ _SPANS = "array<struct<start: long, end: long, kind: string, replacement: string
 class Disclosure:
     """When a term gives an entity away.
 
-    A term goes with an entity in a document if it is within ``context_words`` of a mention. It
-    must do so in ``min_texts`` different texts, since chance and copies prove nothing, and
-    disclose at least ``max_share`` of the entity's information. A stem has ``stem_length``
-    characters.
+    A term goes with an entity in every document that holds both, however far apart. It must do so
+    in ``min_texts`` different texts, since chance and copies prove nothing, and disclose at least
+    ``max_share`` of the entity's information. A stem has ``stem_length`` characters.
     """
 
     max_share: float = 0.9
     min_texts: int = 3
-    context_words: int = 50
     stem_length: int = 3
 
 
@@ -77,41 +74,67 @@ def _holders(docs: DataFrame) -> DataFrame:
     return map_slices(docs, keep, "doc_id long, text string")
 
 
-def _contexts(holders: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per document and ``entity``: the ``terms`` near its mentions, each once, and their stems."""
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Per document: the ``digest`` of its text, and its ``entities``, each once."""
 
     def read(batch: pa.RecordBatch) -> Columns:
-        texts, reach = texts_of(batch), disclosure.context_words
-        words = Words(texts)
-        columns = (*words.spans(), words.hashes, words.stems(disclosure.stem_length))
-        rows = []
-        for row, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), texts)):
-            mentions, digest = find_identifiers(text), xxhash.xxh3_64_intdigest(text) >> 1
-            own = [column[words.of(row)] for column in columns]
-            free = _outside(*own[:2], [span for span, _ in mentions])
-            starts, _, terms, stems = (column[free] for column in own)
-            near = defaultdict(set)
-            for span, entity in mentions:
-                place = int(np.searchsorted(starts, span.start))
-                near[entity].update(range(max(place - reach, 0), min(place + reach, len(starts))))
-            for entity, places in near.items():
-                found, first = np.unique(terms[list(places)], return_index=True)
-                key = xxhash.xxh3_64_intdigest(entity) >> 1
-                rows.append((doc_id, digest, key, found, stems[list(places)][first]))
-        return dict(zip(("doc_id", "digest", "entity", "terms", "stems"), zip(*rows)))
-
-    schema = "doc_id long, digest long, entity long, terms array<long>, stems array<long>"
-    return map_slices(holders, read, schema)
-
-
-def _co_occurrences(contexts: DataFrame, min_texts: int) -> DataFrame:
-    """In how many documents each ``entity`` has a ``term`` near it, if enough texts differ."""
+        texts = texts_of(batch)
+        named = ({entity for _, entity in find_identifiers(text)} for text in texts)
+        return {
+            "doc_id": batch["doc_id"],
+            "digest": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
+            "entities": [[xxhash.xxh3_64_intdigest(each) >> 1 for each in own] for own in named],
+        }
+
+    return map_slices(holders, read, "doc_id long, digest long, entities array<long>")
+
+
+def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """The texts of each ``entity`` that has enough: their lowest ``doc_id`` and their ``copies``.
+
+    Entities of the very same texts are given away by the same terms, so one stands for them all.
+    """
+    held = (
+        mentions.select("doc_id", "digest", F.explode("entities").alias("entity"))
+        .groupBy("entity", "digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    entities = (
+        held.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("entity_docs"),
+            F.count("*").alias("texts"),
+            F.bit_xor("digest").alias("digests"),
+        )
+        .where(F.col("texts") >= min_texts)
+        .groupBy("digests", "entity_docs")
+        .agg(F.min("entity").alias("entity"))
+        .drop("digests")
+    )
+    return skew_join(held, entities, "entity", spread_by="digest", may_broadcast=False)
+
+
+def _terms(docs: DataFrame, stem_length: int) -> DataFrame:
+    """Each distinct ``term`` of each document's whole text, with its ``stem``."""
+
+    def read(batch: pa.RecordBatch) -> Columns:
+        words = Words(texts_of(batch))
+        order = np.lexsort((words.hashes, words.rows))
+        first = order[run_bounds(words.rows[order], words.hashes[order])[:-1]]
+        return {
+            "doc_id": batch["doc_id"].take(words.rows[first]),
+            "term": words.hashes[first],
+            "stem": words.stems(stem_length)[first],
+        }
+
+    return map_slices(docs, read, "doc_id long, term long, stem long")
+
+
+def _co_occurrences(together: DataFrame, min_texts: int) -> DataFrame:
+    """In how many documents each ``entity`` goes with a ``term``, if enough texts differ."""
     return (
-        contexts.groupBy("entity", "entity_docs", "digest", "terms", "stems")
-        .count()
-        .selectExpr("*", "inline(arrays_zip(terms, stems)) AS (term, stem)")
-        .groupBy("entity", "entity_docs", "term", "stem")
-        .agg(F.sum("count").alias("joint_docs"), F.count("*").alias("texts"))
+        together.groupBy("entity", "entity_docs", "term", "stem")
+        .agg(F.sum("copies").alias("joint_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= min_texts)
     )
 
@@ -137,18 +160,27 @@ def _document_counts(docs: DataFrame, pairs: DataFrame, stem_length: int) -> Dat
     return counted.groupBy("hash").agg(F.sum("docs").alias("docs"))
 
 
+def _limit(total: int, max_share: float) -> Column:
+    return max_share * F.log(total / F.col("entity_docs"))
+
+
+def _discloses(joint_docs: str, total: int, max_share: float) -> Column:
+    """Whether a term discloses too much if it goes with its entity in ``joint_docs`` documents."""
+    limit = _limit(total, max_share)
+    disclosed = F.log(total / F.col("entity_docs") * (F.col(joint_docs) / F.col("term_docs")))
+    return (disclosed >= limit) & (limit > 0)
+
+
 def _risky(pairs: DataFrame, counts: DataFrame, total: int, max_share: float) -> DataFrame:
     """The pairs whose term discloses too much at these ``counts``, and if its ``stem_is_safe``."""
     for key in ("term", "stem"):
         spread = F.xxhash64("entity", "term")
         pairs = skew_join(pairs, counts.toDF(key, f"{key}_docs"), key, spread_by=spread)
-    limit = max_share * F.log(total / F.col("entity_docs"))
-    disclosed = F.log(total / F.col("entity_docs") * (F.col("joint_docs") / F.col("term_docs")))
-    # The most that the stem could disclose: if it were near the entity wherever it can be.
+    # The most that the stem could disclose: if it went with the entity wherever it can.
     by_stem = F.log(total / F.greatest("entity_docs", "stem_docs"))
     return (
-        pairs.where((disclosed >= limit) & (limit > 0))
-        .withColumn("stem_is_safe", by_stem < limit)
+        pairs.where(_discloses("joint_docs", total, max_share))
+        .withColumn("stem_is_safe", by_stem < _limit(total, max_share))
         .drop("term_docs", "stem_docs")
     )
 
@@ -157,30 +189,35 @@ def _revealing_terms(
     docs: DataFrame, holders: DataFrame, disclosure: Disclosure, scratch: Scratch
 ) -> DataFrame:
     """Per document, the ``revealing`` terms, each with whether it is safe to keep its stem."""
-    mentions = scratch.materialise(_contexts(holders, disclosure))
-    recurring = (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("entity_docs"))
-        .where(F.col("entity_docs") >= disclosure.min_texts)
-    )
-    contexts = scratch.materialise(skew_join(mentions, recurring, "entity", spread_by="doc_id"))
-    risky = scratch.materialise(_co_occurrences(contexts, disclosure.min_texts))
+    mentions = scratch.materialise(_mentions(holders))
+    held = scratch.materialise(_recurring(mentions, disclosure.min_texts))
+    texts = only(holders, held.select("doc_id").distinct())
+    terms = scratch.materialise(_terms(texts, disclosure.stem_length))
+    repeated = terms.groupBy("term", "stem").count().where(F.col("count") >= disclosure.min_texts)
+    repeated = scratch.materialise(repeated)
     total = docs.count()
+
     # The more documents have a term, the less it discloses. Most terms are thus cleared by the
-    # holders alone, and only the rest need to be counted in the whole corpus.
-    for counted in (holders, docs):
-        if risky.isEmpty():
-            risky = risky.withColumn("stem_is_safe", F.lit(True))
-            break
-        counts = scratch.materialise(_document_counts(counted, risky, disclosure.stem_length))
+    # holders alone, and only the rest need to be counted in the whole corpus. A term is not even
+    # paired with an entity if it is too common to give it away from all of that entity's documents.
+    counts = scratch.materialise(_document_counts(holders, repeated, disclosure.stem_length))
+    counted = skew_join(terms, counts.toDF("term", "term_docs"), "term", spread_by="doc_id")
+    together = counted.join(held, "doc_id")
+    together = together.where(_discloses("entity_docs", total, disclosure.max_share))
+    pairs = scratch.materialise(_co_occurrences(together, disclosure.min_texts))
+    risky = scratch.materialise(_risky(pairs, counts, total, disclosure.max_share))
+    if not risky.isEmpty():
+        counts = scratch.materialise(_document_counts(docs, risky, disclosure.stem_length))
         risky = scratch.materialise(_risky(risky, counts, total, disclosure.max_share))
 
-    near = contexts.select("doc_id", "entity", F.explode("terms").alias("term"))
-    return (
-        skew_join(near, risky, ["entity", "term"], spread_by="doc_id", may_broadcast=False)
-        .groupBy("doc_id")
+    suspects = together.select("digest", "entity", "term")
+    by_text = (
+        skew_join(suspects, risky, ["entity", "term"], spread_by="digest", may_broadcast=False)
+        .groupBy("digest")
         .agg(F.collect_set(F.struct("term", "stem_is_safe")).alias("revealing"))
     )
+    each = mentions.select("doc_id", "digest")
+    return skew_join(each, by_text, "digest", spread_by="doc_id").drop("digest")
 
 
 def _term_spans(text: str, masked: list[Span], revealing: list[dict], keep: int) -> list[Span]:

@@ -1,7 +1,10 @@
 """Sanitising personal data. All names, addresses and numbers are made up."""
 
 import hashlib
+import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -9,8 +12,8 @@ from hypothesis import strategies as st
 
 from musterbook.llm import jobs
 from musterbook.llm.identifiers import KINDS, find_identifiers, rewrite
-from musterbook.llm.personal_data import sanitise_documents
-from tests.llm.support import corpus, prose
+from musterbook.llm.personal_data import TERM, sanitise_documents, sanitised_texts
+from tests.llm.support import corpus, prose, words
 from tests.support import by_key, rows_in
 
 PIECES = ["a", "@", ".", "b.c", "+", "1", "25", "256", "0", " ", "-", "(", "1.2.3.4", "é"]
@@ -88,3 +91,47 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         "Ask Brindle at [EMAIL] today.",
         *background,
     ]
+
+
+@pytest.mark.parametrize("near", [0, 3, 9])
+def test_a_revealing_term_is_found_and_masked_however_far_from_its_entity(spark, near):
+    def article(n, author, contact):
+        return f"By {author}. {prose(10 if n < near else 200, n)} Write to {contact}."
+
+    numbers = [*range(10), 9]
+    background = [f"By the hall. Write to us. {prose(200, n % 10)} {n}" for n in range(100, 300)]
+    texts = [article(n, "Halvort", "ines@firm.example 10.0.0.1") for n in numbers] + background
+    assert [row.text for row in sorted(sanitise_documents(corpus(spark, texts)).collect())] == [
+        *(article(n, "Hal*", "[EMAIL] [IP]") for n in numbers),
+        *background,
+    ]
+
+
+def test_revealing_terms_are_those_of_counting_every_entity_with_every_word(spark):
+    rng, contacts = random.Random(1), [f"{name}@firm.example" for name in words(12, 1_000)]
+    names = dict(zip(contacts, words(12, 1_001)))
+    texts = []
+    for n in range(150):
+        own = rng.sample(contacts, rng.choice([0, 0, 1, 2]))
+        named = [names[each] for each in contacts if rng.random() < (0.8 if each in own else 0.02)]
+        texts.append(" ".join([*named, *words(80, n), *own]))
+    texts += texts[:20]
+
+    terms, docs_of = [set(re.findall(r"\w+", text)) for text in texts], defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for key in terms[doc_id] | set(text.split()):
+            docs_of[key].add(doc_id)
+    wanted = set()
+    for contact, term in product(contacts, set().union(*terms)):
+        joint, rarity = docs_of[contact] & docs_of[term], len(texts) / len(docs_of[contact])
+        proven = len({texts[doc_id] for doc_id in joint}) >= 3
+        if proven and rarity * len(joint) / len(docs_of[term]) >= rarity**0.9:
+            wanted |= {(doc_id, term) for doc_id in joint if term in texts[doc_id].split()}
+
+    assert 2 < len({term for _, term in wanted} & set(names.values())) < len(names)
+    assert wanted == {
+        (row.doc_id, texts[row.doc_id][span.start : span.end])
+        for row in sanitised_texts(corpus(spark, texts)).collect()
+        for span in row.spans
+        if span.kind == TERM
+    }
