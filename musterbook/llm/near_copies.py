@@ -2,8 +2,8 @@
 
 1. Documents with the same set of shingles become one *text*, named by its lowest id.
 2. Each tree holds the texts in the order of their labels, so a node of its trie is a run of rows.
-3. Texts under one node are candidates. The search starts at the leaves and moves to shorter
-   prefixes until the links that it has verified show that the target recall is met.
+3. Texts under one node are candidates. The prefix is shortened until even a link at the very
+   threshold meets the target recall, so no link's chance depends on the rest of the corpus.
 4. Candidates are compared exactly, in tiles of bounded size. A tile returns a count of links and
    one edge per text, so the pairs of a large group of near copies never become rows.
 
@@ -17,10 +17,8 @@ outside the core are then compared with all others.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +40,6 @@ from musterbook.llm.tasks import (
     Batches,
     Columns,
     groups,
-    lists,
     map_partitions,
     map_slices,
     matrix_rows,
@@ -53,9 +50,6 @@ from musterbook.operators.components import connected_components
 from musterbook.operators.skew import skew_join
 from musterbook.workspace import Scratch, materialise
 
-_BANDS = 20
-# Links at the very threshold that are assumed on top of those seen (the rule of three).
-_ASSUMED_LINKS = 3
 _TILE = ("anchor", "low", "high")
 _EVERY_BLOCK = "sequence(0, blocks - 1)"
 _ADJACENT_BLOCKS = "array_distinct(array(pmod(block - 1, blocks), block, pmod(block + 1, blocks)))"
@@ -66,8 +60,8 @@ _EVERY_TREE = -1
 class Forest:
     """What counts as a link, and how hard to look for one.
 
-    ``recall`` is the share of the links between different texts that must be expected to be
-    found. ``block_texts`` and ``block_shingles`` bound one side of a tile, and a node of more than
+    ``recall`` is the least chance with which each link between different texts must be found.
+    ``block_texts`` and ``block_shingles`` bound one side of a tile, and a node of more than
     ``crowd_blocks`` blocks is broken up first. These three divide the work and lose no link.
     """
 
@@ -89,25 +83,10 @@ class Forest:
         """How likely two texts are to share a prefix of ``depth`` digits in some tree."""
         return 1 - (1 - similarity**depth) ** self.trees
 
-    def bands(self) -> np.ndarray:
-        """The lower ends of the bands of similarity in which links are tallied."""
-        return np.linspace(self.threshold, 1, _BANDS, endpoint=False)
-
-    def depth_needed(self, tally: Counter[int], depth: int) -> int:
-        """The longest prefix that meets the recall, given the links per band found at ``depth``.
-
-        Each link found stands for as many as it was unlikely to be found.
-        """
-        links = np.array([tally[band] for band in range(_BANDS)]) / self.chance(self.bands(), depth)
-        links[0] += _ASSUMED_LINKS
-        for shorter in range(depth, 1, -1):
-            if np.average(self.chance(self.bands(), shorter), weights=links) >= self.recall:
-                return shorter
-        return 1
-
-    def least_depth(self) -> int:
-        """The shortest prefix that a search can come to, whatever links it finds."""
-        return self.depth_needed(Counter(), DIGITS)
+    def depth(self) -> int:
+        """The longest prefix that meets the recall at the threshold, and so for every link."""
+        depths = range(1, DIGITS + 1)
+        return max(depth for depth in depths if self.chance(self.threshold, depth) >= self.recall)
 
 
 def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -144,17 +123,16 @@ def _prefix(depth: int) -> Column:
     return F.shiftright("label", (DIGITS - depth) * DIGIT_BITS)
 
 
-def _neighbourhoods(tries: DataFrame, depth: int, searched: int | None) -> DataFrame:
-    """The texts under the nodes at ``depth`` that join branches which were apart at ``searched``.
+def _neighbourhoods(tries: DataFrame, depth: int) -> DataFrame:
+    """The texts under the nodes at ``depth`` that hold more than one.
 
     Near copies meet in many trees. Nodes with the same lowest text, their ``anchor``, are merged
     so that a text travels once for all of them; ``trees`` has a bit for each.
     """
     entries = tries.withColumn("node", _prefix(depth))
-    branch = F.col("doc_id") if searched is None else _prefix(searched)
     forks = (
         entries.groupBy("tree", "node")
-        .agg(F.min("doc_id").alias("anchor"), (F.min(branch) != F.max(branch)).alias("forks"))
+        .agg(F.min("doc_id").alias("anchor"), (F.min("doc_id") != F.max("doc_id")).alias("forks"))
         .where("forks")
     )
     return (
@@ -177,7 +155,7 @@ def _break_up_crowds(
     A text without a clan leaves such a node. Cliques are needed only to count links.
     """
     cliques = candidates.selectExpr("doc_id", "doc_id AS root", "0L AS links").limit(0)
-    entries, node = tries.withColumn("node", _prefix(forest.least_depth())), ["tree", "node"]
+    entries, node = tries.withColumn("node", _prefix(forest.depth())), ["tree", "node"]
     too_large = _blocks_for(F.count("*"), F.sum("size"), forest) > forest.crowd_blocks
     large = entries.groupBy(node).agg(too_large.alias("crowded")).where("crowded")
     large = scratch.materialise(large)
@@ -282,7 +260,7 @@ def _first_shared_tree(labels: np.ndarray, a: np.ndarray, b: np.ndarray, depth:
     return first
 
 
-def _verify(tile: pa.RecordBatch, forest: Forest, depth: int, searched: int | None) -> Columns:
+def _verify(tile: pa.RecordBatch, forest: Forest, depth: int) -> Columns:
     """The new links in a tile. A link counts only under the first node in which its texts meet."""
     ids, copies, blocks, trees = (
         tile[name].to_numpy() for name in ("doc_id", "copies", "block", "trees")
@@ -301,26 +279,21 @@ def _verify(tile: pa.RecordBatch, forest: Forest, depth: int, searched: int | No
     labels = tile["labels"].flatten().to_numpy().reshape(len(ids), -1)
     new = (trees[a] >> _first_shared_tree(labels, a, b, depth)) & 1 == 1
     new &= (a < b) | (low != high)
-    if searched is not None:
-        new &= _first_shared_tree(labels, a, b, searched) == forest.trees
     a, b = a[new], b[new]
-    bands = np.searchsorted(forest.bands(), similarity[rows[new], columns[new]], "right") - 1
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     linked = np.flatnonzero(links)
-    on_first_row = np.sign(np.arange(len(linked) + 1)) * _BANDS
     return {
         "doc_id": ids[linked],
         "root": ids[_lowest_connected(len(ids), a, b)[linked]],
         "links": links[linked].astype(np.int64),
-        "tally": lists(np.bincount(bands, minlength=_BANDS), on_first_row),
     }
 
 
-def _new_links(tiles: DataFrame, forest: Forest, depth: int, searched: int | None) -> DataFrame:
+def _new_links(tiles: DataFrame, forest: Forest, depth: int) -> DataFrame:
     def verify(batches: Batches) -> Iterator[Columns]:
-        return (_verify(tile, forest, depth, searched) for tile in groups(batches, _TILE))
+        return (_verify(tile, forest, depth) for tile in groups(batches, _TILE))
 
-    return map_partitions(tiles, verify, "doc_id long, root long, links long, tally array<long>")
+    return map_partitions(tiles, verify, "doc_id long, root long, links long")
 
 
 def _search(
@@ -335,19 +308,13 @@ def _search(
 
     A row of the first has a text's ``doc_id``, some of its ``links``, and a ``root`` they lead to.
     """
-    tally: Counter[int] = Counter()
-    found, crowds, depth, searched = [cliques], [], DIGITS, None
     settled = cliques.selectExpr("doc_id", "true AS in_core")
-    while depth != searched:
-        members = _neighbourhoods(tries, depth, searched).join(settled, "doc_id", "left")
-        members = _in_blocks(scratch.materialise(members.fillna({"in_core": False})), forest)
-        tiles = _tiles(members.join(candidates, "doc_id"), meets)
-        new = scratch.materialise(_new_links(tiles, forest, depth, searched))
-        tally.update(dict(new.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()))
-        found.append(new.select(cliques.columns))
-        crowds.append(members.where(f"size({meets}) < blocks").select("anchor", "doc_id", "size"))
-        depth, searched = forest.depth_needed(tally, depth), depth
-    return reduce(DataFrame.union, found), reduce(DataFrame.union, crowds).distinct()
+    members = _neighbourhoods(tries, forest.depth()).join(settled, "doc_id", "left")
+    members = _in_blocks(scratch.materialise(members.fillna({"in_core": False})), forest)
+    tiles = _tiles(members.join(candidates, "doc_id"), meets)
+    found = scratch.materialise(_new_links(tiles, forest, forest.depth()))
+    crowds = members.where(f"size({meets}) < blocks").select("anchor", "doc_id", "size")
+    return cliques.unionByName(found), crowds
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -365,7 +332,7 @@ def _completed(
     if placed.isEmpty():
         return parts
     tiles = _tiles_outside_cores(placed, candidates, forest)
-    merges = _components(_new_links(tiles, forest, DIGITS, None))
+    merges = _components(_new_links(tiles, forest, DIGITS))
     names = merges.selectExpr("doc_id AS component", "component AS merged")
     return (
         skew_join(parts, names, "component", spread_by="doc_id", how="left")
@@ -416,7 +383,7 @@ def near_copy_classes(
             .groupBy("digest", "size", "labels")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        tries = scratch.materialise(_tries(texts, forest.least_depth()))
+        tries = scratch.materialise(_tries(texts, forest.depth()))
         wanted = only(docs, tries.select("doc_id").distinct())
         candidates = scratch.materialise(wanted.join(texts.drop("digest", "size"), "doc_id"))
         tries, cliques = _break_up_crowds(tries, candidates, forest, count_links, scratch)

@@ -10,7 +10,7 @@ import pytest
 from musterbook.llm import jobs, jobs_sql, near_copies
 from musterbook.llm.crowds import find_clans, find_cliques, shingled
 from musterbook.llm.near_copies import Forest, near_copy_classes
-from musterbook.llm.shingles import DIGITS, prefixes, tree_labels
+from musterbook.llm.shingles import DIGITS, prefixes, shingle_sets, tree_labels
 from musterbook.llm.words import mix
 from musterbook.workspace import Scratch
 from tests.llm.support import corpus, words
@@ -114,12 +114,25 @@ def test_prefixes_are_shared_as_often_as_the_recall_assumes():
         assert shared == pytest.approx(0.8**depth, abs=0.015)
 
 
-def test_prefixes_are_shortened_only_as_far_as_the_links_found_demand():
-    forest = Forest()
-    all_but_equal, borderline = Counter({19: 10_000}), Counter({0: 10_000})
-    assert forest.depth_needed(all_but_equal, DIGITS) == DIGITS
-    assert forest.depth_needed(all_but_equal + Counter({0: 500}), DIGITS) == 6
-    assert forest.depth_needed(borderline, DIGITS) == forest.depth_needed(Counter(), DIGITS) == 5
+@pytest.mark.parametrize(("threshold", "depth"), [(0.7, 3), (0.8, 5), (0.83, 6), (0.99, DIGITS)])
+def test_prefixes_are_shortened_only_as_far_as_the_weakest_link_demands(threshold, depth):
+    forest = Forest(threshold=threshold)
+    assert forest.depth() == depth
+    assert forest.chance(np.linspace(threshold, 1), depth).min() >= forest.recall
+    assert depth == DIGITS or forest.chance(threshold, depth + 1) < forest.recall
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_group_of_close_copies_does_not_end_the_search_for_an_isolated_pair(spark, count_links):
+    def meets_only_at_a_short_prefix(pair):
+        left, right = prefixes(tree_labels(shingle_sets(pair, 5), 32), DIGITS - 1)
+        return not (left == right).any()
+
+    pairs = ([" ".join(words(length, n)) for length in (104, 84)] for n in range(10, 50_000))
+    texts = next(filter(meets_only_at_a_short_prefix, pairs))
+    texts += [" ".join([*words(200, 2), f"visit{n}"]) for n in range(150)]
+    found = near_copy_classes(corpus(spark, texts), count_links=count_links)
+    assert sorted(found.collect()) == [row[: 2 + count_links] for row in by_comparing_all(texts)]
 
 
 def test_a_recall_that_is_out_of_reach_is_refused():
