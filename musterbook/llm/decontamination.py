@@ -40,6 +40,9 @@ class Matching:
     verbatim copy, which is taken to have at most ``full_words`` words, so that a long excerpt of
     a longer item counts. A leak reaches ``min_score`` and is worth ``min_words`` matching words,
     or all the words of a shorter item.
+
+    A passage that is worth ``excerpt_words`` matching words is a leak whatever its score. The
+    rarest n-gram of every run of that many words is a seed, so no such verbatim excerpt is missed.
     """
 
     seed_words: int = 3
@@ -47,6 +50,7 @@ class Matching:
     min_score: float = 0.5
     min_words: int = 8
     full_words: int = 100
+    excerpt_words: int = 13
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -92,6 +96,9 @@ def _seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame
     in_item = Window.partitionBy("item")
     surprise = F.log2(F.lit(total + 1) / (F.coalesce("uses", F.lit(0)) + 1))
     in_seed = in_item.orderBy("place").rowsBetween(0, matching.seed_words - 1)
+    reach = max(matching.excerpt_words - matching.seed_words, 0)
+    ahead, behind = (in_item.orderBy("place").rowsBetween(at, at + reach) for at in (0, -reach))
+    starts_run = F.col("place") + matching.excerpt_words <= F.col("length")
     spread = F.xxhash64("item", "place")
     add = partial(skew_join, spread_by=spread, how="left", may_broadcast=False)
     sharing = items.select(F.explode(F.array_distinct("ngrams")).alias("seed")).groupBy("seed")
@@ -99,8 +106,10 @@ def _seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame
         add(add(words, counts, "word"), sharing.agg(F.count("*").alias("sharers")), "seed")
         .withColumn("bits", F.sum(surprise).over(in_seed) - F.log2("sharers"))
         .dropna(subset="seed")
+        .withColumn("run_bits", F.when(starts_run, F.max("bits").over(ahead)))
+        .withColumn("tops_run", F.col("bits") >= F.min("run_bits").over(behind))
         .withColumn("rarer", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= matching.seed_bits) | (F.col("rarer") <= 0.5))
+        .where((F.col("bits") >= matching.seed_bits) | F.expr("rarer <= 0.5 OR tops_run"))
         .groupBy("item", "length", "seed")
         .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
     )
@@ -192,7 +201,7 @@ def aligned_passages(
         worth = F.col("points") / MATCH
         score = F.least(worth / F.least("item_words", F.lit(matching.full_words)), F.lit(1.0))
         long_enough = worth >= F.least("item_words", F.lit(matching.min_words))
-        leaked = (score >= matching.min_score) & long_enough
+        leaked = ((score >= matching.min_score) & long_enough) | (worth >= matching.excerpt_words)
         return materialise(
             _alignments(_passages(suspects, seeds), items, suspects)
             .groupBy("doc_id", "item_id", "start", "end")

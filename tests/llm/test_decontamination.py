@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from musterbook.llm.alignment import GAP, MATCH, MISMATCH, align
-from musterbook.llm.decontamination import aligned_passages, contamination
+from musterbook.llm.decontamination import aligned_passages, contamination, drop_contaminated
 from tests.llm.support import corpus, prose, words
 from tests.support import by_key, table
 
@@ -55,6 +55,8 @@ def test_leaks_are_those_found_by_aligning_every_item_with_every_document(spark)
     scores = [max(best_points(item, text) / MATCH / len(item) for item in items) for text in texts]
     wanted = {doc_id: score for doc_id, score in enumerate(scores) if score >= 0.5}
     assert 20 < len(wanted) < 60
+    worths = [max(best_points(item, text) / MATCH for item in items) for text in texts]
+    wanted |= {doc_id: scores[doc_id] for doc_id, worth in enumerate(worths) if worth >= 13}
     assert {row.doc_id: row.score for row in found.collect() if row.contaminated} == wanted
 
 
@@ -75,6 +77,17 @@ def test_copies_excerpts_and_stock_phrases(spark):
     assert [rows[n].contaminated for n in range(3, len(texts))] == [False] * 30 + [True] * 60
 
 
+def test_a_long_excerpt_is_a_leak_whatever_the_length_of_its_item(spark):
+    items = [words(59, 1), words(400, 2)]
+    excerpts = [items[0][10:39], items[1][200:249], items[1][50:63], items[1][50:62]]
+    texts = [f"{prose(30, 3)} {' '.join(excerpt)} {prose(30, 4)}" for excerpt in excerpts]
+    docs, known = corpus(spark, texts), benchmark(spark, items)
+    rows = sorted(contamination(docs, known).collect())
+    assert [row.contaminated for row in rows] == [True, True, True, False]
+    assert [texts[row.doc_id][row.start : row.end].split() for row in rows[:3]] == excerpts[:3]
+    assert [row.doc_id for row in drop_contaminated(docs, known).collect()] == [3]
+
+
 def test_a_template_that_many_items_share_is_no_seed(spark):
     template = words(5, 0)
     items = [template + words(20, n) for n in range(1, 200)]
