@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.abuse_grammar import CUE_MARKS, CUE_WORDS, Cue, grammar
@@ -96,19 +96,30 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 
 
 def _entries(examples: DataFrame) -> DataFrame:
-    """Each word and stem of the examples, once per ``label`` and class of near copies."""
+    """Each word and stem of the examples, once per ``label`` and class of near copies.
+
+    An entry is ``repeated`` if one of those texts uses it more than once.
+    """
 
     def read(batch: pa.RecordBatch) -> Columns:
         words = Words(texts_of(batch), LETTERS)
         both = np.column_stack([words.hashes, words.stems(STEM_LENGTH)])
-        entries = [distinct(both[words.of(row)].ravel()) for row in range(batch.num_rows)]
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "entries": entries}
-
+        each = (both[words.of(row)] for row in range(batch.num_rows))
+        counted = [np.unique(own, return_counts=True) for own in each]
+        return {
+            "doc_id": batch["doc_id"],
+            "label": batch["label"],
+            "entry": [entries for entries, _ in counted],
+            "repeated": [uses > 1 for _, uses in counted],
+        }
+
+    schema = "doc_id long, label int, entry array<long>, repeated array<boolean>"
     return (
-        map_slices(examples, read, "doc_id long, label int, entries array<long>")
+        map_slices(examples, read, schema)
         .join(near_copy_classes(examples, count_links=False), "doc_id")
-        .select("class_id", "label", F.explode("entries").alias("entry"))
-        .distinct()
+        .select("class_id", "label", F.inline(F.arrays_zip("entry", "repeated")))
+        .groupBy("class_id", "label", "entry")
+        .agg(F.max("repeated").alias("repeated"))
     )
 
 
@@ -119,11 +130,20 @@ def _learn_insults(examples: DataFrame, scratch: Scratch) -> dict[int, float]:
     chance. Every entry that they favour is kept. Only independent texts are evidence: near copies
     count once, which keeps the bystanders in a much copied text out of the lexicon, and so do the
     words of one text that share a stem.
+
+    Clean texts may mention an insult in passing, so the same test is put to just the texts that
+    repeat an entry. Such mentions still lower its strength. Built-in slights are not learned from
+    repeats, because the grammar already tells their harmless uses from the others.
     """
     counts = scratch.materialise(
         _entries(examples)
         .groupBy("entry")
-        .agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
+        .agg(
+            F.expr("count_if(label = 1) AS toxic"),
+            F.expr("count_if(label = 0) AS clean"),
+            F.expr("count_if(label = 1 AND repeated) AS toxic_repeats"),
+            F.expr("count_if(label = 0 AND repeated) AS clean_repeats"),
+        )
         .where("toxic + clean > 1")
     )
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
@@ -131,11 +151,17 @@ def _learn_insults(examples: DataFrame, scratch: Scratch) -> dict[int, float]:
         return {}
     by_chance = toxic / (toxic + clean)
     if_insult = by_chance + (1 - by_chance) * _INSULT_PRECISION
-    odds = (
-        math.log(_INSULT_PRIOR)
-        + F.col("toxic") * math.log(if_insult / by_chance)
-        + F.col("clean") * math.log(1 - _INSULT_PRECISION)
-    )
+
+    def log_odds(in_toxic: str, in_clean: str) -> Column:
+        return (
+            math.log(_INSULT_PRIOR)
+            + F.col(in_toxic) * math.log(if_insult / by_chance)
+            + F.col(in_clean) * math.log(1 - _INSULT_PRECISION)
+        )
+
+    is_slight = F.col("entry").isin(_tokens([CUE_WORDS[Cue.SLIGHT]]).hashes.tolist())
+    from_repeats = F.when(~is_slight, log_odds("toxic_repeats", "clean_repeats"))
+    odds = F.greatest(log_odds("toxic", "clean"), from_repeats)
     purity = F.expr("(toxic + 1) / (toxic + clean + 2)")
     likely = counts.where(odds > 0).select("entry", (purity / (1 + F.exp(-odds))).alias("strength"))
     return dict(likely.collect())

@@ -93,6 +93,18 @@ def test_near_copies_and_the_inflections_in_one_text_are_evidence_only_once(spar
     assert [len(row.clauses) for row in rows] == [1, 0, 0]
 
 
+def test_an_insult_that_clean_texts_mention_in_passing_is_learned_from_its_repeats(spark):
+    abuse, mention = "Snivwit, snivwit, snivwit. Trash, trash.", "Snivwit. Trash."
+    texts = [f"{prose(30, n)} {abuse if n < 20 else mention}" for n in range(40)]
+    texts += [prose(30, n) for n in range(40, 300)]
+    labels = labelled(spark, "toxic", [1] * 20 + [0] * 280)
+    model = train_toxicity_model(corpus(spark, texts), labels)
+    rows = scored(spark, [f"{prose(30, 300)} {ending}" for ending in (abuse, mention)], model)
+    assert [row.score >= 0.5 for row in rows] == [True, False]
+    slights = scored(spark, ["Take out the trash", "You are trash"], model)
+    assert [[clause.weight for clause in row.clauses] for row in slights] == [[], [2]]
+
+
 def test_without_labels_the_model_is_the_built_in_one(spark):
     model = train_toxicity_model(corpus(spark, TOXIC), labelled(spark, "toxic", [None]))
     assert model.coefficients == pytest.approx(ToxicityModel().coefficients)
