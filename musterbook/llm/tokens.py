@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -41,14 +42,24 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, bool]:
+    """The tokenizer that all tasks of a worker share, and whether it can encode word by word.
+
+    A discarded tokenizer leaves megabytes behind, so one per task would fill a reused worker.
+    """
+    by_word = _splits_like_gpt2(json.loads(definition))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, by_word
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, definition: str) -> None:
-        self._by_word = _splits_like_gpt2(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer, self._by_word = _load(definition)
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 

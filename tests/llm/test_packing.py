@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -74,6 +75,18 @@ def test_an_encoder_that_has_to_forget_stays_right(monkeypatch):
         assert encoder.encode([text])[0].tolist() == ids_of(text)[:-1]
 
 
+def test_a_worker_loads_each_vocabulary_once_however_many_tasks_use_it(monkeypatch):
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        loader = Mock(wraps=Tokenizer)
+        monkeypatch.setattr(tokens, "Tokenizer", loader)
+        tokenisation = Tokenisation(str(Path(os.environ["TOKENIZER_DIR"], name)))
+        for task in range(3):
+            text = prose(50, task)
+            [ids] = tokens.Encoder(tokenisation.definition()).encode([text])
+            assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
+        assert loader.from_str.call_count <= 1
+
+
 @thorough
 @given(SIZES)
 def test_fixing_dominant_sets_never_loses_the_optimum(sizes):
