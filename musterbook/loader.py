@@ -19,6 +19,7 @@ from musterbook.functions.dates import wall_clock
 from musterbook.operators import cleaning
 from musterbook.operators.constraints import own_violation, violations
 from musterbook.operators.dedup import keep_first
+from musterbook.operators.lines import from_lines, to_lines
 from musterbook.operators.validation import (
     REASON,
     Rule,
@@ -29,7 +30,16 @@ from musterbook.operators.validation import (
 )
 from musterbook.reporting import report
 from musterbook.run import Run
-from musterbook.schemas import CLEAN_COLUMNS, CLEAN_TABLE, HELD_TABLE, REJECT_TABLE, Field, Table
+from musterbook.schemas import (
+    CLEAN_COLUMNS,
+    CLEAN_TABLE,
+    HELD_TABLE,
+    RAW_COLUMNS,
+    REJECT_TABLE,
+    Field,
+    Table,
+    quoted,
+)
 from musterbook.sources.versioned import finished_attempt, write_attempt
 from musterbook.workspace import Folder, Scratch
 
@@ -131,10 +141,19 @@ class Load:
         part = f"{self._staged()}/destination={table.name}"
         return Folder(self.raw.sparkSession, part).make().path
 
+    def _survivors(self) -> DataFrame:
+        """The first record of each id, with the export's columns in their order, and its copies.
+
+        The fields that have no say in which record is first cross the shuffle as one line.
+        """
+        records = without_empty_text(self.raw)
+        fields = [name for name in RAW_COLUMNS if name != "employee_id"]
+        firsts = cleaning.first_with_copies(to_lines(records, fields), self.origin)
+        return from_lines(firsts, fields).select(*map(quoted, records.columns), cleaning.COPIES)
+
     def _routed(self, scratch: Scratch) -> DataFrame:
         """Each surviving record with the columns of all tables, and its ``destination``."""
-        survivors = cleaning.first_with_copies(without_empty_text(self.raw), self.origin)
-        judged = with_verdicts(survivors, self.run.as_of, self.more_rules)
+        judged = with_verdicts(self._survivors(), self.run.as_of, self.more_rules)
         destination = F.when(F.isnotnull("rejection_reason"), REJECT_TABLE.name)
         carried = list(self.origin)
         if self.enforce_constraints:
