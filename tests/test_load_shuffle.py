@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from musterbook import loader
 from musterbook.operators import cleaning
 from musterbook.operators.lines import from_lines, to_lines
+from musterbook.operators.validation import Rule, strict_rules
 from musterbook.plans import loads
 from musterbook.run import DEFAULT_RUN_AT, Run
 from musterbook.schemas import CLEAN_TABLE, RAW_COLUMNS, REJECT_TABLE
 from musterbook.sources.tables import read_export
 from musterbook.sources.warehouse import Warehouse
+from tests import awkward_tables
 from tests.support import bag, export, record, settings, table
 
-JOBS = [loads.salary_band_summary]
+JOBS = [loads.salary_band_summary, loads.strict_load]
 
 # Made up for the tests: text that a delimited line could lose, alter or shift.
 ODD_TEXTS = [None, "", " ", "\x1f", "a\x1fb", "\0", 'a,"b"\\', "a\r\nb", "null", "ß\U00010428"]
@@ -93,3 +95,27 @@ def test_odd_records_load_as_they_are_cleaned_column_by_column(spark):
         (REJECT_TABLE, cleaning.reject_entries(screened)),
     ):
         assert bag(warehouse.read(written).select(wanted.columns)) == bag(wanted)
+
+
+def test_further_rules_see_the_raw_fields_of_each_first_record(spark, tmp_path):
+    # Made-up records, one with a stray control character.
+    changes = [
+        {"employee_id": "1", "city": "a\x1fb"},
+        {"employee_id": "1", "zip_code": None},
+        {"employee_id": "2", "zip_code": ""},
+        {"employee_id": "3", "zip_code": " ", "birth_date": None, "status": None},
+        {"employee_id": "x", "zip_code": None},
+        {"employee_id": "4", "hire_date": "2020-1-5"},
+        {"employee_id": "5", "birth_date": "2021-01-01"},
+    ]
+    raw = [record(row_seq=n, **each) for n, each in enumerate(changes)]
+    rules = [*strict_rules(), Rule("No postal code", F.isnull("zip_code"))]
+    data_dir = awkward_tables.write(tmp_path, roster_raw=raw)
+    assert sorted(loads.strict_load(spark, data_dir, more_rules=rules).collect()) == [
+        (0, None),
+        (2, "No postal code"),
+        (3, None),
+        (4, "Unreadable id"),
+        (5, "Unreadable hire_date"),
+        (6, "Born after hire"),
+    ]
