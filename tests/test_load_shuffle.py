@@ -17,7 +17,7 @@ from musterbook.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.support import bag, export, record, settings, table
 
-JOBS = [loads.salary_band_summary, loads.strict_load]
+JOBS = [loads.salary_band_summary, loads.strict_load, loads.load_stage_counts]
 
 # Made up for the tests: text that a delimited line could lose, alter or shift.
 ODD_TEXTS = [None, "", " ", "\x1f", "a\x1fb", "\0", 'a,"b"\\', "a\r\nb", "null", "ß\U00010428"]
@@ -119,3 +119,13 @@ def test_further_rules_see_the_raw_fields_of_each_first_record(spark, tmp_path):
         (5, "Unreadable hire_date"),
         (6, "Born after hire"),
     ]
+
+
+def test_stage_counts_include_every_repeat_and_every_blank_record(spark, tmp_path, empty_dir):
+    blank = dict.fromkeys(RAW_COLUMNS)
+    records = [record(employee_id=each) for each in ["1"] * 20 + ["01", None, ""]]
+    records += [blank, {**blank, "employee_id": "2"}, record(employee_id="2")]
+    raw = [{"row_seq": n, **each} for n, each in enumerate(records)]
+    data_dir = awkward_tables.write(tmp_path, roster_raw=raw)
+    assert loads.load_stage_counts(spark, data_dir).collect() == [(26, 4, 2, 2, 2)]
+    assert loads.load_stage_counts(spark, empty_dir).collect() == [(0, 0, 0, 0, 0)]
